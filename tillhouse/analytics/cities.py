@@ -66,14 +66,38 @@ def spelling_groups(stores: DataFrame, cities: DataFrame) -> DataFrame:
     links = pairs.filter((F.col("left") != "") & (F.col("right") != "")).unionByName(one_edit_links(spellings))
     components = connected_components(materialize(links)).withColumnRenamed("node", "spelling")
 
-    alone = F.concat(F.lit("alone:"), "spelling")
-    members = materialize(spellings.join(components, "spelling", "left").withColumn("component", F.coalesce("component", alone)))
+    component = F.coalesce("component", F.concat(F.lit("alone:"), "spelling"))
+    members = materialize(spellings.join(components, "spelling", "left").withColumn("component", component))
     groups = members.groupBy("component").agg(F.min("spelling").alias("group_name"), F.count("*").alias("group_size"))
     return lookup(members, groups, "component", "inner").select("spelling", "group_name", "group_size", "in_lookup")
 
 
+def lookup_proposals(stores: DataFrame, cities: DataFrame) -> DataFrame:
+    """Rows to add to the lookup: each store spelling that it lacks, with the `standardcity` that it probably means.
+
+    That is the name to which most lookup rows of the spelling's group lead, ties going to the first. With
+    `n_candidates` above 1 the group leads to several names, and someone should look before the row is added.
+    """
+    groups = materialize(spelling_groups(stores, cities).select("spelling", "group_name"))
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn("spelling", normalize(F.col("rawcity"))), groups, "spelling", "inner")
+
+    favourite = F.min_by("standardcity", F.struct(-F.col("count"), "standardcity"))
+    names = (
+        with_group(with_key(cities, "standardcity"))
+        .groupBy("group_name", "standardcity")
+        .count()
+        .groupBy("group_name")
+        .agg(favourite.alias("standardcity"), F.count("*").alias("n_candidates"))
+    )
+    typed = stores.groupBy(F.col("city").alias("rawcity")).agg(F.count("*").alias("n_store_rows"))
+    proposals = lookup(with_group(typed.join(cities, "rawcity", "left_anti")), names, "group_name", "inner")
+    return proposals.select("rawcity", "standardcity", "n_candidates", "n_store_rows")
+
+
 def one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Enough links, `left` to `right`, to connect all spellings that are one insertion, deletion or swap apart.
+    """Enough links, `left` to `right`, to connect all spellings that are one letter's change apart.
 
     A spelling is filed under every way to punch one gap into it: in place of a letter or between two. All
     spellings under one pattern are within one edit of each other, so each is linked to the pattern's first

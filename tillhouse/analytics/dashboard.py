@@ -25,7 +25,9 @@ _GRAINS = [
 ]
 
 
-def with_attributes(tables: Mapping[Table, DataFrame], attributes: Mapping[Table, tuple[str, ...]], how: str) -> DataFrame:
+def with_attributes(
+    tables: Mapping[Table, DataFrame], attributes: Mapping[Table, tuple[str, ...]], how: str
+) -> DataFrame:
     """The sales in `tables` with some columns of each of their three dimensions."""
     dimensions = {table: tables[table].select(table.key, *attributes[table]) for table in DIMENSIONS}
     return star_join(tables[SALES], dimensions, how)
@@ -46,5 +48,7 @@ def sales_cube(tables: Mapping[Table, DataFrame]) -> DataFrame:
     filters = [name for names in _FILTERS.values() for name in names]
     finest = subtotals(with_attributes(tables, _FILTERS, "left"), *filters)
     grain = F.coalesce(names_where({name: F.grouping(name) == 0 for name in filters}), F.lit("all"))
-    cube = finest.groupingSets(_GRAINS, *filters).agg(grain.alias("grain"), F.sum("n_sales").alias("n_sales"), *sales_totals())
+    cube = finest.groupingSets(_GRAINS, *filters).agg(
+        grain.alias("grain"), F.sum("n_sales").alias("n_sales"), *sales_totals()
+    )
     return cube.filter(F.col("n_sales") > 0).select("grain", *filters, "n_sales", "total_revenue", "total_quantity")

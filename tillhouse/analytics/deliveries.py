@@ -52,11 +52,19 @@ def foreign_key_violations(opening: Mapping[Table, DataFrame], feeds: Mapping[Ta
     def violation(table: Table) -> Column:
         key, listing = F.col(table.key), F.col(table.name)
         unknown = key.isNotNull() & (listing.isNull() | (listing["first_listed"] > F.col("delivered")))
-        details = F.lit(table.key).alias("column_name"), key.alias("missing_id"), listing["first_listed"].alias("first_listed")
-        return F.struct(unknown.alias("unknown"), *details)
+        return F.struct(
+            unknown.alias("unknown"),
+            F.lit(table.key).alias("column_name"),
+            key.alias("missing_id"),
+            listing["first_listed"].alias("first_listed"),
+        )
 
-    checked = star_join(feeds[SALES], listings, "left").select("row_no", "salesid", F.inline(F.array(*map(violation, DIMENSIONS))))
-    return checked.filter("unknown").select("row_no", "column_name", "salesid", "missing_id", "first_listed")
+    return (
+        star_join(feeds[SALES], listings, "left")
+        .select("row_no", "salesid", F.inline(F.array(*map(violation, DIMENSIONS))))
+        .filter("unknown")
+        .select("row_no", "column_name", "salesid", "missing_id", "first_listed")
+    )
 
 
 def reconcile_views(sales: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
@@ -65,7 +73,8 @@ def reconcile_views(sales: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
     The sales are reduced to their 27 possible combinations of matches before the kinds are told apart.
     """
     severities = [
-        F.when(F.col(table.key).isNull(), 2).when(is_orphan(table), 1).otherwise(0).alias(table.name) for table in DIMENSIONS
+        F.when(F.col(table.key).isNull(), 2).when(is_orphan(table), 1).otherwise(0).alias(table.name)
+        for table in DIMENSIONS
     ]
     combinations = subtotals(mark_known(sales, dimensions), *severities)
     every_outcome = sales.sparkSession.range(len(_MATCH_OUTCOMES), numPartitions=1).select(
@@ -92,13 +101,14 @@ def ignored_corrections(sales: DataFrame, feed: DataFrame) -> DataFrame:
     versions = latest(with_key(feed, "salesid"), "salesid", first_delivered=F.max_by(values, first_delivery_order()))
     opening = narrow_to(sales, feed, "salesid").select("salesid", values.alias("opening"))
     stored = F.coalesce("opening", "first_delivered")
+    differences = {name: ~F.col(name).eqNullSafe(stored[name]) for name in SALES.values}
     return (
         versions.join(opening, "salesid", "left")
         .filter(stored != values)
         .select(
             "salesid",
             "delivered",
-            names_where({name: ~F.col(name).eqNullSafe(stored[name]) for name in SALES.values}).alias("changed_columns"),
+            names_where(differences).alias("changed_columns"),
             stored["revenue"].alias("stored_revenue"),
             F.col("revenue").alias("latest_revenue"),
             (or_zero("revenue") - or_zero(stored["revenue"])).cast(TOTAL).alias("revenue_gap"),
@@ -106,7 +116,9 @@ def ignored_corrections(sales: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def late_sales_restatement(sales: DataFrame, feed: DataFrame, calendar: DataFrame, late_after_days: int = 28) -> DataFrame:
+def late_sales_restatement(
+    sales: DataFrame, feed: DataFrame, calendar: DataFrame, late_after_days: int = 28
+) -> DataFrame:
     """What each delivery's new sales add to each month, and how much of that came late."""
     first_versions = latest(with_key(feed, "salesid"), "salesid", first_delivery_order())
     new_sales = first_versions.join(narrow_to(sales.select("salesid"), feed, "salesid"), "salesid", "left_anti")

@@ -1,106 +1,68 @@
-"""The eight KPI views that dashboards read.
+"""The eight KPIs that dashboards read. They are Spark SQL so that they can be stored as views.
 
 They follow SQL's rules. A sale without a row in a dimension is left out of the views that use this
 dimension. Null is a group of its own and sorts as the largest value. A sum over only nulls is null.
+
+Sales are totalled per foreign key, in whole cents, before they meet a dimension. A join thus sees one row
+per key however busy that key is, and the fact table itself is never shuffled.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.analytics.subtotals import subtotals
-from tillhouse.functions.money import list_margin, sales_totals
-from tillhouse.schema import DATES, PRODUCTS, SALES, STORES, Table
-
-
-def sales_by_region(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue and quantity per store region."""
-    return subtotals(sales, "storeid").join(stores, "storeid").groupBy("region").agg(*sales_totals())
-
-
-def top_region(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """The one region with the most revenue; ties go to the first name."""
-    regions = sales_by_region(sales, stores).select("region", "total_revenue")
-    return regions.orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("region")).limit(1)
-
-
-def monthly_sales(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Totals per month, with the lowest and highest week number that had sales. January's highest can be 53."""
-    weeks = F.min("weeknumber").alias("first_week_of_month"), F.max("weeknumber").alias("last_week_of_month")
-    months = _per_date(sales, dates).groupBy("year", "month").agg(*weeks, *sales_totals())
-    return _ascending(months, "year", "month")
-
 
-def weekly_sales(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Totals per calendar year and ISO week. The first and last days of a year can share week 52."""
-    weeks = _per_date(sales, dates).groupBy("year", "weeknumber").agg(*sales_totals())
-    return _ascending(weeks, "year", "weeknumber")
+from tillhouse.schema import STAR, Table
 
+_TOTALS = "cast(sum(cents) * 0.01 AS decimal(20, 2)) AS total_revenue, sum(units) AS total_quantity"
+# The share of the list price that is profit. Decimals round halves away from zero.
+_LIST_MARGIN = "cast(try_divide(saleprice - costprice, saleprice) AS decimal(14, 2))"
 
-def weekend_sales_comparison(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Weekend and weekday totals per month of the year, all years pooled."""
-    halves = _per_date(sales, dates).groupBy("isweekend", "month").agg(*sales_totals())
-    return halves.orderBy(F.asc_nulls_last("month"), F.desc_nulls_first("isweekend"))
 
+def _sales_per(keys: str, sales: str = "{factsales}") -> str:
+    subtotals = "sum(cast(revenue * 100 AS bigint)) AS cents, sum(qtysold) AS units"
+    return f"(SELECT {keys}, {subtotals} FROM {sales} GROUP BY {keys})"
 
-def product_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals and list-price margin of every product that sold. The margin is the same for all its sales."""
-    return subtotals(sales, "productid").join(products, "productid").select(
-        "productid",
-        "productname",
-        "category",
-        "subcategory",
-        F.col("revenue").alias("total_revenue"),
-        F.col("qtysold").alias("total_quantity"),
-        list_margin(F.col("saleprice"), F.col("costprice")).alias("avg_profit_margin"),
-    )
 
+_STORE_SALES = _sales_per("storeid") + " JOIN {dimstore} USING (storeid)"
+_DAY_SALES = _sales_per("dateid") + " JOIN {dimdate} USING (dateid)"
+_REGIONS = f"SELECT region, {_TOTALS} FROM {_STORE_SALES} GROUP BY ALL"
 
-def monthly_sales_by_category(sales: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals per month, category and subcategory.
-
-    Sales meet the small calendar first and are totalled per month and product, so the join with the large
-    product table sees at most one row per month of even the busiest product.
-    """
-    per_product = subtotals(sales.join(dates, "dateid"), "year", "month", "productid").join(products, "productid")
-    return _ascending(per_product.groupBy("year", "month", "category", "subcategory").agg(*sales_totals()), "year", "month")
-
-
-def profit_margin_by_product(products: DataFrame) -> DataFrame:
-    """The list-price margin of every product, sold or not."""
-    margin = list_margin(F.col("saleprice"), F.col("costprice"))
-    return products.select("productid", "productname", margin.alias("profit_margin"))
-
-
-# Each view's name, its definition and the tables that it takes.
+# Each view's statement, with the names of the tables in braces.
 VIEWS = {
-    "v_sales_by_region": (sales_by_region, SALES, STORES),
-    "v_monthly_sales": (monthly_sales, SALES, DATES),
-    "v_weekly_sales": (weekly_sales, SALES, DATES),
-    "v_weekend_sales_comparison": (weekend_sales_comparison, SALES, DATES),
-    "v_product_performance": (product_performance, SALES, PRODUCTS),
-    "v_monthly_sales_by_category": (monthly_sales_by_category, SALES, DATES, PRODUCTS),
-    "v_top_region": (top_region, SALES, STORES),
-    "v_profit_margin_by_product": (profit_margin_by_product, PRODUCTS),
+    "v_sales_by_region": _REGIONS,
+    "v_monthly_sales": f"""
+        SELECT year, month, min(weeknumber) AS first_week_of_month, max(weeknumber) AS last_week_of_month, {_TOTALS}
+        FROM {_DAY_SALES} GROUP BY ALL ORDER BY year NULLS LAST, month NULLS LAST""",
+    # The year is the calendar's, not the ISO week's, so a year's first and last days can share week 52.
+    "v_weekly_sales": f"""
+        SELECT year, weeknumber, {_TOTALS}
+        FROM {_DAY_SALES} GROUP BY ALL ORDER BY year NULLS LAST, weeknumber NULLS LAST""",
+    "v_weekend_sales_comparison": f"""
+        SELECT isweekend, month, {_TOTALS}
+        FROM {_DAY_SALES} GROUP BY ALL ORDER BY month NULLS LAST, isweekend DESC NULLS FIRST""",
+    # The margin is the same for all sales of a product, so its average is computed once per product.
+    "v_product_performance": f"""
+        SELECT productid, productname, category, subcategory, cast(cents * 0.01 AS decimal(20, 2)) AS total_revenue,
+               units AS total_quantity, {_LIST_MARGIN} AS avg_profit_margin
+        FROM {_sales_per("productid")} JOIN {{dimproduct}} USING (productid)""",
+    # Days are too fine to total by before the large product table, so sales meet the small calendar first.
+    "v_monthly_sales_by_category": f"""
+        SELECT year, month, category, subcategory, {_TOTALS}
+        FROM {_sales_per("year, month, productid", "{factsales} JOIN {dimdate} USING (dateid)")}
+        JOIN {{dimproduct}} USING (productid) GROUP BY ALL ORDER BY year NULLS LAST, month NULLS LAST""",
+    "v_top_region": f"""
+        SELECT region, total_revenue FROM ({_REGIONS})
+        ORDER BY total_revenue DESC NULLS FIRST, region NULLS LAST LIMIT 1""",
+    "v_profit_margin_by_product": f"SELECT productid, productname, {_LIST_MARGIN} AS profit_margin FROM {{dimproduct}}",
 }
 
 
-def publish_views(tables: Mapping[Table, DataFrame]) -> None:
-    """Create or replace the four tables and the eight KPIs as views of the session, for `spark.sql`.
-
-    No job runs until a view is queried. A view reads the commit that `tables` were opened at, so every load
-    publishes again after its commit.
-    """
-    for table, rows in tables.items():
-        rows.createOrReplaceTempView(table.name)
-    for name, (define, *inputs) in VIEWS.items():
-        define(*(tables[table] for table in inputs)).createOrReplaceTempView(name)
-
-
-def _per_date(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    return subtotals(sales, "dateid").join(dates, "dateid")
+def tables_of(view: str) -> list[Table]:
+    """The tables that a view reads."""
+    return [table for table in STAR if f"{{{table.name}}}" in VIEWS[view]]
 
 
-def _ascending(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.orderBy(*map(F.asc_nulls_last, columns))
+def compute(view: str, tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """A KPI over any frames with the warehouse's columns, stored or not."""
+    needed = {table.name: tables[table] for table in tables_of(view)}
+    return next(iter(needed.values())).sparkSession.sql(VIEWS[view], **needed)

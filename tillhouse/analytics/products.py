@@ -23,7 +23,8 @@ _PRICES = ("costprice", "saleprice")
 def top_products_by_region_month(sales: DataFrame, stores: DataFrame, calendar: DataFrame, n: int = 10) -> DataFrame:
     """The best-selling products of each region in each month."""
     revenue = product_revenue(_with_region_month(sales, stores, calendar), *_REGION_MONTH)
-    return top(revenue, n, best_selling_first(), _REGION_MONTH).select(*_REGION_MONTH, "place", "productid", "total_revenue")
+    leaders = top(revenue, n, best_selling_first(), _REGION_MONTH)
+    return leaders.select(*_REGION_MONTH, "place", "productid", "total_revenue")
 
 
 def abc_classes(sales: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def abc_classes(sales: DataFrame) -> DataFrame:
         F.when((running - revenue) * 100 < F.col("running_revenue_overall") * percent, name)
         for name, percent in ABC_LIMITS.items()
     )
-    return ranked.select("productid", revenue, "place", running.cast(TOTAL), F.coalesce(*classes, F.lit("C")).alias("abc_class"))
+    abc_class = F.coalesce(*classes, F.lit("C"))
+    return ranked.select("productid", revenue, "place", running.cast(TOTAL), abc_class.alias("abc_class"))
 
 
 def realized_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -50,8 +52,9 @@ def realized_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFr
             F.sum(F.col("qtysold") * F.col("costprice")).cast(WIDE_TOTAL).alias("total_cost"),
         )
     )
-    margins = {"realized_margin": F.col("total_revenue"), "list_margin": F.col("list_revenue")}
-    return categories.withColumns({name: ratio(income - F.col("total_cost"), income) for name, income in margins.items()})
+    incomes = {"realized_margin": F.col("total_revenue"), "list_margin": F.col("list_revenue")}
+    margins = {name: ratio(income - F.col("total_cost"), income) for name, income in incomes.items()}
+    return categories.withColumns(margins)
 
 
 def dormant_products(products: DataFrame, sales: DataFrame, calendar: DataFrame, idle_days: int = 90) -> DataFrame:
@@ -61,7 +64,8 @@ def dormant_products(products: DataFrame, sales: DataFrame, calendar: DataFrame,
     reporting_day = sold.agg(F.max("sale_day")).scalar()
     return (
         products.join(last_sold, "productid", "left")
-        .select("productid", "productname", "category", "last_sold", F.datediff(reporting_day, "last_sold").alias("idle_days"))
+        .select("productid", "productname", "category", "last_sold")
+        .withColumn("idle_days", F.datediff(reporting_day, "last_sold"))
         .filter(F.col("last_sold").isNull() | (F.col("idle_days") >= idle_days))
     )
 
@@ -131,10 +135,12 @@ def product_range(sketches: DataFrame) -> DataFrame:
 
 
 def _with_region_month(sales: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
-    return star_join(sales, {STORES: stores.select("storeid", "region"), DATES: calendar.select("dateid", "year", "month")})
+    dimensions = {STORES: stores.select("storeid", "region"), DATES: calendar.select("dateid", "year", "month")}
+    return star_join(sales, dimensions)
 
 
 def _price_states(products: DataFrame, feed: DataFrame) -> DataFrame:
     """The opening prices, with a null `delivered`, and each delivery's last word on a product."""
     delivered = with_key(feed, "productid").select("productid", "delivered", "row_no", *_PRICES)
-    return union_all([latest(delivered, ["productid", "delivered"]).drop("row_no"), products.select("productid", *_PRICES)])
+    last_words = latest(delivered, ["productid", "delivered"]).drop("row_no")
+    return union_all([last_words, products.select("productid", *_PRICES)])

@@ -13,7 +13,9 @@ from tillhouse.sources.csv_lines import FILE, CsvLines, field_at
 
 def bundle_report(files: CsvLines) -> DataFrame:
     """Per folder and raw dataset its `status`, "missing", "parse_error" or "loaded", and if loaded its shape."""
-    line_counts = files.records().groupBy(*FILE).agg(F.count("*").alias("n_lines"), F.bool_or("malformed").alias("malformed"))
+    line_counts = files.records().groupBy(*FILE).agg(
+        F.count("*").alias("n_lines"), F.bool_or("malformed").alias("malformed")
+    )
     folders = files.headers.select("folder").distinct()
     expected = folders.withColumn("dataset", F.explode(F.lit(sorted(RAW_DATASETS))))
     found = (
@@ -52,14 +54,21 @@ def column_types(files: CsvLines) -> DataFrame:
     )
     value = F.col("value")
     kinds = ["n_null", "n_whole", "n_fraction", "n_text"]
-    kind = F.when(value.isNull(), "n_null").when(~is_numeral(value), "n_text").when(value.contains("."), "n_fraction").otherwise("n_whole")
+    kind = (
+        F.when(value.isNull(), "n_null")
+        .when(~is_numeral(value), "n_text")
+        .when(value.contains("."), "n_fraction")
+        .otherwise("n_whole")
+    )
     counts = (
         cells.withColumn("kind", F.when(F.col("is_data"), kind))
         .groupBy(*FILE, "column_no", "column_name")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
     )
     n_null, n_whole, n_fraction, n_text = map(F.col, kinds)
-    inferred = F.when(n_text > 0, "text").when(n_null + n_fraction > 0, "float").when(n_whole > 0, "integer").otherwise("text")
+    inferred = (
+        F.when(n_text > 0, "text").when(n_null + n_fraction > 0, "float").when(n_whole > 0, "integer").otherwise("text")
+    )
     return counts.withColumn("inferred_type", inferred)
 
 

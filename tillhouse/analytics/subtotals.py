@@ -7,13 +7,17 @@ it is small and has no hot key, and the fact table itself is never shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import cents, from_cents, or_zero
 
 
 def subtotals(sales: DataFrame, *keys: str | Column) -> DataFrame:
-    """`n_sales` and the summed `revenue` and `qtysold` per key. Spark drops the sums that go unused."""
+    """`n_sales` and the summed `revenue` and `qtysold` per key. Spark drops the sums that go unused.
+
+    Revenue is added up in whole cents: a sum of 20 decimal digits would cost an object per row.
+    """
+    revenue = from_cents(F.sum(cents(F.col("revenue"))))
     return sales.groupBy(*keys).agg(
-        F.count("*").alias("n_sales"), total("revenue").alias("revenue"), F.sum("qtysold").alias("qtysold")
+        F.count("*").alias("n_sales"), revenue.alias("revenue"), F.sum("qtysold").alias("qtysold")
     )
 
 

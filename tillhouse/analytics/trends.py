@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.calendar import with_sale_day
 from tillhouse.analytics.subtotals import subtotals
 from tillhouse.functions.dates import is_weekend, month_number, month_start
-from tillhouse.functions.money import TOTAL, or_zero, ratio
+from tillhouse.functions.money import TOTAL, cents, from_cents, or_zero, ratio, total, total_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import with_key
 
@@ -25,6 +25,7 @@ def monthly_growth_by_category(sales: DataFrame, calendar: DataFrame, products:
     months = subtotals(dated, "category", month_start(F.col("sale_day")).alias("month_start"))
     revenue, month = or_zero("revenue"), F.col("month_start")
     in_time = Window.partitionBy("category").orderBy(month_number(month))
+    in_year = Window.partitionBy("category", F.year(month)).orderBy(month)
 
     def growth(months_back: int) -> Column:
         earlier = F.max(revenue).over(in_time.rangeBetween(-months_back, -months_back))
@@ -36,7 +37,7 @@ def monthly_growth_by_category(sales: DataFrame, calendar: DataFrame, products:
         revenue.alias("total_revenue"),
         growth(1).alias("month_growth"),
         growth(12).alias("year_growth"),
-        F.sum(revenue).over(Window.partitionBy("category", F.year(month)).orderBy(month)).cast(TOTAL).alias("year_to_date"),
+        F.sum(revenue).over(in_year).cast(TOTAL).alias("year_to_date"),
     )
 
 
@@ -49,7 +50,10 @@ def store_days(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 def store_rolling_revenue(sales: DataFrame, calendar: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each store's daily revenue with its trailing totals. Days without sales still take their place in a span."""
     in_time = Window.partitionBy("storeid").orderBy(F.unix_date("sale_day"))
-    trailing = {f"revenue_{days}d": F.sum("day_revenue").over(in_time.rangeBetween(1 - days, 0)).cast(TOTAL) for days in spans}
+    trailing = {
+        f"revenue_{days}d": from_cents(F.sum(cents(F.col("day_revenue"))).over(in_time.rangeBetween(1 - days, 0)))
+        for days in spans
+    }
     return store_days(sales, calendar).withColumns(trailing)
 
 
@@ -66,3 +70,81 @@ def weekend_uplift_by_store(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     other = F.col("other_average")
     return stores.withColumn("uplift", F.when(other > 0, ratio(F.col("weekend_average"), other)))
+
+
+def like_for_like_growth(sales: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each region's monthly growth on the year before, in the stores that sold in both months.
+
+    Openings and closures move total revenue without saying how trade is going; this leaves them out.
+    """
+    months = subtotals(with_sale_day(sales, calendar), "storeid", month_start(F.col("sale_day")).alias("month_start"))
+    a_year_ago = Window.partitionBy("storeid").orderBy(month_number(F.col("month_start"))).rangeBetween(-12, -12)
+    earlier, comparable, before = F.col("earlier"), F.col("comparable_revenue"), F.col("year_before_revenue")
+    return (
+        months.withColumn("earlier", F.max(or_zero("revenue")).over(a_year_ago))
+        .join(stores, "storeid")
+        .groupBy("region", "month_start")
+        .agg(
+            F.count("*").alias("n_stores"),
+            F.count(earlier).alias("n_comparable"),
+            total_or_zero("revenue").alias("total_revenue"),
+            total_or_zero(F.when(earlier.isNotNull(), F.col("revenue"))).alias("comparable_revenue"),
+            total_or_zero(earlier).alias("year_before_revenue"),
+        )
+        .withColumn("growth", F.when(before > 0, ratio(comparable - before, before)))
+    )
+
+
+def trading_gaps(sales: DataFrame, calendar: DataFrame, least_missed_sales: int = 15) -> DataFrame:
+    """The runs of days without a sale that are too long for their store: closures, or till data that never came.
+
+    A run counts if the store's daily mean, from its first sale to its last, would have put at least
+    `least_missed_sales` into it. So one silent day shows for a large store, but only weeks for a small one.
+    """
+    days = subtotals(with_sale_day(with_key(sales, "storeid"), calendar), "storeid", "sale_day")
+    store, day, n_days = Window.partitionBy("storeid"), F.col("sale_day"), F.col("n_days")
+    runs = days.select(
+        "storeid",
+        F.date_add(day, 1).alias("first_day"),
+        (F.datediff(F.lead(day).over(store.orderBy(day)), day) - 1).alias("n_days"),
+        F.sum("n_sales").over(store).alias("store_sales"),
+        (F.datediff(F.max(day).over(store), F.min(day).over(store)) + 1).alias("store_days"),
+    )
+    missed = n_days * F.col("store_sales") / F.col("store_days")
+    too_long = runs.filter(missed >= least_missed_sales)
+    return too_long.select("storeid", "first_day", n_days, missed.alias("missed_sales"))
+
+
+def revenue_bridge(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's revenue changed from one calendar year to the next. Returns are left out.
+
+    `revenue_before`, less `lost` with the products that stopped selling, plus `gained` with those that began,
+    plus the `volume_effect` and `price_effect` of the others, is `total_revenue`. Volume is valued at the
+    earlier year's mean price. A category has a row for each year in which it sold.
+    """
+    sold = sales.filter((F.col("qtysold") > 0) & F.col("revenue").isNotNull())
+    yearly = subtotals(with_sale_day(sold, calendar), "productid", F.year("sale_day").alias("year"))
+    in_both_years = yearly.withColumn("years_later", F.explode(F.array(F.lit(0), F.lit(1))))
+    side_by_side = in_both_years.groupBy("productid", (F.col("year") + F.col("years_later")).alias("year")).agg(
+        *(
+            F.max(F.when(F.col("years_later") == years_later, F.col(name))).alias(f"{name}_{side}")
+            for years_later, side in enumerate(("now", "before"))
+            for name in ("revenue", "qtysold")
+        )
+    )
+    now, before = F.col("revenue_now"), F.col("revenue_before")
+    volume_effect = (F.col("qtysold_now") - F.col("qtysold_before")) * ratio(before, F.col("qtysold_before"))
+    return (
+        side_by_side.join(products, "productid")
+        .groupBy("category", "year")
+        .agg(
+            total_or_zero(before).alias("revenue_before"),
+            total_or_zero(F.when(now.isNull(), before)).alias("lost"),
+            total_or_zero(F.when(before.isNull(), now)).alias("gained"),
+            F.sum(volume_effect).alias("volume_effect"),
+            F.sum(now - before - volume_effect).alias("price_effect"),
+            total(now).alias("total_revenue"),
+        )
+        .dropna(subset="total_revenue")
+        .fillna(0.0, ["volume_effect", "price_effect"])
+    )

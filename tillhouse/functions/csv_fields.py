@@ -4,6 +4,8 @@
 file by its own header nor say which lines are damaged. These expressions do both.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,4 +38,9 @@ def unquote(field: Column) -> Column:
 
 def null_if_token(text: Column) -> Column:
     """Null for a text that is exactly one of the null tokens, else the text."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~text.isin(*_token_literals()), text)
+
+
+@cache
+def _token_literals() -> tuple[Column, ...]:
+    return tuple(map(F.lit, NULL_TOKENS))

@@ -1,5 +1,7 @@
 """Sums and ratios of money. Amounts stay exact; only ratios become floating point."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -7,7 +9,6 @@ from pyspark.sql.types import DecimalType
 TOTAL = DecimalType(20, 2)
 # Sums of quantity times price need more digits than sums of revenue.
 WIDE_TOTAL = DecimalType(31, 2)
-MARGIN = DecimalType(14, 2)
 
 
 def cents(amount: Column) -> Column:
@@ -15,6 +16,11 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
+def from_cents(whole_cents: Column) -> Column:
+    """A number of cents as a total."""
+    return (whole_cents * Decimal("0.01")).cast(TOTAL)
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, null without any."""
     return F.sum(amount).cast(TOTAL)
@@ -38,8 +44,3 @@ def sales_totals() -> list[Column]:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """An unrounded quotient, null if the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def list_margin(saleprice: Column, costprice: Column) -> Column:
-    """The share of the list price that is profit, to two decimals, halves away from zero; null at price 0."""
-    return F.round(F.try_divide(saleprice - costprice, saleprice), 2).cast(MARGIN)

@@ -1,48 +1,57 @@
-"""Proposing a product's category from its name and prices, with leave-one-out naive Bayes."""
+"""Proposing a product's category from the words of its name and the band of its price."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import top
 from tillhouse.operators.versions import with_key
 from tillhouse.sources.scratch import materialize
 
-# A feature that all products have. Its counts are the sizes of the categories.
+# A feature that all products have, so that one with no telling word still gets the largest category.
 _ANY_PRODUCT = "*"
-# A category is smoothed as if it also held this many products drawn from the whole range.
-_PRIOR_PRODUCTS = 20
+# A feature's purity is discounted as if this many more products disagreed, which quiets rare words.
+_DOUBTERS = 2
+# A vote weighs this power of its purity, so one telling word outvotes many vague ones.
+_VOTE_POWER = 3
 
 
 def propose_categories(products: DataFrame) -> DataFrame:
-    """Every product with a `predicted_category` and the model's `confidence` in it.
+    """Every product with a `predicted_category` and a `confidence`, learned from all other products.
 
-    The model is nothing but counts of words and price bands per category. A product is taken out of these
-    counts before it is scored, so a misfiled one can't vouch for itself. The prediction is null, with
-    confidence 0, only if no other product has a category.
+    Each of a product's features votes for the category that is most common among the other products with that
+    feature. The feature's purity, that category's share of them, sets the vote's weight, and the purest vote
+    for the winner is the confidence. A misfiled product thus can't vouch for itself, and the work is one row
+    per feature however many categories there are. Only if no other product has a category is the prediction
+    null, with confidence 0.
     """
-    described = products.select("productid", "category", _features().alias("features"))
-    occurrences = described.select(
-        "productid", "category", (F.size("features") - 1).alias("n_features"), F.explode("features").alias("feature")
-    )
-    evidence = lookup(occurrences, _train(occurrences, products.count()), "feature", "inner")
-
-    n_others = F.col("n_with_feature") - F.col("category").eqNullSafe(F.col("candidate")).cast("long")
-    prior = F.log(n_others) - F.col("n_features") * F.log(n_others + _PRIOR_PRODUCTS)
-    likelihood = F.log1p(n_others / (F.col("feature_share") * _PRIOR_PRODUCTS))
-    # Whole millionths add up to the same sum in any order, so ties fall the same way on every run.
-    term = F.rint(F.when(F.col("feature") == _ANY_PRODUCT, prior).otherwise(likelihood) * 1e6)
-    scores = evidence.filter(n_others > 0).groupBy("productid", "candidate").agg((F.sum(term) / 1e6).alias("score"))
-    ranked = scores.groupBy("productid").agg(
-        F.sort_array(F.collect_list(F.struct("score", "candidate")), asc=False).alias("candidates")
-    )
+    features = products.select("productid", "category", F.explode(_features()).alias("feature"))
+    category, purity = F.col("category"), F.col("purity")
 
-    best = F.col("candidates")[0]
-    odds = F.aggregate("candidates", F.lit(0.0), lambda total, other: total + F.exp(other["score"] - best["score"]))
-    return products.join(ranked, "productid", "left").select(
-        "productid",
-        "category",
-        best["candidate"].alias("predicted_category"),
-        F.coalesce(1 / odds, F.lit(0.0)).alias("confidence"),
+    def without_own(leader: str) -> Column:
+        own = category.eqNullSafe(F.col(f"{leader}.candidate")).cast("long")
+        return F.col(leader).withField("n", F.col(f"{leader}.n") - own)
+
+    # Taking one product out can only drop the first category behind the second, so two per feature suffice.
+    choice, n_others = F.col("choice"), F.col("n_labelled") - category.isNotNull().cast("long")
+    votes = (
+        lookup(features, _leading_categories(features), "feature")
+        .withColumn("choice", F.greatest(without_own("first"), without_own("second")))
+        .select(
+            "productid",
+            category,
+            F.when(choice["n"] > 0, choice["candidate"]).alias("predicted_category"),
+            F.coalesce(choice["n"] / (n_others + _DOUBTERS), F.lit(0.0)).alias("purity"),
+        )
+    )
+    # Whole numbers add up to the same sum in any order, so ties fall the same way on every run.
+    weight = F.sum(F.ceil(F.pow(purity, _VOTE_POWER) * 1e9))
+    return (
+        votes.groupBy("productid", "category", "predicted_category")
+        .agg(weight.alias("weight"), F.max(purity).alias("confidence"))
+        .groupBy("productid", "category")
+        .agg(F.max(F.struct("weight", "predicted_category", "confidence")).alias("best"))
+        .select("productid", "category", "best.predicted_category", "best.confidence")
     )
 
 
@@ -53,10 +62,14 @@ def _features() -> Column:
     return F.array_union(words, F.array(F.lit(_ANY_PRODUCT), F.concat_ws("", F.lit("price:"), band)))
 
 
-def _train(occurrences: DataFrame, n_products: int) -> DataFrame:
-    """Per feature, the share of all products that have it and how many of each `candidate` category do."""
-    counts = occurrences.groupBy("feature", F.col("category").alias("candidate")).agg(
-        F.count("*").alias("n_with_feature")
+def _leading_categories(features: DataFrame) -> DataFrame:
+    """The model: per feature, its `n_labelled` products and the `first` and `second` most common category."""
+    counts = with_key(features, "category").groupBy("feature", F.col("category").alias("candidate"))
+    counts = counts.agg(F.count("*").alias("n"))
+    entry = F.struct("n", "candidate")
+    leaders = (
+        top(counts, 2, [entry.desc()], ["feature"])
+        .groupBy("feature")
+        .agg(F.max(entry).alias("first"), F.max(F.when(F.col("place") == 2, entry)).alias("second"))
     )
-    shares = counts.groupBy("feature").agg((F.sum("n_with_feature") / n_products).alias("feature_share"))
-    return materialize(with_key(counts, "candidate").join(shares, "feature"))
+    return materialize(leaders.join(counts.groupBy("feature").agg(F.sum("n").alias("n_labelled")), "feature"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.calendar import with_sale_day
-from tillhouse.analytics.subtotals import subtotals
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.versions import with_key
 from tillhouse.sources.scratch import materialize
@@ -27,8 +26,8 @@ _MAX_STEP = 4.0
 def expected_store_months(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """`n_sales`, `expected_sales` and their ratio `performance` for every store and month with a sale."""
     dated = with_sale_day(with_key(sales, "storeid"), calendar)
-    monthly = subtotals(dated, "storeid", month_start(F.col("sale_day")).alias("month_start"))
-    cells = materialize(monthly.select("storeid", "month_start", "n_sales"))
+    monthly = dated.groupBy("storeid", month_start(F.col("sale_day")).alias("month_start"))
+    cells = materialize(monthly.agg(F.count("*").alias("n_sales")))
 
     month = F.unix_date("month_start")
     totals = dict(sorted(cells.groupBy(month).agg(F.sum("n_sales")).collect()))

@@ -25,22 +25,26 @@ def segment_stores(sales: DataFrame, products: DataFrame, n_segments: int = 4, n
     sizes = cells.groupBy("storeid").agg(F.sum("n").alias("n_sales"))
     mixes = materialize(cells.join(sizes, "storeid").withColumn("share", F.col("n") / F.col("n_sales")))
     segments = materialize(_cluster(mixes, n_segments, n_starts))
+    return _with_distances(mixes.join(segments, "storeid"), segments.groupBy("segment").count())
 
+
+def _with_distances(members: DataFrame, segment_sizes: DataFrame) -> DataFrame:
+    """Only a store's own categories are visited; the rest of the mean mix adds the remainder of its length."""
+    mean_share = F.col("mean_share")
     centres = (
-        mixes.join(segments, "storeid")
-        .groupBy("segment", "category")
+        members.groupBy("segment", "category")
         .agg(F.sum("share").alias("share"))
-        .join(segments.groupBy("segment").count(), "segment")
+        .join(segment_sizes, "segment")
         .select("segment", "category", (F.col("share") / F.col("count")).alias("mean_share"))
     )
-    gap = F.coalesce("share", F.lit(0.0)) - F.col("mean_share")
-    return (
-        lookup(segments, centres, "segment", "inner")
-        .join(mixes, ["storeid", "category"], "left")
-        .groupBy("storeid", "segment")
-        .agg(F.sum("n").alias("n_sales"), F.sqrt(F.sum(gap * gap)).alias("distance"))
-        .select("storeid", "n_sales", "segment", "distance")
-    )
+    centres = materialize(centres)
+    wholes = centres.groupBy("segment").agg(F.sum(mean_share**2).alias("length"), F.count("*").alias("n_categories"))
+    cells = lookup(lookup(members, centres, ["segment", "category"]), wholes, "segment")
+
+    remainder = F.greatest(F.max("length") - F.sum(mean_share**2), F.lit(0.0))
+    unsold = F.when(F.count("*") < F.max("n_categories"), remainder).otherwise(0.0)
+    distance = F.sqrt(F.sum((F.col("share") - mean_share) ** 2) + unsold)
+    return cells.groupBy("storeid", "n_sales", "segment").agg(distance.alias("distance"))
 
 
 def _cluster(mixes: DataFrame, n_segments: int, n_starts: int) -> DataFrame:
@@ -55,9 +59,8 @@ def _cluster(mixes: DataFrame, n_segments: int, n_starts: int) -> DataFrame:
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda slot: F.coalesce(F.try_element_at("shares", slot), F.lit(0.0))
     )
-    vectors = materialize(stores.sortWithinPartitions("storeid").select("storeid", array_to_vector(dense).alias("mix")))
-    models = for_each(
-        mixes.sparkSession, range(n_starts), lambda seed: KMeans(featuresCol="mix", k=n_segments, seed=seed).fit(vectors)
-    )
+    features = array_to_vector(dense).alias("features")
+    vectors = materialize(stores.sortWithinPartitions("storeid").select("storeid", features))
+    models = for_each(mixes.sparkSession, range(n_starts), lambda seed: KMeans(k=n_segments, seed=seed).fit(vectors))
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select("storeid", (F.col("prediction") + 1).alias("segment"))

@@ -1,27 +1,13 @@
 """Fitting text columns to a table's types and limits."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillhouse.functions.numerals import to_number
-from tillhouse.functions.text import names_where, stored_length
-from tillhouse.schema import Table
-
-
-class UnknownColumns(ValueError):
-    """A dataset has columns that its table lacks, so loading it would silently drop data."""
-
-
-def align_columns(text: DataFrame, expected: Iterable[str], carried: Iterable[str] = ()) -> DataFrame:
-    """The `expected` text columns in their order, null where absent, followed by the `carried` ones."""
-    expected, carried, present = list(expected), list(carried), text.columns
-    if unknown := [name for name in present if name not in expected + carried]:
-        raise UnknownColumns(f"unknown columns {unknown}; expected some of {expected}")
-    columns = (name if name in present else F.lit(None).cast("string").alias(name) for name in expected)
-    return text.select(*columns, *carried)
+from tillhouse.functions.text import names_where
+from tillhouse.operators.constraints import over_limit
+from tillhouse.schema import TEXT, Table
 
 
 def conform(text: DataFrame, table: Table) -> DataFrame:
@@ -30,17 +16,20 @@ def conform(text: DataFrame, table: Table) -> DataFrame:
     A number that doesn't fit, being no numeral or too large, becomes null, and text over its limit stays.
     `bad_columns` names both kinds in the table's order, joined by commas, and is null for a sound row.
     """
-    converted = text.select("*", *(_convert(name, table).alias(f"_typed_{name}") for name in table.columns))
-    misfits = {}
-    for name, data_type in table.types.items():
-        if name in table.text_limits:
-            misfits[name] = stored_length(F.col(name)) > table.text_limits[name]
-        elif isinstance(data_type, NumericType):
-            misfits[name] = F.col(name).isNotNull() & F.col(f"_typed_{name}").isNull()
-    return converted.select(
-        *(name for name in text.columns if name not in table.types),
-        *(F.col(f"_typed_{name}").alias(name) for name in table.columns),
-        names_where(misfits).alias("bad_columns"),
+    typed = {name: f"_typed_{name}" for name, data_type in table.types.items() if data_type != TEXT}
+    converted = text.withColumns({typed[name]: _convert(name, table) for name in typed})
+    lost = {
+        name: F.col(name).isNotNull() & F.col(typed[name]).isNull()
+        for name in typed
+        if isinstance(table.types[name], NumericType)
+    }
+    misfits = lost | over_limit(table)
+    bad_columns = names_where({name: misfits[name] for name in table.columns if name in misfits})
+    return (
+        converted.withColumn("bad_columns", bad_columns)
+        .drop(*typed)
+        .withColumnsRenamed({typed[name]: name for name in typed})
+        .select(*(name for name in text.columns if name not in table.types), *table.columns, "bad_columns")
     )
 
 

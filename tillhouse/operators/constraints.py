@@ -7,18 +7,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import stored_length
+from tillhouse.functions.text import names_where, stored_length
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import star_join
 from tillhouse.schema import Table
 
 
-def too_long(table: Table) -> Column:
-    """Whether any text of a row exceeds its column's limit."""
-    excesses = (stored_length(F.col(name)) > limit for name, limit in table.text_limits.items())
+def over_limit(table: Table) -> dict[str, Column]:
+    """For each text column that has a limit, whether a row's text exceeds it."""
+    return {name: stored_length(F.col(name)) > limit for name, limit in table.text_limits.items()}
+
+
+def too_long(table: Table, columns: Sequence[str] | None = None) -> Column:
+    """Whether any text of a row, or any in the given columns, exceeds its limit."""
+    excesses = (excess for name, excess in over_limit(table).items() if columns is None or name in columns)
     return reduce(operator.or_, excesses, F.lit(False))
 
 
+def bad_columns(table: Table, rows: DataFrame) -> Column:
+    """The columns of a row that don't fit, or null: as `conform` found them, or by length if the rows came typed."""
+    return F.col("bad_columns") if "bad_columns" in rows.columns else names_where(over_limit(table))
+
+
 def bad_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """The keys that are null or repeated within a group, each with its `n_rows`."""
     counts = rows.groupBy(*within, key).agg(F.count("*").alias("n_rows"))

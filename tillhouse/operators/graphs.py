@@ -3,7 +3,7 @@
 Each pass is written to the shared folder, so a lost executor costs one task and plans don't grow.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Tally
@@ -54,25 +54,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first in a fresh hash order, and the edges are rewritten between the chosen ones. Whatever the shape of
     the graph, a pass is expected to shrink it by a constant factor.
     """
-    left, right = F.col("left"), F.col("right")
-    edges = edges.filter(left != right)
+    edges = edges.filter(F.col("left") != F.col("right"))
     merges = []
     while True:
-        ends = edges.select(F.explode(F.array(left, right)).alias("node"), left, right)
-        rank_of_left, rank_of_right = (F.xxhash64(F.lit(len(merges)), end) for end in (left, right))
-        first = F.min_by(F.when(rank_of_left <= rank_of_right, left).otherwise(right), F.least(rank_of_left, rank_of_right))
-        chosen = materialize(ends.groupBy("node").agg(first.alias("chosen")))
-        merges.append(chosen)
-        for end in ("left", "right"):
-            edges = lookup(edges, chosen.withColumnRenamed("node", end), end, "inner")
-            edges = edges.drop(end).withColumnRenamed("chosen", end)
-        between = edges.filter(left != right).select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))
+        merges.append(materialize(_choose_neighbours(edges, seed=len(merges))))
         counts = Tally(n_edges=F.count("*"))
-        edges = materialize(counts.watch(between.distinct()))
+        edges = materialize(counts.watch(_contract(edges, merges[-1])))
         if not counts["n_edges"]:
             return _labels(merges)
 
 
+def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the `chosen` one with the lowest hash among itself and its neighbours."""
+
+    def rank(node: Column | str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    first_end = F.when(rank("left") <= rank("right"), F.col("left")).otherwise(F.col("right"))
+    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), first_end.alias("chosen"))
+    return ends.groupBy("node").agg(F.min_by("chosen", rank("chosen")).alias("chosen"))
+
+
+def _contract(edges: DataFrame, choices: DataFrame) -> DataFrame:
+    """The distinct edges that remain between the chosen nodes."""
+    for end in ("left", "right"):
+        edges = lookup(edges, choices.toDF(end, f"new_{end}"), end, "inner")
+    left, right = F.col("new_left"), F.col("new_right")
+    between = edges.filter(left != right).select(F.least(left, right), F.greatest(left, right))
+    return between.toDF("left", "right").distinct()
+
+
 def _labels(merges: list[DataFrame]) -> DataFrame:
     """Hand labels down from the last pass to the first. A group is named by the pass and node that ended it."""
     labels = None

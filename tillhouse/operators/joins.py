@@ -7,7 +7,7 @@ Nothing here forces a broadcast. A side is broadcast only if its size is within
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schema import Table
@@ -18,6 +18,8 @@ _PROBE_FRACTION = 0.01
 _MAX_HOT_KEYS = 256
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 _PIECE_OF_PARTITION = 0.25
+# A stream can't be sampled ahead, so all its keys are cut into this many pieces.
+_STREAM_PIECES = 32
 
 
 def broadcastable(rows: DataFrame) -> bool:
@@ -41,28 +43,32 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     kept = [*rows.columns, *(name for name in table.columns if name not in keys)]
-    if not broadcastable(table) and (pieces := hot_key_pieces(rows, keys)):
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        by_hash = F.map_from_arrays(F.lit(list(pieces)).cast("array<long>"), F.lit(list(pieces.values())))
-        n_pieces = F.when(key_hash.isin(*pieces), by_hash[key_hash]).otherwise(1)
+    n_pieces = None if broadcastable(table) else _pieces_per_key(rows, keys)
+    if n_pieces is not None:
         # A row's partition, unlike a random number, is the same when a lost task runs again.
         rows = rows.withColumn("_salt", F.spark_partition_id() % n_pieces)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
         keys.append("_salt")
-
+    if not match_nulls:
+        return rows.join(table, keys, how).select(*kept)
     table = table.withColumnsRenamed({key: f"_table_{key}" for key in keys})
-    sides = [(F.col(key), F.col(f"_table_{key}")) for key in keys]
-    same_key = [left.eqNullSafe(right) if match_nulls else left == right for left, right in sides]
-    return rows.join(table, same_key, how).select(*kept)
+    return rows.join(table, [F.equal_null(key, f"_table_{key}") for key in keys], how).select(*kept)
 
 
-def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many pieces to cut each key that would overload a shuffle partition, by the key's hash."""
-    probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut a key so that none overloads a shuffle partition; None if no key is hot."""
+    if rows.isStreaming:
+        return F.lit(_STREAM_PIECES)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    probe = rows.select(key_hash.alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
     counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = counts.pop(None, 0) / n_partitions * _PIECE_OF_PARTITION
-    return {key_hash: math.ceil(count / piece) for key_hash, count in counts.items() if count > piece}
+    hot = {hashed: math.ceil(count / piece) for hashed, count in counts.items() if count > piece}
+    if not hot:
+        return None
+    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
 
 
 def star_join(sales: DataFrame, dimensions: Mapping[Table, DataFrame], how: str = "inner") -> DataFrame:

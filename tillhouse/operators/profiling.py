@@ -1,6 +1,5 @@
 """Profiles of any table: shape, types, missing values, repeated rows, distinct and frequent values."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -84,18 +83,16 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     counts just these candidates, exactly. Neither shuffles more than a few thousand rows per task, however
     many distinct values there are. The columns must have the same type.
     """
-    n_counters = math.ceil(2 / share)
-    candidates = rows.stat.freqItems(list(columns), 1 / n_counters).first()
-    is_candidate = F.coalesce(
-        *(
-            F.when(F.col("column_name") == name, F.col("id").isin([value for value in values if value is not None]))
-            for name, values in zip(columns, candidates)
-        )
+    summaries = rows.stat.freqItems(list(columns), share / 2).toDF(*columns)
+    candidates = summaries.unpivot([], None, "column_name", "ids").select(
+        "column_name", F.explode("ids").alias("id"), F.lit(True).alias("is_candidate")
     )
     counts = (
         rows.unpivot([], list(columns), "column_name", "id")
         .filter(F.col("id").isNotNull())
-        .groupBy("column_name", F.when(is_candidate, F.col("id")).alias("id"))
+        # The counters bound this broadcast: at most 2 / share candidates per column.
+        .join(F.broadcast(candidates), ["column_name", "id"], "left")
+        .groupBy("column_name", F.when(F.col("is_candidate"), F.col("id")).alias("id"))
         .agg(F.count("*").alias("n_rows"))
     )
     per_column = counts.groupBy("column_name").agg(

@@ -76,7 +76,8 @@ def upsert(
 
     before, after = (F.struct(*(side[name].alias(name) for name in compared)) for side in (old, new))
     outcome = F.when(old.isNull(), "inserted").when(before == after, "same").otherwise("updated")
-    return both.select(*(merged(name).alias(name) for name in stored.columns), F.when(applies, outcome).alias("outcome"))
+    columns = (merged(name).alias(name) for name in stored.columns)
+    return both.select(*columns, F.when(applies, outcome).alias("outcome"))
 
 
 def as_of(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:

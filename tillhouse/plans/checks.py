@@ -1,11 +1,16 @@
 """What a load does about rows that break the schema."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
-from tillhouse.schema import Table
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.constraints import bad_columns, bad_keys, missing_ids
+from tillhouse.operators.frames import union_all
+from tillhouse.schema import SALES, Table
 
 logger = logging.getLogger(__name__)
 
@@ -44,3 +49,22 @@ class Checks(StrEnum):
         if self is Checks.WARN:
             for violation in violations:
                 logger.warning("loading despite %s", violation)
+
+
+def find_violations(tables: Mapping[Table, DataFrame], dimensions: Mapping[Table, DataFrame]) -> list[Violation]:
+    """Count, in one query, the rows of four typed tables that break each rule. Sales must name `dimensions`' ids."""
+
+    def finding(table: Table, rule: Column, counts: DataFrame) -> DataFrame:
+        return counts.select(F.lit(table.name).alias("table_name"), rule.alias("rule"), "n_rows")
+
+    findings = [finding(SALES, F.concat(F.lit("unknown "), "column_name"), missing_ids(tables[SALES], dimensions))]
+    for table, rows in tables.items():
+        misfits = bad_columns(table, rows)
+        bad_rows = rows.filter(misfits.isNotNull()).withColumn("n_rows", F.lit(1))
+        key_rule = F.when(F.col(table.key).isNull(), "null key").otherwise("repeated key")
+        findings.append(finding(table, F.concat(F.lit("bad value of "), misfits), bad_rows))
+        findings.append(finding(table, key_rule, bad_keys(rows, table.key)))
+
+    by_name = {table.name: table for table in tables}
+    counts = union_all(findings).groupBy("table_name", "rule").agg(F.sum("n_rows")).collect()
+    return [Violation(by_name[name], rule, n_rows) for name, rule, n_rows in sorted(counts)]

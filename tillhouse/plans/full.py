@@ -2,18 +2,14 @@
 
 import logging
 import time
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.analytics.kpi import publish_views
 from tillhouse.operators.conform import conform
-from tillhouse.operators.constraints import bad_keys, missing_ids
-from tillhouse.operators.frames import union_all
-from tillhouse.plans.checks import Checks, Violation
+from tillhouse.plans.checks import Checks, find_violations
 from tillhouse.plans.preprocess import mark_in_step
-from tillhouse.schema import DIMENSIONS, SALES, STAR, Table
+from tillhouse.plans.publish import publish_views
+from tillhouse.schema import DIMENSIONS, STAR, Table
 from tillhouse.session import for_each
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.scratch import Scratch
@@ -43,7 +39,7 @@ def load_full(zone: CleanedZone, warehouse: Warehouse, checks: Checks = Checks.R
 
         typed = for_each(warehouse.spark, STAR, parse)
         if checks is not Checks.SKIP:
-            checks.enforce(find_violations(typed))
+            checks.enforce(find_violations(typed, {table: typed[table] for table in DIMENSIONS}))
         staged = for_each(warehouse.spark, STAR, lambda table: warehouse.stage(table, typed[table], cluster=True))
 
     log = [
@@ -58,23 +54,4 @@ def load_full(zone: CleanedZone, warehouse: Warehouse, checks: Checks = Checks.R
     mark_in_step(zone, warehouse.store.commit(replace=staged.values(), log=log))
     for record in log:
         logger.info("%(table_name)s: replaced by %(rows_written)d rows in %(seconds).2f s", record)
-    publish_views(warehouse.tables())
-
-
-def find_violations(typed: Mapping[Table, DataFrame]) -> list[Violation]:
-    """Count, in one query, the rows of four conformed tables that break each rule."""
-
-    def finding(table: Table, rule: Column, counts: DataFrame) -> DataFrame:
-        return counts.select(F.lit(table.name).alias("table_name"), rule.alias("rule"), "n_rows")
-
-    orphans = missing_ids(typed[SALES], {table: typed[table] for table in DIMENSIONS})
-    findings = [finding(SALES, F.concat(F.lit("unknown "), "column_name"), orphans)]
-    for table, rows in typed.items():
-        misfits = rows.filter(F.col("bad_columns").isNotNull()).withColumn("n_rows", F.lit(1))
-        key_rule = F.when(F.col(table.key).isNull(), "null key").otherwise("repeated key")
-        findings.append(finding(table, F.concat(F.lit("bad value of "), "bad_columns"), misfits))
-        findings.append(finding(table, key_rule, bad_keys(rows, table.key)))
-
-    tables = {table.name: table for table in typed}
-    counts = union_all(findings).groupBy("table_name", "rule").agg(F.sum("n_rows")).collect()
-    return [Violation(tables[name], rule, n_rows) for name, rule, n_rows in sorted(counts)]
+    publish_views(warehouse)

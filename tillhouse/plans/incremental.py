@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.kpi import publish_views
 from tillhouse.operators.cleaning import clean, one_name_per_spelling
-from tillhouse.operators.constraints import flag_orphans, too_long
+from tillhouse.operators.constraints import bad_columns, flag_orphans
 from tillhouse.operators.frames import Tally
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.versions import latest
 from tillhouse.plans.checks import Checks, LoadRefused, Violation
 from tillhouse.plans.preprocess import extend_zone
+from tillhouse.plans.publish import publish_views
 from tillhouse.schema import DIMENSIONS, SALES, Table
 from tillhouse.session import together
 from tillhouse.sources.cleaned_zone import CleanedZone
@@ -27,7 +27,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_LOG_LINE = "%(table_name)s: %(rows_read)d rows read, %(rows_skipped)d skipped, %(rows_written)d written, %(seconds).2f s"
+_LOG_LINE = "%(table_name)s: %(rows_read)d read, %(rows_skipped)d skipped, %(rows_written)d written, %(seconds).2f s"
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ def load_delivery(warehouse: Warehouse, zone: CleanedZone, delivery: Delivery, c
     A run that stopped at any point is made good by running it again, and a repeated delivery adds nothing.
     """
     commit_delivery(warehouse, stage_delivery(warehouse, delivery, checks))
-    together(warehouse.spark, lambda: extend_zone(zone, warehouse), lambda: publish_views(warehouse.tables()))
+    together(warehouse.spark, lambda: extend_zone(zone, warehouse), lambda: publish_views(warehouse))
 
 
 def _known_ids(warehouse: Warehouse, delivery: Delivery, table: Table) -> DataFrame:
@@ -114,7 +114,7 @@ def _known_ids(warehouse: Warehouse, delivery: Delivery, table: Table) -> DataFr
 def _stage_table(warehouse: Warehouse, delivery: Delivery, table: Table, checks: Checks) -> Addition:
     rows, stored = delivery.tables[table], warehouse.read(table)
     is_new, n_copies, no_key = F.col("is_new"), F.col("n_copies"), F.col(table.key).isNull()
-    misfit = F.col("bad_columns").isNotNull() if "bad_columns" in rows.columns else too_long(table)
+    misfit = bad_columns(table, rows).isNotNull()
     per_id = {"n_copies": F.count("*")}
     rules = {"null key": F.sum(F.when(no_key, n_copies)), "bad value": F.count_if(is_new & misfit)}
     if table is SALES and checks is not Checks.SKIP:

@@ -1,6 +1,11 @@
-"""Merging new and corrected rows into a stored table."""
+"""Merging new and corrected rows into stored tables.
+
+Only the files that hold a changed key are rewritten, so correcting recent sales leaves the history untouched.
+Afterwards the lineage column `last_merge` says "inserted", "updated" or "same" for the rows that were named.
+"""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,14 +13,28 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import first_name_where
 from tillhouse.operators.constraints import too_long
-from tillhouse.operators.versions import latest, upsert
-from tillhouse.schema import Table
-from tillhouse.session import together
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.versions import latest, upsert, with_key
+from tillhouse.plans.checks import Checks, find_violations
+from tillhouse.plans.incremental import Delivery
+from tillhouse.plans.preprocess import mark_in_step, overwrite_zone
+from tillhouse.plans.publish import publish_views, refresh_view
+from tillhouse.schema import DATE, DIMENSIONS, STAR, Table
+from tillhouse.session import for_each, together
+from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import split_files
+from tillhouse.sources.store import Staged, split_files
 from tillhouse.sources.warehouse import QUARANTINE, Warehouse, as_quarantined
 
 
+@dataclass(frozen=True)
+class _Rewrite:
+    """A table's merged rows and, if they supersede any files, the table's other files by its name."""
+
+    staged: Staged
+    keep: dict[str, list[str]]
+
+
 def merge_into(
     warehouse: Warehouse,
     table: Table,
@@ -27,9 +46,7 @@ def merge_into(
 ) -> None:
     """Insert a batch's new keys and overwrite the columns that it supplies for stored ones, in one commit.
 
-    Of a key's rows the highest `row_no` wins, and rows without a key go to the quarantine. Only the files that
-    hold one of the batch's keys are rewritten, so correcting recent sales leaves the history untouched.
-    Afterwards the lineage column `last_merge` says "inserted", "updated" or "same" for the rows that were named.
+    Of a key's rows the highest `row_no` wins, and rows without a key go to the quarantine.
 
     Args:
         batch: `row_no`, the table's key and any of its other columns.
@@ -37,20 +54,56 @@ def merge_into(
         only_newer: ignore a row if a higher `row_no` of its key was merged before, so batches may come in any order.
         progress: marks to commit together with the rows.
     """
+    supplied = [name for name in table.columns if name in batch.columns]
     faults = {"null_key": F.col(table.key).isNull()}
     if check_lengths:
-        faults["too_long"] = too_long(table)
+        faults["too_long"] = too_long(table, supplied)
     reason = first_name_where(faults)
-    supplied = [name for name in table.columns if name in batch.columns]
     sound = batch.filter(reason.isNull()).select(*supplied, F.col("row_no").alias("source_row_no"))
+    refused = as_quarantined(table, batch.filter(reason.isNotNull()), reason)
     with Scratch(warehouse.spark) as scratch:
-        changes = scratch.keep(latest(sound, table.key, "source_row_no"))
-        touched, untouched = split_files(warehouse.read(table), changes, table.key)
-        stored = warehouse.read(table, lineage=True, paths=touched)
-        merged = upsert(stored, changes, table.key, supplied, "source_row_no" if only_newer else None)
-        staged = together(
+        changes, quarantined = together(
             warehouse.spark,
-            partial(warehouse.stage, table, merged.withColumn("last_merge", F.coalesce("outcome", "last_merge"))),
-            partial(warehouse.store.stage, QUARANTINE, as_quarantined(table, batch.filter(reason.isNotNull()), reason)),
+            partial(scratch.keep, latest(sound, table.key, "source_row_no")),
+            partial(warehouse.store.stage, QUARANTINE, refused),
         )
-    warehouse.store.commit(append=staged, keep={table.name: untouched} if touched else None, progress=progress)
+        rewrite = _rewrite(warehouse, table, changes, "source_row_no" if only_newer else None)
+    warehouse.store.commit(append=[rewrite.staged, quarantined], keep=rewrite.keep, progress=progress)
+    refresh_view(warehouse, table)
+
+
+def merge_delivery(warehouse: Warehouse, zone: CleanedZone, delivery: Delivery, checks: Checks = Checks.REFUSE) -> None:
+    """Load a delivery of all four tables with its corrections: each id's last row is inserted or overwrites.
+
+    The tables change in one commit. CSV can't be corrected in place, so the cleaned zone is then written anew.
+
+    Raises:
+        LoadRefused: with `Checks.REFUSE`, if a row lacks its id, or an id's last row doesn't fit or is an orphan.
+    """
+    with Scratch(warehouse.spark) as scratch:
+
+        def last_rows(table: Table) -> DataFrame:
+            rows = latest(delivery.tables[table], table.key).drop("row_no")
+            return scratch.keep(rows.withColumn("delivered", F.lit(delivery.day).cast(DATE)))
+
+        def merge(table: Table) -> _Rewrite:
+            return _rewrite(warehouse, table, with_key(changes[table], table.key))
+
+        changes = for_each(warehouse.spark, STAR, last_rows)
+        if checks is not Checks.SKIP:
+            known = {table: union_all([warehouse.read(table), changes[table]]) for table in DIMENSIONS}
+            checks.enforce(find_violations(changes, known))
+        rewrites = for_each(warehouse.spark, STAR, merge).values()
+
+    keep = {name: paths for rewrite in rewrites for name, paths in rewrite.keep.items()}
+    version = warehouse.store.commit(append=[rewrite.staged for rewrite in rewrites], keep=keep)
+    together(warehouse.spark, partial(overwrite_zone, zone, warehouse.tables()), partial(publish_views, warehouse))
+    mark_in_step(zone, version)
+
+
+def _rewrite(warehouse: Warehouse, table: Table, changes: DataFrame, sequence: str | None = None) -> _Rewrite:
+    touched, untouched = split_files(warehouse.read(table), changes, table.key)
+    supplied = [name for name in table.columns if name in changes.columns]
+    merged = upsert(warehouse.read(table, lineage=True, paths=touched), changes, table.key, supplied, sequence)
+    staged = warehouse.stage(table, merged.withColumn("last_merge", F.coalesce("outcome", "last_merge")))
+    return _Rewrite(staged, {table.name: untouched} if touched else {})

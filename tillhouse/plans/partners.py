@@ -14,6 +14,7 @@ from tillhouse.operators.constraints import bad_keys, missing_ids
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import latest
+from tillhouse.plans.publish import refresh_view
 from tillhouse.schema import CITY_LOOKUP, DATES, DIMENSIONS, PRODUCTS, RAW_DATASETS, SALES, STAR, STORES, Table
 from tillhouse.session import for_each
 from tillhouse.sources.csv_lines import CsvLines, is_file_of
@@ -103,6 +104,7 @@ def replace_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
                 accepted = _in_folders(typed, statuses.filter(F.col("status") == status))
                 products = latest(accepted.select("line_id", *PRODUCTS.columns), PRODUCTS.key, "line_id")
                 warehouse.store.commit(replace=[warehouse.stage(PRODUCTS, products)])
+                refresh_view(warehouse, PRODUCTS)
             else:
                 logger.warning("%d product files refused for %s, for example that of %s", n_files, status, example)
     return statuses

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.kpi import publish_views
 from tillhouse.functions.text import first_name_where
 from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.operators.constraints import flag_orphans, too_long
@@ -15,6 +14,7 @@ from tillhouse.operators.joins import lookup, without_keys
 from tillhouse.operators.versions import latest, with_key
 from tillhouse.plans.incremental import Delivery, one_row_per_id
 from tillhouse.plans.preprocess import mark_in_step, overwrite_zone
+from tillhouse.plans.publish import publish_views
 from tillhouse.schema import DIMENSIONS, SALES, STAR, Table
 from tillhouse.session import for_each, together
 from tillhouse.sources.cleaned_zone import CleanedZone
@@ -57,7 +57,7 @@ def load_sound_rows(warehouse: Warehouse, delivery: Delivery) -> None:
             partial(warehouse.store.stage, QUARANTINE, _refused(outcomes)),
         )
     warehouse.store.commit(append=staged)
-    publish_views(warehouse.tables())
+    publish_views(warehouse)
 
 
 def rebuild(
@@ -91,7 +91,7 @@ def rebuild(
             partial(warehouse.store.stage, QUARANTINE, _refused(judged)),
         )
     mark_in_step(zone, warehouse.store.commit(replace=staged))
-    publish_views(warehouse.tables())
+    publish_views(warehouse)
 
 
 def _outcome(table: Table, **reasons: Column) -> Column:

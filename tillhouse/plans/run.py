@@ -12,6 +12,7 @@ from tillhouse.operators.conform import conform
 from tillhouse.plans.checks import Checks
 from tillhouse.plans.full import load_full
 from tillhouse.plans.incremental import Delivery, load_delivery
+from tillhouse.plans.merge import merge_delivery
 from tillhouse.plans.preprocess import preprocess
 from tillhouse.schema import CITY_LOOKUP, PRODUCTS, STAR
 from tillhouse.session import for_each
@@ -57,8 +58,10 @@ def run_etl(
     mode: Mode | str = Mode.AUTO,
     *,
     checks: Checks | str = Checks.REFUSE,
+    update_existing: bool = False,
     date_pattern: str | None = None,
     delivered: datetime.date | None = None,
+    database: str | None = None,
 ) -> RunResult:
     """Load the raw CSV datasets and publish the KPI views. A run that fails raises; none is half published.
 
@@ -67,15 +70,18 @@ def run_etl(
         cleaned: the folder of the cleaned zone.
         warehouse: the folder of the warehouse.
         checks: what to do about rows that break the schema.
+        update_existing: let an incremental run also overwrite the stored rows of ids that come again.
         date_pattern: the calendar's date format, if it isn't yyyy-M-d.
         delivered: the day under which an incremental run's rows are recorded.
+        database: the catalog database to keep the views in; by default they belong to the session.
     """
-    zone, target, checks = CleanedZone(spark, cleaned), Warehouse(spark, warehouse), Checks(checks)
+    zone, target, checks = CleanedZone(spark, cleaned), Warehouse(spark, warehouse, database), Checks(checks)
     mode = detect_mode(target) if mode == Mode.AUTO else Mode(mode)
     logger.info("loading %s in %s mode", target.store.root, mode)
     if mode is Mode.INCREMENTAL:
         target.create()
-        load_delivery(target, zone, read_delivery(spark, raw, delivered, date_pattern), checks)
+        load = merge_delivery if update_existing else load_delivery
+        load(target, zone, read_delivery(spark, raw, delivered, date_pattern), checks)
         return RunResult(mode, reused_cleaned=False)
 
     # A repeated lookup row repeats a store. Unless the key check may refuse that, it must not happen.

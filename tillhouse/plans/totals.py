@@ -16,18 +16,28 @@ class LiveTotals:
     """Totals per group of the current version of every sale.
 
     The `opening` sales are never copied or rewritten. Each batch appends to a journal the versions that it
-    brings, each with the version that it replaces, and the totals move by the difference. They also count
-    their non-null values, so that taking the last one back gives null again rather than 0.
+    brings, each with the version that it replaces, and adds the differences to the totals as a layer of rows,
+    so its writes are no larger than the batch. The totals also count their non-null values, so that taking the
+    last one back gives null again rather than 0.
 
     Args:
         name: the totals' table in `store`, which is written now if it is absent. The journal is `<name>_journal`.
         by: the columns of the sales to total by.
         order: the columns of a batch that rank the versions of a sale. The opening one is below all.
+        max_layers: once the totals have this many layers, the next batch folds them into one.
     """
 
-    def __init__(self, store: TableStore, name: str, opening: DataFrame, by: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        opening: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        max_layers: int = 16,
+    ):
         self._store, self._opening, self._by, self._order = store, opening, list(by), list(order)
-        self._totals, self._journal = name, f"{name}_journal"
+        self._totals, self._journal, self._max_layers = name, f"{name}_journal", max_layers
         if not store.has(name):
             store.overwrite(name, _add_up(self._terms(opening, F.struct(*SALES.values), 1), self._by))
 
@@ -35,16 +45,18 @@ class LiveTotals:
         """Bring the totals up to date in one commit. Rows without an id, and versions seen before, do nothing."""
         entries = self._store.stage(self._journal, self._newer_versions(with_key(batch, SALES.key)))
         changes = self._store.read_staged(entries)
-        terms = (
-            self._store.read(self._totals)
-            .unionByName(self._terms(changes, F.col("sale"), 1))
-            .unionByName(self._terms(with_key(changes, "replaced"), F.col("replaced"), -1))
+        terms = self._terms(changes, F.col("sale"), 1).unionByName(
+            self._terms(with_key(changes, "replaced"), F.col("replaced"), -1)
         )
-        totals = self._store.stage(self._totals, _add_up(terms, self._by))
-        self._store.commit(replace=[totals], append=[entries], progress=progress)
+        if len(self._store.paths(self._totals)) < self._max_layers:
+            differences = self._store.stage(self._totals, _add_up(terms, self._by))
+            self._store.commit(append=[differences, entries], progress=progress)
+        else:
+            totals = _add_up(self.sums().unionByName(terms), self._by).filter(F.col("n_sales") > 0)
+            self._store.commit(replace=[self._store.stage(self._totals, totals)], append=[entries], progress=progress)
 
     def sums(self) -> DataFrame:
-        """The stored totals in a form that can be joined and totalled further; see `present`."""
+        """The stored layers, which can be joined with a dimension before `present` adds them up."""
         return self._store.read(self._totals)
 
     def _newer_versions(self, batch: DataFrame) -> DataFrame:
@@ -77,7 +89,8 @@ class LiveTotals:
 
 def present(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     """`n_sales`, `total_revenue` and `total_quantity` per group, from the sums of `LiveTotals`."""
-    return _add_up(sums, by).select(
+    groups = _add_up(sums, by).filter(F.col("n_sales") > 0)
+    return groups.select(
         *by,
         "n_sales",
         F.when(F.col("n_revenues") > 0, F.col("revenue")).alias("total_revenue"),
@@ -87,4 +100,4 @@ def present(sums: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _add_up(terms: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = (F.sum(name).alias(name) for name in ("n_sales", "n_revenues", "n_quantities", "qtysold"))
-    return terms.groupBy(*by).agg(*counts, total("revenue").alias("revenue")).filter(F.col("n_sales") > 0)
+    return terms.groupBy(*by).agg(*counts, total("revenue").alias("revenue"))

@@ -41,6 +41,12 @@ def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.spelling_groups(_all_store_rows(extract), extract.city_lookup())
 
 
+def city_lookup_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows to add to the lookup, so that stores with a new spelling of a known city get its standard name."""
+    extract = Extract(spark, data_dir)
+    return cities.lookup_proposals(_all_store_rows(extract), extract.city_lookup())
+
+
 def revenue_by_standard_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per city once its spellings are merged."""
     extract = Extract(spark, data_dir)

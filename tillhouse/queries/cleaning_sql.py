@@ -57,6 +57,17 @@ SELECT s AS spelling, min(other) AS group_name, count(*) AS group_size,
        s IN (SELECT a FROM pairs WHERE a IS NOT NULL) AS in_lookup
 FROM reach GROUP BY s"""
 
+CITY_LOOKUP_PROPOSALS = f"""
+WITH groups AS ({CITY_SPELLING_GROUPS}),
+names AS (
+    SELECT group_name, standardcity, count(*) OVER (PARTITION BY group_name) AS n_candidates
+    FROM cities_lookup JOIN groups ON spelling = lower({stripped("rawcity")})
+    WHERE standardcity IS NOT NULL GROUP BY group_name, standardcity
+    QUALIFY row_number() OVER (PARTITION BY group_name ORDER BY count(*) DESC, standardcity) = 1)
+SELECT city AS rawcity, standardcity, n_candidates, count(*) AS n_store_rows
+FROM {all_rows(STORES)} JOIN groups ON spelling = lower({stripped("city")}) JOIN names USING (group_name)
+WHERE NOT EXISTS (FROM cities_lookup l WHERE l.rawcity = city) GROUP BY ALL"""
+
 REVENUE_BY_STANDARD_CITY = f"""
 SELECT city, count(DISTINCT storeid) AS n_stores, count(DISTINCT raw_city) AS n_spellings, {TOTALS}
 FROM base_sales JOIN {with_standard_city("base_stores")} USING (storeid) GROUP BY ALL"""

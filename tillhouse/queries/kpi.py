@@ -9,6 +9,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.incremental import deliveries
+from tillhouse.plans.publish import publish_views
 from tillhouse.plans.totals import LiveTotals, present
 from tillhouse.queries.workspace import fresh_store, opening_warehouse
 from tillhouse.schema import DATES, PRODUCTS, SALES
@@ -57,7 +58,7 @@ def v_profit_margin_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warehouse, publish its views and query each by name for its size and revenue."""
-    kpi.publish_views(opening_warehouse(Extract(spark, data_dir)).tables())
+    publish_views(opening_warehouse(Extract(spark, data_dir)))
 
     def summary(name: str) -> DataFrame:
         view = spark.table(name)
@@ -93,5 +94,4 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _view(extract: Extract, name: str) -> DataFrame:
-    define, *tables = kpi.VIEWS[name]
-    return define(*clean(extract.bases(tables)).values())
+    return kpi.compute(name, clean(extract.bases(kpi.tables_of(name))))

@@ -45,7 +45,8 @@ _VIEWS = {
     "v_profit_margin_by_product": "SELECT NULL::DECIMAL(20,2) AS total_revenue FROM base_products",
 }
 KPI_VIEWS_PUBLISH = " UNION ALL ".join(
-    f"SELECT '{name}' AS view_name, count(*) AS n_rows, sum(total_revenue)::DECIMAL(20,2) AS total_revenue FROM ({view})"
+    f"""SELECT '{name}' AS view_name, count(*) AS n_rows, sum(total_revenue)::DECIMAL(20,2) AS total_revenue
+        FROM ({view})"""
     for name, view in _VIEWS.items()
 )
 
@@ -64,7 +65,8 @@ FROM base_sales JOIN base_products USING (productid) JOIN base_stores USING (sto
 DASHBOARD_CUBE = f"""
 SELECT coalesce(nullif(concat_ws(',',
            if(grouping(year) = 0, 'year', NULL), if(grouping(month) = 0, 'month', NULL),
-           if(grouping(region) = 0, 'region', NULL), if(grouping(category) = 0, 'category', NULL)), ''), 'all') AS grain,
+           if(grouping(region) = 0, 'region', NULL), if(grouping(category) = 0, 'category', NULL)
+       ), ''), 'all') AS grain,
        year, month, region, category, count(*) AS n_sales, {TOTALS}
 FROM base_sales
 LEFT JOIN base_products USING (productid) LEFT JOIN base_stores USING (storeid) LEFT JOIN base_calendar USING (dateid)

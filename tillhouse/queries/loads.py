@@ -1,17 +1,19 @@
 """The load jobs, run from the extract into a fresh warehouse."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.dashboard import with_attributes
 from tillhouse.functions.money import total
+from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import preprocess as preprocessing
 from tillhouse.plans.checks import Checks, LoadRefused
-from tillhouse.plans.incremental import commit_delivery, deliveries, load_delivery, stage_delivery
-from tillhouse.plans.merge import merge_into
+from tillhouse.plans.incremental import Delivery, commit_delivery, deliveries, load_delivery, stage_delivery
+from tillhouse.plans.merge import merge_delivery, merge_into
 from tillhouse.plans.quarantine import load_sound_rows, rebuild
 from tillhouse.plans.run import Mode, run_etl
 from tillhouse.queries.workspace import as_raw_files, fresh_warehouse, fresh_zone, opening_warehouse
@@ -139,8 +141,8 @@ def etl_run_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         run = run_etl(spark, raw, zone.store.root, warehouse.store.root, mode, checks=Checks.WARN, delivered=first_day)
         for table, rows in warehouse.tables().items():
             labels = map(F.lit, (run_no, table.name, run.mode.value, run.reused_cleaned))
-            sizes.append(rows.agg(*labels, F.count("*")).toDF("run_no", "table_name", "mode", "reused_cleaned", "n_rows"))
-    return union_all(sizes)
+            sizes.append(rows.agg(*labels, F.count("*")))
+    return reduce(DataFrame.union, sizes).toDF("run_no", "table_name", "mode", "reused_cleaned", "n_rows")
 
 
 def force_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +162,20 @@ def force_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrections_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge everything delivered into all four tables in one commit; the rows inserted, updated and left alone."""
+    extract = Extract(spark, data_dir)
+    warehouse, cities = fresh_warehouse(spark), one_name_per_spelling(extract.city_lookup())
+    warehouse.adopt(clean(extract.bases(), cities))
+    merge_delivery(warehouse, fresh_zone(spark), Delivery(None, clean(extract.feeds(), cities)), Checks.WARN)
+    stored = (warehouse.read(table, lineage=True).withColumn("table_name", F.lit(table.name)) for table in STAR)
+    return (
+        union_all(stored)
+        .groupBy("table_name", F.coalesce("last_merge", F.lit("untouched")).alias("outcome"))
+        .agg(F.count("*").alias("n_rows"), total("revenue").alias("total_revenue"))
+    )
+
+
 def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all new and corrected sales were merged into it, with what happened to each."""
     extract = Extract(spark, data_dir)

@@ -165,6 +165,16 @@ FROM (
     FROM counted c)
 GROUP BY ALL"""
 
+_STORED_VALUES = ", ".join(dict.fromkeys(name for table in STAR for name in table.columns))
+CORRECTIONS_LOAD = f"""
+WITH versions AS (SELECT table_name, id, row_no, revenue, row({_STORED_VALUES}) AS stored FROM ({_CLEANED_ROWS}))
+SELECT table_name,
+       CASE WHEN new.row_no IS NULL THEN 'untouched' WHEN old.id IS NULL THEN 'inserted'
+            WHEN new.stored IS DISTINCT FROM old.stored THEN 'updated' ELSE 'same' END AS outcome,
+       count(*) AS n_rows, sum(new.revenue)::DECIMAL(20,2) AS total_revenue
+FROM {last_rows("versions WHERE id IS NOT NULL", "table_name, id", "row_no DESC NULLS LAST")} new
+LEFT JOIN (FROM versions WHERE row_no IS NULL) old USING (table_name, id) GROUP BY ALL"""
+
 UPSERT_SALES = f"""
 SELECT {SALE},
        CASE WHEN row_no IS NULL THEN 'untouched' WHEN salesid NOT IN (SELECT salesid FROM base_sales) THEN 'inserted'

@@ -17,9 +17,12 @@ def store_month_expected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue in the latest eight weeks, forecast from the weeks before them."""
-    extract = Extract(spark, data_dir)
-    weekly = forecast.weekly_revenue(extract.base(SALES), extract.base(DATES), extract.base(PRODUCTS))
-    return forecast.forecast_weeks(weekly, horizon=_FORECAST_WEEKS, held_out=_FORECAST_WEEKS)
+    return forecast.forecast_weeks(_weekly_revenue(Extract(spark, data_dir)), _FORECAST_WEEKS, held_out=_FORECAST_WEEKS)
+
+
+def weekly_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's forecast revenue for the eight weeks after the latest sale."""
+    return forecast.forecast_weeks(_weekly_revenue(Extract(spark, data_dir)), _FORECAST_WEEKS).drop("actual")
 
 
 def revenue_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's quantity per sale responds to discounts."""
     extract = Extract(spark, data_dir)
     return elasticity.price_elasticity(extract.base(SALES), extract.base(PRODUCTS))
+
+
+def _weekly_revenue(extract: Extract) -> DataFrame:
+    return forecast.weekly_revenue(extract.base(SALES), extract.base(DATES), extract.base(PRODUCTS))

@@ -13,7 +13,8 @@ _FILES = f"""
 split AS (
     SELECT *, row_number() OVER (PARTITION BY folder, file_name ORDER BY line_id) AS line_no,
            CASE WHEN regexp_full_match(line || ',', '({_FIELD},)+') THEN
-               [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)]
+               [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+                FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)]
            END AS parts
     FROM csv_lines WHERE line <> ''),
 headers AS (
@@ -36,7 +37,8 @@ def _number(table: Table, name: str) -> str:
     """Three decimals decide any rounding; fewer digits keep the numeral within DuckDB's widest decimal."""
     exact = rf"try_cast(regexp_extract(t.{name}, '-?[0-9]+(\.[0-9]{{1,3}})?') AS DECIMAL(38,3))"
     kept = f"trunc({exact})" if name in table.truncated else exact
-    return f"if(regexp_full_match(t.{name}, '{_NUMERAL}'), try_cast({kept} AS {table.types[name].simpleString()}), NULL)"
+    number = f"try_cast({kept} AS {table.types[name].simpleString()})"
+    return f"if(regexp_full_match(t.{name}, '{_NUMERAL}'), {number}, NULL)"
 
 
 def _typed(table: Table, text: str | None = None) -> str:

@@ -27,6 +27,24 @@ def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.store_rolling_revenue(extract.base(SALES), extract.base(DATES))
 
 
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly growth on the year before, without the effect of stores opening and closing."""
+    extract = Extract(spark, data_dir)
+    return trends.like_for_like_growth(extract.base(SALES), extract.base(DATES), extract.base(STORES))
+
+
+def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches without sales that are too long for their store: closures, or data that went missing."""
+    extract = Extract(spark, data_dir)
+    return trends.trading_gaps(extract.base(SALES), extract.base(DATES))
+
+
+def revenue_bridge_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into price, volume, and products gained and lost."""
+    extract = Extract(spark, data_dir)
+    return trends.revenue_bridge(extract.base(SALES), extract.base(DATES), extract.base(PRODUCTS))
+
+
 def top_products_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each region in each month."""
     extract = Extract(spark, data_dir)

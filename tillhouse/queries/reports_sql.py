@@ -45,6 +45,40 @@ SELECT *,
        (sum(day_revenue) OVER (days RANGE INTERVAL 27 DAY PRECEDING))::DECIMAL(20,2) AS revenue_28d
 FROM {_STORE_DAYS} WINDOW days AS (PARTITION BY storeid ORDER BY sale_day)"""
 
+LIKE_FOR_LIKE_GROWTH = f"""
+WITH months AS (
+    SELECT storeid, region, date_trunc('month', sale_day)::DATE AS month_start, {REVENUE_OR_ZERO} AS amount
+    FROM {DATED_SALES} JOIN base_stores USING (storeid) GROUP BY ALL)
+SELECT m.region, m.month_start, count(*) AS n_stores, count(e.storeid) AS n_comparable,
+       sum(m.amount)::DECIMAL(20,2) AS total_revenue,
+       sum(if(e.storeid IS NULL, 0, m.amount))::DECIMAL(20,2) AS comparable_revenue,
+       coalesce(sum(e.amount), 0)::DECIMAL(20,2) AS year_before_revenue,
+       if(year_before_revenue > 0, comparable_revenue / year_before_revenue - 1, NULL) AS growth
+FROM months m LEFT JOIN months e ON e.storeid = m.storeid AND e.month_start = m.month_start - INTERVAL 1 YEAR
+GROUP BY m.region, m.month_start"""
+
+STORE_TRADING_GAPS = f"""
+SELECT d.storeid, d.sale_day + 1 AS first_day, (later.sale_day - d.sale_day - 1)::INT AS n_days,
+       n_days * n_sales / span AS missed_sales
+FROM {_STORE_DAYS} d
+ASOF JOIN {_STORE_DAYS} later ON d.storeid = later.storeid AND d.sale_day < later.sale_day
+JOIN (SELECT storeid, count(*) AS n_sales, max(sale_day) - min(sale_day) + 1 AS span FROM {DATED_SALES} GROUP BY ALL) s
+    ON s.storeid = d.storeid
+WHERE n_days * n_sales >= 15 * span"""
+
+REVENUE_BRIDGE_BY_CATEGORY = f"""
+WITH years AS (
+    SELECT productid, year(sale_day)::INT AS year, sum(revenue) AS r, sum(qtysold) AS q
+    FROM {DATED_SALES} WHERE qtysold > 0 AND revenue IS NOT NULL GROUP BY ALL)
+SELECT category, year, coalesce(sum(old.r), 0)::DECIMAL(20,2) AS revenue_before,
+       sum(if(new.r IS NULL, old.r, 0))::DECIMAL(20,2) AS lost,
+       sum(if(old.r IS NULL, new.r, 0))::DECIMAL(20,2) AS gained,
+       coalesce(sum((new.q - old.q) * (old.r / old.q)), 0) AS volume_effect,
+       coalesce(sum(new.r - old.r - (new.q - old.q) * (old.r / old.q)), 0) AS price_effect,
+       sum(new.r)::DECIMAL(20,2) AS total_revenue
+FROM years new FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM years) old USING (productid, year)
+JOIN base_products USING (productid) GROUP BY category, year HAVING count(new.r) > 0"""
+
 TOP_PRODUCTS_BY_REGION_MONTH = f"""
 SELECT region, year, month,
        (row_number() OVER (PARTITION BY region, year, month ORDER BY total_revenue DESC, productid))::INT AS place,
@@ -78,7 +112,8 @@ GROUP BY category, subcategory"""
 DORMANT_PRODUCTS = f"""
 WITH sold AS (SELECT productid, max(sale_day) AS last_sold FROM {DATED_SALES} WHERE qtysold > 0 GROUP BY ALL)
 FROM (
-    SELECT productid, productname, category, last_sold, ((SELECT max(last_sold) FROM sold) - last_sold)::INT AS idle_days
+    SELECT productid, productname, category, last_sold,
+           ((SELECT max(last_sold) FROM sold) - last_sold)::INT AS idle_days
     FROM base_products LEFT JOIN sold USING (productid))
 WHERE last_sold IS NULL OR idle_days >= 90"""
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import is_well_quoted, null_if_token, split_fields
 from tillhouse.functions.numerals import is_numeral, to_number
 from tillhouse.functions.text import named
-from tillhouse.operators.conform import align_columns
 from tillhouse.schema import ID, RAW_DATASETS, SALES, TEXT, struct_of
 from tillhouse.session import for_each
 from tillhouse.sources.files import Location
@@ -23,7 +22,7 @@ _RAGGED = "_ragged_record"
 
 
 class UnreadableDataset(ValueError):
-    """A raw dataset is absent or has no header."""
+    """A raw dataset is absent, has no header, or has a column that loading it would silently drop."""
 
 
 def may_span_lines(dataset: str) -> bool:
@@ -58,7 +57,8 @@ def read_csv(spark: SparkSession, path: object, multiline: bool = False) -> Data
     records = spark.read.options(**options, **checked).schema(schema).csv(str(path))
     ragged = F.col(_RAGGED)
     malformed = ~is_well_quoted(ragged) | (F.size(split_fields(ragged)) > len(names))
-    refusal = F.raise_error(F.concat(F.lit(f"malformed record in {path}: "), ragged))
+    # Naming the first field also keeps a data column in every scan; Spark won't read the raw record alone.
+    refusal = F.raise_error(F.format_string("malformed record %s in %s: %s", named(names[0]), F.lit(str(path)), ragged))
     sound = records.filter(F.when(ragged.isNotNull() & malformed, refusal).otherwise(True))
     return sound.select(*(null_if_token(named(name)).alias(name) for name in names), file_order().alias("row_no"))
 
@@ -76,18 +76,22 @@ def infer_types(text: DataFrame) -> DataFrame:
 
 
 def read_raw_extract(spark: SparkSession, folder: object) -> dict[str, DataFrame]:
-    """The five raw datasets of a folder by name, each with all its columns as text and with `row_no`."""
+    """The five raw datasets of a folder by name, as text with `row_no`. Absent columns are null."""
 
     def read(dataset: str) -> DataFrame:
         text = read_csv(spark, f"{folder}/{dataset}.csv", may_span_lines(dataset))
-        logger.info("opened %s.csv with %d columns", dataset, len(text.columns) - 1)
-        return align_columns(text, RAW_DATASETS[dataset], carried=["row_no"])
+        expected, present = RAW_DATASETS[dataset], text.columns[:-1]
+        logger.info("opened %s.csv with columns %s", dataset, ", ".join(present))
+        if unknown := [name for name in present if name not in expected]:
+            raise UnreadableDataset(f"{dataset}.csv has unknown columns {unknown}")
+        absent = {name: F.lit(None).cast(TEXT) for name in expected if name not in present}
+        return text.withColumns(absent).select(*expected, "row_no")
 
     return for_each(spark, RAW_DATASETS, read)
 
 
 def write_raw_extract(datasets: Mapping[str, DataFrame], folder: Location) -> Location:
-    """Write datasets as `<name>.csv` into a folder that doesn't hold them yet, in `row_no` order if they have one."""
+    """Write datasets as `<name>.csv` into a folder that lacks them, in `row_no` order if they have one."""
 
     def write(dataset: str) -> None:
         rows = datasets[dataset]

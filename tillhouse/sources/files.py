@@ -30,6 +30,14 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def absolute(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def names(self) -> list[str]:
+        """What lies directly in this folder; nothing if it doesn't exist."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

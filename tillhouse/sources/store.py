@@ -76,6 +76,22 @@ class TableStore:
         earlier = set(self._commit_record(since)["tables"].get(table, {}).get("paths", ()))
         return [path for path in self._latest()["tables"][table]["paths"] if path not in earlier]
 
+    def glob(self, table: str) -> str | None:
+        """One absolute path pattern for all of a table's live paths, for readers outside this library."""
+        paths = self.paths(table) if self.has(table) else []
+        return f"{(self.root / _DATA).absolute()}/{{{','.join(paths)}}}" if paths else None
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the latest commit doesn't use: superseded versions and abandoned writes.
+
+        The library never removes them, since a running query or load may still need one.
+        """
+        tables = self._latest()["tables"].values()
+        live = {tuple(path.split("/")[:2]) for entry in tables for path in entry["paths"]}
+        data = self.root / _DATA
+        written = [(table, folder) for table in data.names() for folder in (data / table).names()]
+        return [(data / table / folder).path for table, folder in written if (table, folder) not in live]
+
     def read(
         self, table: str, schema: StructType | None = None, paths: Sequence[str] | None = None, **options: object
     ) -> DataFrame:

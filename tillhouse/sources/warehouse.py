@@ -26,10 +26,16 @@ _LOG_TYPES = {"delivered": DATE, "table_name": TEXT, **dict.fromkeys(LOAD_COUNTS
 
 
 class Warehouse:
-    """Reads the committed tables and stages new rows. The load plans commit them through `store`."""
+    """Reads the committed tables and stages new rows. The load plans commit them through `store`.
 
-    def __init__(self, spark: SparkSession, root: object):
+    Args:
+        root: the warehouse's folder.
+        database: the catalog database in which loads publish its views; by default they are the session's.
+    """
+
+    def __init__(self, spark: SparkSession, root: object, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.store = TableStore(spark, root)
 
     def create(self) -> None:
@@ -41,9 +47,12 @@ class Warehouse:
         self.store.commit(empty={table.name: table.schema for table in tables})
 
     def adopt(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Replace tables by typed rows as they are, unchecked and unshuffled: for data already accepted elsewhere."""
-        staged = for_each(self.spark, tables, lambda table: self.store.stage(table.name, tables[table].select(table.columns)))
-        self.store.commit(replace=staged.values())
+        """Replace tables by typed rows as they are, unchecked and unshuffled: for data accepted elsewhere."""
+
+        def copy(table: Table) -> Staged:
+            return self.store.stage(table.name, tables[table].select(table.columns))
+
+        self.store.commit(replace=for_each(self.spark, tables, copy).values())
 
     def read(self, table: Table, lineage: bool = False, paths: Sequence[str] | None = None) -> DataFrame:
         """A table as of the latest commit; empty if it was never created."""

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.analytics.calendar import readable_days
+from tillhouse.analytics.calendar import with_sale_day
 from tillhouse.analytics.subtotals import best_selling_first, product_revenue
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.money import sales_totals
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top
 from tillhouse.operators.versions import latest
 from tillhouse.plans.totals import LiveTotals, present
@@ -49,10 +50,9 @@ def total_by_week(
     store: TableStore, calendar: DataFrame, stores: DataFrame, landing: object, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep `WEEKLY_TOTALS` per region. The state is one row per week and region; a batch emits the changed ones."""
+    sales = with_sale_day(watch_parquet(store.spark, landing, SALES.types), calendar)
     weeks = (
-        watch_parquet(store.spark, landing, SALES.types)
-        .join(readable_days(calendar), "dateid")
-        .join(stores.select("storeid", "region"), "storeid")
+        lookup(sales, stores.select("storeid", "region"), "storeid", "inner")
         .groupBy(week_start(F.col("sale_day")).alias("week_start"), "region")
         .agg(F.count("*").alias("n_sales"), *sales_totals())
     )

@@ -12,6 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import first_delivery_order, with_key
 from tillhouse.plans.incremental import one_row_per_id
 from tillhouse.plans.merge import merge_into
+from tillhouse.plans.publish import refresh_view
 from tillhouse.schema import DATE, PRODUCTS, SALES, TEXT, Table, struct_of
 from tillhouse.session import together
 from tillhouse.sources.csv_lines import CsvLines, lines_of_text
@@ -49,6 +50,7 @@ def add_new_sales(warehouse: Warehouse, landing: object, trigger: Trigger = UNTI
             partial(warehouse.store.stage, QUARANTINE, keyless),
         )
         warehouse.store.commit(append=staged, progress=progress)
+        refresh_view(warehouse, SALES)
 
     sales = watch_parquet(warehouse.spark, landing, feed_types(SALES))
     return start_job(sales, warehouse.store, "new_sales", commit_batch, trigger)
