@@ -17,11 +17,11 @@ TYPES = {
 }
 
 NAMES = [
-    None, "", " ", "NULL", " NULL ", "NaN ", "n/a", "Tea", 'Mug, 12" "large"', '"', "back\\slash\\", "#1",
+    None, "", " ", "NULL", " NULL ", "NaN\u00a0", "n/a", "Tea", 'Mug, 12" "large"', '"', "back\\slash\\", "#1",
     "two\nlines", "return\r", "both\r\nends", "\ttab", "crème 🍮", "x" * 100 + "   ", "🍮" * 100,
 ]
-GROUPS = [None, "", "Home", "home", "Home ", "North", "NA", "Ünder", "🍮", "￿"]
-CITIES = ["Alton", "alton", " Alton\t", "Altom", "Alto", "Brook", "Broök ", "Cray", "Dale", "a", "b", " ", "Öre"]
+GROUPS = [None, "", "Home", "home", "Home ", "North", "NA", "Ünder", "🍮", "\uffff"]
+CITIES = ["Alton", "alton", " Alton\t", "Altom", "Alto", "Brook", "Broök\u00a0", "Cray", "Dale", "a", "b", " ", "Öre"]
 MONEY = [None, "0.00", "0.01", "7.00", "8.00", "9.00", "-8.00", "19.99", "250.50", "99999999.99", "-99999999.99"]
 QUANTITIES = [None, 0, 1, 1, 1, 2, 2, 3, 3, 4, -1, 50, 70_000, 2**31 - 1, -(2**31)]
 UNREADABLE_DATES = [None, "2023-02-29", " 2023-01-05", "2023-01-05\n", "2023-01-05 noon", "2023", "23-1-1", "0000-1-1"]
@@ -51,10 +51,16 @@ def odd_tables(seed):
         f"base_{dataset}": [_row(chance, dataset, key, ids, faulty=seed % 2) for key in keys]
         for dataset, keys in ids.items()
     }
-    tables["base_sales"] += [(1000 + copy, *row[1:]) for copy, row in enumerate(chance.choices(tables["base_sales"], k=30))]
-
-    spellings = [None, *chance.sample(CITIES, 10), *(chance.choices([None, "", *CITIES], k=5) if seed % 2 else ["Z", "Z"])]
+    rung_up_twice = chance.choices(tables["base_sales"], k=30)
+    tables["base_sales"] += [(1000 + copy, *row[1:]) for copy, row in enumerate(rung_up_twice)]
+    tables["base_calendar"].append((50, "2020-6-1", 2020, 2, 6, 1, "Monday"))
+    tables["base_products"] += [(key, "Slow seller", "Home", None, "1.00", "2.00") for key in (50, 51)]
+    tables["base_sales"].append((1500, 50, 50, 1, 1, None))
+
+    repeats = chance.choices([None, "", *CITIES], k=5) if seed % 2 else ["Z", "Z"]
+    spellings = [None, *chance.sample(CITIES, 10), *repeats]
     tables[CITY_LOOKUP] = [(-row_no, raw, chance.choice([None, raw, *CITIES])) for row_no, raw in enumerate(spellings)]
+    tables[CITY_LOOKUP] += [(1, "Old", "New"), (2, "New", "Old"), (3, "Older", "Old"), (4, "Lost", None)]
     tables |= _feeds(chance, tables, ids)
     tables["csv_lines"] = _partner_lines(chance)
     for rows in tables.values():
@@ -90,7 +96,7 @@ def _feeds(chance, tables, ids):
     for step, day in enumerate(DELIVERY_DAYS):
         faulty = step == 1
         if day == DELIVERY_DAYS[-1]:
-            listed = {dataset: keys + [row[2] for row in feeds[f"feed_{dataset}"] if row[2]] for dataset, keys in ids.items()}
+            listed = {name: ids[name] + [row[2] for row in feeds[f"feed_{name}"] if row[2]] for name in ids}
         for dataset in ids:
             new_ids = range(2000, 2060) if dataset == "sales" else range(100, 106)
             for place in range(60 if dataset == "sales" else 8):
@@ -105,7 +111,7 @@ def _feeds(chance, tables, ids):
 
 
 def _partner_lines(chance):
-    lines = [("strays only", "notes.txt", "hello"), ("strays only", "Sales.csv", "a,A,b.c"), ("strays only", "x.csv", "")]
+    lines = [("strays", "notes.txt", "hello"), ("strays", "Sales.csv", "a,A,b.c"), ("strays", "x.csv", "")]
     for number, fault in enumerate(FAULTS):
         folder = ["", "p+1 é", "a=b/c%20"][number] if number < 3 else f"partner {number}"
         files = _partner_files(chance, fault)
@@ -124,15 +130,16 @@ def _partner_lines(chance):
 def _partner_files(chance, fault):
     pick = chance.choice
     names = [name for name in NAMES if name and "\n" not in name]
+    prices, quantities = ["2.675", " 3 ", "-0.005", ""], ["2.5", "-1", ""]
     products = [str(key) for key in chance.sample(range(1, 9), 4)]
     return {
-        "products": [[key, pick(names), "Home", "NULL", pick(["2.675", " 3 ", "-0.005", ""]), "+8"] for key in products],
+        "products": [[key, pick(names), "Home", "NULL", pick(prices), "+8"] for key in products],
         "stores": [["1", pick(names), "ALTN", "North"], ["1.5", "S2", "", "N/A"], ["3", "S3", "z" * 60, "South"]],
         "calendar": [["10", "2024-1-6", "2024", "1", "1", "6", "Saturday"], ["10.5", "soon", "", "", "", "", ""]],
         CITY_LOOKUP: [["ALTN", "Alton"], ["", "Nowhere"], ["unused", "z" * 60], ["unused", "z"]]
         + [["NA", "Elsewhere"]] * (fault == "repeated_city"),
         "sales": [
-            [str(key), pick(["10.9", "11", ""]), pick([*products, "nan"]), pick("123"), pick(["2.5", "-1", ""]), "1.005"]
+            [str(key), pick(["10.9", "11", ""]), pick([*products, "nan"]), pick("123"), pick(quantities), "1.005"]
             for key in range(8)
         ]
         + [["9", "10", "77", "1", "1", "1"]] * (fault == "orphan"),
@@ -143,14 +150,18 @@ def _as_lines(chance, columns, records, fault):
     if fault in ("missing", "blank"):
         return [""] * 2 * (fault == "blank")
     first, last = records[0], records[-1]
-    last[0] = {"bad_number": chance.choice(BAD_NUMERALS), "null_key": "None", "repeated_key": first[0]}.get(fault, last[0])
+    bad_keys = {"bad_number": chance.choice(BAD_NUMERALS), "null_key": "None", "repeated_key": first[0]}
+    last[0] = bad_keys.get(fault, last[0])
     if fault == "long_text":
         first[1] = "y" * 101
     places = chance.sample(range(len(columns)), len(columns) - (fault == "absent_column"))
 
+    def written(field):
+        quoted = set(field) & set('",') or chance.random() < 0.2
+        return '"' + field.replace('"', '""') + '"' if quoted else field
+
     def line(fields):
-        quoted = ('"' + field.replace('"', '""') + '"' for field in fields)
-        return ",".join(q if set(field) & set('",') or chance.random() < 0.2 else field for field, q in zip(fields, quoted))
+        return ",".join(map(written, fields))
 
     names = [chance.choice([str.upper, str.title, str])(columns[place]) for place in places]
     extra = {"unknown_column": ", shelf", "broken_header": ',"x'}.get(fault, chance.choice(["", "," + names[0]]))

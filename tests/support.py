@@ -52,15 +52,19 @@ def assert_matches_sql(result, sql, data_dir):
     with duck(data_dir) as connection:
         statement = connection.sql(sql)
         assert result.columns == statement.columns
-        expected = in_order(statement.fetchall())
+        expected = _arrow_rows(statement.to_arrow_table())
         if expected:
             assert [connection.sqltype(data_type) for _, data_type in result.dtypes] == statement.types
-    found = in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    found = _arrow_rows(result.toArrow())
     for row, expected_row in zip(found, expected):
         assert row == expected_row or all(map(_close, row, expected_row)), f"{row} is not {expected_row}"
     assert len(found) == len(expected)
 
 
+def _arrow_rows(table):
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _close(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
