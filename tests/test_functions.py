@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 from tillhouse.functions.csv_fields import is_well_quoted, split_fields, unquote
 from tillhouse.functions.dates import is_weekend, iso_week, parse_date, week_start
+from tillhouse.functions.money import cents, from_cents
 from tillhouse.functions.numerals import to_number
 from tillhouse.functions.text import is_placeholder, normalize, stored_length
 from tillhouse.schema import ID, INT, MONEY
@@ -111,3 +112,9 @@ def test_placeholders_are_case_sensitive_and_never_null(spark):
 def test_stored_length_counts_code_points_without_trailing_spaces(spark):
     expected = {" 🍮é  ": 3, "a\t": 2, None: 0}
     assert evaluate(spark, expected, stored_length) == expected
+
+
+@pytest.mark.parametrize("first, step", [(-(10**10) + 1, 1), (-100_000, 1), (10**10 - 200_000, 1), (0, 49_999)])
+def test_amounts_become_cents_exactly(spark, first, step):
+    amounts = spark.range(first, first + 200_000 * step, step).withColumn("amount", from_cents(F.col("id")).cast(MONEY))
+    assert amounts.filter(cents(F.col("amount")) != F.col("id")).isEmpty()

@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, frame, rows_of
 from tillhouse.cli import main
 from tillhouse.operators.cleaning import clean
 from tillhouse.plans.checks import Checks, LoadRefused
-from tillhouse.plans.incremental import Delivery, commit_delivery, stage_delivery
+from tillhouse.plans.deliveries import Deliveries
+from tillhouse.plans.incremental import commit_delivery, stage_deliveries
 from tillhouse.plans.maintenance import compact
 from tillhouse.plans.merge import merge_into
 from tillhouse.plans.partners import load_partner_extracts, open_bundle, replace_products
@@ -179,9 +180,9 @@ def test_with_warnings_only_an_orphan_is_loaded(site, caplog):
 
 def test_a_load_that_died_before_or_after_its_commit_is_finished_by_the_next(spark, site):
     raw = site.raw(sales=[NEW_SALE])
-    stage_delivery(site.warehouse, read_delivery(spark, raw))
+    stage_deliveries(site.warehouse, read_delivery(spark, raw))
     assert site.sale_ids() == [1, 2, 3, 4, 5]
-    commit_delivery(site.warehouse, stage_delivery(site.warehouse, read_delivery(spark, raw)))
+    commit_delivery(site.warehouse, *stage_deliveries(site.warehouse, read_delivery(spark, raw)))
     assert (site.warehouse.read(SALES).count(), site.zone.read(SALES).count()) == (6, 5)
     site.run(raw)
     assert site.sale_ids() == [1, 2, 3, 4, 5, 6]
@@ -231,7 +232,7 @@ def test_the_sales_of_a_refused_product_are_quarantined_with_their_values(spark,
         SALES: [(1, 6, 20230101, 5, 1, 1, "2.50"), (2, 7, 20230101, 1, 1, 1, "8")],
     }
     delivered = {table: feed(spark, table, rows.get(table, [])) for table in STAR}
-    load_sound_rows(site.warehouse, Delivery(DAY, clean(delivered)))
+    load_sound_rows(site.warehouse, Deliveries.one(DAY, clean(delivered)))
     refused = site.warehouse.quarantine().select("id", "reason", F.get_json_object("record", "$.qtysold"))
     assert rows_of(refused) == [(5, "too_long", None), (6, "orphan", "1")]
     assert spark.sql("SELECT max(salesid), count(*) FROM factsales").first() == (7, 6)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, plan_of, rows_of, settings
 from tillhouse.analytics.cities import spelling_groups
-from tillhouse.operators import distributions, graphs, joins, profiling, ranking, versions
+from tillhouse.operators import constraints, distributions, graphs, joins, profiling, ranking, versions
 from tillhouse.operators.cleaning import enrich_calendar, standardize_cities
 from tillhouse.operators.sampling import stratified_sample
 
@@ -59,6 +59,26 @@ def test_large_tables_are_narrowed_without_losing_rows(spark, threshold, keys):
         assert all(row.id >= 10 for row in joins.narrow_to(stored, batch, "id").collect())
 
 
+@pytest.mark.parametrize("max_blocks, n_near", [(100, 103), (2, 1000)])
+def test_a_stray_old_key_does_not_widen_the_ranges_to_the_whole_table(
+    spark, no_broadcast, monkeypatch, max_blocks, n_near
+):
+    monkeypatch.setattr(joins, "_MAX_ID_BLOCKS", max_blocks)
+    ids = [step * 10**5 for step in range(1000)]
+    stored = frame(spark, [(key,) for key in [*ids, None]], "id long")
+    batch = frame(spark, [(key,) for key in [-(2**63), ids[3], ids[5], *ids[900:], 2**63 - 1]], "id long")
+    near, others = (set(rows_of(part)) for part in joins.split_by_keys(stored, batch, "id"))
+    assert (len(near), len(others)) == (n_near, 1001 - n_near)
+    assert not others & set(rows_of(batch))
+
+
+def test_blocks_of_ids_show_every_null_and_repeated_key(spark):
+    unique = [-(2**63), 2**63 - 1, *range(-130, 130)]
+    rows = frame(spark, [(key,) for key in [*unique, -1, 64, 2**63 - 1, None]], "id long")
+    found = constraints.bad_key_blocks(rows, "id").selectExpr("block", "n_rows")
+    assert rows_of(found) == [(None, 1), (-1, 65), (1, 65), (2**57 - 1, 2)]
+
+
 def test_latest_keeps_the_nulls_of_the_winning_row(spark):
     rows = frame(spark, [(1, 1, "a", 5), (2, 1, None, 6), (3, None, "b", None)], "row_no int, id int, x string, y int")
     assert rows_of(versions.latest(rows, "id")) == [(2, 1, None, 6), (3, None, "b", None)]

@@ -157,6 +157,6 @@ def test_database_tables_are_replaced_not_extended(spark):
     products = [(2**63 - 1 - key, name, "y" * 40_000, None, "-0.01", None) for key, name in enumerate(NAMES)]
     rows = frame(spark, products, PRODUCTS.schema)
     with embedded_database(spark) as database:
-        database.replace(PRODUCTS, rows.limit(3))
-        database.replace(PRODUCTS, rows)
+        database.replace(PRODUCTS.name, rows.limit(3))
+        database.replace(PRODUCTS.name, rows)
         assert rows_of(database.read(PRODUCTS)) == rows_of(rows)

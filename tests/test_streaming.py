@@ -13,6 +13,7 @@ from tillhouse.sources.extract import LINE_TYPES, feed_types
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import kpis, loads, replay
+from tillhouse.streaming.runner import AS_FILES_LAND, catch_up
 
 JANUARY, FEBRUARY, MARCH = (datetime.date(2024, month, 1) for month in (1, 2, 3))
 
@@ -74,13 +75,11 @@ def test_weekly_state_survives_a_crash_and_takes_a_very_late_file(
 def test_a_running_job_lets_a_product_leave_the_top_list_and_return(spark, tmp_path):
     sales, store = Landing(tmp_path / "sales", SALES.types), TableStore(spark, tmp_path / "store")
     products = frame(spark, [(1, "Home"), (2, "Home")], "productid long, category string")
-    job = kpis.rank_products(store, products, sales.folder, n=1, trigger={"processingTime": "0 seconds"})
+    job = kpis.rank_products(store, products, sales.folder, n=1, trigger=AS_FILES_LAND)
     try:
         for batch_no, (product, revenue, leader) in enumerate([(1, "5", (1, 5)), (2, "9", (2, 9)), (2, "-6", (1, 5))]):
             sales.land((0, 0, product, 0, 1, revenue))
-            # The first wait may end on a listing that was taken just before the file landed.
-            job.processAllAvailable()
-            job.processAllAvailable()
+            catch_up(job)
             assert store.progress(kpis.TOP_PRODUCTS) == batch_no
             assert rows_of(store.read(kpis.TOP_PRODUCTS)) == [("Home", 1, *leader)]
     finally:

@@ -5,18 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.subtotals import subtotals
+from tillhouse.analytics.subtotals import category_subtotals
 from tillhouse.functions.money import sales_totals
 from tillhouse.functions.text import names_where
 from tillhouse.operators.joins import star_join
-from tillhouse.schema import DATES, DIMENSIONS, PRODUCTS, SALES, STORES, Table
+from tillhouse.schema import DATES, PRODUCTS, SALES, STORES, Table
 
 _EXPORTED = {
-    DATES: ("year", "quarter", "month", "weekday"),
-    STORES: ("storename", "region"),
     PRODUCTS: ("productname", "category", "subcategory"),
+    STORES: ("storename", "region"),
+    DATES: ("year", "quarter", "month", "weekday"),
 }
-_FILTERS = {DATES: ("year", "month"), STORES: ("region",), PRODUCTS: ("category",)}
 _GRAINS = [
     (*period, *region, *category)
     for period in (("year", "month"), ("year",), ())
@@ -28,14 +27,14 @@ _GRAINS = [
 def with_attributes(
     tables: Mapping[Table, DataFrame], attributes: Mapping[Table, tuple[str, ...]], how: str
 ) -> DataFrame:
-    """The sales in `tables` with some columns of each of their three dimensions."""
-    dimensions = {table: tables[table].select(table.key, *attributes[table]) for table in DIMENSIONS}
+    """The sales in `tables` with some columns of their dimensions."""
+    dimensions = {table: tables[table].select(table.key, *names) for table, names in attributes.items()}
     return star_join(tables[SALES], dimensions, how)
 
 
 def wide_sales(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Every sale that has all three dimension rows, with their attributes in place of their ids."""
-    attributes = [name for names in _EXPORTED.values() for name in names]
+    attributes = *_EXPORTED[DATES], *_EXPORTED[STORES], *_EXPORTED[PRODUCTS]
     return with_attributes(tables, _EXPORTED, "inner").select("salesid", *attributes, "qtysold", "revenue")
 
 
@@ -45,8 +44,9 @@ def sales_cube(tables: Mapping[Table, DataFrame]) -> DataFrame:
     `grain` names the kept columns, which tells a subtotal from a real null. The sales are totalled once at
     the finest grain, and only those totals are multiplied into the twelve.
     """
-    filters = [name for names in _FILTERS.values() for name in names]
-    finest = subtotals(with_attributes(tables, _FILTERS, "left"), *filters)
+    placed = with_attributes(tables, {DATES: ("year", "month"), STORES: ("region",)}, "left")
+    finest = category_subtotals(placed, tables[PRODUCTS], "year", "month", "region", how="left")
+    filters = _GRAINS[0]
     grain = F.coalesce(names_where({name: F.grouping(name) == 0 for name in filters}), F.lit("all"))
     cube = finest.groupingSets(_GRAINS, *filters).agg(
         grain.alias("grain"), F.sum("n_sales").alias("n_sales"), *sales_totals()

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.calendar import with_sale_day
-from tillhouse.analytics.subtotals import subtotals
+from tillhouse.analytics.subtotals import rolled_up, subtotals
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import TOTAL, cents, or_zero, total_or_zero
 from tillhouse.functions.text import names_where
-from tillhouse.operators.constraints import bad_key_versions, is_orphan, mark_known
+from tillhouse.operators.constraints import bad_key_versions
 from tillhouse.operators.distributions import distances_from
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import narrow_to, star_join
-from tillhouse.operators.versions import first_delivery_order, latest, with_key
+from tillhouse.operators.versions import FIRST_DELIVERY_ORDER, first_arrivals, latest, with_key
 from tillhouse.schema import DATES, DIMENSIONS, PRODUCTS, SALES, STORES, Table
 from tillhouse.sources.scratch import materialize
 
@@ -70,13 +70,18 @@ def foreign_key_violations(opening: Mapping[Table, DataFrame], feeds: Mapping[Ta
 def reconcile_views(sales: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """For each kind of KPI view, the sales that it counts and those that it loses to null or unknown ids.
 
-    The sales are reduced to their 27 possible combinations of matches before the kinds are told apart.
+    The sales are totalled per product before they meet the large product list, and reduced to their 27 possible
+    combinations of matches before the kinds are told apart.
     """
-    severities = [
-        F.when(F.col(table.key).isNull(), 2).when(is_orphan(table), 1).otherwise(0).alias(table.name)
-        for table in DIMENSIONS
-    ]
-    combinations = subtotals(mark_known(sales, dimensions), *severities)
+
+    def severity(table: Table) -> Column:
+        return F.when(F.isnull(table.key), 2).when(F.isnull(f"in_{table.name}"), 1).otherwise(0).alias(table.name)
+
+    known = {table: rows.selectExpr(table.key, f"true AS in_{table.name}") for table, rows in dimensions.items()}
+    placed = star_join(sales, {table: known[table] for table in (STORES, DATES)}, "left")
+    per_product = subtotals(placed, "productid", severity(STORES), severity(DATES))
+    listed = per_product.join(known[PRODUCTS], "productid", "left")
+    combinations = rolled_up(listed, severity(PRODUCTS), STORES.name, DATES.name)
     every_outcome = sales.sparkSession.range(len(_MATCH_OUTCOMES), numPartitions=1).select(
         *(F.col("id").cast("int").alias(table.name) for table in DIMENSIONS), F.lit(0).cast("long").alias("n_sales")
     )
@@ -98,7 +103,8 @@ def reconcile_views(sales: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
 def ignored_corrections(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """The sales whose latest delivered version differs from the one that a load of new keys has stored."""
     values = F.struct(*SALES.values)
-    versions = latest(with_key(feed, "salesid"), "salesid", first_delivered=F.max_by(values, first_delivery_order()))
+    first_delivered = F.max_by(values, F.expr(FIRST_DELIVERY_ORDER))
+    versions = latest(with_key(feed, "salesid"), "salesid", first_delivered=first_delivered)
     opening = narrow_to(sales, feed, "salesid").select("salesid", values.alias("opening"))
     stored = F.coalesce("opening", "first_delivered")
     differences = {name: ~F.col(name).eqNullSafe(stored[name]) for name in SALES.values}
@@ -120,12 +126,10 @@ def late_sales_restatement(
     sales: DataFrame, feed: DataFrame, calendar: DataFrame, late_after_days: int = 28
 ) -> DataFrame:
     """What each delivery's new sales add to each month, and how much of that came late."""
-    first_versions = latest(with_key(feed, "salesid"), "salesid", first_delivery_order())
-    new_sales = first_versions.join(narrow_to(sales.select("salesid"), feed, "salesid"), "salesid", "left_anti")
     lag = F.datediff("delivered", "sale_day")
     late = lag > late_after_days
     return (
-        with_sale_day(new_sales, calendar)
+        with_sale_day(first_arrivals(feed, sales, "salesid"), calendar)
         .groupBy("delivered", month_start(F.col("sale_day")).alias("month_start"))
         .agg(
             F.count("*").alias("n_sales"),

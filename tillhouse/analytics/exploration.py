@@ -82,7 +82,7 @@ def exploration_report(sales: DataFrame, stores: DataFrame, calendar: DataFrame)
     sections = {
         "city": _revenue_by(sales, stores, "storeid", "city"),
         "month": _revenue_by(sales, calendar, "dateid", "month"),
-        "top_product": product_revenue(sales).orderBy(*best_selling_first()).limit(TOP_PRODUCTS),
+        "top_product": product_revenue(sales).orderBy(*best_selling_first()).limit(TOP_PRODUCTS).drop("cents"),
         "histogram": revenue_histogram(sales).select("bin", "n_sales"),
         "quantity": box.unpivot([], list(QUARTILES), "label", "value").dropna(),
     }

@@ -19,7 +19,7 @@ _LIST_MARGIN = "cast(try_divide(saleprice - costprice, saleprice) AS decimal(14,
 
 
 def _sales_per(keys: str, sales: str = "{factsales}") -> str:
-    subtotals = "sum(cast(revenue * 100 AS bigint)) AS cents, sum(qtysold) AS units"
+    subtotals = "sum(bigint(rint(double(revenue) * 100))) AS cents, sum(qtysold) AS units"
     return f"(SELECT {keys}, {subtotals} FROM {sales} GROUP BY {keys})"
 
 

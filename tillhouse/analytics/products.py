@@ -1,23 +1,21 @@
-"""Product reports: rankings, margins, dormant stock and prices over time."""
+"""Product reports: rankings, margins, dormant stock and the breadth of the range."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.calendar import with_sale_day
 from tillhouse.analytics.subtotals import best_selling_first, product_revenue, subtotals
 from tillhouse.functions.money import TOTAL, WIDE_TOTAL, ratio, total
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import star_join
 from tillhouse.operators.profiling import SKETCH_BITS
 from tillhouse.operators.ranking import in_ordered_blocks, running_sums, top
-from tillhouse.operators.versions import as_of, latest, with_key
+from tillhouse.operators.versions import with_key
 from tillhouse.schema import DATES, STORES
 
 # A product is in a class while the better-selling ones hold less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 _REGION_MONTH = ("region", "year", "month")
-_PRICES = ("costprice", "saleprice")
 
 
 def top_products_by_region_month(sales: DataFrame, stores: DataFrame, calendar: DataFrame, n: int = 10) -> DataFrame:
@@ -44,7 +42,7 @@ def realized_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFr
     """The margin earned after discounts beside the margin at list prices, over the fully priced sales."""
     per_product = subtotals(sales.dropna(subset=["qtysold", "revenue"]), "productid")
     categories = (
-        per_product.join(products.dropna(subset=list(_PRICES)), "productid")
+        per_product.join(products.dropna(subset=["costprice", "saleprice"]), "productid")
         .groupBy("category", "subcategory")
         .agg(
             total("revenue").alias("total_revenue"),
@@ -70,49 +68,6 @@ def dormant_products(products: DataFrame, sales: DataFrame, calendar: DataFrame,
     )
 
 
-def price_history(products: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each product's prices as periods from `valid_from` up to `valid_to`; null means open at that end.
-
-    A product has at most one state per delivery, which bounds the window over it.
-    """
-    in_time = Window.partitionBy("productid").orderBy("delivered")
-    prices = F.struct(*_PRICES)
-    changes = _price_states(products, feed).withColumn("changed", ~prices.eqNullSafe(F.lag(prices).over(in_time)))
-    return changes.filter("changed").select(
-        "productid",
-        F.row_number().over(in_time).alias("version_no"),
-        *_PRICES,
-        F.col("delivered").alias("valid_from"),
-        F.lead("delivered").over(in_time).alias("valid_to"),
-    )
-
-
-def profit_at_cost_of_day(sales: DataFrame, products: DataFrame, feed: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Gross profit per product, each sale costed at the price last delivered by its day, else the opening one."""
-    complete = F.col("qtysold").isNotNull() & F.col("revenue").isNotNull()
-    daily = (
-        with_sale_day(with_key(sales, "productid"), calendar)
-        .groupBy("productid", "sale_day")
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.count_if(complete).alias("n_complete"),
-            F.sum(F.when(complete, F.col("qtysold"))).alias("qtysold"),
-            total(F.when(complete, F.col("revenue"))).alias("revenue"),
-        )
-    )
-    costs = _price_states(products, feed).select("productid", F.col("delivered").alias("sale_day"), "costprice")
-    cost = F.col("costprice")
-    return (
-        as_of(daily, costs, "productid", "sale_day")
-        .groupBy("productid")
-        .agg(
-            F.sum("n_sales").alias("n_sales"),
-            F.sum(F.when(cost.isNotNull(), F.col("n_complete")).otherwise(0)).alias("n_costed"),
-            F.sum(F.col("revenue") - F.col("qtysold") * cost).cast(WIDE_TOTAL).alias("gross_profit"),
-        )
-    )
-
-
 def product_range_sketches(sales: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per region and month, `n_sales` and a HyperLogLog `sketch` of the products sold, of at most 16 KB."""
     return (
@@ -137,10 +92,3 @@ def product_range(sketches: DataFrame) -> DataFrame:
 def _with_region_month(sales: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     dimensions = {STORES: stores.select("storeid", "region"), DATES: calendar.select("dateid", "year", "month")}
     return star_join(sales, dimensions)
-
-
-def _price_states(products: DataFrame, feed: DataFrame) -> DataFrame:
-    """The opening prices, with a null `delivered`, and each delivery's last word on a product."""
-    delivered = with_key(feed, "productid").select("productid", "delivered", "row_no", *_PRICES)
-    last_words = latest(delivered, ["productid", "delivered"]).drop("row_no")
-    return union_all([last_words, products.select("productid", *_PRICES)])

@@ -44,7 +44,7 @@ def column_types(files: CsvLines) -> DataFrame:
     single word makes them "text". Malformed lines are left out.
     """
     # The header goes along as a row without fields, so that a file without data still lists its columns.
-    rows = union_all([files.records().select(*FILE, "names", "fields"), files.headers.select(*FILE, "names")])
+    rows = union_all([files.records("names").select(*FILE, "names", "fields"), files.headers.select(*FILE, "names")])
     cells = rows.select(*FILE, "fields", F.posexplode("names").alias("position", "column_name")).select(
         *FILE,
         (F.col("position") + 1).alias("column_no"),

@@ -7,7 +7,8 @@ it is small and has no hot key, and the fact table itself is never shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, from_cents, or_zero
+from tillhouse.functions.money import cents, from_cents, or_zero, total
+from tillhouse.operators.joins import broadcastable
 
 
 def subtotals(sales: DataFrame, *keys: str | Column) -> DataFrame:
@@ -21,6 +22,23 @@ def subtotals(sales: DataFrame, *keys: str | Column) -> DataFrame:
     )
 
 
+def rolled_up(finer: DataFrame, *keys: str | Column) -> DataFrame:
+    """`subtotals` from finer ones."""
+    sums = F.sum("n_sales").alias("n_sales"), total("revenue").alias("revenue"), F.sum("qtysold").alias("qtysold")
+    return finer.groupBy(*keys).agg(*sums)
+
+
+def category_subtotals(sales: DataFrame, products: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """`subtotals` per `category` and further keys. With "left", unlisted products count under a null category.
+
+    If the product list is too large to broadcast, it is joined to totals per product instead of to the sales.
+    """
+    categories = products.select("productid", "category")
+    if broadcastable(categories):
+        return subtotals(sales.join(categories, "productid", how), "category", *keys)
+    return rolled_up(subtotals(sales, "productid", *keys).join(categories, "productid", how), "category", *keys)
+
+
 def with_sales_at_stake(rows: DataFrame, sales: DataFrame, key: str) -> DataFrame:
     """Dimension rows with `n_sales` and `total_revenue` of the sales that name them; both 0 without any."""
     return rows.join(subtotals(sales, key), key, "left").select(
@@ -29,11 +47,12 @@ def with_sales_at_stake(rows: DataFrame, sales: DataFrame, key: str) -> DataFram
 
 
 def product_revenue(sales: DataFrame, *keys: str) -> DataFrame:
-    """`total_revenue`, null counting as 0, per non-null `productid` and any further keys."""
-    per_product = subtotals(sales.filter(F.col("productid").isNotNull()), *keys, "productid")
-    return per_product.select(*keys, "productid", or_zero("revenue").alias("total_revenue"))
+    """`total_revenue`, null counting as 0, and the same in `cents`, per non-null `productid` and any further keys."""
+    in_cents = F.coalesce(F.sum(cents(F.col("revenue"))), F.lit(0))
+    per_product = sales.filter(F.col("productid").isNotNull()).groupBy(*keys, "productid").agg(in_cents.alias("cents"))
+    return per_product.withColumn("total_revenue", from_cents(F.col("cents")))
 
 
 def best_selling_first() -> list[Column]:
     """The order of every product ranking: most revenue first, ties to the smaller id."""
-    return [F.desc("total_revenue"), F.asc("productid")]
+    return [F.desc("cents"), F.asc("productid")]

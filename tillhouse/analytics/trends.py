@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.calendar import with_sale_day
-from tillhouse.analytics.subtotals import subtotals
+from tillhouse.analytics.subtotals import category_subtotals, subtotals
 from tillhouse.functions.dates import is_weekend, month_number, month_start
-from tillhouse.functions.money import TOTAL, cents, from_cents, or_zero, ratio, total, total_or_zero
+from tillhouse.functions.money import TOTAL, from_cents, or_zero, ratio, total, total_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import with_key
 
@@ -21,8 +21,8 @@ def monthly_growth_by_category(sales: DataFrame, calendar: DataFrame, products:
 
     Growth is null if the earlier month had no sales or no positive total; a gap is never bridged.
     """
-    dated = with_sale_day(with_category(sales, products), calendar)
-    months = subtotals(dated, "category", month_start(F.col("sale_day")).alias("month_start"))
+    dated = with_sale_day(sales, calendar).withColumn("month_start", month_start(F.col("sale_day")))
+    months = category_subtotals(dated, products, "month_start")
     revenue, month = or_zero("revenue"), F.col("month_start")
     in_time = Window.partitionBy("category").orderBy(month_number(month))
     in_year = Window.partitionBy("category", F.year(month)).orderBy(month)
@@ -50,10 +50,8 @@ def store_days(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 def store_rolling_revenue(sales: DataFrame, calendar: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each store's daily revenue with its trailing totals. Days without sales still take their place in a span."""
     in_time = Window.partitionBy("storeid").orderBy(F.unix_date("sale_day"))
-    trailing = {
-        f"revenue_{days}d": from_cents(F.sum(cents(F.col("day_revenue"))).over(in_time.rangeBetween(1 - days, 0)))
-        for days in spans
-    }
+    in_cents = F.sum((F.col("day_revenue") * 100).cast("long"))
+    trailing = {f"revenue_{days}d": from_cents(in_cents.over(in_time.rangeBetween(1 - days, 0))) for days in spans}
     return store_days(sales, calendar).withColumns(trailing)
 
 

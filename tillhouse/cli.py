@@ -2,37 +2,78 @@
 
 import argparse
 import datetime
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.plans.checks import Checks, LoadRefused
+from tillhouse.plans.deliveries import Deliveries
+from tillhouse.plans.incremental import load_deliveries
+from tillhouse.plans.inspection import inspect_raw
 from tillhouse.plans.maintenance import compact
-from tillhouse.plans.publish import publish_views
+from tillhouse.plans.partners import load_partner_extracts
+from tillhouse.plans.preprocess import extend_zone
+from tillhouse.plans.publish import mirror, publish_views
+from tillhouse.plans.quarantine import load_sound_rows, rebuild
 from tillhouse.plans.run import Mode, run_etl
 from tillhouse.queries.catalog import all_queries
+from tillhouse.schema import TABLES
 from tillhouse.session import build_session
-from tillhouse.sources.csv_files import UnreadableDataset
+from tillhouse.sources.cleaned_zone import CleanedZone
+from tillhouse.sources.csv_files import UnreadableDataset, is_input_fault
+from tillhouse.sources.csv_lines import read_lines
+from tillhouse.sources.database import Database
+from tillhouse.sources.extract import Extract
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.loads import add_new_sales, keep_current
+from tillhouse.streaming.runner import UNTIL_CAUGHT_UP
 
-logger = logging.getLogger(__name__)
+logger = logging.getLogger("tillhouse")
+
+_LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
+
+Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was refused or a raw dataset was unreadable."""
+    """Run one command. The exit status is 1 if data was refused or a raw dataset was unreadable."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    logging.basicConfig(format=_LOG_FORMAT)
+    logger.setLevel(logging.INFO)
+    log_file = logging.FileHandler(options.log_file) if options.log_file else logging.NullHandler()
+    log_file.setFormatter(logging.Formatter(_LOG_FORMAT))
+    logger.addHandler(log_file)
     try:
         options.run(options)
-    except (LoadRefused, UnreadableDataset) as failure:
+    except LoadRefused as refusal:
+        logger.error("refused: %s", refusal)
+        return 1
+    except (UnreadableDataset, SparkRuntimeException) as failure:
+        if not is_input_fault(failure):
+            raise
         logger.error("nothing was loaded: %s", failure)
         return 1
+    finally:
+        logger.removeHandler(log_file)
+        log_file.close()
     return 0
 
 
-def _load(options: argparse.Namespace) -> None:
+def _inspect(options: Options) -> None:
+    """Profile raw CSV datasets and compute the exploration charts."""
+    for name, report in inspect_raw(build_session(), options.raw).items():
+        print(name)
+        _deliver(report, options, subfolder=name)
+
+
+def _load(options: Options) -> None:
+    """Load raw CSV datasets and publish the KPI views."""
     run_etl(
         build_session(),
         options.raw,
@@ -47,71 +88,155 @@ def _load(options: argparse.Namespace) -> None:
     )
 
 
-def _reset(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse, options.database)
+def _catch_up(options: Options) -> None:
+    """Load the deliveries in an extract's feed tables, one commit each."""
+    warehouse = _warehouse(options)
+    extract, zone = Extract(warehouse.spark, options.data), CleanedZone(warehouse.spark, options.cleaned)
+    wanted = F.col("delivered") >= options.since if options.since else F.lit(True)
+    feeds = {table: feed.filter(wanted) for table, feed in extract.feeds().items()}
+    deliveries = Deliveries.from_feeds(feeds, extract.city_lookup())
+    if options.quarantine:
+        load_sound_rows(warehouse, deliveries)
+        extend_zone(zone, warehouse)
+    elif refusals := load_deliveries(warehouse, zone, deliveries):
+        raise refusals[min(refusals)]
+
+
+def _rebuild(options: Options) -> None:
+    """Replace the warehouse by the latest version of every id in an extract."""
+    warehouse = _warehouse(options)
+    extract, zone = Extract(warehouse.spark, options.data), CleanedZone(warehouse.spark, options.cleaned)
+    rebuild(warehouse, zone, extract.bases(), extract.feeds(), extract.city_lookup())
+
+
+def _stream(options: Options) -> None:
+    """Load the Parquet files that land in a folder, each exactly once."""
+    trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
+    if options.merge:
+        job = keep_current(_warehouse(options), TABLES[options.merge], options.landing, trigger)
+    else:
+        job = add_new_sales(_warehouse(options), options.landing, trigger)
+    job.awaitTermination()
+
+
+def _partners(options: Options) -> None:
+    """Load one folder of raw files per partner, each all or nothing."""
+    spark = build_session()
+    _deliver(load_partner_extracts(TableStore(spark, options.tables), read_lines(spark, options.raw)), options)
+
+
+def _reset(options: Options) -> None:
+    """Create the four tables, or empty them."""
+    warehouse = _warehouse(options)
     warehouse.clear()
     publish_views(warehouse)
 
 
-def _compact(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse, options.database)
+def _compact(options: Options) -> None:
+    """Cluster the tables anew and print the folders no longer in use."""
+    warehouse = _warehouse(options)
     compact(warehouse)
     print(*warehouse.store.unused_folders(), sep="\n")
 
 
-def _sql(options: argparse.Namespace) -> None:
-    spark = build_session()
-    publish_views(Warehouse(spark, options.warehouse))
-    _deliver(spark.sql(options.statement), options)
+def _mirror(options: Options) -> None:
+    """Copy the tables and KPIs into a relational database."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    mirror(warehouse, Database(warehouse.spark, options.url, properties, options.connections), not options.kpis_only)
+
 
+def _sql(options: Options) -> None:
+    """Query the tables, the KPI views, load_log, ledger and quarantine by name."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    publish_views(warehouse)
+    records = {"load_log": warehouse.load_log(), "ledger": warehouse.ledger(), "quarantine": warehouse.quarantine()}
+    for name, rows in records.items():
+        rows.createOrReplaceTempView(name)
+    _deliver(warehouse.spark.sql(options.statement), options)
 
-def _job(options: argparse.Namespace) -> None:
+
+def _job(options: Options) -> None:
+    """Run a ready-made job on a folder of Parquet extracts."""
     _deliver(all_queries()[options.name](build_session(), options.data), options)
 
 
-def _jobs(options: argparse.Namespace) -> None:
+def _jobs(options: Options) -> None:
+    """List the ready-made jobs."""
     for name, query in all_queries().items():
         print(f"{name:32}{query.__doc__.splitlines()[0]}")
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _warehouse(options: Options) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse, options.database)
+
+
+def _deliver(result: DataFrame, options: Options, subfolder: str = "") -> None:
     if options.output:
-        result.write.parquet(options.output)
+        result.write.parquet(f"{options.output}/{subfolder}")
     else:
         result.show(options.show, truncate=False)
 
 
+def _option(flag: str, summary: str, required: bool = True) -> argparse.ArgumentParser:
+    """An option that several commands share."""
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument(flag, required=required, help=summary)
+    return shared
+
+
 def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    published = argparse.ArgumentParser(add_help=False, parents=[stored])
-    published.add_argument("--database", help="keep the views in this catalog database, for dashboards")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise, print this many rows")
+    raw = _option("--raw", "the folder with the raw CSV datasets")
+    data = _option("--data", "the folder with the Parquet extract")
+    cleaned = _option("--cleaned", "the cleaned zone's folder")
+    stored = _option("--warehouse", "the warehouse's folder")
+    views = _option("--database", "keep the views in this catalog database, for dashboards", required=False)
+    result = _option("--output", "write the whole result as Parquet to this new folder", required=False)
+    result.add_argument("--show", type=int, default=40, metavar="ROWS", help="otherwise, print this many rows")
+    logged = _option("--log-file", "also append the log to this file", required=False)
+    day = {"type": datetime.date.fromisoformat, "metavar": "DAY"}
 
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: object, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def command(name: str, run: Callable[[Options], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[*shared, logged])
         added.set_defaults(run=run)
         return added
 
-    load = command("load", _load, "load raw CSV datasets and publish the KPI views", published)
-    load.add_argument("--raw", required=True, help="the folder with the five raw datasets")
-    load.add_argument("--cleaned", required=True, help="the cleaned zone's folder")
+    command("inspect", _inspect, raw, result)
+
+    load = command("load", _load, raw, cleaned, stored, views)
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.AUTO)
     load.add_argument("--checks", type=Checks, choices=list(Checks), default=Checks.REFUSE)
     load.add_argument("--update-existing", action="store_true", help="let an incremental run overwrite stored ids")
     load.add_argument("--date-pattern", help="the calendar's date format, if it isn't yyyy-M-d")
-    load.add_argument("--delivered", type=datetime.date.fromisoformat, default=datetime.date.today(), metavar="DAY")
-
-    command("reset", _reset, "create the four tables, or empty them", published)
-    command("compact", _compact, "cluster the tables anew and print the folders no longer in use", published)
-    command("sql", _sql, "query the tables and KPI views by name", stored, result).add_argument("statement")
-    job = command("job", _job, "run a ready-made job on a folder of Parquet extracts", result)
-    job.add_argument("name", choices=all_queries(), metavar="name")
-    job.add_argument("--data", required=True, help="the extract's folder")
-    command("jobs", _jobs, "list the ready-made jobs")
+    load.add_argument("--delivered", default=datetime.date.today(), help="record new rows under this day", **day)
+
+    catch_up = command("catch-up", _catch_up, data, cleaned, stored, views)
+    catch_up.add_argument("--since", help="leave out the deliveries before this day", **day)
+    catch_up.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of refusing all")
+
+    command("rebuild", _rebuild, data, cleaned, stored, views)
+
+    stream = command("stream", _stream, stored, views)
+    stream.add_argument("--landing", required=True, help="the folder to watch")
+    stream.add_argument("--merge", choices=TABLES, help="merge rows into this table instead of adding new sales")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running and look this often, such as "1 minute"')
+
+    partners = command("partners", _partners, raw, result)
+    partners.add_argument("--tables", required=True, help="the folder of the partners' tables")
+
+    command("reset", _reset, stored, views)
+    command("compact", _compact, stored, views)
+
+    copy = command("mirror", _mirror, stored)
+    copy.add_argument("--url", required=True, help="the database's JDBC URL")
+    copy.add_argument("--properties", type=Path, help="a JSON file with user, password and other JDBC options")
+    copy.add_argument("--connections", type=int, default=Database.connections)
+    copy.add_argument("--kpis-only", action="store_true", help="leave out the four tables")
+
+    command("sql", _sql, stored, result).add_argument("statement")
+    command("job", _job, data, result).add_argument("name", choices=all_queries(), metavar="name")
+    command("jobs", _jobs)
     return parser

@@ -4,8 +4,6 @@
 file by its own header nor say which lines are damaged. These expressions do both.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +14,9 @@ NULL_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED, _PLAIN = r'(?:[^"]++|"")*+', r'[^,"]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_PLAIN})'
+_CONTENT_AFTER_COMMA = f',"?+((?<="){_QUOTED}|{_PLAIN})"?+'
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -25,22 +25,16 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, still in their quotes. Lines without quotes take a plain split."""
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    """The fields of a well-quoted line, inner quotes still doubled. Lines without quotes take a plain split."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CONTENT_AFTER_COMMA), 1)
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field holds. Padding is part of it."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text that one of `split_fields` holds. Padding is part of it."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def null_if_token(text: Column) -> Column:
     """Null for a text that is exactly one of the null tokens, else the text."""
-    return F.when(~text.isin(*_token_literals()), text)
-
-
-@cache
-def _token_literals() -> tuple[Column, ...]:
-    return tuple(map(F.lit, NULL_TOKENS))
+    return F.when(~F.array_contains(F.expr(f"array{NULL_TOKENS!r}"), text), text)

@@ -12,8 +12,11 @@ WIDE_TOTAL = DecimalType(31, 2)
 
 
 def cents(amount: Column) -> Column:
-    """An amount as a whole number of cents."""
-    return (amount * 100).cast("long")
+    """A price or a sale's revenue as a whole number of cents.
+
+    Ten digits pass through a double exactly, which is much faster than decimal arithmetic. Totals have too many.
+    """
+    return F.rint(amount.cast("double") * 100).cast("long")
 
 
 def from_cents(whole_cents: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_each
 
 _LEVELS = ("productid", "storeid", "dateid")
 _SIGNALS = ("log_quantity", "log_unit_price", "log_price_paid")
@@ -32,12 +32,14 @@ def with_expectations(sales: DataFrame, products: DataFrame) -> DataFrame:
     The expected unit price is the list price at the day's level of discounts. Without a list price it is
     what others paid for the product, and without those, what others paid per unit in the store.
     """
-    signals = _with_signals(lookup(sales, products.select("productid", "saleprice"), "productid"))
-    rows = _with_level_sums(signals)
-    overall = {signal: _mean_of_others("overall", signal) for signal in _SIGNALS}
+    sums = _level_sums(_with_signals(lookup(sales, products.select("productid", "saleprice"), "productid")))
+    rows = _with_signals(_with_level_sums(sales, sums))
+    rows = rows.withColumns({f"overall_{signal}": _mean_of_others("overall", signal) for signal in _SIGNALS})
+    overall = {signal: F.col(f"overall_{signal}") for signal in _SIGNALS}
 
     def deviation(level: str, signal: str) -> Column:
-        return _mean_of_others(level, signal, prior=overall[signal]) - overall[signal]
+        total, n = _sums_of_others(level, signal)
+        return F.coalesce((total - overall[signal] * n) / (n + _PRIOR_SALES), F.lit(0.0))
 
     log_quantity = overall["log_quantity"] + sum(deviation(level, "log_quantity") for level in _LEVELS)
     log_unit_price = F.coalesce(
@@ -92,28 +94,37 @@ def _with_signals(sales: DataFrame) -> DataFrame:
     return sales.withColumns({name: F.rint(value * _FIXED_POINT).cast("long") for name, value in signals.items()})
 
 
-def _with_level_sums(signals: DataFrame) -> DataFrame:
-    """Give each sale the sums of its product, its store, its day and all sales, gathered in one scan."""
+def _level_sums(signals: DataFrame) -> dict[str, DataFrame]:
+    """The model: a table of sums for the products, one for the stores and one for the days, gathered in one scan."""
     level = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in _LEVELS))
-    sums = materialize(
-        signals.groupingSets([(key,) for key in _LEVELS], *_LEVELS).agg(
-            level.alias("level"),
-            *(F.sum(name).alias(f"sum_{name}") for name in _SIGNALS),
-            *(F.count(name).alias(f"n_{name}") for name in _SIGNALS),
-        )
+    sums = signals.groupingSets([(key,) for key in _LEVELS], *_LEVELS).agg(
+        level.alias("level"),
+        F.max("saleprice").alias("saleprice"),
+        *(F.sum(name).alias(f"sum_{name}") for name in _SIGNALS),
+        *(F.count(name).alias(f"n_{name}") for name in _SIGNALS),
     )
-    for key in _LEVELS:
-        of_level = sums.filter(F.col("level") == key).select(key, F.struct(*_SUMS).alias(f"by_{key}"))
-        signals = lookup(signals, of_level, key)
-    totals = sums.filter(F.col("level") == "storeid").agg(*map(F.sum, _SUMS)).first()
-    overall = (F.lit(value).cast("long").alias(name) for name, value in zip(_SUMS, totals))
-    return signals.withColumn("by_overall", F.struct(*overall))
-
-
-def _mean_of_others(level: str, signal: str, prior: Column | None = None) -> Column:
-    sums, own = F.col(f"by_{level}"), F.col(signal)
-    total = (sums[f"sum_{signal}"] - F.coalesce(own, F.lit(0))) / _FIXED_POINT
-    n = sums[f"n_{signal}"] - own.isNotNull().cast("long")
-    if prior is None:
-        return F.try_divide(total, n)
-    return F.coalesce((total + prior * _PRIOR_SALES) / (n + _PRIOR_SALES), prior)
+    return materialize_each(sums, "level", _LEVELS)
+
+
+def _with_level_sums(sales: DataFrame, sums: dict[str, DataFrame]) -> DataFrame:
+    """Give each sale the sums of its product, its store, its day and all sales.
+
+    The list price comes along with the product's sums, which spares a second join with a table of that size.
+    """
+    for key, of_level in sums.items():
+        price = ["saleprice"] if key == "productid" else []
+        sales = lookup(sales, of_level.selectExpr(key, *price, *(f"{name} AS {name}_{key}" for name in _SUMS)), key)
+    totals = sums["storeid"].agg(*map(F.sum, _SUMS)).first()
+    return sales.withColumns({f"{name}_overall": F.lit(value).cast("long") for name, value in zip(_SUMS, totals)})
+
+
+def _sums_of_others(level: str, signal: str) -> tuple[Column, Column]:
+    """The sum of a signal over the other sales of the same product, store or day, and their number."""
+    return (
+        F.expr(f"(sum_{signal}_{level} - coalesce({signal}, 0)) / {_FIXED_POINT}"),
+        F.expr(f"n_{signal}_{level} - int({signal} IS NOT NULL)"),
+    )
+
+
+def _mean_of_others(level: str, signal: str) -> Column:
+    return F.try_divide(*_sums_of_others(level, signal))

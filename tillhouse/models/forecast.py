@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.calendar import with_sale_day
-from tillhouse.analytics.subtotals import subtotals
-from tillhouse.analytics.trends import with_category
+from tillhouse.analytics.subtotals import category_subtotals
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.money import or_zero
 from tillhouse.sources.scratch import materialize
@@ -15,8 +14,8 @@ _YEAR = 52
 
 def weekly_revenue(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """`revenue` per `category` and `week_start`, of the sales that have a day and a listed product."""
-    dated = with_sale_day(with_category(sales, products), calendar)
-    weeks = subtotals(dated, "category", week_start(F.col("sale_day")).alias("week_start"))
+    dated = with_sale_day(sales, calendar).withColumn("week_start", week_start(F.col("sale_day")))
+    weeks = category_subtotals(dated, products, "week_start")
     return weeks.select("category", "week_start", or_zero("revenue").alias("revenue"))
 
 

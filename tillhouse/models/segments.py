@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.trends import with_category
+from tillhouse.analytics.subtotals import category_subtotals
 from tillhouse.operators.joins import lookup
 from tillhouse.session import for_each
 from tillhouse.sources.scratch import materialize
@@ -20,8 +20,7 @@ def segment_stores(sales: DataFrame, products: DataFrame, n_segments: int = 4, n
     A store's mix is the fraction of its sales in each non-null category. Segments come from k-means, the best
     of `n_starts` seeded starts. Distances are computed on the true categories, not on the hashed ones.
     """
-    categorized = with_category(sales, products).dropna(subset=["storeid", "category"])
-    cells = categorized.groupBy("storeid", "category").agg(F.count("*").alias("n"))
+    cells = category_subtotals(sales, products, "storeid").selectExpr("storeid", "category", "n_sales AS n").dropna()
     sizes = cells.groupBy("storeid").agg(F.sum("n").alias("n_sales"))
     mixes = materialize(cells.join(sizes, "storeid").withColumn("share", F.col("n") / F.col("n_sales")))
     segments = materialize(_cluster(mixes, n_segments, n_starts))

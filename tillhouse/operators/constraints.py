@@ -1,7 +1,7 @@
 """The star schema's rules, as queries that return what breaks them. Parquet enforces none by itself."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where, stored_length
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import star_join
+from tillhouse.operators.joins import broadcastable, lookup
 from tillhouse.schema import Table
 
+# Day numbers before and after every real day, for ids that were always listed and for those that never are.
+_ALWAYS, _NEVER = -(2**31), 2**31 - 1
+
 
 def over_limit(table: Table) -> dict[str, Column]:
     """For each text column that has a limit, whether a row's text exceeds it."""
@@ -35,6 +38,19 @@ def bad_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame
     return counts.filter(F.col(key).isNull() | (F.col("n_rows") > 1))
 
 
+def bad_key_blocks(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """The blocks of 64 neighbouring ids in which one is repeated, with their `n_rows`; null ids have a null `block`.
+
+    This is the cheap way to prove a key sound. A task marks its ids as bits of one word per block, so a run of
+    consecutive ids shuffles 64 times fewer rows than it does in `bad_keys`.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    blocks = rows.groupBy(*within, F.shiftright(key, 6).alias("block")).agg(
+        F.count("*").alias("n_rows"), F.bit_count(F.bit_or(bit)).alias("n_ids")
+    )
+    return blocks.filter("block IS NULL OR n_rows > n_ids")
+
+
 def bad_key_versions(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """Like `bad_keys`, plus `n_versions`: how many different rows carry the key. 1 means plain copies."""
     versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
@@ -42,34 +58,46 @@ def bad_key_versions(rows: DataFrame, key: str, within: Sequence[str] = ()) -> D
     return counts.filter(F.col(key).isNull() | (F.col("n_rows") > 1))
 
 
-def mark_known(sales: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """Prepare sales for `is_orphan`. Each dimension has one row per key."""
-    marks = {
-        table: rows.select(table.key, F.lit(True).alias(f"_known_{table.key}")) for table, rows in dimensions.items()
-    }
-    return star_join(sales, marks, "left")
+def flag_orphans(
+    sales: DataFrame,
+    dimensions: Mapping[Table, DataFrame],
+    keep: Callable[[DataFrame], DataFrame],
+    by_day: bool = False,
+) -> DataFrame:
+    """Sales with `orphan`, true if any of the dimensions lacks the row that the sale names. A null key names none.
 
+    A dimension that is too large to broadcast is compared with the distinct ids that the sales name. Only the
+    few ids that fall short are joined back, so the sales themselves need no shuffle.
 
-def is_orphan(dimension: Table) -> Column:
-    """After `mark_known`: whether a sale names a row that the dimension lacks. A null key names none."""
-    return F.col(dimension.key).isNotNull() & F.col(f"_known_{dimension.key}").isNull()
-
-
-def flag_orphans(sales: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """Sales with `orphan`, true if any of the dimensions lacks the row that the sale names."""
-    orphan = reduce(operator.or_, map(is_orphan, dimensions))
-    return mark_known(sales, dimensions).select(*sales.columns, orphan.alias("orphan"))
+    Args:
+        dimensions: one row per key.
+        keep: stores those few ids for as long as the caller will use the result.
+        by_day: a dimension row with a `delivered` later than the sale's doesn't count for that sale.
+    """
+    marked, orphan = sales, []
+    day_sold = f"coalesce({'unix_date(delivered)' if by_day else 'NULL'}, {_NEVER - 1})"
+    for table, rows in dimensions.items():
+        key, since = table.key, f"_{table.key}_since"
+        day_listed = "unix_date(delivered)" if by_day and "delivered" in rows.columns else "NULL"
+        listed, others_since = rows.selectExpr(key, f"coalesce({day_listed}, {_ALWAYS}) AS {since}"), _NEVER
+        if not broadcastable(listed):
+            named = sales.select(key).distinct().join(listed, key, "left").fillna(_NEVER, since)
+            listed, others_since = keep(named.filter(f"{since} > {_ALWAYS}")), _ALWAYS
+        marked = lookup(marked, listed, key)
+        orphan.append(f"({key} IS NOT NULL AND coalesce({since}, {others_since}) > {day_sold})")
+    return marked.selectExpr(*sales.columns, f"{' OR '.join(orphan)} AS orphan")
 
 
 def missing_ids(sales: DataFrame, dimensions: Mapping[Table, DataFrame], within: Sequence[str] = ()) -> DataFrame:
     """The ids that sales name and their dimension lacks within a group: `column_name`, `id` and `n_rows`.
 
-    All foreign keys are counted in one scan and before the join, so a busy id costs no more than a rare one.
+    Each foreign key is counted from its own column and before the join, so a busy id costs no more than a rare one.
     """
-    keys = [table.key for table in dimensions]
-    named = sales.unpivot(list(within), keys, "column_name", "id").filter(F.col("id").isNotNull())
-    listed = union_all(
-        rows.select(*within, F.lit(table.key).alias("column_name"), F.col(table.key).alias("id"))
-        for table, rows in dimensions.items()
-    )
-    return named.groupBy(*listed.columns).agg(F.count("*").alias("n_rows")).join(listed, listed.columns, "left_anti")
+
+    def as_ids(table: Table, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.selectExpr(*within, f"'{table.key}' AS column_name", f"{table.key} AS id", *more)
+
+    counts = {table: sales.groupBy(*within, table.key).count() for table in dimensions}
+    named = union_all(as_ids(table, rows, "count AS n_rows") for table, rows in counts.items())
+    listed = union_all(as_ids(table, rows) for table, rows in dimensions.items())
+    return named.filter("id IS NOT NULL").join(listed, listed.columns, "left_anti")

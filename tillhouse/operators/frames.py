@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The column, counting from 0, by which one write is split into the parts of several commits.
+PART = "part_no"
+
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
     """Lower-case the column names, without trimming them."""
@@ -50,3 +53,23 @@ class Tally(Mapping):
 
     def __len__(self) -> int:
         return len(self._aggregates)
+
+
+class PartTally:
+    """A `Tally` per `part_no`: it yields, for each part, the sum of every term. A condition counts as 1 or 0."""
+
+    def __init__(self, n_parts: int, **terms: Column):
+        self._n_parts = n_parts
+        parts = [F.expr(f"{PART} = {part_no}") for part_no in range(n_parts)]
+
+        def sums(number: Column) -> Column:
+            return F.array(*(F.sum(F.when(in_part, number)) for in_part in parts))
+
+        self._tally = Tally(**{name: sums(term.cast("long")) for name, term in terms.items()})
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return self._tally.watch(rows)
+
+    def __iter__(self) -> Iterator[dict[str, int]]:
+        for part_no in range(self._n_parts):
+            yield {name: sums[part_no] or 0 for name, sums in self._tally.items()}

@@ -5,10 +5,14 @@ Nothing here forces a broadcast. A side is broadcast only if its size is within
 """
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.schema import Table
 
@@ -21,6 +25,11 @@ _PIECE_OF_PARTITION = 0.25
 # A stream can't be sampled ahead, so all its keys are cut into this many pieces.
 _STREAM_PIECES = 32
 
+# A batch's ids are outlined in blocks of 2**20, of which at most this many are collected, and then in a few ranges.
+_ID_BLOCK_BITS = 20
+_MAX_ID_BLOCKS = 100_000
+_MAX_ID_RANGES = 8
+
 
 def broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size statistic for `rows` is within its broadcast threshold. Runs no job."""
@@ -84,30 +93,52 @@ def star_join(sales: DataFrame, dimensions: Mapping[Table, DataFrame], how: str
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Cut a large table down, without a shuffle, to a superset of its rows whose key is in `batch`.
 
-    Ids mostly rise with time, so the batch's key range, pushed into the scan, skips most of the history.
+    Ids mostly rise with time, so the batch's key ranges, pushed into the scan, skip most of the history.
     The keys of a small batch are also broadcast to drop the rest. Join with the result for an exact match.
     """
     if broadcastable(stored):
         return stored
     keys = batch.select(key)
-    in_range = stored.filter(F.col(key).between(*_key_range(keys, key)))
+    in_range = stored.filter(_in_key_ranges(keys, key))
     return in_range.join(keys, key, "left_semi") if broadcastable(keys) else in_range
 
 
-def without_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key is not in `batch`. Keys are filled and unique on both sides.
+def split_by_keys(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split a large table, without a shuffle, into the rows whose key may be in `batch` and those whose key isn't.
 
-    If the batch is too large to broadcast, only the stored rows within its key range are shuffled.
+    The split is exact if the batch's keys can be broadcast, and otherwise goes by their ranges.
     """
     keys = batch.select(key)
     if broadcastable(keys):
-        return stored.join(keys, key, "left_anti")
-    low, high = _key_range(keys, key)
-    if low is None:
-        return stored
-    in_range = F.col(key).between(low, high)
-    return stored.filter(~in_range).unionByName(stored.filter(in_range).join(keys, key, "left_anti"))
+        return stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
+    in_range = _in_key_ranges(keys, key)
+    return stored.filter(in_range), stored.filter(~in_range | F.col(key).isNull())
 
 
-def _key_range(rows: DataFrame, key: str) -> tuple:
-    return tuple(rows.agg(F.min(key), F.max(key)).first())
+def without_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key is not in `batch`. Keys are unique on both sides.
+
+    If the batch is too large to broadcast, only the stored rows within its key ranges are shuffled.
+    """
+    keys = batch.select(key)
+    doubtful, others = split_by_keys(stored, keys, key)
+    return others if broadcastable(keys) else others.unionByName(doubtful.join(keys, key, "left_anti"))
+
+
+def _in_key_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold all filled keys of the rows and leave out the widest gaps between them.
+
+    One correction of a very old sale thus doesn't draw all the history since then into a load.
+    """
+    filled, extent = rows.dropna(subset=key), (F.min(key).alias("low"), F.max(key).alias("high"))
+    blocks = None
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        blocks = filled.groupBy(F.shiftright(key, _ID_BLOCK_BITS)).agg(*extent).orderBy("low").take(_MAX_ID_BLOCKS + 1)
+    if blocks is None or len(blocks) > _MAX_ID_BLOCKS:
+        blocks = filled.agg(*extent).dropna().collect()
+
+    widest_gaps_first = sorted(range(1, len(blocks)), key=lambda place: blocks[place - 1].high - blocks[place].low)
+    cuts = sorted({0, *widest_gaps_first[: _MAX_ID_RANGES - 1], len(blocks)})
+    value = F.col(key)
+    ranges = (value.between(blocks[first].low, blocks[end - 1].high) for first, end in pairwise(cuts))
+    return reduce(operator.or_, ranges, F.lit(False))

@@ -1,5 +1,6 @@
 """Profiles of any table: shape, types, missing values, repeated rows, distinct and frequent values."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,12 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tillhouse.functions.text import is_placeholder, named
 from tillhouse.operators.frames import union_all
+from tillhouse.session import for_each
 
 # HyperLogLog sketches with 2**14 registers: at most 16 KB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
+# With this many hash buckets for each value that could be frequent, at most 1 in 32 rare values is counted.
+_BUCKETS_PER_FREQUENT = 32
 
 
 def per_dataset(datasets: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -79,27 +83,20 @@ def approx_distinct(rows: DataFrame) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values with more than `share` of a column's non-null rows: `column_name`, `id`, `n_filled`, `n_rows`.
 
-    A first scan keeps 2 / share Misra-Gries counters per column, which can't miss such a value. A second
-    counts just these candidates, exactly. Neither shuffles more than a few thousand rows per task, however
-    many distinct values there are. The columns must have the same type.
+    A first scan counts rows per hash bucket. A frequent value makes its bucket frequent, and fewer than 1 / share
+    buckets can be, so a second scan counts just their values, exactly. The columns must have the same type.
     """
-    summaries = rows.stat.freqItems(list(columns), share / 2).toDF(*columns)
-    candidates = summaries.unpivot([], None, "column_name", "ids").select(
-        "column_name", F.explode("ids").alias("id"), F.lit(True).alias("is_candidate")
-    )
-    counts = (
-        rows.unpivot([], list(columns), "column_name", "id")
-        .filter(F.col("id").isNotNull())
-        # The counters bound this broadcast: at most 2 / share candidates per column.
-        .join(F.broadcast(candidates), ["column_name", "id"], "left")
-        .groupBy("column_name", F.when(F.col("is_candidate"), F.col("id")).alias("id"))
-        .agg(F.count("*").alias("n_rows"))
-    )
-    per_column = counts.groupBy("column_name").agg(
-        F.sum("n_rows").alias("n_filled"), F.collect_list(F.struct("id", "n_rows")).alias("candidates")
-    )
-    return (
-        per_column.select("column_name", "n_filled", F.inline("candidates"))
-        .filter(F.col("id").isNotNull() & (F.col("n_rows") > F.col("n_filled") * share))
-        .select("column_name", "id", "n_filled", "n_rows")
-    )
+    most_frequent = math.ceil(1 / share)
+    bucket = F.expr(f"pmod(xxhash64(id), {most_frequent * _BUCKETS_PER_FREQUENT})")
+
+    def of_column(name: str) -> DataFrame:
+        values = rows.select(named(name).alias("id")).dropna().withColumn("bucket", bucket)
+        sizes = dict(values.groupBy("bucket").count().collect())
+        n_filled = sum(sizes.values())
+        frequent = ",".join(str(bucket_no) for bucket_no, n_rows in sizes.items() if n_rows > n_filled * share)
+        counts = values.filter(f"bucket IN ({frequent or 'NULL'})").groupBy("id").agg(F.count("*").alias("n_rows"))
+        return counts.filter(F.col("n_rows") > n_filled * share).select(
+            F.lit(name).alias("column_name"), "id", F.lit(n_filled).cast("long").alias("n_filled"), "n_rows"
+        )
+
+    return union_all(for_each(rows.sparkSession, columns, of_column).values())

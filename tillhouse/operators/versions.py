@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup, narrow_to, without_keys
+from tillhouse.operators.joins import lookup, narrow_to, split_by_keys, without_keys
 
+# The order in which a load of new keys picks a key's row: the earliest delivery, and its last row.
+FIRST_DELIVERY_ORDER = "struct(-unix_date(delivered), row_no)"
 
-def latest(rows: DataFrame, keys: str | Sequence[str], order: Column | str = "row_no", **extra: Column) -> DataFrame:
-    """Per key, null included, the row that is highest in `order`, which must not tie within a key.
+
+def latest(rows: DataFrame, keys: str | Sequence[str], order: str = "row_no", **extra: Column) -> DataFrame:
+    """Per key, null included, the row that is highest in the SQL expression `order`, which must not tie.
 
     This is an aggregate, not a window, so a key with millions of versions is reduced before the shuffle.
     `extra` adds further aggregates over all of a key's rows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    winner = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    winner = [F.expr(f"max_by(`{name}`, {order}) AS `{name}`") for name in rows.columns if name not in keys]
     aggregates = [value.alias(name) for name, value in extra.items()]
     return rows.groupBy(*keys).agg(*winner, *aggregates).select(*rows.columns, *extra)
 
@@ -26,11 +29,6 @@ def with_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.filter(F.col(key).isNotNull())
 
 
-def first_delivery_order() -> Column:
-    """The order in which a load of new keys picks a key's row: the earliest delivery, and its last row."""
-    return F.struct(-F.unix_date("delivered"), "row_no")
-
-
 def existing_keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct filled keys of a table, as a one-column frame that stays on the cluster."""
     return with_key(rows, key).select(key).distinct()
@@ -42,6 +40,12 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return lookup(batch, known, key).filter(F.col("_stored").isNull()).drop("_stored")
 
 
+def first_arrivals(feed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """For each filled key that is not stored, the row that a load of new keys would take from the deliveries."""
+    first_versions = latest(with_key(feed, key), key, FIRST_DELIVERY_ORDER)
+    return first_versions.join(narrow_to(stored.select(key), feed, key), key, "left_anti")
+
+
 def corrected(stored: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """Every key's current version: its last row in `feed`, else its stored row."""
     changes = latest(with_key(feed, key), key).select(*stored.columns)
@@ -62,10 +66,11 @@ def upsert(
     A change overwrites the columns that it has, also with nulls, and leaves the others. An added column
     `outcome` says "inserted", "updated", "same" (no difference in `compared`), or null if no change applied.
     If a `sequence` column is named, a change applies only if it is higher there than the stored row.
+
+    Stored rows that no change can name bypass the join and its shuffle.
     """
-    both = stored.select(key, F.struct("*").alias("old")).join(
-        changes.select(key, F.struct("*").alias("new")), key, "full"
-    )
+    near, others = split_by_keys(stored, changes, key)
+    both = near.selectExpr(key, "struct(*) AS old").join(changes.selectExpr(key, "struct(*) AS new"), key, "full")
     old, new = F.col("old"), F.col("new")
     applies = new.isNotNull()
     if sequence:
@@ -77,7 +82,16 @@ def upsert(
     before, after = (F.struct(*(side[name].alias(name) for name in compared)) for side in (old, new))
     outcome = F.when(old.isNull(), "inserted").when(before == after, "same").otherwise("updated")
     columns = (merged(name).alias(name) for name in stored.columns)
-    return both.select(*columns, F.when(applies, outcome).alias("outcome"))
+    return union_all([both.select(*columns, F.when(applies, outcome).alias("outcome")), others])
+
+
+def delivered_states(opening: DataFrame, feed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each key's opening values, with a null `delivered`, and each delivery's last word on them.
+
+    A key has at most one state per delivery, which bounds any window over it.
+    """
+    last_words = latest(with_key(feed, key).select(key, "delivered", "row_no", *columns), [key, "delivered"])
+    return union_all([last_words.drop("row_no"), opening.select(key, *columns)])
 
 
 def as_of(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:

@@ -8,9 +8,9 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import bad_columns, bad_keys, missing_ids
+from tillhouse.operators.constraints import bad_columns, bad_key_blocks, bad_keys, missing_ids
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import SALES, Table
+from tillhouse.schema import SALES, TABLES, Table
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,10 @@ class Checks(StrEnum):
 
 
 def find_violations(tables: Mapping[Table, DataFrame], dimensions: Mapping[Table, DataFrame]) -> list[Violation]:
-    """Count, in one query, the rows of four typed tables that break each rule. Sales must name `dimensions`' ids."""
+    """Count the rows of four typed tables that break each rule. Sales must name the ids in `dimensions`.
+
+    Sound tables take one query. Ids are shuffled one by one only to count the rows of keys known to repeat.
+    """
 
     def finding(table: Table, rule: Column, counts: DataFrame) -> DataFrame:
         return counts.select(F.lit(table.name).alias("table_name"), rule.alias("rule"), "n_rows")
@@ -61,10 +64,14 @@ def find_violations(tables: Mapping[Table, DataFrame], dimensions: Mapping[Table
     for table, rows in tables.items():
         misfits = bad_columns(table, rows)
         bad_rows = rows.filter(misfits.isNotNull()).withColumn("n_rows", F.lit(1))
-        key_rule = F.when(F.col(table.key).isNull(), "null key").otherwise("repeated key")
+        key_rule = F.when(F.col("block").isNull(), "null key").otherwise("repeated key")
         findings.append(finding(table, F.concat(F.lit("bad value of "), misfits), bad_rows))
-        findings.append(finding(table, key_rule, bad_keys(rows, table.key)))
+        findings.append(finding(table, key_rule, bad_key_blocks(rows, table.key)))
+
+    def violation(table: Table, rule: str, n_rows: int) -> Violation:
+        if rule == "repeated key":
+            (n_rows,) = bad_keys(tables[table].dropna(subset=table.key), table.key).agg(F.sum("n_rows")).first()
+        return Violation(table, rule, n_rows)
 
-    by_name = {table.name: table for table in tables}
     counts = union_all(findings).groupBy("table_name", "rule").agg(F.sum("n_rows")).collect()
-    return [Violation(by_name[name], rule, n_rows) for name, rule, n_rows in sorted(counts)]
+    return [violation(TABLES[name], rule, n_rows) for name, rule, n_rows in sorted(counts)]

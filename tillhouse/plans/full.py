@@ -1,18 +1,15 @@
 """The full load: replace the whole star schema from the cleaned zone, all or nothing."""
 
 import logging
-import time
-
-from pyspark.sql import DataFrame
 
 from tillhouse.operators.conform import conform
-from tillhouse.plans.checks import Checks, find_violations
+from tillhouse.plans.checks import Checks, LoadRefused, find_violations
 from tillhouse.plans.preprocess import mark_in_step
 from tillhouse.plans.publish import publish_views
 from tillhouse.schema import DIMENSIONS, STAR, Table
 from tillhouse.session import for_each
 from tillhouse.sources.cleaned_zone import CleanedZone
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.store import Staged
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,35 +18,30 @@ logger = logging.getLogger(__name__)
 def load_full(zone: CleanedZone, warehouse: Warehouse, checks: Checks = Checks.REFUSE) -> None:
     """Type and check the cleaned datasets, replace all four tables in one commit and publish the views.
 
-    The CSV is parsed once, into scratch Parquet. The checks then read only the columns that they need, and
-    nothing is sorted or written to the warehouse for a load that they refuse.
+    Each dataset is parsed once and written once, without a shuffle, so files keep the ranges of ids and days in
+    which they were booked. The checks then read only the key columns of what was written.
 
     Raises:
         LoadRefused: with `Checks.REFUSE`, if a value, primary key or foreign key breaks the schema.
     """
-    warehouse.create()
-    parsing_seconds = {}
-    with Scratch(warehouse.spark) as scratch:
 
-        def parse(table: Table) -> DataFrame:
-            started = time.monotonic()
-            rows = scratch.keep(conform(zone.read_text(table), table))
-            parsing_seconds[table] = time.monotonic() - started
-            return rows
+    def stage(table: Table) -> Staged:
+        return warehouse.stage(table, conform(zone.read_text(table), table))
 
-        typed = for_each(warehouse.spark, STAR, parse)
-        if checks is not Checks.SKIP:
-            checks.enforce(find_violations(typed, {table: typed[table] for table in DIMENSIONS}))
-        staged = for_each(warehouse.spark, STAR, lambda table: warehouse.stage(table, typed[table], cluster=True))
+    warehouse.create()
+    staged = for_each(warehouse.spark, STAR, stage)
+    if checks is not Checks.SKIP:
+        written = {table: warehouse.store.read_staged(rows) for table, rows in staged.items()}
+        try:
+            checks.enforce(find_violations(written, {table: written[table] for table in DIMENSIONS}))
+        except LoadRefused:
+            for rows in staged.values():
+                rows.discard()
+            raise
 
     log = [
-        {
-            "table_name": table.name,
-            "rows_written": rows.n_rows,
-            "rows_after": rows.n_rows,
-            "seconds": parsing_seconds[table] + rows.seconds,
-        }
-        for table, rows in staged.items()
+        {"table_name": rows.table, "rows_written": rows.n_rows, "rows_after": rows.n_rows, "seconds": rows.seconds}
+        for rows in staged.values()
     ]
     mark_in_step(zone, warehouse.store.commit(replace=staged.values(), log=log))
     for record in log:

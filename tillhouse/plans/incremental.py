@@ -1,27 +1,23 @@
-"""The incremental load: add a delivery's new ids in one commit. Stored rows never change."""
+"""The incremental load: add each delivery's new ids in one commit, or refuse it whole. Stored rows never change."""
 
 import datetime
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.operators.constraints import bad_columns, flag_orphans
-from tillhouse.operators.frames import Tally
-from tillhouse.operators.joins import narrow_to
-from tillhouse.operators.versions import latest
+from tillhouse.operators.frames import PartTally, union_all
 from tillhouse.plans.checks import Checks, LoadRefused, Violation
+from tillhouse.plans.deliveries import MOST_PER_PASS, Deliveries, winning_rows
 from tillhouse.plans.preprocess import extend_zone
 from tillhouse.plans.publish import publish_views
-from tillhouse.schema import DIMENSIONS, SALES, Table
-from tillhouse.session import together
+from tillhouse.schema import DIMENSIONS, SALES, TABLES, Table
+from tillhouse.session import for_each
 from tillhouse.sources.cleaned_zone import CleanedZone
-from tillhouse.sources.extract import delivered_on, delivery_days
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Staged
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,113 +25,140 @@ logger = logging.getLogger(__name__)
 
 _LOG_LINE = "%(table_name)s: %(rows_read)d read, %(rows_skipped)d skipped, %(rows_written)d written, %(seconds).2f s"
 
-
-@dataclass(frozen=True)
-class Delivery:
-    """Cleaned, typed rows for some of the tables. Their `row_no` orders them; any sortable type will do."""
-
-    day: datetime.date | None
-    tables: Mapping[Table, DataFrame]
+Refusals = dict[datetime.date | None, LoadRefused]
 
 
 @dataclass(frozen=True)
 class Addition:
-    """One table's new rows, written but not committed, and what was counted on the way."""
+    """One delivery's new rows for one table, written but not committed, and what was counted on the way."""
 
     staged: Staged
     violations: list[Violation]
     log: dict[str, object]
 
 
-def deliveries(feeds: Mapping[Table, DataFrame], cities: DataFrame | None = None) -> Iterator[Delivery]:
-    """The cleaned deliveries in feed tables, earliest first. Of a spelling's lookup rows the last one counts."""
-    names = None if cities is None else materialize(one_name_per_spelling(cities))
-    cleaned = clean(feeds, names)
-    for day in delivery_days(feeds.values()):
-        yield Delivery(day, delivered_on(cleaned, day))
-
+def load_deliveries(
+    warehouse: Warehouse, zone: CleanedZone | None, deliveries: Deliveries, checks: Checks = Checks.REFUSE
+) -> Refusals:
+    """Commit the deliveries in order, publishing the views after each, and extend the cleaned zone if there is one.
 
-def one_row_per_id(
-    table: Table, rows: DataFrame, stored: DataFrame, order: Column | str = "row_no", **extra: Column
-) -> DataFrame:
-    """Each id's winning row, with `is_new`: whether the id is filled and not yet stored.
-
-    Copies of an id collapse before the shuffle, and of the stored table only the key column is read.
+    Every row must have its id and every sale its date; the new rows must also fit their columns and name stored
+    or delivered dimension rows. Returns the deliveries that were refused, which leave no trace. A run that stopped
+    at any point is made good by running it again, and a repeated delivery adds nothing.
+    """
+    refusals = _refuse_at_sight(deliveries) if checks is Checks.REFUSE and len(deliveries.days) > 1 else {}
+    pending, pass_size = [day for day in deliveries.days if day not in refusals], MOST_PER_PASS
+    while pending:
+        staged = stage_deliveries(warehouse, deliveries.only(pending[:pass_size]), checks)
+        pass_size = 1
+        for position, additions in enumerate(staged):
+            day = pending.pop(0)
+            try:
+                checks.enforce(violation for addition in additions for violation in addition.violations)
+            except LoadRefused as refusal:
+                # The later ones were staged on top of this one's ids, so they go into the next pass again.
+                refusals[day] = refusal
+                _discard(staged[position:])
+                break
+            commit_delivery(warehouse, additions)
+            publish_views(warehouse)
+            # Passes grow only with success, so a run of refusals never stages the same rows over and over.
+            pass_size = min(pass_size + 2, MOST_PER_PASS)
+
+    for day, refusal in refusals.items():
+        logger.error("the delivery of %s was refused: %s", day, refusal)
+    if zone is not None:
+        extend_zone(zone, warehouse)
+    return refusals
+
+
+def stage_deliveries(
+    warehouse: Warehouse, deliveries: Deliveries, checks: Checks = Checks.REFUSE
+) -> list[tuple[Addition, ...]]:
+    """Write the new rows of each delivery, as if all before it were accepted, without making them visible.
+
+    The last row of an id wins. Each table takes one write, which checks and counts as it goes.
     """
-    known = narrow_to(stored.select(table.key), rows, table.key).withColumn("_stored", F.lit(True))
-    winners = latest(rows, table.key, order, **extra).join(known, table.key, "left")
-    return winners.withColumn("is_new", F.col(table.key).isNotNull() & F.col("_stored").isNull()).drop("_stored")
-
 
-def stage_delivery(warehouse: Warehouse, delivery: Delivery, checks: Checks = Checks.REFUSE) -> list[Addition]:
-    """Write a delivery's new rows, the last row of an id winning, without making them visible.
+    def stage(table: Table, rows: DataFrame) -> list[Addition]:
+        return _stage_table(warehouse, deliveries, table, rows)
 
-    Each table takes one write, which checks and counts as it goes. Every row must have its id and every sale
-    its date; the new rows must also fit their columns and name stored or delivered dimension rows.
+    def listings(table: Table) -> DataFrame:
+        new_rows = [warehouse.store.read_staged(*(part.staged for part in staged[table]))] if table in staged else []
+        return union_all([warehouse.read(table), *new_rows])
 
-    Raises:
-        LoadRefused: with `Checks.REFUSE`, after removing what was written.
-    """
-    jobs = (partial(_stage_table, warehouse, delivery, table, checks) for table in delivery.tables)
-    additions = together(warehouse.spark, *jobs)
-    try:
-        checks.enforce(violation for addition in additions for violation in addition.violations)
-    except LoadRefused:
-        for addition in additions:
-            addition.staged.discard()
-        raise
-    return additions
+    dimensions = [table for table in DIMENSIONS if table in deliveries.tables]
+    staged = for_each(warehouse.spark, dimensions, lambda table: stage(table, deliveries.rows(table)))
+    if SALES in deliveries.tables:
+        with Scratch(warehouse.spark) as scratch:
+            sales = deliveries.rows(SALES)
+            if checks is not Checks.SKIP:
+                sales = flag_orphans(sales, {table: listings(table) for table in DIMENSIONS}, scratch.keep, by_day=True)
+            staged[SALES] = stage(SALES, sales)
+    return list(zip(*staged.values()))
 
 
-def commit_delivery(warehouse: Warehouse, additions: list[Addition]) -> None:
+def commit_delivery(warehouse: Warehouse, additions: Iterable[Addition]) -> None:
     """Make the staged rows of all tables visible at once, together with their records in the load log."""
-    log = [addition.log for addition in additions]
-    warehouse.store.commit(append=[addition.staged for addition in additions], log=log)
+    store, staged, log = warehouse.store, [], []
+    for addition in additions:
+        staged.append(addition.staged)
+        log.append(addition.log | {"rows_after": store.count(addition.staged.table) + addition.staged.n_rows})
+    store.commit(append=staged, log=log)
     for record in log:
         logger.info(_LOG_LINE, record)
 
 
-def load_delivery(warehouse: Warehouse, zone: CleanedZone, delivery: Delivery, checks: Checks = Checks.REFUSE) -> None:
-    """Stage and commit a delivery, then extend the cleaned zone and publish the views.
-
-    A run that stopped at any point is made good by running it again, and a repeated delivery adds nothing.
-    """
-    commit_delivery(warehouse, stage_delivery(warehouse, delivery, checks))
-    together(warehouse.spark, lambda: extend_zone(zone, warehouse), lambda: publish_views(warehouse))
-
-
-def _known_ids(warehouse: Warehouse, delivery: Delivery, table: Table) -> DataFrame:
-    ids = warehouse.read(table).select(table.key)
-    if table in delivery.tables:
-        ids = ids.unionByName(delivery.tables[table].select(table.key))
-    return ids.distinct()
-
-
-def _stage_table(warehouse: Warehouse, delivery: Delivery, table: Table, checks: Checks) -> Addition:
-    rows, stored = delivery.tables[table], warehouse.read(table)
-    is_new, n_copies, no_key = F.col("is_new"), F.col("n_copies"), F.col(table.key).isNull()
-    misfit = bad_columns(table, rows).isNotNull()
-    per_id = {"n_copies": F.count("*")}
-    rules = {"null key": F.sum(F.when(no_key, n_copies)), "bad value": F.count_if(is_new & misfit)}
-    if table is SALES and checks is not Checks.SKIP:
-        rows = flag_orphans(rows, {dimension: _known_ids(warehouse, delivery, dimension) for dimension in DIMENSIONS})
-        per_id["n_undated"] = F.count_if(F.col("dateid").isNull())
-        rules |= {"null dateid": F.sum("n_undated"), "unknown dimension id": F.count_if(is_new & F.col("orphan"))}
-
-    counts = Tally(read=F.sum(n_copies), skipped=F.sum(F.when(~no_key & ~is_new, n_copies)), **rules)
-    winners = counts.watch(one_row_per_id(table, rows, stored, **per_id))
-    additions = winners.filter(is_new).withColumn("delivered", F.lit(delivery.day).cast("date"))
-    staged, n_stored = together(warehouse.spark, partial(warehouse.stage, table, additions), stored.count)
-
-    log = {
-        "delivered": delivery.day,
-        "table_name": table.name,
-        "rows_read": counts["read"],
-        "rows_null_key": counts["null key"],
-        "rows_skipped": counts["skipped"],
-        "rows_repeated": counts["read"] - counts["null key"] - counts["skipped"] - staged.n_rows,
-        "rows_written": staged.n_rows,
-        "rows_after": n_stored + staged.n_rows,
-        "seconds": staged.seconds,
-    }
-    return Addition(staged, [Violation(table, rule, counts[rule]) for rule in rules], log)
+def _rules_for_every_row(table: Table) -> dict[str, Column]:
+    """What refuses a delivery even in a row that would be skipped."""
+    rules = {"null key": F.col(table.key).isNull()}
+    return rules | {"null dateid": F.col("dateid").isNull()} if table is SALES else rules
+
+
+def _refuse_at_sight(deliveries: Deliveries) -> Refusals:
+    """The deliveries that fail whatever is stored. Parquet counts its nulls, so this reads next to nothing."""
+    faults = union_all(
+        rows.filter(broken).select("delivered", F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule"))
+        for table, rows in deliveries.tables.items()
+        for rule, broken in _rules_for_every_row(table).items()
+    )
+    violations = {}
+    for day, table_name, rule, n_rows in sorted(faults.groupBy(*faults.columns).count().collect()):
+        violations.setdefault(day, []).append(Violation(TABLES[table_name], rule, n_rows))
+    return {day: LoadRefused(found) for day, found in violations.items()}
+
+
+def _stage_table(warehouse: Warehouse, deliveries: Deliveries, table: Table, rows: DataFrame) -> list[Addition]:
+    is_new, n_copies = F.col("is_new"), F.col("n_copies")
+    faulty_copies = {rule: F.count_if(broken) for rule, broken in _rules_for_every_row(table).items()}
+    rules = {rule: F.col(rule) for rule in faulty_copies} | {"bad value": is_new & bad_columns(table, rows).isNotNull()}
+    if "orphan" in rows.columns:
+        rules["unknown dimension id"] = is_new & F.col("orphan")
+
+    stored_ids = deliveries.stored_ids(table, warehouse.read(table))
+    winners = winning_rows(rows, stored_ids, n_copies=F.count("*"), **faulty_copies)
+    tally = PartTally(len(deliveries.days), read=n_copies, new=F.when(is_new, n_copies), **rules)
+    parts = warehouse.stage_parts(table, tally.watch(winners).filter(is_new), len(deliveries.days))
+    all_read = sum(counts["read"] for counts in tally)
+
+    def addition(day: datetime.date | None, staged: Staged, counts: dict[str, int]) -> Addition:
+        log = {
+            "delivered": day,
+            "table_name": table.name,
+            "rows_read": counts["read"],
+            "rows_null_key": counts["null key"],
+            "rows_skipped": counts["read"] - counts["null key"] - counts["new"],
+            "rows_repeated": counts["new"] - staged.n_rows,
+            "rows_written": staged.n_rows,
+            # Deliveries that were written together share the time by their rows.
+            "seconds": staged.seconds * counts["read"] / max(all_read, 1),
+        }
+        return Addition(staged, [Violation(table, rule, counts[rule]) for rule in rules], log)
+
+    return list(map(addition, deliveries.days, parts, tally))
+
+
+def _discard(staged: Iterable[Iterable[Addition]]) -> None:
+    for additions in staged:
+        for addition in additions:
+            addition.staged.discard()

@@ -16,10 +16,10 @@ from tillhouse.operators.constraints import too_long
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.versions import latest, upsert, with_key
 from tillhouse.plans.checks import Checks, find_violations
-from tillhouse.plans.incremental import Delivery
+from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.preprocess import mark_in_step, overwrite_zone
 from tillhouse.plans.publish import publish_views, refresh_view
-from tillhouse.schema import DATE, DIMENSIONS, STAR, Table
+from tillhouse.schema import DIMENSIONS, STAR, Table
 from tillhouse.session import for_each, together
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.scratch import Scratch
@@ -72,8 +72,10 @@ def merge_into(
     refresh_view(warehouse, table)
 
 
-def merge_delivery(warehouse: Warehouse, zone: CleanedZone, delivery: Delivery, checks: Checks = Checks.REFUSE) -> None:
-    """Load a delivery of all four tables with its corrections: each id's last row is inserted or overwrites.
+def merge_deliveries(
+    warehouse: Warehouse, zone: CleanedZone, deliveries: Deliveries, checks: Checks = Checks.REFUSE
+) -> None:
+    """Load deliveries of all four tables with their corrections: each id's last row is inserted or overwrites.
 
     The tables change in one commit. CSV can't be corrected in place, so the cleaned zone is then written anew.
 
@@ -83,8 +85,7 @@ def merge_delivery(warehouse: Warehouse, zone: CleanedZone, delivery: Delivery,
     with Scratch(warehouse.spark) as scratch:
 
         def last_rows(table: Table) -> DataFrame:
-            rows = latest(delivery.tables[table], table.key).drop("row_no")
-            return scratch.keep(rows.withColumn("delivered", F.lit(delivery.day).cast(DATE)))
+            return scratch.keep(latest(deliveries.tables[table], table.key).drop("row_no"))
 
         def merge(table: Table) -> _Rewrite:
             return _rewrite(warehouse, table, with_key(changes[table], table.key))

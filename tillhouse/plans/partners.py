@@ -10,7 +10,7 @@ from tillhouse.analytics.raw_files import bundle_report
 from tillhouse.functions.text import first_name_where, stored_length
 from tillhouse.operators.cleaning import enrich_calendar
 from tillhouse.operators.conform import conform
-from tillhouse.operators.constraints import bad_keys, missing_ids
+from tillhouse.operators.constraints import bad_key_blocks, missing_ids
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import latest
@@ -150,7 +150,7 @@ def _header_findings(files: CsvLines) -> DataFrame:
 
 def _row_findings(table: Table, typed: DataFrame) -> DataFrame:
     faults = _finding(typed, parse_error=F.col("malformed"), bad_value=F.col("bad_columns").isNotNull())
-    return faults.unionByName(_finding(bad_keys(typed, table.key, ["folder"]), bad_key=F.lit(True)))
+    return faults.unionByName(_finding(bad_key_blocks(typed, table.key, ["folder"]), bad_key=F.lit(True)))
 
 
 def _first_status(*findings: DataFrame) -> DataFrame:

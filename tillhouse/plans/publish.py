@@ -1,11 +1,13 @@
-"""Making the warehouse's tables and KPIs available by name. Publishing runs no job over the data.
+"""Making the warehouse's tables and KPIs available by name. Publishing views runs no job over the data.
 
 If the warehouse has a `database`, the views are kept there in the catalog, for every session and dashboard that
 shares it. Otherwise they belong to this session.
 """
 
-from tillhouse.analytics.kpi import VIEWS
+from tillhouse.analytics.kpi import VIEWS, compute
 from tillhouse.schema import STAR, Table
+from tillhouse.sources.database import Database
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -13,10 +15,9 @@ def publish_views(warehouse: Warehouse) -> None:
     """Create or replace a view of each table as last committed, and the eight KPI views on top of these."""
     for table in STAR:
         refresh_view(warehouse, table)
-    kind, prefix = ("VIEW", f"{warehouse.database}.") if warehouse.database else ("TEMPORARY VIEW", "")
-    names = {table.name: prefix + table.name for table in STAR}
-    for view, statement in VIEWS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view} AS {statement.format(**names)}")
+    if not warehouse.has_kpi_views:
+        _define_kpis(warehouse)
+        warehouse.has_kpi_views = True
 
 
 def refresh_view(warehouse: Warehouse, table: Table) -> None:
@@ -30,3 +31,24 @@ def refresh_view(warehouse: Warehouse, table: Table) -> None:
         rows = f"SELECT inline(cast(array() AS array<{table.schema.simpleString()}>))"
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.database}")
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database}.{table.name} AS {rows}")
+
+
+def mirror(warehouse: Warehouse, database: Database, with_tables: bool = True) -> None:
+    """Copy the eight KPIs, and unless told otherwise the four tables, into a relational database.
+
+    All come from one commit of the warehouse, but the database's tables are replaced one after the other.
+    """
+    tables = warehouse.tables()
+    if with_tables:
+        for table, rows in tables.items():
+            database.replace(table.name, rows)
+    with Scratch(warehouse.spark) as scratch:
+        for view in VIEWS:
+            database.replace(view, scratch.keep(compute(view, tables)))
+
+
+def _define_kpis(warehouse: Warehouse) -> None:
+    kind, prefix = ("VIEW", f"{warehouse.database}.") if warehouse.database else ("TEMPORARY VIEW", "")
+    names = {table.name: prefix + table.name for table in STAR}
+    for view, statement in VIEWS.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view} AS {statement.format(**names)}")

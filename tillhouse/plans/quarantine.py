@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import first_name_where
 from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.operators.constraints import flag_orphans, too_long
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import PART, union_all
 from tillhouse.operators.joins import lookup, without_keys
 from tillhouse.operators.versions import latest, with_key
-from tillhouse.plans.incremental import Delivery, one_row_per_id
+from tillhouse.plans.deliveries import Deliveries, winning_rows
 from tillhouse.plans.preprocess import mark_in_step, overwrite_zone
 from tillhouse.plans.publish import publish_views
 from tillhouse.schema import DIMENSIONS, SALES, STAR, Table
@@ -24,40 +24,28 @@ from tillhouse.sources.warehouse import LEDGER, QUARANTINE, Warehouse, as_quaran
 _REFUSALS = ("null_key", "too_long", "no_date", "orphan")
 
 
-def load_sound_rows(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Add the sound new rows of a delivery of all four tables, and account for each row, in one commit.
+def load_sound_rows(warehouse: Warehouse, deliveries: Deliveries) -> None:
+    """Add the sound new rows of deliveries of all four tables, and account for each row, in one commit per delivery.
 
     A row's outcome in the ledger is the first that applies of "null_key", "existing", "superseded" (by a
     later row of the delivery), "too_long", "no_date", "orphan" and "loaded". Rows that the schema refuses also
     go to the quarantine. Dimensions come first, so a sale of a refused product is an orphan.
-    """
-    with Scratch(warehouse.spark) as scratch:
-
-        def judge(table: Table, rows: DataFrame, **faults: Column) -> DataFrame:
-            winners = one_row_per_id(table, rows, warehouse.read(table))
-            outcome = _outcome(table, existing=~F.col("is_new"), too_long=too_long(table), **faults)
-            return scratch.keep(winners.withColumn("outcome", outcome))
 
-        judged = for_each(warehouse.spark, DIMENSIONS, lambda table: judge(table, delivery.tables[table]))
-        known = {table: union_all([warehouse.read(table), _loaded(judged[table])]) for table in DIMENSIONS}
-        sales = flag_orphans(delivery.tables[SALES], known)
-        judged[SALES] = judge(SALES, sales, no_date=F.col("dateid").isNull(), orphan=F.col("orphan"))
-
-        outcomes = {table: _outcome_of_each_row(table, delivery.tables[table], judged[table]) for table in STAR}
-        ledger = union_all(
-            rows.withColumns({"table_name": F.lit(table.name), "id": F.col(table.key)}).select(
-                "table_name", "delivered", "row_no", "id", "outcome"
+    A day's delivery is judged only once, so a run that stopped can be started again with the same deliveries.
+    """
+    pending = [day for day in deliveries.days if day is None or not warehouse.store.progress(f"judged {day}")]
+    for some in deliveries.only(pending).passes():
+        with Scratch(warehouse.spark) as scratch:
+            judged, n_parts = _judge_deliveries(warehouse, some, scratch), len(some.days)
+            staged = together(
+                warehouse.spark,
+                *(partial(warehouse.stage_parts, table, _loaded(judged[table]), n_parts) for table in STAR),
+                partial(warehouse.store.stage_parts, LEDGER, _ledger(some, judged), n_parts),
+                partial(warehouse.store.stage_parts, QUARANTINE, _refused_rows(some, judged), n_parts),
             )
-            for table, rows in outcomes.items()
-        )
-        staged = together(
-            warehouse.spark,
-            *(partial(warehouse.stage, table, _loaded(judged[table])) for table in STAR),
-            partial(warehouse.store.stage, LEDGER, ledger),
-            partial(warehouse.store.stage, QUARANTINE, _refused(outcomes)),
-        )
-    warehouse.store.commit(append=staged)
-    publish_views(warehouse)
+        for day, *parts in zip(some.days, *staged):
+            warehouse.store.commit(append=parts, progress={f"judged {day}": 1})
+            publish_views(warehouse)
 
 
 def rebuild(
@@ -72,25 +60,37 @@ def rebuild(
     Of each id only the latest version counts; if the schema refuses it, no older one stands in. The old
     tables stay readable until the one commit that replaces them.
     """
-    versions = {table: _latest_versions(table, opening[table], feeds[table]) for table in STAR}
-    cleaned = clean(versions, one_name_per_spelling(cities))
+    names = one_name_per_spelling(cities)
+    opening, feeds = clean(opening, names), clean(feeds, names)
     with Scratch(warehouse.spark) as scratch:
 
-        def judge(table: Table, rows: DataFrame, **faults: Column) -> DataFrame:
-            return scratch.keep(rows.withColumn("outcome", _outcome(table, too_long=too_long(table), **faults)))
+        def last_rows(table: Table) -> DataFrame:
+            keyless = feeds[table].filter(F.col(table.key).isNull())
+            return latest(with_key(feeds[table], table.key), table.key).unionByName(keyless)
 
-        judged = for_each(warehouse.spark, DIMENSIONS, lambda table: judge(table, cleaned[table]))
-        sales = flag_orphans(cleaned[SALES], {table: _loaded(judged[table]) for table in DIMENSIONS})
-        judged[SALES] = judge(SALES, sales, orphan=F.col("orphan"))
+        def judge_dimension(table: Table) -> DataFrame:
+            changes = last_rows(table)
+            rows = union_all([changes, opening[table].join(with_key(changes, table.key), table.key, "left_anti")])
+            return scratch.keep(rows.withColumn("outcome", _outcome(table, too_long=too_long(table))))
 
-        loaded = {table: _loaded(rows) for table, rows in judged.items()}
-        _, *staged = together(
+        judged, changed_sales = together(
             warehouse.spark,
-            partial(overwrite_zone, zone, loaded),
-            *(partial(warehouse.stage, table, loaded[table], cluster=True) for table in STAR),
+            lambda: for_each(warehouse.spark, DIMENSIONS, judge_dimension),
+            lambda: scratch.keep(last_rows(SALES)),
+        )
+        # The opening sales, by far the most rows, go straight to their destinations without a scratch copy.
+        known = {table: _loaded(rows) for table, rows in judged.items()}
+        older, newer = (flag_orphans(sales, known, scratch.keep) for sales in (opening[SALES], changed_sales))
+        sales = union_all([newer, without_keys(older, with_key(changed_sales, SALES.key), SALES.key)])
+        judged[SALES] = sales.withColumn("outcome", _outcome(SALES, orphan=F.col("orphan")))
+
+        *staged, refused = together(
+            warehouse.spark,
+            *(partial(warehouse.stage, table, _loaded(judged[table])) for table in STAR),
             partial(warehouse.store.stage, QUARANTINE, _refused(judged)),
         )
-    mark_in_step(zone, warehouse.store.commit(replace=staged))
+    overwrite_zone(zone, dict(zip(STAR, map(warehouse.store.read_staged, staged))))
+    mark_in_step(zone, warehouse.store.commit(replace=[*staged, refused]))
     publish_views(warehouse)
 
 
@@ -109,14 +109,41 @@ def _refused(judged: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(as_quarantined(table, rows.filter(is_refused), outcome) for table, rows in judged.items())
 
 
-def _outcome_of_each_row(table: Table, rows: DataFrame, judged: DataFrame) -> DataFrame:
-    verdicts = judged.select(table.key, "is_new", F.col("row_no").alias("winner"), "outcome")
-    superseded = F.col("is_new") & (F.col("row_no") != F.col("winner"))
-    with_verdict = lookup(rows, verdicts, table.key, "inner", match_nulls=True)
-    return with_verdict.withColumn("outcome", F.when(superseded, "superseded").otherwise(F.col("outcome")))
+def _judge_deliveries(warehouse: Warehouse, deliveries: Deliveries, scratch: Scratch) -> dict[Table, DataFrame]:
+    """The `outcome` of each id's last row in each delivery."""
+
+    def judge(table: Table, rows: DataFrame, **faults: Column) -> DataFrame:
+        faults = {"too_long": too_long(table), **faults}
+        stored_ids = deliveries.stored_ids(table, warehouse.read(table))
+        winners = winning_rows(rows, stored_ids, loads=first_name_where(faults).isNull())
+        return scratch.keep(winners.withColumn("outcome", _outcome(table, existing=~F.col("is_new"), **faults)))
+
+    judged = for_each(warehouse.spark, DIMENSIONS, lambda table: judge(table, deliveries.rows(table)))
+    known = {table: union_all([warehouse.read(table), _loaded(judged[table])]) for table in DIMENSIONS}
+    sales = flag_orphans(deliveries.rows(SALES), known, scratch.keep, by_day=True)
+    return judged | {SALES: judge(SALES, sales, no_date=F.col("dateid").isNull(), orphan=F.col("orphan"))}
+
+
+def _ledger(deliveries: Deliveries, judged: Mapping[Table, DataFrame]) -> DataFrame:
+    """Every delivered row with its id's outcome, unless a later row of its delivery superseded it."""
+
+    def of_all_tables(tables: Mapping[Table, DataFrame], *columns: str) -> DataFrame:
+        return union_all(
+            rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS id", PART, *columns)
+            for table, rows in tables.items()
+        )
+
+    rows = of_all_tables({table: deliveries.rows(table) for table in STAR}, "delivered", "row_no")
+    verdicts = of_all_tables(judged, "is_new", "row_no AS winner", "outcome")
+    outcome = F.when(F.col("is_new") & (F.col("row_no") != F.col("winner")), "superseded").otherwise(F.col("outcome"))
+    with_verdict = lookup(rows, verdicts, ["id", "table_name", PART], "inner", match_nulls=True)
+    return with_verdict.select("table_name", "delivered", "row_no", "id", outcome.alias("outcome"), PART)
 
 
-def _latest_versions(table: Table, opening: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each id's last delivered row, else its opening row, and every delivered row that has no id."""
-    changes = latest(with_key(feed, table.key), table.key)
-    return union_all([changes, without_keys(opening, changes, table.key), feed.filter(F.col(table.key).isNull())])
+def _refused_rows(deliveries: Deliveries, judged: Mapping[Table, DataFrame]) -> DataFrame:
+    """The refused last rows of ids, and every row without an id."""
+    keyless = (
+        as_quarantined(table, deliveries.rows(table).filter(F.col(table.key).isNull()), F.lit("null_key"))
+        for table in STAR
+    )
+    return union_all([_refused({table: with_key(rows, table.key) for table, rows in judged.items()}), *keyless])

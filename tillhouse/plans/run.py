@@ -4,18 +4,20 @@ import datetime
 import logging
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillhouse.operators.cleaning import clean, one_name_per_spelling, warn_of_gaps
 from tillhouse.operators.conform import conform
 from tillhouse.plans.checks import Checks
+from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.full import load_full
-from tillhouse.plans.incremental import Delivery, load_delivery
-from tillhouse.plans.merge import merge_delivery
+from tillhouse.plans.incremental import load_deliveries
+from tillhouse.plans.merge import merge_deliveries
 from tillhouse.plans.preprocess import preprocess
 from tillhouse.schema import CITY_LOOKUP, PRODUCTS, STAR
-from tillhouse.session import for_each
+from tillhouse.session import together
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.csv_files import read_raw_extract
 from tillhouse.sources.warehouse import Warehouse
@@ -79,9 +81,9 @@ def run_etl(
     mode = detect_mode(target) if mode == Mode.AUTO else Mode(mode)
     logger.info("loading %s in %s mode", target.store.root, mode)
     if mode is Mode.INCREMENTAL:
-        target.create()
-        load = merge_delivery if update_existing else load_delivery
-        load(target, zone, read_delivery(spark, raw, delivered, date_pattern), checks)
+        delivery = read_delivery(spark, raw, delivered, date_pattern)
+        warnings = (partial(warn_of_gaps, table, rows) for table, rows in delivery.tables.items())
+        together(spark, partial(_add_delivery, target, zone, delivery, checks, update_existing), *warnings)
         return RunResult(mode, reused_cleaned=False)
 
     # A repeated lookup row repeats a store. Unless the key check may refuse that, it must not happen.
@@ -94,10 +96,19 @@ def run_etl(
 
 def read_delivery(
     spark: SparkSession, raw: object, day: datetime.date | None = None, date_pattern: str | None = None
-) -> Delivery:
+) -> Deliveries:
     """A folder of raw CSV datasets as a cleaned and typed delivery, in which later rows win."""
     datasets = read_raw_extract(spark, raw)
     text = {table: datasets[table.dataset] for table in STAR}
     cleaned = clean(text, one_name_per_spelling(datasets[CITY_LOOKUP]), date_pattern)
-    for_each(spark, cleaned, lambda table: warn_of_gaps(table, cleaned[table]))
-    return Delivery(day, {table: conform(rows, table) for table, rows in cleaned.items()})
+    return Deliveries.one(day, {table: conform(rows, table) for table, rows in cleaned.items()})
+
+
+def _add_delivery(
+    warehouse: Warehouse, zone: CleanedZone, delivery: Deliveries, checks: Checks, update_existing: bool
+) -> None:
+    warehouse.create()
+    if update_existing:
+        merge_deliveries(warehouse, zone, delivery, checks)
+    elif refusals := load_deliveries(warehouse, zone, delivery, checks):
+        raise refusals[delivery.days[0]]

@@ -1,13 +1,15 @@
 """Stored sales totals that follow additions and corrections without being computed afresh."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
+from tillhouse.functions.money import cents, from_cents
+from tillhouse.operators.frames import PART
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.versions import latest, with_key
+from tillhouse.plans.deliveries import Deliveries
 from tillhouse.schema import SALES
 from tillhouse.sources.store import TableStore
 
@@ -24,7 +26,7 @@ class LiveTotals:
         name: the totals' table in `store`, which is written now if it is absent. The journal is `<name>_journal`.
         by: the columns of the sales to total by.
         order: the columns of a batch that rank the versions of a sale. The opening one is below all.
-        max_layers: once the totals have this many layers, the next batch folds them into one.
+        max_layers: totals with more layers than this are folded into one.
     """
 
     def __init__(
@@ -39,65 +41,75 @@ class LiveTotals:
         self._store, self._opening, self._by, self._order = store, opening, list(by), list(order)
         self._totals, self._journal, self._max_layers = name, f"{name}_journal", max_layers
         if not store.has(name):
-            store.overwrite(name, _add_up(self._terms(opening, F.struct(*SALES.values), 1), self._by))
+            store.overwrite(name, _add_up(_terms(opening, self._by, F.lit(1)), self._by))
 
-    def apply(self, batch: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Bring the totals up to date in one commit. Rows without an id, and versions seen before, do nothing."""
-        entries = self._store.stage(self._journal, self._newer_versions(with_key(batch, SALES.key)))
-        changes = self._store.read_staged(entries)
-        terms = self._terms(changes, F.col("sale"), 1).unionByName(
-            self._terms(with_key(changes, "replaced"), F.col("replaced"), -1)
-        )
-        if len(self._store.paths(self._totals)) < self._max_layers:
-            differences = self._store.stage(self._totals, _add_up(terms, self._by))
-            self._store.commit(append=[differences, entries], progress=progress)
-        else:
-            totals = _add_up(self.sums().unionByName(terms), self._by).filter(F.col("n_sales") > 0)
-            self._store.commit(replace=[self._store.stage(self._totals, totals)], append=[entries], progress=progress)
+        self._apply_parts(batch.withColumn(PART, F.lit(0)), 1)
+
+    def apply_each(self, deliveries: Deliveries) -> None:
+        """Like `apply`, with one commit for each delivery's sales."""
+        for some in deliveries.passes():
+            self._apply_parts(some.rows(SALES), len(some.days))
 
     def sums(self) -> DataFrame:
         """The stored layers, which can be joined with a dimension before `present` adds them up."""
         return self._store.read(self._totals)
 
-    def _newer_versions(self, batch: DataFrame) -> DataFrame:
-        sale, version = F.struct(*SALES.values), F.struct(*self._order)
-        arrived = latest(batch.select(SALES.key, version.alias("version"), sale.alias("sale")), SALES.key, "version")
-        opening = narrow_to(self._opening, batch, SALES.key).select(SALES.key, sale.alias("replaced"))
-        entries = arrived.join(opening, SALES.key, "left")
-        if not self._store.has(self._journal):
-            return entries
-        journal = narrow_to(self._store.read(self._journal), batch, SALES.key)
-        current = journal.groupBy(SALES.key).agg(F.max_by(F.struct("version", "sale"), "version").alias("current"))
-        return (
-            entries.join(current, SALES.key, "left")
-            .filter(F.col("current").isNull() | (F.col("version") > F.col("current.version")))
-            .withColumn("replaced", F.coalesce("current.sale", "replaced"))
-            .drop("current")
+    def _apply_parts(self, batch: DataFrame, n_parts: int) -> None:
+        store, groups = self._store, [PART, *self._by]
+        entries = store.stage_parts(self._journal, self._newer_versions(with_key(batch, SALES.key)), n_parts)
+        signed = store.read_staged(*entries).selectExpr(
+            f"step AS {PART}", "stack(2, 1, sale, -1, replaced) AS (sign, counted)"
         )
+        terms = _terms(with_key(signed, "counted").select(PART, "sign", "counted.*"), groups, F.col("sign"))
+        for part in zip(entries, store.stage_parts(self._totals, _add_up(terms, groups), n_parts)):
+            store.commit(append=part)
+        if len(store.paths(self._totals)) > self._max_layers:
+            store.overwrite(self._totals, _add_up(self.sums(), self._by).filter("n_sales > 0"))
 
-    def _terms(self, rows: DataFrame, sale: Column, sign: int) -> DataFrame:
-        """What each sale adds to its group, or with sign -1 takes back."""
-        return rows.select(
-            *(sale[name].alias(name) for name in self._by),
-            F.lit(sign).alias("n_sales"),
-            F.when(sale["revenue"].isNotNull(), sign).alias("n_revenues"),
-            F.when(sale["qtysold"].isNotNull(), sign).alias("n_quantities"),
-            (sale["revenue"] if sign > 0 else -sale["revenue"]).alias("revenue"),
-            (sale["qtysold"].cast("long") * sign).alias("qtysold"),
+    def _newer_versions(self, batch: DataFrame) -> DataFrame:
+        """Each part's highest version of a sale, if it is above all before it, with the one that it `replaced`."""
+        key, sale, entry = SALES.key, F.struct(*SALES.values), F.struct("version", "sale")
+        versions = batch.select(key, PART, F.struct(*self._order).alias("version"), sale.alias("sale"))
+        opening = narrow_to(self._opening, batch, key).select(key, sale.alias("opening"))
+        arrived = latest(versions, [key, PART], "version").join(opening, key, "left")
+        current = F.max(entry).over(Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))
+        if self._store.has(self._journal):
+            journal = narrow_to(self._store.read(self._journal), batch, key)
+            arrived = arrived.join(journal.groupBy(key).agg(F.max(entry).alias("journaled")), key, "left")
+            current = F.greatest(current, "journaled")
+        return (
+            arrived.withColumn("current", current)
+            .filter("current IS NULL OR version > current.version")
+            .selectExpr(key, PART, f"{PART} AS step", "version", "sale", "coalesce(current.sale, opening) AS replaced")
         )
 
 
 def present(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     """`n_sales`, `total_revenue` and `total_quantity` per group, from the sums of `LiveTotals`."""
-    groups = _add_up(sums, by).filter(F.col("n_sales") > 0)
+    groups = _add_up(sums, by).filter("n_sales > 0")
     return groups.select(
         *by,
         "n_sales",
-        F.when(F.col("n_revenues") > 0, F.col("revenue")).alias("total_revenue"),
-        F.when(F.col("n_quantities") > 0, F.col("qtysold")).alias("total_quantity"),
+        F.when(F.col("n_revenues") > 0, from_cents(F.col("cents"))).alias("total_revenue"),
+        F.when(F.col("n_quantities") > 0, F.col("units")).alias("total_quantity"),
+    )
+
+
+def _terms(sales: DataFrame, by: Sequence[str], sign: Column) -> DataFrame:
+    """What each sale adds to its group, or with sign -1 takes back."""
+    revenue, quantity = F.col("revenue"), F.col("qtysold")
+    return sales.select(
+        *by,
+        sign.alias("n_sales"),
+        F.when(revenue.isNotNull(), sign).alias("n_revenues"),
+        F.when(quantity.isNotNull(), sign).alias("n_quantities"),
+        (cents(revenue) * sign).alias("cents"),
+        (quantity.cast("long") * sign).alias("units"),
     )
 
 
 def _add_up(terms: DataFrame, by: Sequence[str]) -> DataFrame:
-    counts = (F.sum(name).alias(name) for name in ("n_sales", "n_revenues", "n_quantities", "qtysold"))
-    return terms.groupBy(*by).agg(*counts, total("revenue").alias("revenue"))
+    names = ("n_sales", "n_revenues", "n_quantities", "cents", "units")
+    return terms.groupBy(*by).agg(*(F.sum(name).alias(name) for name in names))

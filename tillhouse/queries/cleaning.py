@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import cities
+from tillhouse.analytics import cities, product_list
 from tillhouse.analytics.calendar import audit_calendar
 from tillhouse.operators import cleaning
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import DATES, SALES, STORES
+from tillhouse.schema import DATES, PRODUCTS, SALES, STORES
 from tillhouse.sources.extract import Extract
 
 
@@ -53,6 +53,18 @@ def revenue_by_standard_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.revenue_by_standard_city(extract.base(SALES), extract.base(STORES), extract.city_lookup())
 
 
+def revenue_by_standard_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per product category once its spellings are merged."""
+    extract = Extract(spark, data_dir)
+    return product_list.revenue_by_standard_category(extract.base(SALES), extract.base(PRODUCTS))
+
+
+def repeated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that may have been listed under several ids, and the sales that are split among these."""
+    extract = Extract(spark, data_dir)
+    return product_list.repeated_products(extract.base(PRODUCTS), extract.base(SALES))
+
+
 def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: the calendar with real dates, ISO weeks and weekend flags."""
     dates = _dates(Extract(spark, data_dir))

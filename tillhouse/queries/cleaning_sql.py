@@ -89,3 +89,19 @@ FROM (
         if(weekday IS DISTINCT FROM dayname(date), 'weekday', NULL)])) AS problem
     FROM {DIMDATE})
 LEFT JOIN base_sales USING (dateid) WHERE problem IS NOT NULL GROUP BY ALL"""
+
+
+def _meaning(text: str) -> str:
+    return f"nullif(nullif(nullif(lower({stripped(text)}), ''), 'nan'), 'null')"
+
+
+REVENUE_BY_STANDARD_CATEGORY = f"""
+SELECT if(meaning IS NULL, NULL, first(category ORDER BY n_alike DESC, category)) AS category,
+       count(DISTINCT category) AS n_spellings, count(DISTINCT productid) AS n_products, {TOTALS}
+FROM (SELECT *, {_meaning("category")} AS meaning, count(*) OVER (PARTITION BY category) AS n_alike FROM base_products)
+LEFT JOIN base_sales USING (productid) GROUP BY meaning"""
+
+REPEATED_PRODUCTS = f"""
+SELECT {_meaning("productname")} AS name, min(productid) AS first_productid, count(DISTINCT productid) AS n_products,
+       count(DISTINCT saleprice) AS n_prices, count(salesid) AS n_sales, {REVENUE_OR_ZERO} AS total_revenue
+FROM base_products LEFT JOIN base_sales USING (productid) WHERE name IS NOT NULL GROUP BY name HAVING n_products > 1"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import deliveries
+from tillhouse.analytics import deliveries, history
 from tillhouse.operators import versions
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import DATES, DIMENSIONS, SALES
@@ -59,3 +59,9 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery's revenues and quantities are distributed like the history's."""
     extract = Extract(spark, data_dir)
     return deliveries.delivery_drift(extract.base(SALES), extract.feed(SALES))
+
+
+def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many known products, stores and dates each delivery changes, column by column."""
+    extract = Extract(spark, data_dir)
+    return history.dimension_changes(extract.bases(DIMENSIONS), extract.feeds(DIMENSIONS))

@@ -85,3 +85,17 @@ DELIVERY_DRIFT = " UNION ALL ".join(
     """
     for name in ("qtysold", "revenue")
 )
+
+DIMENSION_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, delivered, '{name}' AS column_name,
+           count(*) AS n_changed, count(*) - count({name}) AS n_emptied
+    FROM (
+        FROM {last_rows(f"{all_rows(table)} WHERE {table.key} IS NOT NULL", f"{table.key}, delivered")}
+        WINDOW states AS (PARTITION BY {table.key} ORDER BY delivered NULLS FIRST)
+        QUALIFY row_number() OVER states > 1 AND {name} IS DISTINCT FROM lag({name}) OVER states)
+    GROUP BY delivered"""
+    for table in DIMENSIONS
+    for name in table.raw_types
+    if name != table.key
+)

@@ -8,7 +8,7 @@ from tillhouse.functions.money import total
 from tillhouse.operators import joins
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.incremental import deliveries
+from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.publish import publish_views
 from tillhouse.plans.totals import LiveTotals, present
 from tillhouse.queries.workspace import fresh_store, opening_warehouse
@@ -72,8 +72,7 @@ def kpi_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily store totals, stored once and then moved by each delivery's additions and corrections."""
     extract, keys = Extract(spark, data_dir), ["dateid", "storeid"]
     totals = LiveTotals(fresh_store(spark), "daily_totals", extract.base(SALES), by=keys, order=["delivered", "row_no"])
-    for delivery in deliveries(extract.feeds([SALES])):
-        totals.apply(delivery.tables[SALES])
+    totals.apply_each(Deliveries.from_feeds(extract.feeds([SALES])))
     return present(totals.sums(), keys)
 
 

@@ -1,7 +1,7 @@
 """The load jobs, run from the extract into a fresh warehouse."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import preprocess as preprocessing
 from tillhouse.plans.checks import Checks, LoadRefused
-from tillhouse.plans.incremental import Delivery, commit_delivery, deliveries, load_delivery, stage_delivery
-from tillhouse.plans.merge import merge_delivery, merge_into
+from tillhouse.plans.deliveries import Deliveries
+from tillhouse.plans.incremental import commit_delivery, load_deliveries, stage_deliveries
+from tillhouse.plans.merge import merge_deliveries, merge_into
 from tillhouse.plans.quarantine import load_sound_rows, rebuild
 from tillhouse.plans.run import Mode, run_etl
 from tillhouse.queries.workspace import as_raw_files, fresh_warehouse, fresh_zone, opening_warehouse
@@ -59,13 +60,8 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each delivery in one commit, or refuse it whole; one row for each row that was added."""
-    extract = Extract(spark, data_dir)
-    warehouse, zone = opening_warehouse(extract), fresh_zone(spark)
-    for delivery in deliveries(extract.feeds(), extract.city_lookup()):
-        try:
-            load_delivery(warehouse, zone, delivery)
-        except LoadRefused as refusal:
-            logger.error("the delivery of %s was refused: %s", delivery.day, refusal)
+    warehouse, deliveries = _opening_and_deliveries(Extract(spark, data_dir))
+    load_deliveries(warehouse, fresh_zone(spark), deliveries)
     return union_all(
         warehouse.added(table).withColumns({"table_name": F.lit(table.name), "id": F.col(table.key)}) for table in STAR
     ).select("table_name", "id", "delivered", "saleprice", "city", "weeknumber", "qtysold", "revenue")
@@ -73,19 +69,15 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound new rows of every delivery and quarantine the faulty ones; each delivered row's outcome."""
-    extract = Extract(spark, data_dir)
-    warehouse = opening_warehouse(extract)
-    for delivery in deliveries(extract.feeds(), extract.city_lookup()):
-        load_sound_rows(warehouse, delivery)
+    warehouse, deliveries = _opening_and_deliveries(Extract(spark, data_dir))
+    load_sound_rows(warehouse, deliveries)
     return warehouse.ledger().drop("delivered")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery unchecked; the log's rows read, skipped and written, and seconds, per table."""
-    extract = Extract(spark, data_dir)
-    warehouse = opening_warehouse(extract)
-    for delivery in deliveries(extract.feeds()):
-        commit_delivery(warehouse, stage_delivery(warehouse, delivery, Checks.SKIP))
+    warehouse, deliveries = _opening_and_deliveries(Extract(spark, data_dir), standard_cities=False)
+    load_deliveries(warehouse, None, deliveries, Checks.SKIP)
     return warehouse.load_log().filter(F.col("rows_read") > 0).drop("version")
 
 
@@ -96,19 +88,23 @@ def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract, warehouse, zone = Extract(spark, data_dir), fresh_warehouse(spark), fresh_zone(spark)
     opening = extract.bases([SALES])
-    together(spark, lambda: warehouse.adopt(opening), lambda: preprocessing.overwrite_zone(zone, opening))
+    deliveries, *_ = together(
+        spark,
+        lambda: Deliveries.from_feeds(extract.feeds([SALES])),
+        lambda: warehouse.adopt(opening),
+        lambda: preprocessing.overwrite_zone(zone, opening),
+    )
     preprocessing.mark_in_step(zone, warehouse.store.version)
 
     def reopened() -> Warehouse:
         return Warehouse(spark, warehouse.store.root)
 
-    pending = list(deliveries(extract.feeds([SALES])))
-    for delivery in pending:
-        if delivery is pending[-1]:
-            stage_delivery(reopened(), delivery, Checks.SKIP)
-            second_attempt = reopened()
-            commit_delivery(second_attempt, stage_delivery(second_attempt, delivery, Checks.SKIP))
-        load_delivery(reopened(), CleanedZone(spark, zone.store.root), delivery, Checks.SKIP)
+    if deliveries.days:
+        load_deliveries(warehouse, zone, deliveries.only(deliveries.days[:-1]), Checks.SKIP)
+        last = deliveries.only(deliveries.days[-1:])
+        stage_deliveries(reopened(), last, Checks.SKIP)
+        commit_delivery(reopened(), *stage_deliveries(reopened(), last, Checks.SKIP))
+        load_deliveries(reopened(), CleanedZone(spark, zone.store.root), last, Checks.SKIP)
 
     both = union_all([warehouse.read(SALES).withColumn("stored", F.lit(True)), zone.read(SALES).select(SALES.key)])
     return both.groupBy(SALES.key).agg(
@@ -167,7 +163,7 @@ def corrections_load(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse, cities = fresh_warehouse(spark), one_name_per_spelling(extract.city_lookup())
     warehouse.adopt(clean(extract.bases(), cities))
-    merge_delivery(warehouse, fresh_zone(spark), Delivery(None, clean(extract.feeds(), cities)), Checks.WARN)
+    merge_deliveries(warehouse, fresh_zone(spark), Deliveries.one(None, clean(extract.feeds(), cities)), Checks.WARN)
     stored = (warehouse.read(table, lineage=True).withColumn("table_name", F.lit(table.name)) for table in STAR)
     return (
         union_all(stored)
@@ -191,3 +187,9 @@ def upsert_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = opening_warehouse(extract, PRODUCTS)
     merge_into(warehouse, PRODUCTS, extract.feed(PRODUCTS).select("row_no", "productid", "costprice", "saleprice"))
     return warehouse.read(PRODUCTS)
+
+
+def _opening_and_deliveries(extract: Extract, standard_cities: bool = True) -> tuple[Warehouse, Deliveries]:
+    cities = extract.city_lookup() if standard_cities else None
+    jobs = partial(opening_warehouse, extract), partial(Deliveries.from_feeds, extract.feeds(), cities)
+    return tuple(together(extract.spark, *jobs))

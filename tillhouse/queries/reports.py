@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import products, trends
+from tillhouse.analytics import history, products, trends
 from tillhouse.operators.versions import extended, latest, with_key
 from tillhouse.queries.workspace import fresh_store
 from tillhouse.schema import DATES, PRODUCTS, SALES, STORES
@@ -71,16 +71,22 @@ def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every product's prices as periods of validity, which overwriting the product table would lose."""
     extract = Extract(spark, data_dir)
-    history = products.price_history(extract.base(PRODUCTS), extract.feed(PRODUCTS))
-    return fresh_store(spark).overwrite("price_history", history)
+    periods = history.price_history(extract.base(PRODUCTS), extract.feed(PRODUCTS))
+    return fresh_store(spark).overwrite("price_history", periods)
 
 
 def profit_at_cost_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross profit per product on the delivered sales, at the cost price in force on each sale's day."""
     extract = Extract(spark, data_dir)
-    sales = latest(with_key(extract.feed(SALES), SALES.key), SALES.key)
-    calendar = extended(extract.base(DATES), extract.feed(DATES), DATES.key)
-    return products.profit_at_cost_of_day(sales, extract.base(PRODUCTS), extract.feed(PRODUCTS), calendar)
+    sales, calendar = _delivered_sales_and_calendar(extract)
+    return history.profit_at_cost_of_day(sales, extract.base(PRODUCTS), extract.feed(PRODUCTS), calendar)
+
+
+def revenue_by_region_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered sales by the region that their store was in on the day, beside the one that it began in."""
+    extract = Extract(spark, data_dir)
+    sales, calendar = _delivered_sales_and_calendar(extract)
+    return history.revenue_by_region_of_day(sales, extract.base(STORES), extract.feed(STORES), calendar)
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +94,9 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     sketches = products.product_range_sketches(extract.base(SALES), extract.base(STORES), extract.base(DATES))
     return products.product_range(fresh_store(spark).overwrite("product_range", sketches))
+
+
+def _delivered_sales_and_calendar(extract: Extract) -> tuple[DataFrame, DataFrame]:
+    """The last version of each delivered sale, and the opening calendar with the days that came later."""
+    sales = latest(with_key(extract.feed(SALES), SALES.key), SALES.key)
+    return sales, extended(extract.base(DATES), extract.feed(DATES), DATES.key)

@@ -4,13 +4,14 @@ from tillhouse.queries.common_sql import (
     DATED_SALES,
     REVENUE,
     REVENUE_OR_ZERO,
+    TOTALS,
     all_rows,
     base_over_feed,
     last_delivered,
     last_rows,
     with_dates,
 )
-from tillhouse.schema import DATES, PRODUCTS, SALES
+from tillhouse.schema import DATES, PRODUCTS, SALES, STORES
 
 _STORE_DAYS = f"""(
     SELECT storeid, sale_day, {REVENUE_OR_ZERO} AS day_revenue
@@ -137,3 +138,14 @@ FROM (
     WHERE d.date IS NOT NULL AND s.productid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY salesid ORDER BY p.delivered DESC NULLS LAST) = 1)
 GROUP BY ALL"""
+
+REVENUE_BY_REGION_OF_DAY = f"""
+WITH states AS (
+    SELECT storeid, region, coalesce(delivered, DATE '-infinity') AS since
+    FROM {last_rows(all_rows(STORES), "storeid, delivered")})
+SELECT region, first_region, count(*) AS n_sales, {TOTALS}
+FROM (
+    SELECT salesid, qtysold, revenue, arg_max_null(region, since) AS region, arg_min_null(region, since) AS first_region
+    FROM {last_delivered(SALES)} JOIN {with_dates(base_over_feed(DATES))} USING (dateid) JOIN states USING (storeid)
+    WHERE since <= date GROUP BY ALL)
+GROUP BY ALL"""

@@ -1,4 +1,6 @@
-"""The streaming jobs, fed with the extract in several batches and restarted between them."""
+"""The streaming jobs, fed with the extract in several batches."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tillhouse.schema import DATES, PRODUCTS, SALES, STORES
 from tillhouse.session import for_each, together
 from tillhouse.sources.csv_lines import is_file_of
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import kpis, loads, replay
 
 
@@ -18,7 +21,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest partners' sales files as they land; per partner, the lines stored and quarantined."""
     store = fresh_store(spark)
     files = replay.as_csv_files(Extract(spark, data_dir).partner_lines().filter(is_file_of(SALES.dataset)))
-    replay.play(lambda: loads.ingest_sales_files(store, files.landing, file_pattern="part-*", line_end="\n"), files)
+    replay.play(partial(loads.ingest_sales_files, store, files.landing, file_pattern="part-*", line_end="\n"), files)
     bad = F.col("reason").isNotNull()
     return (
         union_all([store.read(loads.INGESTED_SALES), store.read(loads.BAD_LINES)])
@@ -33,7 +36,7 @@ def stream_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, sales = together(
         spark, lambda: opening_warehouse(extract, SALES), lambda: replay.by_delivery(extract.feed(SALES))
     )
-    replay.play(lambda: loads.add_new_sales(warehouse, sales.landing), sales)
+    replay.play(partial(loads.add_new_sales, warehouse, sales.landing), sales)
     return warehouse.added(SALES).select(*SALES.columns, "delivered")
 
 
@@ -45,7 +48,7 @@ def stream_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: opening_warehouse(extract, PRODUCTS),
         lambda: replay.in_any_order(extract.feed(PRODUCTS), "row_no"),
     )
-    replay.play(lambda: loads.keep_current(warehouse, PRODUCTS, changes.landing), changes)
+    replay.play(partial(loads.keep_current, warehouse, PRODUCTS, changes.landing), changes)
     return warehouse.read(PRODUCTS, lineage=True).select(*PRODUCTS.columns, "source_row_no")
 
 
@@ -54,7 +57,7 @@ def stream_sales_awaiting_products(spark: SparkSession, data_dir: str) -> DataFr
     extract, store = Extract(spark, data_dir), fresh_store(spark)
     sales, products = for_each(spark, [SALES, PRODUCTS], lambda table: replay.by_delivery(extract.feed(table))).values()
     replay.play(
-        lambda: loads.release_sales_with_products(store, extract.base(PRODUCTS), sales.landing, products.landing),
+        partial(loads.release_sales_with_products, store, extract.base(PRODUCTS), sales.landing, products.landing),
         sales,
         products,
     )
@@ -66,9 +69,12 @@ def stream_sales_awaiting_products(spark: SparkSession, data_dir: str) -> DataFr
 def stream_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional totals kept live while new sales, repeats and corrections land out of order."""
     extract, store = Extract(spark, data_dir), fresh_store(spark)
-    stores = extended(extract.base(STORES), extract.feed(STORES), STORES.key)
-    sales = replay.in_any_order(extract.feed(SALES), "row_no")
-    replay.play(lambda: kpis.total_by_region(store, extract.base(SALES), stores, sales.landing), sales)
+    stores, sales = together(
+        spark,
+        lambda: materialize(extended(extract.base(STORES), extract.feed(STORES), STORES.key)),
+        lambda: replay.in_any_order(extract.feed(SALES), "row_no"),
+    )
+    replay.play(partial(kpis.total_by_region, store, extract.base(SALES), stores, sales.landing), sales)
     return store.read(kpis.REGION_TOTALS)
 
 
@@ -76,7 +82,7 @@ def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals per region kept live, each sale counting in the week in which it was made."""
     extract, store = Extract(spark, data_dir), fresh_store(spark)
     sales = replay.in_any_order(extract.base(SALES), SALES.key)
-    replay.play(lambda: kpis.total_by_week(store, extract.base(DATES), extract.base(STORES), sales.landing), sales)
+    replay.play(partial(kpis.total_by_week, store, extract.base(DATES), extract.base(STORES), sales.landing), sales)
     return store.read(kpis.WEEKLY_TOTALS)
 
 
@@ -84,5 +90,5 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten products with the most revenue, kept live."""
     extract, store = Extract(spark, data_dir), fresh_store(spark)
     sales = replay.in_any_order(extract.base(SALES), SALES.key)
-    replay.play(lambda: kpis.rank_products(store, extract.base(PRODUCTS), sales.landing), sales)
+    replay.play(partial(kpis.rank_products, store, extract.base(PRODUCTS), sales.landing), sales)
     return store.read(kpis.TOP_PRODUCTS)

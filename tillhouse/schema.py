@@ -114,11 +114,12 @@ SALES = Table(
     key="salesid",
     raw_types={"salesid": ID, "dateid": ID, "productid": ID, "storeid": ID, "qtysold": INT, "revenue": MONEY},
     truncated=("dateid",),
-    sort_by=("storeid", "dateid"),
+    sort_by=("storeid",),
 )
 
 DIMENSIONS = (PRODUCTS, STORES, DATES)
 STAR = (*DIMENSIONS, SALES)
+TABLES = {table.name: table for table in STAR}
 
 # The map from city spellings to standard names. It is used for cleaning and never loaded.
 CITY_LOOKUP = "cities_lookup"

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,18 @@ logger = logging.getLogger(__name__)
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _RAGGED = "_ragged_record"
+_MALFORMED = "malformed record"
 
 
 class UnreadableDataset(ValueError):
     """A raw dataset is absent, has no header, or has a column that loading it would silently drop."""
 
 
+def is_input_fault(failure: Exception) -> bool:
+    """Whether a raw file is to blame. A malformed record only shows as the error of the Spark job that meets it."""
+    return isinstance(failure, UnreadableDataset) or _MALFORMED in str(failure)
+
+
 def may_span_lines(dataset: str) -> bool:
     """Whether a dataset has free text, in which a quoted line break may occur.
 
@@ -58,7 +65,7 @@ def read_csv(spark: SparkSession, path: object, multiline: bool = False) -> Data
     ragged = F.col(_RAGGED)
     malformed = ~is_well_quoted(ragged) | (F.size(split_fields(ragged)) > len(names))
     # Naming the first field also keeps a data column in every scan; Spark won't read the raw record alone.
-    refusal = F.raise_error(F.format_string("malformed record %s in %s: %s", named(names[0]), F.lit(str(path)), ragged))
+    refusal = F.raise_error(F.format_string(f"{_MALFORMED} %s in %s: %s", named(names[0]), F.lit(str(path)), ragged))
     sound = records.filter(F.when(ragged.isNotNull() & malformed, refusal).otherwise(True))
     return sound.select(*(null_if_token(named(name)).alias(name) for name in names), file_order().alias("row_no"))
 
@@ -75,19 +82,19 @@ def infer_types(text: DataFrame) -> DataFrame:
     return text.select(*(named(name).cast(kind or "string") for name, kind in zip(text.columns, types)))
 
 
+def read_raw_dataset(spark: SparkSession, folder: object, dataset: str) -> DataFrame:
+    """One of the five raw datasets of a folder, as text with `row_no`. Absent columns are null."""
+    text = read_csv(spark, f"{folder}/{dataset}.csv", may_span_lines(dataset))
+    expected, present = RAW_DATASETS[dataset], text.columns[:-1]
+    logger.info("opened %s.csv with columns %s", dataset, ", ".join(present))
+    if unknown := [name for name in present if name not in expected]:
+        raise UnreadableDataset(f"{dataset}.csv has unknown columns {unknown}")
+    return text.selectExpr(*(name if name in present else f"string(NULL) AS {name}" for name in expected), "row_no")
+
+
 def read_raw_extract(spark: SparkSession, folder: object) -> dict[str, DataFrame]:
-    """The five raw datasets of a folder by name, as text with `row_no`. Absent columns are null."""
-
-    def read(dataset: str) -> DataFrame:
-        text = read_csv(spark, f"{folder}/{dataset}.csv", may_span_lines(dataset))
-        expected, present = RAW_DATASETS[dataset], text.columns[:-1]
-        logger.info("opened %s.csv with columns %s", dataset, ", ".join(present))
-        if unknown := [name for name in present if name not in expected]:
-            raise UnreadableDataset(f"{dataset}.csv has unknown columns {unknown}")
-        absent = {name: F.lit(None).cast(TEXT) for name in expected if name not in present}
-        return text.withColumns(absent).select(*expected, "row_no")
-
-    return for_each(spark, RAW_DATASETS, read)
+    """All five raw datasets of a folder, by name."""
+    return for_each(spark, RAW_DATASETS, partial(read_raw_dataset, spark, folder))
 
 
 def write_raw_extract(datasets: Mapping[str, DataFrame], folder: Location) -> Location:

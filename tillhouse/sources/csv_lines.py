@@ -5,7 +5,7 @@ Only the headers are gathered per file. Lines are parsed where they lie, so a fi
 lines is spread over as many tasks as its size calls for.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import is_well_quoted, null_if_token, split_fields, unquote
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import RAW_DATASETS
-from tillhouse.sources.csv_files import file_order
 
 FILE = ["folder", "file_name"]
 
@@ -46,27 +45,27 @@ class CsvLines:
         names = F.when(is_well_quoted(header), F.transform(split_fields(header), lambda name: F.lower(unquote(name))))
         self.headers = keep(first_lines.select(*FILE, "header_id", names.alias("names")))
 
-    def records(self) -> DataFrame:
-        """The data lines, with their file's `names`, their `fields` and whether they are `malformed`.
+    def records(self, *of_header: str) -> DataFrame:
+        """The data lines, with their `fields`, whether they are `malformed`, and SQL expressions `of_header`.
 
         A line is malformed if it breaks the quoting, has more fields than its header, or stands under a
         malformed header. Its fields are then null. Empty lines are skipped.
         """
         line = F.col("line")
-        under_header = lookup(self._lines.filter(line != ""), self.headers, FILE, "inner")
-        split = under_header.filter(F.col("line_id") != F.col("header_id")).withColumn(
-            "fields", F.when(is_well_quoted(line), split_fields(line))
-        )
-        sound = F.coalesce(F.array_size("fields") <= F.array_size("names"), F.lit(False))
+        headers = self.headers.selectExpr(*FILE, "header_id", "array_size(names) AS n_names", *of_header)
+        data_lines = lookup(self._lines.filter(line != ""), headers, FILE, "inner").filter("line_id != header_id")
+        split = data_lines.withColumn("fields", F.when(is_well_quoted(line), split_fields(line)))
+        sound = F.expr("(array_size(fields) <= n_names) IS TRUE")
         return split.withColumns({"malformed": ~sound, "fields": F.when(sound, F.col("fields"))})
 
-    def columns(self, wanted: Iterable[str]) -> DataFrame:
-        """The data lines with the `wanted` columns as text, bound by each file's header names.
+    def columns(self, wanted: Sequence[str]) -> DataFrame:
+        """The data lines with the `wanted` columns as text, bound once per file by its header's names.
 
         Absent columns are null, unknown ones are ignored, and the first of equal names counts.
         """
-        bound = (field_at((F.array_position("names", name) - 1).cast("int")).alias(name) for name in wanted)
-        return self.records().select(*FILE, "line_id", "line", "malformed", *bound)
+        places = (f"int(array_position(names, '{name}') - 1) AS _place_of_{name}" for name in wanted)
+        bound = (field_at(F.col(f"_place_of_{name}")).alias(name) for name in wanted)
+        return self.records(*places).select(*FILE, "line_id", "line", "malformed", *bound)
 
     def dataset(self, name: str) -> DataFrame:
         """The data lines of one of the five raw datasets in all folders, with that dataset's columns."""
@@ -85,12 +84,12 @@ def lines_of_text(text: DataFrame, file_name: Column) -> DataFrame:
     """
 
     def unescape(name: Column) -> Column:
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
     parent = F.col("parent")
-    partition_value = F.regexp_replace(parent, r"\Afolder=(__HIVE_DEFAULT_PARTITION__\z)?", "")
+    partition_value = F.expr("if(parent = 'folder=__HIVE_DEFAULT_PARTITION__', '', substring_index(parent, '=', -1))")
     return text.select(
-        file_order().alias("line_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_id"),
         unescape(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)).alias("parent"),
         unescape(file_name).alias("file_name"),
         F.col("value").alias("line"),

@@ -73,6 +73,12 @@ class NewFolder(Location):
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_partition(self, name: str) -> None:
+        """Remove one `column=value` subfolder, and with the last of them the folder itself."""
+        self._file_system.delete((self / name)._hadoop_path, True)
+        if not any("=" in other for other in self.names()):
+            self.remove()
+
     def remove_at_exit(self) -> None:
         """Create the folder now and remove it when the Spark application ends."""
         self.make_folder()

@@ -5,9 +5,11 @@ a cache it survives the loss of executors, and Spark knows its true size when it
 """
 
 import tempfile
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import no_rows
 from tillhouse.sources.files import Location, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,6 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession, "table"))
 
 
+def materialize_each(rows: DataFrame, column: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Like `materialize`, as one table for each name in a column, so that each is joined by its own size."""
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = work_folder(spark, "tables")
+    rows.write.partitionBy(column).parquet(folder.path)
+
+    def read(part: Location) -> DataFrame:
+        return spark.read.schema(schema).parquet(part.path) if part.exists() else no_rows(spark, schema)
+
+    return {name: read(folder / f"{column}={name}") for name in names}
+
+
 class Scratch:
     """Intermediate tables of one job or micro-batch, removed when its `with` block ends."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import Tally, no_rows
+from tillhouse.operators.frames import PART, PartTally, Tally, no_rows
 from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.sources.files import Location, NewFolder
 
@@ -34,9 +34,18 @@ class Staged:
     schema: StructType
     n_rows: int
     seconds: float
+    partition: str | None = None
+
+    @property
+    def path(self) -> str:
+        """Where the rows are, as a commit names it."""
+        return relative_path(str(self.folder / self.partition if self.partition else self.folder))
 
     def discard(self) -> None:
-        self.folder.remove()
+        if self.partition:
+            self.folder.remove_partition(self.partition)
+        else:
+            self.folder.remove()
 
 
 class TableStore:
@@ -63,6 +72,11 @@ class TableStore:
     def has(self, table: str) -> bool:
         return table in self._latest()["tables"]
 
+    def count(self, table: str) -> int:
+        """A table's number of rows. Commits keep track of it, so only a table that had a merge takes a job."""
+        n_rows = self._latest()["tables"][table].get("n_rows") if self.has(table) else 0
+        return self.read(table).count() if n_rows is None else n_rows
+
     def progress(self, name: str) -> int | None:
         """How far a job had come at its last commit, such as a stream's batch number."""
         return self._latest()["progress"].get(name)
@@ -102,9 +116,9 @@ class TableStore:
         schema = schema or StructType.fromJson(entry["schema"])
         return self._scan(entry["paths"] if paths is None else paths, schema, options)
 
-    def read_staged(self, staged: Staged) -> DataFrame:
-        """Staged rows as they were written, for the checks and follow-up writes before their commit."""
-        return self._scan([relative_path(staged.folder.path)], staged.schema, {})
+    def read_staged(self, *parts: Staged) -> DataFrame:
+        """A table's staged rows as they were written, for the checks and follow-up writes before their commit."""
+        return self._scan([staged.path for staged in parts if staged.n_rows], parts[0].schema, {})
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         """Write rows for a later commit."""
@@ -116,6 +130,17 @@ class TableStore:
         schema = rows.drop(*partition_by).schema
         return Staged(table, folder, schema, written["n_rows"], time.monotonic() - started)
 
+    def stage_parts(self, table: str, rows: DataFrame, n_parts: int) -> list[Staged]:
+        """Write rows for several commits in one job. Their `part_no` says to which of them a row belongs."""
+        if n_parts == 1:
+            return [self.stage(table, rows.drop(PART))]
+        sizes = PartTally(n_parts, n_rows=F.lit(1))
+        whole = self.stage(table, sizes.watch(rows), partition_by=[PART])
+        return [
+            Staged(table, whole.folder, whole.schema, size["n_rows"], whole.seconds, f"{PART}={part_no}")
+            for part_no, size in enumerate(sizes)
+        ]
+
     def commit(
         self,
         *,
@@ -141,14 +166,15 @@ class TableStore:
         tables = {name: dict(entry) for name, entry in latest["tables"].items()}
         replace = list(replace)
         for name, schema in {**(empty or {}), **{staged.table: staged.schema for staged in replace}}.items():
-            tables[name] = {"schema": schema.jsonValue(), "paths": [], "rewritten_at": version}
+            tables[name] = _empty_table(schema, rewritten_at=version)
         for name, paths in (keep or {}).items():
-            tables[name].update(paths=list(paths), rewritten_at=version)
+            tables[name].update(paths=list(paths), n_rows=None, rewritten_at=version)
         for staged in (*replace, *append):
-            new_table = {"schema": staged.schema.jsonValue(), "paths": [], "rewritten_at": 0}
-            entry = tables.setdefault(staged.table, new_table)
-            if staged.n_rows or staged in replace:
-                entry["paths"] = [*entry["paths"], relative_path(staged.folder.path)]
+            entry = tables.setdefault(staged.table, _empty_table(staged.schema, rewritten_at=0))
+            if entry.get("n_rows") is not None:
+                entry["n_rows"] += staged.n_rows
+            if staged.n_rows or (staged in replace and not staged.partition):
+                entry["paths"] = [*entry["paths"], staged.path]
             else:
                 staged.discard()
 
@@ -203,6 +229,10 @@ class TableStore:
         return self._known
 
 
+def _empty_table(schema: StructType, rewritten_at: int) -> dict:
+    return {"schema": schema.jsonValue(), "paths": [], "n_rows": 0, "rewritten_at": rewritten_at}
+
+
 def relative_path(uri: str) -> str:
     """A data file or folder as commits name it: relative to the store, so that a store can be copied."""
     return unquote(uri.rpartition(f"/{_DATA}/")[2])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import PART, no_rows
 from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.schema import DATE, ID, SALES, STAR, TEXT, Table, struct_of
 from tillhouse.session import for_each
@@ -37,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.store = TableStore(spark, root)
+        self.has_kpi_views = False
 
     def create(self) -> None:
         """Create those of the four typed tables that are absent."""
@@ -59,7 +60,12 @@ class Warehouse:
         return self._read_or_empty(table.name, table.types | (LINEAGE_TYPES if lineage else {}), paths)
 
     def tables(self) -> dict[Table, DataFrame]:
-        return {table: self.read(table) for table in STAR}
+        """All four tables as of one commit, even while a load is committing the next."""
+        while True:
+            version = self.store.version
+            tables = {table: self.read(table) for table in STAR}
+            if version == self.store.version:
+                return tables
 
     def sales_where(self, dimension: Table, condition: Column) -> DataFrame:
         """The sales whose row in a dimension meets a condition, such as a region or a month.
@@ -87,11 +93,18 @@ class Warehouse:
         days, or on a busy day a range of stores, and is sorted by store: reads by day skip files, and reads by
         store skip files or pages. The key comes last among the ranges so that a hot day and store is split too.
         """
+        rows, order = _stored_columns(table, rows), table.sort_by
         if cluster:
-            ranges = ("dateid", "storeid") if table is SALES else table.sort_by
-            rows = rows.repartitionByRange(*ranges, table.key)
-        lineage = [name for name in LINEAGE_TYPES if name in rows.columns]
-        return self.store.stage(table.name, rows.select(*table.columns, *lineage).sortWithinPartitions(*table.sort_by))
+            days = ("dateid",) if table is SALES else ()
+            rows, order = rows.repartitionByRange(*days, *order, table.key), (*order, *days)
+        return self.store.stage(table.name, rows.sortWithinPartitions(*order))
+
+    def stage_parts(self, table: Table, rows: DataFrame, n_parts: int) -> list[Staged]:
+        """Like `stage`, for rows whose `part_no` deals them out to several commits."""
+        if n_parts == 1:
+            return [self.stage(table, rows)]
+        in_order = _stored_columns(table, rows, PART).sortWithinPartitions(PART, *table.sort_by)
+        return self.store.stage_parts(table.name, in_order, n_parts)
 
     def quarantine(self) -> DataFrame:
         """The rows that loads have set aside, each with its `reason` and its values as a JSON `record`."""
@@ -115,12 +128,18 @@ class Warehouse:
         return self.store.paths(table.name, max(since, self.store.rewritten_at(table.name)))
 
 
+def _stored_columns(table: Table, rows: DataFrame, *further: str) -> DataFrame:
+    """A table's columns and any lineage. `bad_columns` stays for the checks before the commit; readers skip it."""
+    notes = [name for name in (*LINEAGE_TYPES, "bad_columns") if name in rows.columns]
+    return rows.select(*table.columns, *notes, *further)
+
+
 def as_quarantined(table: Table, rows: DataFrame, reason: Column) -> DataFrame:
-    """Rows of any table in the quarantine's columns."""
+    """Rows of any table in the quarantine's columns, and with their `part_no` if they have one."""
     present = rows.columns
     return rows.select(
         F.lit(table.name).alias("table_name"),
-        *(name for name in ("delivered", "row_no") if name in present),
+        *(name for name in ("delivered", "row_no", PART) if name in present),
         F.col(table.key).alias("id"),
         reason.alias("reason"),
         F.to_json(F.struct(*(name for name in table.columns if name in present))).alias("record"),

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.analytics.raw_files import conformed_sales
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.versions import first_delivery_order, with_key
-from tillhouse.plans.incremental import one_row_per_id
+from tillhouse.operators.versions import first_arrivals, with_key
 from tillhouse.plans.merge import merge_into
 from tillhouse.plans.publish import refresh_view
 from tillhouse.schema import DATE, PRODUCTS, SALES, TEXT, Table, struct_of
@@ -42,11 +41,11 @@ def add_new_sales(warehouse: Warehouse, landing: object, trigger: Trigger = UNTI
     """
 
     def commit_batch(batch: DataFrame, progress: Progress) -> None:
-        winners = one_row_per_id(SALES, batch, warehouse.read(SALES), first_delivery_order())
+        unseen = first_arrivals(batch, warehouse.read(SALES), SALES.key)
         keyless = as_quarantined(SALES, batch.filter(F.col(SALES.key).isNull()), F.lit("null_key"))
         staged = together(
             warehouse.spark,
-            partial(warehouse.stage, SALES, winners.filter("is_new")),
+            partial(warehouse.stage, SALES, unseen),
             partial(warehouse.store.stage, QUARANTINE, keyless),
         )
         warehouse.store.commit(append=staged, progress=progress)

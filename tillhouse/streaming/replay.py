@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.extract import delivery_days
 from tillhouse.sources.scratch import materialize, work_folder
+from tillhouse.streaming.runner import AS_FILES_LAND, catch_up
 
 N_BATCHES = 3
 _LINES_PER_PART = 1_000_000
@@ -63,12 +64,16 @@ def as_csv_files(lines: DataFrame, lines_per_part: int = _LINES_PER_PART) -> Rep
     return Replay(parts.select("batch_no", "part", "folder", "line"), "text", ("part", "folder"))
 
 
-def play(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """Land batch after batch. Each time the job starts from its checkpoint, catches up and stops."""
-    for batch_no in range(N_BATCHES):
-        for replay in replays:
-            replay.land(batch_no)
-        start().awaitTermination()
+def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
+    """Start a job, which takes a `trigger`, land batch after batch as it catches up, and stop it."""
+    job = start(trigger=AS_FILES_LAND)
+    try:
+        for batch_no in range(N_BATCHES):
+            for replay in replays:
+                replay.land(batch_no)
+            catch_up(job)
+    finally:
+        job.stop()
 
 
 def _dealt(key: str) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql.types import DataType
 from tillhouse.schema import struct_of
 from tillhouse.sources.store import TableStore
 
-# Work through the files that are there and stop. `{"processingTime": "1 minute"}` keeps a job running instead.
+# Triggers: work through the files that are there and stop, or keep running.
 UNTIL_CAUGHT_UP = {"availableNow": True}
+AS_FILES_LAND = {"processingTime": "0 seconds"}
 
 Trigger = Mapping[str, object]
 Progress = Mapping[str, int]
@@ -54,3 +55,10 @@ def start_job(
     checkpoint = store.root / "streams" / name
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
     return writer.foreachBatch(once).trigger(**trigger).start()
+
+
+def catch_up(job: StreamingQuery) -> None:
+    """Wait until a running job has committed all files that have landed so far."""
+    # The first wait may end on a listing that was taken just before the last file landed.
+    job.processAllAvailable()
+    job.processAllAvailable()
