@@ -41,6 +41,11 @@ def first_name_where(conditions: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
 
+def quoted(column_name: str) -> str:
+    """A column's name as SQL needs it, even if a file's header put dots or backticks in it."""
+    return "`" + column_name.replace("`", "``") + "`"
+
+
 def named(column_name: str) -> Column:
-    """The column with exactly this name, even if a file's header put dots or backticks in it."""
-    return F.col("`" + column_name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(column_name))

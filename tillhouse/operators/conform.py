@@ -1,13 +1,15 @@
 """Fitting text columns to a table's types and limits."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillhouse.functions.numerals import to_number
-from tillhouse.functions.text import names_where
+from tillhouse.functions.text import names_where, quoted
 from tillhouse.operators.constraints import over_limit
-from tillhouse.schema import TEXT, Table
+from tillhouse.schema import Table
 
 
 def conform(text: DataFrame, table: Table) -> DataFrame:
@@ -16,25 +18,26 @@ def conform(text: DataFrame, table: Table) -> DataFrame:
     A number that doesn't fit, being no numeral or too large, becomes null, and text over its limit stays.
     `bad_columns` names both kinds in the table's order, joined by commas, and is null for a sound row.
     """
-    typed = {name: f"_typed_{name}" for name, data_type in table.types.items() if data_type != TEXT}
-    converted = text.withColumns({typed[name]: _convert(name, table) for name in typed})
-    lost = {
-        name: F.col(name).isNotNull() & F.col(typed[name]).isNull()
-        for name in typed
-        if isinstance(table.types[name], NumericType)
-    }
-    misfits = lost | over_limit(table)
-    bad_columns = names_where({name: misfits[name] for name in table.columns if name in misfits})
-    return (
-        converted.withColumn("bad_columns", bad_columns)
-        .drop(*typed)
-        .withColumnsRenamed({typed[name]: name for name in typed})
-        .select(*(name for name in text.columns if name not in table.types), *table.columns, "bad_columns")
-    )
-
-
-def _convert(name: str, table: Table) -> Column:
-    data_type = table.types[name]
-    if isinstance(data_type, NumericType):
-        return to_number(F.col(name), data_type, truncate=name in table.truncated)
-    return F.col(name).try_cast(data_type)
+    others = (quoted(name) for name in text.columns if name not in table.types)
+    converted = text.select("*", *_typed_columns(table)).withColumn("bad_columns", _misfits(table))
+    return converted.selectExpr(*others, *(f"_typed_{name} AS {name}" for name in table.columns), "bad_columns")
+
+
+@cache
+def _typed_columns(table: Table) -> tuple[Column, ...]:
+    """Each column in its stored type as `_typed_<name>`. A stream reuses these for every batch."""
+
+    def convert(name: str) -> Column:
+        data_type = table.types[name]
+        if isinstance(data_type, NumericType):
+            return to_number(F.col(name), data_type, truncate=name in table.truncated)
+        return F.col(name).try_cast(data_type)
+
+    return tuple(convert(name).alias(f"_typed_{name}") for name in table.columns)
+
+
+@cache
+def _misfits(table: Table) -> Column:
+    numbers = [name for name, data_type in table.types.items() if isinstance(data_type, NumericType)]
+    misfits = {name: F.expr(f"{name} IS NOT NULL AND _typed_{name} IS NULL") for name in numbers} | over_limit(table)
+    return names_where({name: misfits[name] for name in table.columns if name in misfits})

@@ -44,9 +44,8 @@ def bad_key_blocks(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Dat
     This is the cheap way to prove a key sound. A task marks its ids as bits of one word per block, so a run of
     consecutive ids shuffles 64 times fewer rows than it does in `bad_keys`.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
-    blocks = rows.groupBy(*within, F.shiftright(key, 6).alias("block")).agg(
-        F.count("*").alias("n_rows"), F.bit_count(F.bit_or(bit)).alias("n_ids")
+    blocks = rows.groupBy(*within, F.expr(f"shiftright({key}, 6) AS block")).agg(
+        F.expr("count(*) AS n_rows"), F.expr(f"bit_count(bit_or(shiftleft(1L, int({key} & 63)))) AS n_ids")
     )
     return blocks.filter("block IS NULL OR n_rows > n_ids")
 

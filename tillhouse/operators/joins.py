@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillhouse.functions.text import quoted
 from tillhouse.schema import Table
 
 # Hot keys are spotted in a sample. It only steers the shuffle: every row is joined whatever it shows.
@@ -51,7 +52,7 @@ def lookup(
         match_nulls: whether a null key matches a null key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    kept = [*rows.columns, *(name for name in table.columns if name not in keys)]
+    kept = [*map(quoted, rows.columns), *(quoted(name) for name in table.columns if name not in keys)]
     n_pieces = None if broadcastable(table) else _pieces_per_key(rows, keys)
     if n_pieces is not None:
         # A row's partition, unlike a random number, is the same when a lost task runs again.
@@ -59,9 +60,9 @@ def lookup(
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
         keys.append("_salt")
     if not match_nulls:
-        return rows.join(table, keys, how).select(*kept)
+        return rows.join(table, keys, how).selectExpr(*kept)
     table = table.withColumnsRenamed({key: f"_table_{key}" for key in keys})
-    return rows.join(table, [F.equal_null(key, f"_table_{key}") for key in keys], how).select(*kept)
+    return rows.join(table, [F.equal_null(key, f"_table_{key}") for key in keys], how).selectExpr(*kept)
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -133,10 +134,11 @@ def _in_key_ranges(rows: DataFrame, key: str) -> Column:
     filled, extent = rows.dropna(subset=key), (F.min(key).alias("low"), F.max(key).alias("high"))
     blocks = None
     if isinstance(rows.schema[key].dataType, IntegralType):
-        blocks = filled.groupBy(F.shiftright(key, _ID_BLOCK_BITS)).agg(*extent).orderBy("low").take(_MAX_ID_BLOCKS + 1)
+        blocks = filled.groupBy(F.shiftright(key, _ID_BLOCK_BITS)).agg(*extent).take(_MAX_ID_BLOCKS + 1)
     if blocks is None or len(blocks) > _MAX_ID_BLOCKS:
         blocks = filled.agg(*extent).dropna().collect()
 
+    blocks.sort(key=operator.attrgetter("low"))
     widest_gaps_first = sorted(range(1, len(blocks)), key=lambda place: blocks[place - 1].high - blocks[place].low)
     cuts = sorted({0, *widest_gaps_first[: _MAX_ID_RANGES - 1], len(blocks)})
     value = F.col(key)

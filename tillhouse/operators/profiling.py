@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from tillhouse.functions.text import is_placeholder, named
+from tillhouse.functions.text import is_placeholder, named, quoted
 from tillhouse.operators.frames import union_all
 from tillhouse.session import for_each
 
@@ -27,41 +27,42 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     A hidden null is a text that is blank or a placeholder. NaN counts as null.
     """
-    return _profile(rows, rows.schema.fields, F.lit(1)).drop("n_duplicate_rows")
+    return _profile(rows, rows.schema.fields, copies="1").drop("n_duplicate_rows")
 
 
 def full_profile(rows: DataFrame) -> DataFrame:
     """`column_profile` plus `n_duplicate_rows`, the rows that repeat another. Still one scan, but a shuffle."""
     distinct = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
-    return _profile(distinct, rows.schema.fields, F.col("_copies"))
+    return _profile(distinct, rows.schema.fields, copies="_copies")
 
 
-def _profile(rows: DataFrame, fields: Sequence[StructField], copies: Column) -> DataFrame:
-    def count(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0))
+def _profile(rows: DataFrame, fields: Sequence[StructField], copies: str) -> DataFrame:
+    def count(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, {copies}, 0)), 0)"
 
-    def describe(column_no: int, field: StructField) -> Column:
-        value = named(field.name)
-        missing = value.isNull()
-        if isinstance(field.dataType, FloatType | DoubleType):
-            missing |= F.isnan(value)
-        hidden = is_placeholder(value) if isinstance(field.dataType, StringType) else F.lit(False)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(column_no).alias("column_no"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            count(missing).alias("n_null"),
-            count(hidden).alias("n_hidden_null"),
-        )
+    def n_null(field: StructField) -> str:
+        value, may_be_nan = quoted(field.name), isinstance(field.dataType, FloatType | DoubleType)
+        return count(f"isnull({value}) OR isnan({value})" if may_be_nan else f"isnull({value})")
 
-    n_rows = count(F.lit(True))
-    table = rows.agg(
-        F.array(*(describe(column_no, field) for column_no, field in enumerate(fields, 1))).alias("columns"),
-        n_rows.alias("n_rows"),
-        (n_rows - F.count("*")).alias("n_duplicate_rows"),
+    texts = {place: named(field.name) for place, field in enumerate(fields) if isinstance(field.dataType, StringType)}
+    n_hidden = (count(f"_hidden_{place}") if place in texts else "0L" for place in range(len(fields)))
+    marked = rows.withColumns({f"_hidden_{place}": is_placeholder(text) for place, text in texts.items()})
+    table = marked.selectExpr(
+        f"array({', '.join(map(n_null, fields))}) AS n_null",
+        f"array({', '.join(n_hidden)}) AS n_hidden_null",
+        f"{count('true')} AS n_rows",
+        f"{count('true')} - count(*) AS n_duplicate_rows",
     )
-    return table.select("*", F.inline("columns"), F.lit(len(fields)).alias("n_cols")).select(
-        "column_name", "column_no", "data_type", "n_rows", "n_cols", "n_null", "n_hidden_null", "n_duplicate_rows"
+    names, types = F.lit([field.name for field in fields]), F.lit([field.dataType.simpleString() for field in fields])
+    return table.select("*", types.alias("types"), F.posexplode(names)).selectExpr(
+        "col AS column_name",
+        "pos + 1 AS column_no",
+        "types[pos] AS data_type",
+        "n_rows",
+        f"{len(fields)} AS n_cols",
+        "n_null[pos] AS n_null",
+        "n_hidden_null[pos] AS n_hidden_null",
+        "n_duplicate_rows",
     )
 
 
@@ -91,8 +92,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 
     def of_column(name: str) -> DataFrame:
         values = rows.select(named(name).alias("id")).dropna().withColumn("bucket", bucket)
-        sizes = dict(values.groupBy("bucket").count().collect())
-        n_filled = sum(sizes.values())
+        with_total = values.groupBy("bucket").count().rollup("bucket").agg(F.sum("count").alias("n_rows"))
+        sizes = dict(with_total.orderBy(F.desc("n_rows")).take(most_frequent + 1))
+        n_filled = sizes.pop(None, None) or 0
         frequent = ",".join(str(bucket_no) for bucket_no, n_rows in sizes.items() if n_rows > n_filled * share)
         counts = values.filter(f"bucket IN ({frequent or 'NULL'})").groupBy("id").agg(F.count("*").alias("n_rows"))
         return counts.filter(F.col("n_rows") > n_filled * share).select(

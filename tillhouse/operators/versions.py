@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup, narrow_to, split_by_keys, without_keys
 
@@ -19,9 +20,10 @@ def latest(rows: DataFrame, keys: str | Sequence[str], order: str = "row_no", **
     `extra` adds further aggregates over all of a key's rows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    winner = [F.expr(f"max_by(`{name}`, {order}) AS `{name}`") for name in rows.columns if name not in keys]
+    values = [quoted(name) for name in rows.columns if name not in keys]
+    winner = [F.expr(f"max_by({name}, {order}) AS {name}") for name in values]
     aggregates = [value.alias(name) for name, value in extra.items()]
-    return rows.groupBy(*keys).agg(*winner, *aggregates).select(*rows.columns, *extra)
+    return rows.groupBy(*keys).agg(*winner, *aggregates).selectExpr(*map(quoted, [*rows.columns, *extra]))
 
 
 def with_key(rows: DataFrame, key: str) -> DataFrame:

@@ -112,4 +112,4 @@ def _terms(sales: DataFrame, by: Sequence[str], sign: Column) -> DataFrame:
 
 def _add_up(terms: DataFrame, by: Sequence[str]) -> DataFrame:
     names = ("n_sales", "n_revenues", "n_quantities", "cents", "units")
-    return terms.groupBy(*by).agg(*(F.sum(name).alias(name) for name in names))
+    return terms.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))

@@ -1,7 +1,7 @@
 """The load jobs, run from the extract into a fresh warehouse."""
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tillhouse.schema import DATES, PRODUCTS, SALES, STAR, STORES
 from tillhouse.session import together
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.extract import Extract, delivered_on, delivery_days
+from tillhouse.sources.scratch import work_folder
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,7 +31,8 @@ logger = logging.getLogger(__name__)
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the five raw CSV datasets; one row for each row of the four cleaned ones."""
     extract, zone = Extract(spark, data_dir), fresh_zone(spark)
-    preprocessing.preprocess(as_raw_files(extract, extract.bases()), zone)
+    with work_folder(spark, "raw") as raw:
+        preprocessing.preprocess(as_raw_files(extract, extract.bases(), raw), zone)
     shown = {
         SALES: {"revenue": "amount"},
         PRODUCTS: {"productname": "name", "saleprice": "amount"},
@@ -46,10 +48,12 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw CSV files into the star schema, all or nothing; the stored sales with some of their attributes."""
     extract, warehouse, zone = Extract(spark, data_dir), fresh_warehouse(spark), fresh_zone(spark)
-    try:
-        run_etl(spark, as_raw_files(extract, extract.bases()), zone.store.root, warehouse.store.root, Mode.FULL)
-    except LoadRefused as refusal:
-        logger.error("the full load failed and changed nothing: %s", refusal)
+    with work_folder(spark, "raw") as raw:
+        as_raw_files(extract, extract.bases(), raw)
+        try:
+            run_etl(spark, raw, zone.store.root, warehouse.store.root, Mode.FULL)
+        except LoadRefused as refusal:
+            logger.error("the full load failed and changed nothing: %s", refusal)
     shown = {
         PRODUCTS: ("productname", "saleprice"),
         STORES: ("city", "region"),
@@ -119,26 +123,28 @@ def etl_run_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, warehouse, zone = Extract(spark, data_dir), fresh_warehouse(spark), fresh_zone(spark)
     feeds = extract.feeds()
     first_day = min(delivery_days(feeds.values()), default=None)
-    opening, delivery = together(
-        spark,
-        lambda: as_raw_files(extract, extract.bases()),
-        lambda: as_raw_files(extract, delivered_on(feeds, first_day)),
-    )
-    runs = [
-        (Mode.AUTO, opening),
-        (Mode.AUTO, delivery),
-        (Mode.INCREMENTAL, delivery),
-        (Mode.FULL, opening),
-        (Mode.FORCE, opening),
-    ]
     warehouse.clear()
     sizes = []
-    for run_no, (mode, raw) in enumerate(runs, 1):
-        run = run_etl(spark, raw, zone.store.root, warehouse.store.root, mode, checks=Checks.WARN, delivered=first_day)
-        for table, rows in warehouse.tables().items():
-            labels = map(F.lit, (run_no, table.name, run.mode.value, run.reused_cleaned))
-            sizes.append(rows.agg(*labels, F.count("*")))
-    return reduce(DataFrame.union, sizes).toDF("run_no", "table_name", "mode", "reused_cleaned", "n_rows")
+    with work_folder(spark, "raw") as raw:
+        opening, delivery = together(
+            spark,
+            partial(as_raw_files, extract, extract.bases(), raw / "opening"),
+            partial(as_raw_files, extract, delivered_on(feeds, first_day), raw / "delivery"),
+        )
+        requests = [
+            (Mode.AUTO, opening),
+            (Mode.AUTO, delivery),
+            (Mode.INCREMENTAL, delivery),
+            (Mode.FULL, opening),
+            (Mode.FORCE, opening),
+        ]
+        places = zone.store.root, warehouse.store.root
+        for run_no, (mode, files) in enumerate(requests, 1):
+            run = run_etl(spark, files, *places, mode, checks=Checks.WARN, delivered=first_day)
+            labels = f"{run_no} AS run_no", f"'{run.mode}' AS mode", f"{run.reused_cleaned} AS reused_cleaned"
+            for table, rows in warehouse.tables().items():
+                sizes.append(rows.selectExpr(*labels, f"'{table.name}' AS table_name", "count(*) AS n_rows"))
+    return union_all(sizes).select("run_no", "table_name", "mode", "reused_cleaned", "n_rows")
 
 
 def force_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

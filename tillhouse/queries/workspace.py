@@ -34,7 +34,7 @@ def opening_warehouse(extract: Extract, *tables: Table) -> Warehouse:
     return warehouse
 
 
-def as_raw_files(extract: Extract, tables: Mapping[Table, DataFrame]) -> Location:
-    """Tables and the city lookup as the five CSV datasets that the loads take."""
+def as_raw_files(extract: Extract, tables: Mapping[Table, DataFrame], folder: Location) -> Location:
+    """Write tables and the city lookup, row for row, as the five CSV datasets that the loads take."""
     datasets = {table.dataset: rows for table, rows in tables.items()} | {CITY_LOOKUP: extract.city_lookup()}
-    return write_raw_extract(datasets, work_folder(extract.spark, "raw"))
+    return write_raw_extract(datasets, folder)

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # No result depends on these settings; they are what the jobs are tuned for.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The live product ranking keeps one total per product, which must not have to fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load runs many short queries. These let them share generated code and skip per-expression call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,7 +1,6 @@
 """The cleaned zone: the four datasets after cleaning, as CSV with headers, from which a full load starts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conform
 from tillhouse.schema import STAR, Table
@@ -24,7 +23,8 @@ class CleanedZone:
 
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write a table's columns, typed or still text, for a later commit."""
-        return self.store.stage(table.dataset, rows.select(*(F.col(name).cast("string") for name in table.columns)))
+        as_text = rows.selectExpr(*(f"string({name}) AS {name}" for name in table.columns))
+        return self.store.stage(table.dataset, as_text)
 
     def read_text(self, table: Table) -> DataFrame:
         """A dataset as text. Cleaning doesn't check types; loading does."""

@@ -65,11 +65,20 @@ class Location:
 
 
 class NewFolder(Location):
-    """A folder with a name that this run made up. It is the only kind of path that the library removes."""
+    """A folder with a name that this run made up. It is the only kind of path that the library removes.
+
+    As a context manager, it is removed when the block ends.
+    """
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, parent / f"{label}-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> "NewFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

@@ -131,7 +131,7 @@ class Warehouse:
 def _stored_columns(table: Table, rows: DataFrame, *further: str) -> DataFrame:
     """A table's columns and any lineage. `bad_columns` stays for the checks before the commit; readers skip it."""
     notes = [name for name in (*LINEAGE_TYPES, "bad_columns") if name in rows.columns]
-    return rows.select(*table.columns, *notes, *further)
+    return rows.selectExpr(*table.columns, *notes, *further)
 
 
 def as_quarantined(table: Table, rows: DataFrame, reason: Column) -> DataFrame:

@@ -19,8 +19,8 @@ class Replay:
     """A table written once, split by `batch_no`, whose batches appear one at a time in the folder `landing`."""
 
     def __init__(self, rows: DataFrame, file_format: str = "parquet", partition_by: tuple[str, ...] = ()):
-        folder = work_folder(rows.sparkSession, "replay")
-        self._held, self.landing = folder / "held", folder / "landing"
+        self.folder = work_folder(rows.sparkSession, "replay")
+        self._held, self.landing = self.folder / "held", self.folder / "landing"
         writer = rows.write.format(file_format).option("maxRecordsPerFile", 0)
         writer.partitionBy("batch_no", *partition_by).save(self._held.path)
         self.landing.make_folder()
@@ -65,7 +65,7 @@ def as_csv_files(lines: DataFrame, lines_per_part: int = _LINES_PER_PART) -> Rep
 
 
 def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
-    """Start a job, which takes a `trigger`, land batch after batch as it catches up, and stop it."""
+    """Start a job, which takes a `trigger`, land batch after batch as it catches up, stop it and drop the batches."""
     job = start(trigger=AS_FILES_LAND)
     try:
         for batch_no in range(N_BATCHES):
@@ -74,6 +74,8 @@ def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
             catch_up(job)
     finally:
         job.stop()
+        for replay in replays:
+            replay.folder.remove()
 
 
 def _dealt(key: str) -> Column:
