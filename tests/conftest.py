@@ -46,6 +46,11 @@ def odd_dir(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("odd"), **odd_tables(seed=0))
 
 
+@pytest.fixture(scope="session")
+def faulty_dir(tmp_path_factory):
+    return write_extract(tmp_path_factory.mktemp("faulty"), **odd_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("empty"))
