@@ -202,6 +202,17 @@ def test_corrections_overwrite_on_request_and_outlast_a_full_run(site):
     assert rows_of(site.warehouse.read(SALES))[0] == (1, 20230101, 1, 1, None, 7)
 
 
+def test_corrections_are_appended_to_the_cleaned_zone_until_it_is_overwritten(site):
+    preprocess(site.raw(sales=["006.0,20240102,4,1,1,20.00"]), site.zone, force=True)
+    opening_files = site.zone.store.paths(SALES.dataset)
+    for revenue in ("7.00", "9.00"):
+        site.run(site.raw(sales=[f"6,20240102,4,1,1,{revenue}"]), update_existing=True)
+    assert site.sale_ids() == [1, 2, 3, 4, 5, 6] and rows_of(site.zone.read(SALES))[5][5] == 9
+    assert site.zone.store.paths(SALES.dataset) == opening_files and site.warehouse.store.count(SALES.name) == 6
+    preprocess(site.raw(), site.zone, force=True)
+    assert site.zone.read(SALES).count() == 5
+
+
 def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     nulls = {name: F.lit(None).cast(SALES.types[name]) for name in SALES.values}

@@ -116,6 +116,15 @@ def test_superseded_and_abandoned_folders_are_listed_but_kept(spark, tmp_path):
     assert first.folder.exists()
 
 
+def test_only_folders_with_a_wanted_key_are_split_into_files(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
+    old, recent = (store.stage("a", spark.range(first, first + 30, numPartitions=3)) for first in (0, 30))
+    store.commit(append=[old, recent])
+    touched, others = store.split_paths("a", spark.range(45, 46), "id")
+    assert rows_of(store.read("a", paths=touched)) == [(key,) for key in range(40, 50)]
+    assert old.path in others and (len(others), store.read("a", paths=others).count()) == (3, 50)
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     with Scratch(spark) as scratch:
         (file,) = scratch.keep(spark.range(3, numPartitions=1)).inputFiles()

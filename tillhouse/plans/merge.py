@@ -17,19 +17,19 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.versions import latest, upsert, with_key
 from tillhouse.plans.checks import Checks, find_violations
 from tillhouse.plans.deliveries import Deliveries
-from tillhouse.plans.preprocess import mark_in_step, overwrite_zone
+from tillhouse.plans.preprocess import correct_zone, extend_zone
 from tillhouse.plans.publish import publish_views, refresh_view
 from tillhouse.schema import DIMENSIONS, STAR, Table
 from tillhouse.session import for_each, together
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import Staged, split_files
+from tillhouse.sources.store import Staged
 from tillhouse.sources.warehouse import QUARANTINE, Warehouse, as_quarantined
 
 
 @dataclass(frozen=True)
 class _Rewrite:
-    """A table's merged rows and, if they supersede any files, the table's other files by its name."""
+    """A table's merged rows and, if they supersede any files, the table's other paths by its name."""
 
     staged: Staged
     keep: dict[str, list[str]]
@@ -77,7 +77,7 @@ def merge_deliveries(
 ) -> None:
     """Load deliveries of all four tables with their corrections: each id's last row is inserted or overwrites.
 
-    The tables change in one commit. CSV can't be corrected in place, so the cleaned zone is then written anew.
+    The tables change in one commit, and then the cleaned zone in another.
 
     Raises:
         LoadRefused: with `Checks.REFUSE`, if a row lacks its id, or an id's last row doesn't fit or is an orphan.
@@ -87,23 +87,22 @@ def merge_deliveries(
         def last_rows(table: Table) -> DataFrame:
             return scratch.keep(latest(deliveries.tables[table], table.key).drop("row_no"))
 
-        def merge(table: Table) -> _Rewrite:
-            return _rewrite(warehouse, table, with_key(changes[table], table.key))
-
-        changes = for_each(warehouse.spark, STAR, last_rows)
+        delivered = for_each(warehouse.spark, STAR, last_rows)
         if checks is not Checks.SKIP:
-            known = {table: union_all([warehouse.read(table), changes[table]]) for table in DIMENSIONS}
-            checks.enforce(find_violations(changes, known))
-        rewrites = for_each(warehouse.spark, STAR, merge).values()
+            known = {table: union_all([warehouse.read(table), delivered[table]]) for table in DIMENSIONS}
+            checks.enforce(find_violations(delivered, known))
+        # Rows that an interrupted load still owes the zone can't be told from others once their files are rewritten.
+        extend_zone(zone, warehouse)
 
-    keep = {name: paths for rewrite in rewrites for name, paths in rewrite.keep.items()}
-    version = warehouse.store.commit(append=[rewrite.staged for rewrite in rewrites], keep=keep)
-    together(warehouse.spark, partial(overwrite_zone, zone, warehouse.tables()), partial(publish_views, warehouse))
-    mark_in_step(zone, version)
+        changes = {table: with_key(rows, table.key) for table, rows in delivered.items()}
+        rewrites = for_each(warehouse.spark, STAR, lambda table: _rewrite(warehouse, table, changes[table])).values()
+        keep = {name: paths for rewrite in rewrites for name, paths in rewrite.keep.items()}
+        version = warehouse.store.commit(append=[rewrite.staged for rewrite in rewrites], keep=keep)
+        together(warehouse.spark, partial(correct_zone, zone, changes, version), partial(publish_views, warehouse))
 
 
 def _rewrite(warehouse: Warehouse, table: Table, changes: DataFrame, sequence: str | None = None) -> _Rewrite:
-    touched, untouched = split_files(warehouse.read(table), changes, table.key)
+    touched, untouched = warehouse.store.split_paths(table.name, changes, table.key)
     supplied = [name for name in table.columns if name in changes.columns]
     merged = upsert(warehouse.read(table, lineage=True, paths=touched), changes, table.key, supplied, sequence)
     staged = warehouse.stage(table, merged.withColumn("last_merge", F.coalesce("outcome", "last_merge")))

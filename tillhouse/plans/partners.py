@@ -19,7 +19,7 @@ from tillhouse.schema import CITY_LOOKUP, DATES, DIMENSIONS, PRODUCTS, RAW_DATAS
 from tillhouse.session import for_each
 from tillhouse.sources.csv_lines import CsvLines, is_file_of
 from tillhouse.sources.scratch import Scratch, materialize
-from tillhouse.sources.store import Staged, TableStore, split_files
+from tillhouse.sources.store import Staged, TableStore
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ def load_partner_extracts(store: TableStore, lines: DataFrame) -> DataFrame:
 
         staged = for_each(store.spark, STAR, stage)
     earlier = [table.name for table in STAR if store.has(table.name)]
-    of_others = for_each(store.spark, earlier, lambda name: split_files(store.read(name), accepted, "folder")[1])
+    of_others = for_each(store.spark, earlier, lambda name: store.split_paths(name, accepted, "folder")[1])
     store.commit(append=staged.values(), keep=of_others)
     return statuses
 

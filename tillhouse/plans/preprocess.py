@@ -53,7 +53,14 @@ def overwrite_zone(zone: CleanedZone, cleaned: Mapping[Table, DataFrame]) -> Non
         warn_of_gaps(table, cleaned[table])
         return zone.stage(table, cleaned[table])
 
-    zone.store.commit(replace=for_each(zone.spark, cleaned, stage).values(), progress={_IN_STEP_WITH: None})
+    staged = for_each(zone.spark, cleaned, stage).values()
+    zone.store.commit(replace=staged, empty=zone.no_corrections(cleaned), progress={_IN_STEP_WITH: None})
+
+
+def correct_zone(zone: CleanedZone, changes: Mapping[Table, DataFrame], version: int) -> None:
+    """Apply the rows whose merge made this version of the warehouse to a zone that was in step before it."""
+    staged = for_each(zone.spark, changes, lambda table: zone.stage_corrections(table, changes[table]))
+    zone.store.commit(append=staged.values(), progress={_IN_STEP_WITH: version})
 
 
 def mark_in_step(zone: CleanedZone, version: int) -> None:

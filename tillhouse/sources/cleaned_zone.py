@@ -1,9 +1,19 @@
-"""The cleaned zone: the four datasets after cleaning, as CSV with headers, from which a full load starts."""
+"""The cleaned zone: the four datasets after cleaning, as CSV with headers, from which a full load starts.
+
+CSV can't be corrected in place, and writing a whole dataset anew for a few rows would be wasteful. Corrections are
+therefore appended to a dataset of their own, and take the place of their ids' older rows when the zone is read.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.numerals import to_number
 from tillhouse.operators.conform import conform
-from tillhouse.schema import STAR, Table
+from tillhouse.operators.versions import latest
+from tillhouse.schema import ID, STAR, TEXT, Table, struct_of
 from tillhouse.sources.csv_files import CSV_FORMAT, may_span_lines
 from tillhouse.sources.store import Staged, TableStore
 
@@ -23,13 +33,36 @@ class CleanedZone:
 
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write a table's columns, typed or still text, for a later commit."""
-        as_text = rows.selectExpr(*(f"string({name}) AS {name}" for name in table.columns))
-        return self.store.stage(table.dataset, as_text)
+        return self.store.stage(table.dataset, _as_text(table, rows))
+
+    def stage_corrections(self, table: Table, rows: DataFrame) -> Staged:
+        """Write typed rows, one per id, that once appended override whatever the zone holds for their ids."""
+        newest = _as_text(table, rows).withColumn("version", F.lit(str(self.store.version)))
+        return self.store.stage(_corrections(table), newest)
+
+    def no_corrections(self, tables: Iterable[Table]) -> dict[str, StructType]:
+        """What a commit that replaces these tables' datasets must empty along with them."""
+        return {_corrections(table): struct_of(dict.fromkeys([*table.columns, "version"], TEXT)) for table in tables}
 
     def read_text(self, table: Table) -> DataFrame:
         """A dataset as text. Cleaning doesn't check types; loading does."""
-        return self.store.read(table.dataset, multiLine=may_span_lines(table.dataset))
+        multiline = may_span_lines(table.dataset)
+        rows = self.store.read(table.dataset, multiLine=multiline)
+        if not self.store.count(_corrections(table)):
+            return rows
+        corrections = latest(self.store.read(_corrections(table), multiLine=multiline), table.key, "bigint(version)")
+        corrected_ids = corrections.selectExpr(f"bigint({table.key}) AS id")
+        others = rows.join(corrected_ids, to_number(F.col(table.key), ID) == F.col("id"), "left_anti")
+        return others.unionByName(corrections.drop("version"))
 
     def read(self, table: Table) -> DataFrame:
         """A dataset in its table's types, with null for a number that doesn't fit."""
         return conform(self.read_text(table), table).drop("bad_columns")
+
+
+def _corrections(table: Table) -> str:
+    return f"{table.dataset}_corrections"
+
+
+def _as_text(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"string({name}) AS {name}" for name in table.columns))

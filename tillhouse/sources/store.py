@@ -11,6 +11,7 @@ import json
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -39,7 +40,7 @@ class Staged:
     @property
     def path(self) -> str:
         """Where the rows are, as a commit names it."""
-        return relative_path(str(self.folder / self.partition if self.partition else self.folder))
+        return _relative_path(str(self.folder / self.partition if self.partition else self.folder))
 
     def discard(self) -> None:
         if self.partition:
@@ -73,9 +74,11 @@ class TableStore:
         return table in self._latest()["tables"]
 
     def count(self, table: str) -> int:
-        """A table's number of rows. Commits keep track of it, so only a table that had a merge takes a job."""
-        n_rows = self._latest()["tables"][table].get("n_rows") if self.has(table) else 0
-        return self.read(table).count() if n_rows is None else n_rows
+        """A table's number of rows. Commits keep track of it, so it takes a job only once after a merge."""
+        entry = self._latest()["tables"].get(table, {"n_rows": 0})
+        if entry["n_rows"] is None:
+            entry["n_rows"] = self.read(table).count()
+        return entry["n_rows"]
 
     def progress(self, name: str) -> int | None:
         """How far a job had come at its last commit, such as a stream's batch number."""
@@ -90,6 +93,21 @@ class TableStore:
         earlier = set(self._commit_record(since)["tables"].get(table, {}).get("paths", ()))
         return [path for path in self._latest()["tables"][table]["paths"] if path not in earlier]
 
+    def split_paths(self, table: str, keys: DataFrame, key: str) -> tuple[list[str], list[str]]:
+        """The table's files that hold any of the distinct `keys`, and the paths of everything else.
+
+        Only the names of those files are collected, and a folder without any of them stays one path.
+        """
+        paths = self.paths(table) if self.has(table) else []
+        if not paths:
+            return [], []
+        located = narrow_to(self.read(table).select(key, "_metadata.file_path"), keys, key)
+        hits = lookup(located, keys.select(key), key, "inner").select("file_path").distinct()
+        touched = {_relative_path(row.file_path) for row in hits.collect()}
+        opened = {str(folder) for file in touched for folder in PurePosixPath(file).parents}.intersection(paths)
+        neighbours = map(_relative_path, self.read(table, paths=sorted(opened)).inputFiles())
+        return sorted(touched), sorted({*paths, *neighbours} - opened - touched)
+
     def glob(self, table: str) -> str | None:
         """One absolute path pattern for all of a table's live paths, for readers outside this library."""
         paths = self.paths(table) if self.has(table) else []
@@ -171,7 +189,7 @@ class TableStore:
             tables[name].update(paths=list(paths), n_rows=None, rewritten_at=version)
         for staged in (*replace, *append):
             entry = tables.setdefault(staged.table, _empty_table(staged.schema, rewritten_at=0))
-            if entry.get("n_rows") is not None:
+            if entry["n_rows"] is not None:
                 entry["n_rows"] += staged.n_rows
             if staged.n_rows or (staged in replace and not staged.partition):
                 entry["paths"] = [*entry["paths"], staged.path]
@@ -233,20 +251,6 @@ def _empty_table(schema: StructType, rewritten_at: int) -> dict:
     return {"schema": schema.jsonValue(), "paths": [], "n_rows": 0, "rewritten_at": rewritten_at}
 
 
-def relative_path(uri: str) -> str:
+def _relative_path(uri: str) -> str:
     """A data file or folder as commits name it: relative to the store, so that a store can be copied."""
     return unquote(uri.rpartition(f"/{_DATA}/")[2])
-
-
-def split_files(stored: DataFrame, keys: DataFrame, key: str) -> tuple[list[str], list[str]]:
-    """The files of a stored table that hold any of the distinct `keys`, and the files that don't.
-
-    Only file names are collected, as many as Spark lists anyway when it opens the table.
-    """
-    files = {relative_path(uri) for uri in stored.inputFiles()}
-    if not files:
-        return [], []
-    located = narrow_to(stored.select(key, "_metadata.file_path"), keys, key)
-    hits = lookup(located, keys.select(key), key, "inner").select("file_path").distinct()
-    touched = {relative_path(row.file_path) for row in hits.collect()}
-    return sorted(touched), sorted(files - touched)
