@@ -2,11 +2,11 @@
 
 import datetime
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import clean, one_name_per_spelling, warn_of_gaps
 from tillhouse.operators.conform import conform
@@ -16,10 +16,11 @@ from tillhouse.plans.full import load_full
 from tillhouse.plans.incremental import load_deliveries
 from tillhouse.plans.merge import merge_deliveries
 from tillhouse.plans.preprocess import preprocess
-from tillhouse.schema import CITY_LOOKUP, PRODUCTS, STAR
-from tillhouse.session import together
+from tillhouse.schema import CITY_LOOKUP, PRODUCTS, STAR, Table
+from tillhouse.session import for_each
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.csv_files import read_raw_extract
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -81,9 +82,13 @@ def run_etl(
     mode = detect_mode(target) if mode == Mode.AUTO else Mode(mode)
     logger.info("loading %s in %s mode", target.store.root, mode)
     if mode is Mode.INCREMENTAL:
-        delivery = read_delivery(spark, raw, delivered, date_pattern)
-        warnings = (partial(warn_of_gaps, table, rows) for table, rows in delivery.tables.items())
-        together(spark, partial(_add_delivery, target, zone, delivery, checks, update_existing), *warnings)
+        with Scratch(spark) as scratch:
+            delivery = read_delivery(spark, raw, delivered, date_pattern, scratch.keep)
+            target.create()
+            if update_existing:
+                merge_deliveries(target, zone, delivery, checks)
+            elif refusals := load_deliveries(target, zone, delivery, checks):
+                raise refusals[delivered]
         return RunResult(mode, reused_cleaned=False)
 
     # A repeated lookup row repeats a store. Unless the key check may refuse that, it must not happen.
@@ -95,20 +100,23 @@ def run_etl(
 
 
 def read_delivery(
-    spark: SparkSession, raw: object, day: datetime.date | None = None, date_pattern: str | None = None
+    spark: SparkSession,
+    raw: object,
+    day: datetime.date | None = None,
+    date_pattern: str | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> Deliveries:
-    """A folder of raw CSV datasets as a cleaned and typed delivery, in which later rows win."""
+    """A folder of raw CSV datasets as a cleaned and typed delivery, in which later rows win.
+
+    A load reads a delivery's key columns several times, so the text is parsed once and stored by `keep`.
+    """
     datasets = read_raw_extract(spark, raw)
     text = {table: datasets[table.dataset] for table in STAR}
     cleaned = clean(text, one_name_per_spelling(datasets[CITY_LOOKUP]), date_pattern)
-    return Deliveries.one(day, {table: conform(rows, table) for table, rows in cleaned.items()})
 
+    def parse(table: Table) -> DataFrame:
+        rows = keep(conform(cleaned[table], table))
+        warn_of_gaps(table, rows)
+        return rows
 
-def _add_delivery(
-    warehouse: Warehouse, zone: CleanedZone, delivery: Deliveries, checks: Checks, update_existing: bool
-) -> None:
-    warehouse.create()
-    if update_existing:
-        merge_deliveries(warehouse, zone, delivery, checks)
-    elif refusals := load_deliveries(warehouse, zone, delivery, checks):
-        raise refusals[delivery.days[0]]
+    return Deliveries.one(day, for_each(spark, STAR, parse))
