@@ -9,6 +9,7 @@ from tests.odd_extract import write_extract
 from tests.support import assert_matches_sql, rows_of
 from tillhouse.plans import deliveries, incremental
 from tillhouse.plans.deliveries import Deliveries
+from tillhouse.plans.maintenance import compact
 from tillhouse.plans.quarantine import load_sound_rows
 from tillhouse.queries import kpi, loads
 from tillhouse.queries.catalog import sql_of
@@ -16,6 +17,7 @@ from tillhouse.queries.workspace import opening_warehouse
 from tillhouse.schema import PRODUCTS, SALES
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.warehouse import LEDGER
 
 DAYS = [datetime.date(2024, 1, day) for day in range(1, 8)]
 
@@ -91,3 +93,8 @@ def test_a_row_by_row_load_resumes_without_judging_a_delivery_twice(spark, week_
     assert_matches_sql(warehouse.ledger().drop("delivered"), sql_of(loads.incremental_load_quarantine), week_dir)
     assert rows_of(warehouse.quarantine().select("id", "reason")) == [(None, "null_key")]
     assert warehouse.store.version == 1 + len(DAYS)
+
+    records = rows_of(warehouse.ledger()), rows_of(warehouse.quarantine())
+    compact(warehouse)
+    assert (rows_of(warehouse.ledger()), rows_of(warehouse.quarantine())) == records
+    assert len(warehouse.store.paths(LEDGER)) == 1

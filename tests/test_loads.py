@@ -16,7 +16,7 @@ from tillhouse.cli import main
 from tillhouse.operators.cleaning import clean
 from tillhouse.plans.checks import Checks, LoadRefused
 from tillhouse.plans.deliveries import Deliveries
-from tillhouse.plans.incremental import commit_delivery, stage_deliveries
+from tillhouse.plans.incremental import commit_delivery, load_deliveries, stage_deliveries
 from tillhouse.plans.maintenance import compact
 from tillhouse.plans.merge import merge_into
 from tillhouse.plans.partners import load_partner_extracts, open_bundle, replace_products
@@ -237,6 +237,16 @@ def test_compaction_changes_no_row(site):
     assert site.sale_ids() == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_compacting_recent_loads_leaves_the_history_alone_and_the_zone_in_step(spark, site):
+    history = site.warehouse.store.paths(SALES.name)
+    for key in (6, 7):
+        sale = Deliveries.one(DAY, {SALES: feed(spark, SALES, [(1, key, 20230101, 1, 1, 1, "1")])})
+        load_deliveries(site.warehouse, None, sale, Checks.SKIP)
+    compact(site.warehouse, site.zone, recent_only=True)
+    assert site.warehouse.store.paths(SALES.name)[:-1] == history
+    assert site.sale_ids() == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_the_sales_of_a_refused_product_are_quarantined_with_their_values(spark, site):
     rows = {
         PRODUCTS: [(1, 5, "x" * 101, None, None, None, None)],

@@ -135,7 +135,7 @@ def _reset(options: Options) -> None:
 def _compact(options: Options) -> None:
     """Cluster the tables anew and print the folders no longer in use."""
     warehouse = _warehouse(options)
-    compact(warehouse)
+    compact(warehouse, CleanedZone(warehouse.spark, options.cleaned) if options.cleaned else None, options.recent)
     print(*warehouse.store.unused_folders(), sep="\n")
 
 
@@ -228,7 +228,10 @@ def _parser() -> argparse.ArgumentParser:
     partners.add_argument("--tables", required=True, help="the folder of the partners' tables")
 
     command("reset", _reset, stored, views)
-    command("compact", _compact, stored, views)
+
+    upkeep = command("compact", _compact, stored, views)
+    upkeep.add_argument("--cleaned", help="a cleaned zone to bring up to date first")
+    upkeep.add_argument("--recent", action="store_true", help="rewrite only what was appended since the last time")
 
     copy = command("mirror", _mirror, stored)
     copy.add_argument("--url", required=True, help="the database's JDBC URL")

@@ -1,23 +1,45 @@
 """Upkeep of a warehouse that has taken many small loads."""
 
-from collections.abc import Iterable
+from functools import partial
 
+from tillhouse.plans.preprocess import extend_zone, mark_in_step
 from tillhouse.plans.publish import publish_views
 from tillhouse.schema import STAR, Table
-from tillhouse.session import for_each
+from tillhouse.session import together
+from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.store import Staged
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import LEDGER, QUARANTINE, Warehouse
 
 
-def compact(warehouse: Warehouse, tables: Iterable[Table] = STAR) -> None:
-    """Rewrite tables into large, clustered files in one commit, changing no row and no lineage.
+def compact(warehouse: Warehouse, zone: CleanedZone | None = None, recent_only: bool = False) -> None:
+    """Rewrite the tables into large, clustered files in one commit, changing no row and no lineage.
 
-    Appends and merges leave small files whose ranges overlap, so filtered reads skip less and less. Let an
-    interrupted incremental load finish first: afterwards its rows can no longer be told from older ones.
+    Appends and merges leave small files whose ranges overlap, so filtered reads skip less and less.
+
+    Args:
+        zone: a cleaned zone to extend first. Afterwards the rows that it lacks can't be told from older ones.
+        recent_only: rewrite just what was appended since a table was last replaced, merged into or compacted.
+            The cost is then that of those loads, not of the history. Ledger and quarantine are left as they are.
     """
+    store = warehouse.store
+    if zone is not None:
+        extend_zone(zone, warehouse)
+    tables = [table for table in STAR if store.has(table.name)]
+    chosen = {table: warehouse.added_paths(table) if recent_only else store.paths(table.name) for table in tables}
+    chosen = {table: paths for table, paths in chosen.items() if paths}
+    records = {} if recent_only else {LEDGER: warehouse.ledger(), QUARANTINE: warehouse.quarantine()}
+    records = {name: rows for name, rows in records.items() if store.has(name)}
 
     def rewrite(table: Table) -> Staged:
-        return warehouse.stage(table, warehouse.read(table, lineage=True), cluster=True)
+        return warehouse.stage(table, warehouse.read(table, lineage=True, paths=chosen[table]), cluster=True)
 
-    warehouse.store.commit(replace=for_each(warehouse.spark, tables, rewrite).values())
+    staged = together(
+        warehouse.spark,
+        *(partial(rewrite, table) for table in chosen),
+        *(partial(store.stage, name, rows) for name, rows in records.items()),
+    )
+    others = {table.name: sorted(set(store.paths(table.name)) - set(paths)) for table, paths in chosen.items()}
+    version = store.commit(append=staged, keep=others | dict.fromkeys(records, ()))
+    if zone is not None:
+        mark_in_step(zone, version)
     publish_views(warehouse)

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import clean, one_name_per_spelling, warn_of_gaps
 from tillhouse.operators.versions import new_rows
 from tillhouse.schema import CITY_LOOKUP, STAR, Table
-from tillhouse.session import for_each
+from tillhouse.session import for_each, together
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.csv_files import read_raw_extract
 from tillhouse.sources.store import Staged
@@ -48,12 +49,9 @@ def preprocess(
 
 def overwrite_zone(zone: CleanedZone, cleaned: Mapping[Table, DataFrame]) -> None:
     """Replace cleaned datasets in one commit, warning of stores without a city and of unreadable dates."""
-
-    def stage(table: Table) -> Staged:
-        warn_of_gaps(table, cleaned[table])
-        return zone.stage(table, cleaned[table])
-
-    staged = for_each(zone.spark, cleaned, stage).values()
+    writes = [partial(zone.stage, table, rows) for table, rows in cleaned.items()]
+    warnings = [partial(warn_of_gaps, table, rows) for table, rows in cleaned.items()]
+    staged = together(zone.spark, *writes, *warnings)[: len(writes)]
     zone.store.commit(replace=staged, empty=zone.no_corrections(cleaned), progress={_IN_STEP_WITH: None})
 
 
@@ -86,5 +84,5 @@ def extend_zone(zone: CleanedZone, warehouse: Warehouse) -> None:
             rows = new_rows(rows, zone.read(table), table.key)
         return zone.stage(table, rows)
 
-    grown = [table for table in STAR if warehouse.has_grown(table, since=last_in_step or 0)]
+    grown = [table for table in STAR if warehouse.added_paths(table, since=last_in_step or 0)]
     zone.store.commit(append=for_each(zone.spark, grown, stage).values(), progress={_IN_STEP_WITH: version})

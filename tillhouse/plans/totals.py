@@ -59,6 +59,7 @@ class LiveTotals:
     def _apply_parts(self, batch: DataFrame, n_parts: int) -> None:
         store, groups = self._store, [PART, *self._by]
         entries = store.stage_parts(self._journal, self._newer_versions(with_key(batch, SALES.key)), n_parts)
+        # A write moves `part_no` into its folder names, so the entries carry a copy of it as `step`.
         signed = store.read_staged(*entries).selectExpr(
             f"step AS {PART}", "stack(2, 1, sale, -1, replaced) AS (sign, counted)"
         )

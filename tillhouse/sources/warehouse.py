@@ -37,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.store = TableStore(spark, root)
+        # The KPI views follow the tables' views by name, so a series of commits defines them only once.
         self.has_kpi_views = False
 
     def create(self) -> None:
@@ -80,11 +81,13 @@ class Warehouse:
 
     def added(self, table: Table, since: int = 0) -> DataFrame:
         """The rows appended since a version and since the table was last rewritten, with their lineage."""
-        return self.read(table, lineage=True, paths=self._added_paths(table, since))
+        return self.read(table, lineage=True, paths=self.added_paths(table, since))
 
-    def has_grown(self, table: Table, since: int = 0) -> bool:
-        """Whether `added` has any rows. Runs no Spark job."""
-        return bool(self._added_paths(table, since))
+    def added_paths(self, table: Table, since: int = 0) -> list[str]:
+        """Where the `added` rows are; nothing if there are none. Runs no Spark job."""
+        if not self.store.has(table.name):
+            return []
+        return self.store.paths(table.name, max(since, self.store.rewritten_at(table.name)))
 
     def stage(self, table: Table, rows: DataFrame, cluster: bool = False) -> Staged:
         """Write rows in the table's sort order, which gives Parquet's statistics the role of indexes.
@@ -122,11 +125,6 @@ class Warehouse:
         schema = struct_of(types)
         return self.store.read(name, schema, paths) if self.store.has(name) else no_rows(self.spark, schema)
 
-    def _added_paths(self, table: Table, since: int) -> list[str]:
-        if not self.store.has(table.name):
-            return []
-        return self.store.paths(table.name, max(since, self.store.rewritten_at(table.name)))
-
 
 def _stored_columns(table: Table, rows: DataFrame, *further: str) -> DataFrame:
     """A table's columns and any lineage. `bad_columns` stays for the checks before the commit; readers skip it."""
