@@ -1,6 +1,7 @@
 """Loading partners' extracts. All folders go through the same few jobs, and each stands or falls alone."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from tillhouse.operators.conform import conform
 from tillhouse.operators.constraints import bad_key_blocks, missing_ids
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.versions import latest
+from tillhouse.operators.versions import latest, new_rows
 from tillhouse.plans.publish import refresh_view
 from tillhouse.schema import CITY_LOOKUP, DATES, DIMENSIONS, PRODUCTS, RAW_DATASETS, SALES, STAR, STORES, Table
 from tillhouse.session import for_each
@@ -50,8 +51,9 @@ def open_bundle(lines: DataFrame) -> Bundle:
 def load_partner_extracts(store: TableStore, lines: DataFrame) -> DataFrame:
     """Load each folder into the star schema, all or nothing, and return its `status`.
 
-    The four tables in `store` have a column `folder`, and no file mixes folders. An accepted extract replaces
-    the partner's earlier one; a refused one leaves it in place.
+    Partners are kept apart by `folder`, which leads the key and the sort order of the four tables in `store`. A
+    directory for each would turn many small partners into many small files. An accepted extract replaces the
+    partner's earlier one; a refused one leaves it in place.
     """
     with Scratch(store.spark) as scratch:
         files = CsvLines(lines, scratch.keep)
@@ -76,17 +78,7 @@ def load_partner_extracts(store: TableStore, lines: DataFrame) -> DataFrame:
             _finding(typed[STORES], bad_key=F.col("n_matches") > 1),
             _finding(orphans, orphan=F.lit(True)),
         )
-        accepted = statuses.filter(F.col("status") == "loaded")
-
-        def stage(table: Table) -> Staged:
-            rows = _in_folders(typed[table].select("folder", *table.columns), accepted)
-            apart = rows.withColumn("partner", F.url_encode("folder")).sortWithinPartitions("partner", *table.sort_by)
-            return store.stage(table.name, apart, partition_by=["partner"])
-
-        staged = for_each(store.spark, STAR, stage)
-    earlier = [table.name for table in STAR if store.has(table.name)]
-    of_others = for_each(store.spark, earlier, lambda name: store.split_paths(name, accepted, "folder")[1])
-    store.commit(append=staged.values(), keep=of_others)
+        _replace_folders(store, typed, statuses.filter(F.col("status") == "loaded"))
     return statuses
 
 
@@ -110,6 +102,21 @@ def replace_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return statuses
 
 
+def _replace_folders(store: TableStore, typed: Mapping[Table, DataFrame], accepted: DataFrame) -> None:
+    """Commit the rows of the accepted folders. Only files with earlier rows of theirs are written anew."""
+
+    def rewrite(table: Table) -> tuple[Staged, list[str]]:
+        rows = _in_folders(typed[table].select("folder", *table.columns), accepted)
+        touched, untouched = store.split_paths(table.name, accepted, "folder")
+        if touched:
+            rows = rows.unionByName(new_rows(store.read(table.name, paths=touched), accepted, "folder"))
+        return store.stage(table.name, rows.sortWithinPartitions("folder", *table.sort_by)), untouched
+
+    rewrites = for_each(store.spark, STAR, rewrite).values()
+    keep = {staged.table: untouched for staged, untouched in rewrites if store.has(staged.table)}
+    store.commit(append=[staged for staged, _ in rewrites], keep=keep)
+
+
 def _expected_columns() -> Column:
     """The columns that a file may have; null for a stray file."""
     return F.coalesce(*(F.when(is_file_of(name), F.lit(columns)) for name, columns in RAW_DATASETS.items()))
