@@ -13,6 +13,8 @@ from tillhouse.streaming.runner import AS_FILES_LAND, catch_up
 
 N_BATCHES = 3
 _LINES_PER_PART = 1_000_000
+# Spark lists a landing folder with one task per subfolder, so partners' folders are grouped under this many.
+_SHELVES = 64
 
 
 class Replay:
@@ -57,6 +59,7 @@ def as_csv_files(lines: DataFrame, lines_per_part: int = _LINES_PER_PART) -> Rep
     parts = (
         lookup(filled, materialize(files), "folder", "inner")
         .withColumn("part", F.explode(F.when(F.col("line_id") == F.col("header_id"), every_part).otherwise(one_part)))
+        .withColumn("part", F.col("part") * _SHELVES + F.pmod(F.hash("folder"), _SHELVES))
         .withColumn("batch_no", _dealt("folder"))
         .repartition("folder", "part")
         .sortWithinPartitions("batch_no", "part", "folder", "line_id")
