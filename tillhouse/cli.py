@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.checks import Checks, LoadRefused
-from tillhouse.plans.deliveries import Deliveries
+from tillhouse.plans.deliveries import MOST_PER_PASS, Deliveries
 from tillhouse.plans.incremental import load_deliveries
 from tillhouse.plans.inspection import inspect_raw
 from tillhouse.plans.maintenance import compact
@@ -98,7 +98,7 @@ def _catch_up(options: Options) -> None:
     if options.quarantine:
         load_sound_rows(warehouse, deliveries)
         extend_zone(zone, warehouse)
-    elif refusals := load_deliveries(warehouse, zone, deliveries):
+    elif refusals := load_deliveries(warehouse, zone, deliveries, most_per_pass=options.per_pass):
         raise refusals[min(refusals)]
 
 
@@ -216,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up = command("catch-up", _catch_up, data, cleaned, stored, views)
     catch_up.add_argument("--since", help="leave out the deliveries before this day", **day)
     catch_up.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of refusing all")
+    catch_up.add_argument("--per-pass", type=int, default=MOST_PER_PASS, help="with 1, each delivery is timed alone")
 
     command("rebuild", _rebuild, data, cleaned, stored, views)
 

@@ -1,24 +1,23 @@
 """Segments of stores that sell a similar mix of categories."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.analytics.subtotals import category_subtotals
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import in_ordered_blocks, running_sums, top
 from tillhouse.session import for_each
 from tillhouse.sources.scratch import materialize
 
-# Categories are hashed into this many slots for clustering, so the model's size doesn't depend on the data.
-_SLOTS = 1024
-
 
 def segment_stores(sales: DataFrame, products: DataFrame, n_segments: int = 4, n_starts: int = 3) -> DataFrame:
     """Every selling store with its `segment`, from 1, and the `distance` of its mix from the segment's mean mix.
 
     A store's mix is the fraction of its sales in each non-null category. Segments come from k-means, the best
-    of `n_starts` seeded starts. Distances are computed on the true categories, not on the hashed ones.
+    of `n_starts` seeded starts. If there are no more different mixes than segments, each mix is a segment.
     """
     cells = category_subtotals(sales, products, "storeid").selectExpr("storeid", "category", "n_sales AS n").dropna()
     sizes = cells.groupBy("storeid").agg(F.sum("n").alias("n_sales"))
@@ -47,19 +46,28 @@ def _with_distances(members: DataFrame, segment_sizes: DataFrame) -> DataFrame:
 
 
 def _cluster(mixes: DataFrame, n_segments: int, n_starts: int) -> DataFrame:
-    if mixes.isEmpty():
-        return mixes.select("storeid", F.lit(1).alias("segment"))
-    stores = (
-        mixes.groupBy("storeid", F.pmod(F.hash("category"), _SLOTS).alias("slot"))
-        .agg((F.sum("n") / F.max("n_sales")).alias("share"))
-        .groupBy("storeid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda slot: F.coalesce(F.try_element_at("shares", slot), F.lit(0.0))
+    order = [F.col("category")]
+    places = running_sums(in_ordered_blocks(mixes.select("category").distinct(), order), order, place=F.lit(1))
+    entry = F.struct((F.col("place") - 1).cast("int").alias("index"), "share")
+    profiles = lookup(mixes, materialize(places), "category", "inner").groupBy("storeid").agg(
+        F.sort_array(F.collect_list(entry)).alias("profile"), F.max("place_overall").alias("n_categories")
     )
-    features = array_to_vector(dense).alias("features")
-    vectors = materialize(stores.sortWithinPartitions("storeid").select("storeid", features))
-    models = for_each(mixes.sparkSession, range(n_starts), lambda seed: KMeans(k=n_segments, seed=seed).fit(vectors))
+    features = _sparse_vector(F.col("n_categories"), F.col("profile.index"), F.col("profile.share"))
+    stores = materialize(profiles.sortWithinPartitions("storeid").withColumn("features", features))
+
+    first_profiles = top(stores.select("profile").distinct(), n_segments + 1, [F.col("profile")])
+    if first_profiles.count() <= n_segments:
+        return lookup(stores, materialize(first_profiles), "profile").select("storeid", F.col("place").alias("segment"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_segments, seed=seed, solver="row").fit(stores)
+
+    models = for_each(mixes.sparkSession, range(n_starts), fit)
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).select("storeid", (F.col("prediction") + 1).alias("segment"))
+    return best.transform(stores).select("storeid", (F.col("prediction") + 1).alias("segment"))
+
+
+def _sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    """No SQL function builds a sparse vector, but Spark parses one from the JSON of its stored fields."""
+    fields = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -2,7 +2,8 @@
 
 import datetime
 import logging
-from collections.abc import Iterable
+import time
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from tillhouse.plans.checks import Checks, LoadRefused, Violation
 from tillhouse.plans.deliveries import MOST_PER_PASS, Deliveries, winning_rows
 from tillhouse.plans.preprocess import extend_zone
 from tillhouse.plans.publish import publish_views
-from tillhouse.schema import DIMENSIONS, SALES, TABLES, Table
+from tillhouse.schema import DIMENSIONS, SALES, Table
 from tillhouse.session import for_each
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.scratch import Scratch
@@ -38,32 +39,42 @@ class Addition:
 
 
 def load_deliveries(
-    warehouse: Warehouse, zone: CleanedZone | None, deliveries: Deliveries, checks: Checks = Checks.REFUSE
+    warehouse: Warehouse,
+    zone: CleanedZone | None,
+    deliveries: Deliveries,
+    checks: Checks = Checks.REFUSE,
+    most_per_pass: int = MOST_PER_PASS,
 ) -> Refusals:
     """Commit the deliveries in order, publishing the views after each, and extend the cleaned zone if there is one.
 
     Every row must have its id and every sale its date; the new rows must also fit their columns and name stored
     or delivered dimension rows. Returns the deliveries that were refused, which leave no trace. A run that stopped
     at any point is made good by running it again, and a repeated delivery adds nothing.
+
+    Up to `most_per_pass` deliveries share one pass over the stored ids, which changes neither rows nor refusals.
+    The log's `seconds` is what a table took in the pass, and `n_in_pass` how many shared it; 1 times each alone.
     """
-    refusals = _refuse_at_sight(deliveries) if checks is Checks.REFUSE and len(deliveries.days) > 1 else {}
-    pending, pass_size = [day for day in deliveries.days if day not in refusals], MOST_PER_PASS
+    refusals, pending, pass_size = {}, list(deliveries.days), most_per_pass
+    doomed = _failing_at_sight(deliveries.only(pending[:-1])) if checks is Checks.REFUSE else set()
     while pending:
-        staged = stage_deliveries(warehouse, deliveries.only(pending[:pass_size]), checks)
+        staged = stage_deliveries(warehouse, deliveries.only(pending[:pass_size]), checks, doomed)
         pass_size = 1
         for position, additions in enumerate(staged):
             day = pending.pop(0)
             try:
                 checks.enforce(violation for addition in additions for violation in addition.violations)
             except LoadRefused as refusal:
-                # The later ones were staged on top of this one's ids, so they go into the next pass again.
                 refusals[day] = refusal
-                _discard(staged[position:])
+                _discard([additions])
+                if day in doomed:
+                    continue
+                # The later ones were staged on top of this one's ids, so they go into the next pass again.
+                _discard(staged[position + 1 :])
                 break
             commit_delivery(warehouse, additions)
             publish_views(warehouse)
             # Passes grow only with success, so a run of refusals never stages the same rows over and over.
-            pass_size = min(pass_size + 2, MOST_PER_PASS)
+            pass_size = min(pass_size + 2, most_per_pass)
 
     for day, refusal in refusals.items():
         logger.error("the delivery of %s was refused: %s", day, refusal)
@@ -73,28 +84,39 @@ def load_deliveries(
 
 
 def stage_deliveries(
-    warehouse: Warehouse, deliveries: Deliveries, checks: Checks = Checks.REFUSE
+    warehouse: Warehouse, deliveries: Deliveries, checks: Checks = Checks.REFUSE, doomed: Collection[datetime.date] = ()
 ) -> list[tuple[Addition, ...]]:
-    """Write the new rows of each delivery, as if all before it were accepted, without making them visible.
+    """Write the new rows of each delivery, as if all before it but the `doomed` were accepted, without showing them.
 
     The last row of an id wins. Each table takes one write, which checks and counts as it goes.
     """
+    days = deliveries.days
+    hopeful = [day for day in days if day not in doomed]
+    loads = F.col("delivered").isin(hopeful) if doomed else None
+
+    def stage_dimension(table: Table) -> list[Addition]:
+        return _stage_table(warehouse, deliveries, table, deliveries.rows(table), loads, time.monotonic())
 
-    def stage(table: Table, rows: DataFrame) -> list[Addition]:
-        return _stage_table(warehouse, deliveries, table, rows)
+    def checked_sales(judged: list[datetime.date | None], scratch: Scratch) -> DataFrame:
+        """The sales of some deliveries, against the dimension rows of these and of the hopeful ones before them."""
+        parts = [no for no, day in enumerate(days[: days.index(judged[-1]) + 1]) if day in hopeful or day in judged]
 
-    def listings(table: Table) -> DataFrame:
-        new_rows = [warehouse.store.read_staged(*(part.staged for part in staged[table]))] if table in staged else []
-        return union_all([warehouse.read(table), *new_rows])
+        def listings(table: Table) -> DataFrame:
+            new = [warehouse.store.read_staged(*(staged[table][no].staged for no in parts))] if table in staged else []
+            return union_all([warehouse.read(table), *new])
 
-    dimensions = [table for table in DIMENSIONS if table in deliveries.tables]
-    staged = for_each(warehouse.spark, dimensions, lambda table: stage(table, deliveries.rows(table)))
+        sales = deliveries.rows(SALES)
+        sales = sales if len(judged) == len(days) else sales.filter(F.col("delivered").isin(judged))
+        return flag_orphans(sales, {table: listings(table) for table in DIMENSIONS}, scratch.keep, by_day=True)
+
+    staged = for_each(warehouse.spark, [table for table in DIMENSIONS if table in deliveries.tables], stage_dimension)
     if SALES in deliveries.tables:
         with Scratch(warehouse.spark) as scratch:
-            sales = deliveries.rows(SALES)
+            started, sales = time.monotonic(), deliveries.rows(SALES)
             if checks is not Checks.SKIP:
-                sales = flag_orphans(sales, {table: listings(table) for table in DIMENSIONS}, scratch.keep, by_day=True)
-            staged[SALES] = stage(SALES, sales)
+                groups = [hopeful, *([day] for day in days if day in doomed)]
+                sales = union_all(checked_sales(group, scratch) for group in groups if group)
+            staged[SALES] = _stage_table(warehouse, deliveries, SALES, sales, loads, started)
     return list(zip(*staged.values()))
 
 
@@ -115,20 +137,24 @@ def _rules_for_every_row(table: Table) -> dict[str, Column]:
     return rules | {"null dateid": F.col("dateid").isNull()} if table is SALES else rules
 
 
-def _refuse_at_sight(deliveries: Deliveries) -> Refusals:
-    """The deliveries that fail whatever is stored. Parquet counts its nulls, so this reads next to nothing."""
+def _failing_at_sight(deliveries: Deliveries) -> set[datetime.date]:
+    """The deliveries that fail whatever is stored, so that later ones need not wait for their verdict.
+
+    Parquet counts its nulls, so this reads next to nothing.
+    """
+    if not deliveries.days:
+        return set()
     faults = union_all(
-        rows.filter(broken).select("delivered", F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule"))
+        rows.filter(broken).select("delivered")
         for table, rows in deliveries.tables.items()
-        for rule, broken in _rules_for_every_row(table).items()
+        for broken in _rules_for_every_row(table).values()
     )
-    violations = {}
-    for day, table_name, rule, n_rows in sorted(faults.groupBy(*faults.columns).count().collect()):
-        violations.setdefault(day, []).append(Violation(TABLES[table_name], rule, n_rows))
-    return {day: LoadRefused(found) for day, found in violations.items()}
+    return {row.delivered for row in faults.distinct().collect()}
 
 
-def _stage_table(warehouse: Warehouse, deliveries: Deliveries, table: Table, rows: DataFrame) -> list[Addition]:
+def _stage_table(
+    warehouse: Warehouse, deliveries: Deliveries, table: Table, rows: DataFrame, loads: Column | None, started: float
+) -> list[Addition]:
     is_new, n_copies = F.col("is_new"), F.col("n_copies")
     faulty_copies = {rule: F.count_if(broken) for rule, broken in _rules_for_every_row(table).items()}
     rules = {rule: F.col(rule) for rule in faulty_copies} | {"bad value": is_new & bad_columns(table, rows).isNotNull()}
@@ -136,10 +162,10 @@ def _stage_table(warehouse: Warehouse, deliveries: Deliveries, table: Table, row
         rules["unknown dimension id"] = is_new & F.col("orphan")
 
     stored_ids = deliveries.stored_ids(table, warehouse.read(table))
-    winners = winning_rows(rows, stored_ids, n_copies=F.count("*"), **faulty_copies)
+    winners = winning_rows(rows, stored_ids, loads, n_copies=F.count("*"), **faulty_copies)
     tally = PartTally(len(deliveries.days), read=n_copies, new=F.when(is_new, n_copies), **rules)
     parts = warehouse.stage_parts(table, tally.watch(winners).filter(is_new), len(deliveries.days))
-    all_read = sum(counts["read"] for counts in tally)
+    seconds = time.monotonic() - started
 
     def addition(day: datetime.date | None, staged: Staged, counts: dict[str, int]) -> Addition:
         log = {
@@ -150,8 +176,8 @@ def _stage_table(warehouse: Warehouse, deliveries: Deliveries, table: Table, row
             "rows_skipped": counts["read"] - counts["null key"] - counts["new"],
             "rows_repeated": counts["new"] - staged.n_rows,
             "rows_written": staged.n_rows,
-            # Deliveries that were written together share the time by their rows.
-            "seconds": staged.seconds * counts["read"] / max(all_read, 1),
+            "seconds": seconds,
+            "n_in_pass": len(deliveries.days),
         }
         return Addition(staged, [Violation(table, rule, counts[rule]) for rule in rules], log)
 

@@ -79,10 +79,10 @@ def incremental_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivery unchecked; the log's rows read, skipped and written, and seconds, per table."""
+    """Load the deliveries one by one, unchecked; the log's rows read, skipped and written, and seconds, per table."""
     warehouse, deliveries = _opening_and_deliveries(Extract(spark, data_dir), standard_cities=False)
-    load_deliveries(warehouse, None, deliveries, Checks.SKIP)
-    return warehouse.load_log().filter(F.col("rows_read") > 0).drop("version")
+    load_deliveries(warehouse, None, deliveries, Checks.SKIP, most_per_pass=1)
+    return warehouse.load_log().filter(F.col("rows_read") > 0).drop("version", "n_in_pass")
 
 
 def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:

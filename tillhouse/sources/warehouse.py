@@ -22,7 +22,13 @@ _DELIVERED_ROW_TYPES = {"table_name": TEXT, "delivered": DATE, "row_no": ID, "id
 _MAX_PUSHED_IDS = 2000
 
 LOAD_COUNTS = ("rows_read", "rows_null_key", "rows_skipped", "rows_repeated", "rows_written", "rows_after")
-_LOG_TYPES = {"delivered": DATE, "table_name": TEXT, **dict.fromkeys(LOAD_COUNTS, ID), "seconds": DoubleType()}
+_LOG_TYPES = {
+    "delivered": DATE,
+    "table_name": TEXT,
+    **dict.fromkeys(LOAD_COUNTS, ID),
+    "seconds": DoubleType(),
+    "n_in_pass": ID,
+}
 
 
 class Warehouse:
