@@ -26,6 +26,21 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def is_record(line: Column, max_fields: int) -> Column:
+    """Whether a line is well quoted and has at most `max_fields` fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{max_fields - 1}}}+\z")
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a quoted field that was open before this line is closed after it, or the other way round."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def header_names(line: Column) -> Column:
+    """The lower-cased names in a header line; null if its quoting is broken."""
+    return F.when(is_well_quoted(line), F.transform(split_fields(line), lambda name: F.lower(unquote(name))))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a well-quoted line, inner quotes still doubled. Lines without quotes take a plain split."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CONTENT_AFTER_COMMA), 1)

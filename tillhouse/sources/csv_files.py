@@ -7,20 +7,34 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import is_well_quoted, null_if_token, split_fields
-from tillhouse.functions.numerals import is_numeral, to_number
-from tillhouse.functions.text import named
+from tillhouse.functions.csv_fields import has_odd_quotes, header_names, is_record, is_well_quoted, split_fields
+from tillhouse.functions.numerals import to_number
+from tillhouse.functions.text import first_name_where, named
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import running_sums
 from tillhouse.schema import ID, RAW_DATASETS, SALES, TEXT, struct_of
-from tillhouse.session import for_each
+from tillhouse.session import for_each, together
+from tillhouse.sources.csv_lines import field_at
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 # RFC 4180 in both directions: quotes are doubled, not escaped, and padding is part of a field.
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_RAGGED = "_ragged_record"
 _MALFORMED = "malformed record"
+# With these options Spark's CSV reader checks and drops each file's header, but leaves the lines whole.
+_WHOLE_LINES = {
+    **CSV_FORMAT,
+    "sep": "\ufffe",
+    "quote": "",
+    "enforceSchema": False,
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": "_line_with_sep",
+}
+_REAL_NUMBER = r"(?i)\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity) *+\z"
+_FLAGS = ("true", "false")
 
 
 class UnreadableDataset(ValueError):
@@ -33,11 +47,7 @@ def is_input_fault(failure: Exception) -> bool:
 
 
 def may_span_lines(dataset: str) -> bool:
-    """Whether a dataset has free text, in which a quoted line break may occur.
-
-    Spark can't split such a file, so a large one should come as a folder of parts. Sales are all numbers,
-    and a single sales file of any size is read in parallel.
-    """
+    """Whether a dataset has free text, in which a quoted line break may occur. Sales are all numbers."""
     return dataset != SALES.dataset
 
 
@@ -49,34 +59,84 @@ def file_order() -> Column:
 def read_csv(spark: SparkSession, path: object, multiline: bool = False) -> DataFrame:
     """A dataset's fields as text under their lower-cased header names, and their file order in `row_no`.
 
-    Null tokens become null and short records are padded with nulls. A record with too many fields, or a
-    part file with another header, fails the job that reads it: either would put values in wrong columns.
+    The first of equal names counts, null tokens become null and short records are padded with nulls. Broken
+    quoting, too many fields or a part file with another header fail the job that reads them: each would put
+    values in wrong columns. A file of any size is read in parallel.
+
+    Args:
+        multiline: allow line breaks in quoted fields, at the price of a scan that looks for them.
     """
     if not Location(spark, path).exists():
         raise UnreadableDataset(f"{path} does not exist")
-    options = {**CSV_FORMAT, "multiLine": multiline}
-    names = [name.lower() for name in spark.read.options(**options).csv(str(path)).columns]
-    if not names:
-        raise UnreadableDataset(f"{path} has no header")
-
-    checked = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED}
-    schema = struct_of(dict.fromkeys([*names, _RAGGED], TEXT))
-    records = spark.read.options(**options, **checked).schema(schema).csv(str(path))
-    ragged = F.col(_RAGGED)
-    malformed = ~is_well_quoted(ragged) | (F.size(split_fields(ragged)) > len(names))
-    # Naming the first field also keeps a data column in every scan; Spark won't read the raw record alone.
-    refusal = F.raise_error(F.format_string(f"{_MALFORMED} %s in %s: %s", named(names[0]), F.lit(str(path)), ragged))
-    sound = records.filter(F.when(ragged.isNotNull() & malformed, refusal).otherwise(True))
-    return sound.select(*(null_if_token(named(name)).alias(name) for name in names), file_order().alias("row_no"))
+    text, line = spark.read.text(str(path)), F.col("value")
+    header, has_line_breaks = together(
+        spark,
+        text.filter(F.trim(line) != "").select(line, header_names(line).alias("names")).first,
+        lambda: multiline and text.filter(has_odd_quotes(line)).first() is not None,
+    )
+    if header is None or header.names is None:
+        raise UnreadableDataset(f"{path} has no header that can be read")
+
+    records = (_joined_records if has_line_breaks else _line_records)(spark, str(path), header.value)
+    record = F.col("record")
+    sound = records.filter(_or_refuse(is_record(record, len(header.names)), path, record))
+    columns = (field_at(F.lit(header.names.index(name))).alias(name) for name in dict.fromkeys(header.names))
+    return sound.withColumn("fields", split_fields(record)).select(*columns, "row_no")
+
+
+def _or_refuse(is_sound: Column, path: object, record: Column) -> Column:
+    refusal = F.raise_error(F.concat(F.lit(f"{_MALFORMED} in {path}: "), F.left(record, F.lit(200))))
+    return F.when(is_sound, True).otherwise(refusal)
+
+
+def _line_records(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """The `record` and `row_no` of each data line."""
+    columns = [header, _WHOLE_LINES["columnNameOfCorruptRecord"]]
+    lines = spark.read.options(**_WHOLE_LINES).schema(struct_of(dict.fromkeys(columns, TEXT))).csv(path)
+    return lines.select(F.coalesce(*map(named, reversed(columns))).alias("record"), file_order().alias("row_no"))
+
+
+def _joined_records(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """Like `_line_records`, where records may span lines.
+
+    A line starts inside a quoted field if the lines before it hold an odd number of quotes. That number is a
+    running sum, so no task needs a whole file.
+    """
+    line, is_odd, record = F.col("value"), F.col("is_odd"), F.col("record")
+    lines = spark.read.text(path, lineSep="\n").select(line, file_order().alias("row_no"))
+    place = {"file": F.col("row_no.file_path"), "block": F.col("row_no.file_block_start")}
+    lines = materialize(lines.withColumns({**place, "is_odd": has_odd_quotes(line).cast("int")}))
+    counted = running_sums(lines, ["row_no.row"], ["file"], n_odd=is_odd)
+
+    n_before = F.col("n_odd") - is_odd
+    starts_inside, ends_inside = n_before % 2 == 1, F.col("n_odd") % 2 == 1
+    part = F.when(ends_inside, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
+    completed = F.concat_ws("", F.when(starts_inside, '"'), part, F.when(ends_inside, '"'))
+    is_closed_later = ~ends_inside | (F.col("n_odd") < F.col("n_odd_overall"))
+    parts = counted.filter(_or_refuse(is_well_quoted(completed) & is_closed_later, path, line))
+    stretch = F.when(starts_inside | ends_inside, F.shiftright(n_before, 1))
+    parts = materialize(parts.select("file", "row_no", part.alias("record"), stretch.alias("stretch")))
+
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", record)))["record"], "\n").alias("record")
+    joined = parts.dropna(subset="stretch").groupBy("file", "stretch").agg(F.min("row_no").alias("row_no"), whole)
+    single = parts.filter(F.col("stretch").isNull() & (F.trim(record) != ""))
+    headers = materialize(single.groupBy("file").agg(F.min("row_no").alias("header_no")))
+    is_same_header = _or_refuse(header_names(record) == header_names(F.lit(header)), path, record)
+    is_data = F.when(F.col("row_no") > F.col("header_no"), True).otherwise(~is_same_header)
+    return lookup(single.unionByName(joined), headers, "file").filter(is_data).select(record, "row_no")
 
 
 def infer_types(text: DataFrame) -> DataFrame:
-    """Type the columns of an unknown file by all their values: bigint, else double, else text."""
+    """Type the columns of an unknown file by all their values: bigint, else double, else boolean, else text."""
 
     def narrowest_type(value: Column) -> Column:
-        is_whole = ~value.contains(".") & to_number(value, ID).isNotNull()
-        all_numerals = F.count_if(is_numeral(value)) == F.nullif(F.count(value), F.lit(0))
-        return F.when(all_numerals, F.when(F.count_if(is_whole) == F.count(value), "bigint").otherwise("double"))
+        fits = {
+            "bigint": ~value.contains(".") & to_number(value, ID).isNotNull(),
+            "double": value.rlike(_REAL_NUMBER),
+            "boolean": F.lower(value).isin(*_FLAGS),
+        }
+        n_values = F.nullif(F.count(value), F.lit(0))
+        return first_name_where({kind: F.count_if(condition) == n_values for kind, condition in fits.items()})
 
     types = text.agg(*(narrowest_type(named(name)) for name in text.columns)).first()
     return text.select(*(named(name).cast(kind or "string") for name, kind in zip(text.columns, types)))

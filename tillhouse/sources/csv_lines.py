@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import is_well_quoted, null_if_token, split_fields, unquote
+from tillhouse.functions.csv_fields import header_names, is_well_quoted, null_if_token, split_fields, unquote
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import RAW_DATASETS
 
@@ -38,12 +38,11 @@ class CsvLines:
     def __init__(self, lines: DataFrame, keep: Callable[[DataFrame], DataFrame]):
         """`keep` stores the headers, which every later step needs, for as long as the caller will use them."""
         self._lines = lines
-        header, filled_id = F.col("header"), F.when(F.col("line") != "", F.col("line_id"))
+        filled_id = F.when(F.col("line") != "", F.col("line_id"))
         first_lines = lines.groupBy(*FILE).agg(
             F.min(filled_id).alias("header_id"), F.min_by("line", filled_id).alias("header")
         )
-        names = F.when(is_well_quoted(header), F.transform(split_fields(header), lambda name: F.lower(unquote(name))))
-        self.headers = keep(first_lines.select(*FILE, "header_id", names.alias("names")))
+        self.headers = keep(first_lines.select(*FILE, "header_id", header_names(F.col("header")).alias("names")))
 
     def records(self, *of_header: str) -> DataFrame:
         """The data lines, with their `fields`, whether they are `malformed`, and SQL expressions `of_header`.
