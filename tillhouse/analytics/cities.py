@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.subtotals import subtotals, with_sales_at_stake
 from tillhouse.functions.money import sales_totals
 from tillhouse.functions.text import normalize
-from tillhouse.operators.cleaning import one_name_per_spelling, standardize_cities
+from tillhouse.operators.cleaning import one_name_per_spelling, standardize_cities, unmapped_cities
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.graphs import connected_components, follow_chains
 from tillhouse.operators.joins import lookup
@@ -16,11 +16,7 @@ from tillhouse.sources.scratch import materialize
 
 def unmapped_stores(stores: DataFrame, cities: DataFrame, sales: DataFrame) -> DataFrame:
     """The stores that match no lookup row, or one without a standard name, with the sales that this affects."""
-    spellings = cities.groupBy(F.col("rawcity").alias("city")).agg(
-        F.every(F.col("standardcity").isNotNull()).alias("mapped")
-    )
-    unmapped = lookup(stores, spellings, "city", match_nulls=True).filter(~F.col("mapped").eqNullSafe(True))
-    described = unmapped.select("storeid", "storename", "region", F.col("city").alias("raw_city"))
+    described = unmapped_cities(stores, cities).selectExpr("storeid", "storename", "region", "city AS raw_city")
     return with_sales_at_stake(described, sales, "storeid")
 
 

@@ -15,6 +15,7 @@ from tillhouse.plans.checks import Checks, LoadRefused
 from tillhouse.plans.deliveries import MOST_PER_PASS, Deliveries
 from tillhouse.plans.incremental import load_deliveries
 from tillhouse.plans.inspection import inspect_raw
+from tillhouse.plans.load_warnings import LOAD_WARNINGS, record_warnings, stored_warnings
 from tillhouse.plans.maintenance import compact
 from tillhouse.plans.partners import load_partner_extracts
 from tillhouse.plans.preprocess import extend_zone
@@ -22,7 +23,7 @@ from tillhouse.plans.publish import mirror, publish_views
 from tillhouse.plans.quarantine import load_sound_rows, rebuild
 from tillhouse.plans.run import Mode, run_etl
 from tillhouse.queries.catalog import all_queries
-from tillhouse.schema import TABLES
+from tillhouse.schema import DATES, STORES, TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.csv_files import UnreadableDataset, is_input_fault
@@ -82,6 +83,7 @@ def _load(options: Options) -> None:
         options.mode,
         checks=options.checks,
         update_existing=options.update_existing,
+        cluster=options.cluster,
         date_pattern=options.date_pattern,
         delivered=options.delivered,
         database=options.database,
@@ -95,6 +97,7 @@ def _catch_up(options: Options) -> None:
     wanted = F.col("delivered") >= options.since if options.since else F.lit(True)
     feeds = {table: feed.filter(wanted) for table, feed in extract.feeds().items()}
     deliveries = Deliveries.from_feeds(feeds, extract.city_lookup())
+    record_warnings(zone.notes, feeds[STORES], feeds[DATES], extract.city_lookup())
     if options.quarantine:
         load_sound_rows(warehouse, deliveries)
         extend_zone(zone, warehouse)
@@ -135,7 +138,8 @@ def _reset(options: Options) -> None:
 def _compact(options: Options) -> None:
     """Cluster the tables anew and print the folders no longer in use."""
     warehouse = _warehouse(options)
-    compact(warehouse, CleanedZone(warehouse.spark, options.cleaned) if options.cleaned else None, options.recent)
+    zone = CleanedZone(warehouse.spark, options.cleaned) if options.cleaned else None
+    compact(warehouse, zone, options.recent, options.file_mb and options.file_mb * 2**20)
     print(*warehouse.store.unused_folders(), sep="\n")
 
 
@@ -151,6 +155,8 @@ def _sql(options: Options) -> None:
     warehouse = Warehouse(build_session(), options.warehouse)
     publish_views(warehouse)
     records = {"load_log": warehouse.load_log(), "ledger": warehouse.ledger(), "quarantine": warehouse.quarantine()}
+    if options.cleaned:
+        records[LOAD_WARNINGS] = stored_warnings(CleanedZone(warehouse.spark, options.cleaned).notes)
     for name, rows in records.items():
         rows.createOrReplaceTempView(name)
     _deliver(warehouse.spark.sql(options.statement), options)
@@ -210,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.AUTO)
     load.add_argument("--checks", type=Checks, choices=list(Checks), default=Checks.REFUSE)
     load.add_argument("--update-existing", action="store_true", help="let an incremental run overwrite stored ids")
+    load.add_argument("--cluster", action="store_true", help="let a full run sort the sales into ranges of days")
     load.add_argument("--date-pattern", help="the calendar's date format, if it isn't yyyy-M-d")
     load.add_argument("--delivered", default=datetime.date.today(), help="record new rows under this day", **day)
 
@@ -233,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     upkeep = command("compact", _compact, stored, views)
     upkeep.add_argument("--cleaned", help="a cleaned zone to bring up to date first")
     upkeep.add_argument("--recent", action="store_true", help="rewrite only what was appended since the last time")
+    upkeep.add_argument("--file-mb", type=int, help="the size of file to aim at")
 
     copy = command("mirror", _mirror, stored)
     copy.add_argument("--url", required=True, help="the database's JDBC URL")
@@ -240,7 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--connections", type=int, default=Database.connections)
     copy.add_argument("--kpis-only", action="store_true", help="leave out the four tables")
 
-    command("sql", _sql, stored, result).add_argument("statement")
+    notes = _option("--cleaned", "a cleaned zone, to query its load_warnings too", required=False)
+    command("sql", _sql, stored, notes, result).add_argument("statement")
     command("job", _job, data, result).add_argument("name", choices=all_queries(), metavar="name")
     command("jobs", _jobs)
     return parser

@@ -36,6 +36,14 @@ def one_name_per_spelling(cities: DataFrame) -> DataFrame:
     return latest(cities.select("row_no", "rawcity", "standardcity"), "rawcity")
 
 
+def unmapped_cities(stores: DataFrame, cities: DataFrame) -> DataFrame:
+    """The raw store rows that match no lookup row, or one without a standard name."""
+    spellings = cities.groupBy(F.col("rawcity").alias("city")).agg(
+        F.every(F.col("standardcity").isNotNull()).alias("mapped")
+    )
+    return lookup(stores, spellings, "city", match_nulls=True).filter(~F.col("mapped").eqNullSafe(True)).drop("mapped")
+
+
 def enrich_calendar(calendar: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Parse `date` and add `weeknumber` and `isweekend`. All rows and all other columns stay as they are."""
     day = F.col("date")

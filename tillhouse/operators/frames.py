@@ -21,6 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A hash of a row's values that, unlike Spark's own, also tells which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -32,10 +32,14 @@ _MAX_ID_BLOCKS = 100_000
 _MAX_ID_RANGES = 8
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's size statistic for `rows`; for a plain scan, the size of its files. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's size statistic for `rows` is within its broadcast threshold. Runs no job."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the size of `rows` is within Spark's broadcast threshold."""
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

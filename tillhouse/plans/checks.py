@@ -30,8 +30,8 @@ class Violation:
 class LoadRefused(Exception):
     """A load broke the schema and has changed nothing."""
 
-    def __init__(self, violations: list[Violation]):
-        super().__init__("; ".join(map(str, violations)))
+    def __init__(self, violations: list[Violation], *advice: str):
+        super().__init__("; ".join([*map(str, violations), *advice]))
         self.violations = violations
 
 

@@ -15,18 +15,29 @@ from tillhouse.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def load_full(zone: CleanedZone, warehouse: Warehouse, checks: Checks = Checks.REFUSE) -> None:
+def load_full(
+    zone: CleanedZone,
+    warehouse: Warehouse,
+    checks: Checks = Checks.REFUSE,
+    *,
+    cluster: bool = False,
+    keep_records: bool = False,
+) -> None:
     """Type and check the cleaned datasets, replace all four tables in one commit and publish the views.
 
     Each dataset is parsed once and written once, without a shuffle, so files keep the ranges of ids and days in
     which they were booked. The checks then read only the key columns of what was written.
 
+    Args:
+        cluster: shuffle the rows into ranges of days, so that reads by day skip files whatever order they came in.
+        keep_records: leave ledger and quarantine, as is right if the zone holds every row that they call loaded.
+
     Raises:
         LoadRefused: with `Checks.REFUSE`, if a value, primary key or foreign key breaks the schema.
     """
 
     def stage(table: Table) -> Staged:
-        return warehouse.stage(table, conform(zone.read_text(table), table))
+        return warehouse.stage(table, conform(zone.read_text(table), table), cluster)
 
     warehouse.create()
     staged = for_each(warehouse.spark, STAR, stage)
@@ -43,7 +54,8 @@ def load_full(zone: CleanedZone, warehouse: Warehouse, checks: Checks = Checks.R
         {"table_name": rows.table, "rows_written": rows.n_rows, "rows_after": rows.n_rows, "seconds": rows.seconds}
         for rows in staged.values()
     ]
-    mark_in_step(zone, warehouse.store.commit(replace=staged.values(), log=log))
+    outdated = {} if keep_records else warehouse.no_records()
+    mark_in_step(zone, warehouse.store.commit(replace=staged.values(), empty=outdated, log=log))
     for record in log:
         logger.info("%(table_name)s: replaced by %(rows_written)d rows in %(seconds).2f s", record)
     publish_views(warehouse)

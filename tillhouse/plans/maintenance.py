@@ -1,37 +1,42 @@
 """Upkeep of a warehouse that has taken many small loads."""
 
+import math
 from functools import partial
 
+from tillhouse.operators.joins import size_in_bytes
 from tillhouse.plans.preprocess import extend_zone, mark_in_step
 from tillhouse.plans.publish import publish_views
 from tillhouse.schema import STAR, Table
 from tillhouse.session import together
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.store import Staged
-from tillhouse.sources.warehouse import LEDGER, QUARANTINE, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
-def compact(warehouse: Warehouse, zone: CleanedZone | None = None, recent_only: bool = False) -> None:
+def compact(
+    warehouse: Warehouse, zone: CleanedZone | None = None, recent_only: bool = False, file_bytes: int | None = None
+) -> None:
     """Rewrite the tables into large, clustered files in one commit, changing no row and no lineage.
 
     Appends and merges leave small files whose ranges overlap, so filtered reads skip less and less.
 
     Args:
-        zone: a cleaned zone to extend first. Afterwards the rows that it lacks can't be told from older ones.
+        zone: a cleaned zone to extend first. Without it, the next full run has to write that zone anew.
         recent_only: rewrite just what was appended since a table was last replaced, merged into or compacted.
             The cost is then that of those loads, not of the history. Ledger and quarantine are left as they are.
+        file_bytes: the size of file to aim at; by default each shuffle partition becomes one.
     """
     store = warehouse.store
-    if zone is not None:
-        extend_zone(zone, warehouse)
+    is_level = zone is not None and extend_zone(zone, warehouse)
     tables = [table for table in STAR if store.has(table.name)]
     chosen = {table: warehouse.added_paths(table) if recent_only else store.paths(table.name) for table in tables}
     chosen = {table: paths for table, paths in chosen.items() if paths}
-    records = {} if recent_only else {LEDGER: warehouse.ledger(), QUARANTINE: warehouse.quarantine()}
-    records = {name: rows for name, rows in records.items() if store.has(name)}
+    records = {} if recent_only else warehouse.records()
 
     def rewrite(table: Table) -> Staged:
-        return warehouse.stage(table, warehouse.read(table, lineage=True, paths=chosen[table]), cluster=True)
+        rows = warehouse.read(table, lineage=True, paths=chosen[table])
+        n_files = math.ceil(size_in_bytes(rows) / file_bytes) if file_bytes else None
+        return warehouse.stage(table, rows, cluster=True, n_files=n_files)
 
     staged = together(
         warehouse.spark,
@@ -41,5 +46,5 @@ def compact(warehouse: Warehouse, zone: CleanedZone | None = None, recent_only:
     others = {table.name: sorted(set(store.paths(table.name)) - set(paths)) for table, paths in chosen.items()}
     version = store.commit(append=staged, keep=others | dict.fromkeys(records, ()))
     if zone is not None:
-        mark_in_step(zone, version)
+        mark_in_step(zone, version, is_level)
     publish_views(warehouse)

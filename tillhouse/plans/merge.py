@@ -92,13 +92,14 @@ def merge_deliveries(
             known = {table: union_all([warehouse.read(table), delivered[table]]) for table in DIMENSIONS}
             checks.enforce(find_violations(delivered, known))
         # Rows that an interrupted load still owes the zone can't be told from others once their files are rewritten.
-        extend_zone(zone, warehouse)
+        was_level = extend_zone(zone, warehouse)
 
         changes = {table: with_key(rows, table.key) for table, rows in delivered.items()}
         rewrites = for_each(warehouse.spark, STAR, lambda table: _rewrite(warehouse, table, changes[table])).values()
         keep = {name: paths for rewrite in rewrites for name, paths in rewrite.keep.items()}
         version = warehouse.store.commit(append=[rewrite.staged for rewrite in rewrites], keep=keep)
-        together(warehouse.spark, partial(correct_zone, zone, changes, version), partial(publish_views, warehouse))
+        correct = partial(correct_zone, zone, changes, version, was_level)
+        together(warehouse.spark, correct, partial(publish_views, warehouse))
 
 
 def _rewrite(warehouse: Warehouse, table: Table, changes: DataFrame, sequence: str | None = None) -> _Rewrite:

@@ -6,19 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.cleaning import clean, one_name_per_spelling, warn_of_gaps
-from tillhouse.operators.versions import new_rows
+from tillhouse.operators.cleaning import clean, one_name_per_spelling
+from tillhouse.operators.versions import new_rows, with_key
+from tillhouse.plans.load_warnings import record_file_warnings
 from tillhouse.schema import CITY_LOOKUP, STAR, Table
 from tillhouse.session import for_each, together
-from tillhouse.sources.cleaned_zone import CleanedZone
+from tillhouse.sources.cleaned_zone import CleanedZone, overlay
 from tillhouse.sources.csv_files import read_raw_extract
 from tillhouse.sources.store import Staged
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The warehouse version whose rows the cleaned zone is known to hold; None after it was overwritten.
-_IN_STEP_WITH = "warehouse_version"
+# Two marks of the zone, both None after it was overwritten: the warehouse version up to which appended rows
+# have reached it, and a version of which it held every row. Any rewrite after the latter leaves it behind.
+_EXTENDED_TO = "warehouse_version"
+_LEVEL_WITH = "level_with_version"
 
 
 def preprocess(
@@ -32,6 +35,7 @@ def preprocess(
     """Clean the five raw datasets into the four cleaned ones. Returns whether any work was done.
 
     A complete zone is left alone unless `force` is set; whether the raw files have changed is not checked.
+    Stores left without a city and unreadable dates are logged, and listed in the zone's notes.
 
     Args:
         raw: the folder with the raw CSV datasets.
@@ -43,46 +47,85 @@ def preprocess(
         return False
     datasets = read_raw_extract(zone.spark, raw)
     cities = one_name_per_spelling(datasets[CITY_LOOKUP]) if one_row_per_store else datasets[CITY_LOOKUP]
-    overwrite_zone(zone, clean({table: datasets[table.dataset] for table in STAR}, cities, date_pattern))
+    cleaned = clean({table: datasets[table.dataset] for table in STAR}, cities, date_pattern)
+    warn = partial(record_file_warnings, zone.notes, datasets, None, date_pattern)
+    together(zone.spark, partial(overwrite_zone, zone, cleaned), warn)
     return True
 
 
-def overwrite_zone(zone: CleanedZone, cleaned: Mapping[Table, DataFrame]) -> None:
-    """Replace cleaned datasets in one commit, warning of stores without a city and of unreadable dates."""
-    writes = [partial(zone.stage, table, rows) for table, rows in cleaned.items()]
-    warnings = [partial(warn_of_gaps, table, rows) for table, rows in cleaned.items()]
-    staged = together(zone.spark, *writes, *warnings)[: len(writes)]
-    zone.store.commit(replace=staged, empty=zone.no_corrections(cleaned), progress={_IN_STEP_WITH: None})
+def overwrite_zone(zone: CleanedZone, cleaned: Mapping[Table, DataFrame], level_with: int | None = None) -> None:
+    """Replace cleaned datasets in one commit. `level_with` names a warehouse version whose rows it then all holds."""
+    staged = for_each(zone.spark, cleaned, lambda table: zone.stage(table, cleaned[table]))
+    zone.store.commit(replace=staged.values(), empty=zone.no_corrections(cleaned), progress=_marks(level_with))
 
 
-def correct_zone(zone: CleanedZone, changes: Mapping[Table, DataFrame], version: int) -> None:
-    """Apply the rows whose merge made this version of the warehouse to a zone that was in step before it."""
+def correct_zone(zone: CleanedZone, changes: Mapping[Table, DataFrame], version: int, was_level: bool) -> None:
+    """Apply the rows whose merge made this version of the warehouse to a zone that was extended just before it."""
     staged = for_each(zone.spark, changes, lambda table: zone.stage_corrections(table, changes[table]))
-    zone.store.commit(append=staged.values(), progress={_IN_STEP_WITH: version})
+    zone.store.commit(append=staged.values(), progress=_marks(version, was_level))
 
 
-def mark_in_step(zone: CleanedZone, version: int) -> None:
-    """Record that the zone and this version of the warehouse hold the same rows."""
-    zone.store.commit(progress={_IN_STEP_WITH: version})
+def mark_in_step(zone: CleanedZone, version: int, is_level: bool = True) -> None:
+    """Record that this version of the warehouse has nothing to append to the zone, and whether the zone has it all."""
+    zone.store.commit(progress=_marks(version, is_level))
 
 
-def extend_zone(zone: CleanedZone, warehouse: Warehouse) -> None:
-    """Append to the cleaned datasets the committed warehouse rows that they lack, creating absent ones.
+def extend_zone(zone: CleanedZone, warehouse: Warehouse) -> bool:
+    """Append to the cleaned datasets the rows that were appended to the warehouse, creating absent datasets.
 
     This goes by stored state alone, so it is safe to repeat and makes up for a run that died after its commit.
-    While the zone is in step, the rows to append are those of the later commits and no CSV is read. Only after
-    either side was replaced are they also compared with the dataset's ids.
+    Usually the rows to append are those of the later commits and no CSV is read. Only after either side was
+    replaced are they also compared with the dataset's ids.
+
+    Returns whether the zone now holds every stored row. It doesn't if it missed a rewrite; see `level_zone`.
     """
-    version, last_in_step = warehouse.store.version, zone.store.progress(_IN_STEP_WITH)
-    if version == last_in_step:
-        return
+    version, extended_to = warehouse.store.version, _mark(zone, warehouse, _EXTENDED_TO)
 
     def stage(table: Table) -> Staged:
-        rows = warehouse.added(table, since=last_in_step or 0)
-        in_step = last_in_step is not None and last_in_step >= warehouse.store.rewritten_at(table.name)
-        if zone.has(table) and not in_step:
+        rows = warehouse.added(table, since=extended_to or 0)
+        only_grew = extended_to is not None and extended_to >= warehouse.store.rewritten_at(table.name)
+        if zone.has(table) and not only_grew:
             rows = new_rows(rows, zone.read(table), table.key)
         return zone.stage(table, rows)
 
-    grown = [table for table in STAR if warehouse.added_paths(table, since=last_in_step or 0)]
-    zone.store.commit(append=for_each(zone.spark, grown, stage).values(), progress={_IN_STEP_WITH: version})
+    if version != extended_to:
+        grown = [table for table in STAR if warehouse.added_paths(table, since=extended_to or 0)]
+        zone.store.commit(append=for_each(zone.spark, grown, stage).values(), progress={_EXTENDED_TO: version})
+    return not _missed_rewrites(zone, warehouse)
+
+
+def level_zone(zone: CleanedZone, warehouse: Warehouse) -> None:
+    """Give a complete zone every committed row, so that replacing the warehouse from it loses nothing.
+
+    A dataset that missed a merge or compaction is written anew from the whole table and the ids that only the
+    zone has. Stored values win, unless the zone was cleaned from raw files that have not been loaded yet.
+    """
+    is_newer = _mark(zone, warehouse, _EXTENDED_TO) is None
+    if not is_newer:
+        extend_zone(zone, warehouse)
+
+    def levelled(table: Table) -> DataFrame:
+        sides = zone.read_text(table), with_key(warehouse.read(table), table.key)
+        return overlay(table, *(reversed(sides) if is_newer else sides))
+
+    if behind := _missed_rewrites(zone, warehouse):
+        logger.info("the cleaned zone is behind in %s and is brought level first", behind)
+        version = None if is_newer else warehouse.store.version
+        overwrite_zone(zone, {table: levelled(table) for table in behind}, version)
+
+
+def _missed_rewrites(zone: CleanedZone, warehouse: Warehouse) -> list[Table]:
+    """The tables with rows that appending alone may not have brought to the zone."""
+    store, level_with = warehouse.store, _mark(zone, warehouse, _LEVEL_WITH)
+    filled = [table for table in STAR if store.has(table.name) and store.paths(table.name)]
+    return [table for table in filled if level_with is None or store.rewritten_at(table.name) > level_with]
+
+
+def _mark(zone: CleanedZone, warehouse: Warehouse, name: str) -> int | None:
+    """A mark beyond the warehouse's version was set for another warehouse, and says nothing about this one."""
+    version = zone.store.progress(name)
+    return version if version is not None and version <= warehouse.store.version else None
+
+
+def _marks(version: int | None, is_level: bool = True) -> dict[str, int | None]:
+    return {_EXTENDED_TO: version} | ({_LEVEL_WITH: version} if is_level else {})

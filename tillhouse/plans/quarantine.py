@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import first_name_where
 from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.operators.constraints import flag_orphans, too_long
-from tillhouse.operators.frames import PART, union_all
+from tillhouse.operators.frames import PART, row_hash, union_all
 from tillhouse.operators.joins import lookup, without_keys
 from tillhouse.operators.versions import latest, with_key
 from tillhouse.plans.deliveries import Deliveries, winning_rows
+from tillhouse.plans.load_warnings import record_warnings
 from tillhouse.plans.preprocess import mark_in_step, overwrite_zone
 from tillhouse.plans.publish import publish_views
-from tillhouse.schema import DIMENSIONS, SALES, STAR, Table
+from tillhouse.schema import DATES, DIMENSIONS, SALES, STAR, STORES, Table
 from tillhouse.session import for_each, together
 from tillhouse.sources.cleaned_zone import CleanedZone
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.extract import delivery_days
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.warehouse import LEDGER, QUARANTINE, Warehouse, as_quarantined
 
 _REFUSALS = ("null_key", "too_long", "no_date", "orphan")
@@ -31,10 +33,10 @@ def load_sound_rows(warehouse: Warehouse, deliveries: Deliveries) -> None:
     later row of the delivery), "too_long", "no_date", "orphan" and "loaded". Rows that the schema refuses also
     go to the quarantine. Dimensions come first, so a sale of a refused product is an orphan.
 
-    A day's delivery is judged only once, so a run that stopped can be started again with the same deliveries.
+    A row that the ledger holds with the same day, number and values is not judged again. So a run that stopped
+    can be started again with the same deliveries, and further rows of a day that was already loaded still count.
     """
-    pending = [day for day in deliveries.days if day is None or not warehouse.store.progress(f"judged {day}")]
-    for some in deliveries.only(pending).passes():
+    for some in _not_yet_judged(warehouse, deliveries).passes():
         with Scratch(warehouse.spark) as scratch:
             judged, n_parts = _judge_deliveries(warehouse, some, scratch), len(some.days)
             staged = together(
@@ -43,8 +45,8 @@ def load_sound_rows(warehouse: Warehouse, deliveries: Deliveries) -> None:
                 partial(warehouse.store.stage_parts, LEDGER, _ledger(some, judged), n_parts),
                 partial(warehouse.store.stage_parts, QUARANTINE, _refused_rows(some, judged), n_parts),
             )
-        for day, *parts in zip(some.days, *staged):
-            warehouse.store.commit(append=parts, progress={f"judged {day}": 1})
+        for parts in zip(*staged):
+            warehouse.store.commit(append=parts)
             publish_views(warehouse)
 
 
@@ -55,11 +57,12 @@ def rebuild(
     feeds: Mapping[Table, DataFrame],
     cities: DataFrame,
 ) -> None:
-    """Replace warehouse, quarantine and cleaned zone from everything ever delivered.
+    """Replace warehouse, quarantine and cleaned zone from everything ever delivered, and empty the ledger.
 
     Of each id only the latest version counts; if the schema refuses it, no older one stands in. The old
     tables stay readable until the one commit that replaces them.
     """
+    record_warnings(zone.notes, *(union_all([opening[table], feeds[table]]) for table in (STORES, DATES)), cities)
     names = one_name_per_spelling(cities)
     opening, feeds = clean(opening, names), clean(feeds, names)
     with Scratch(warehouse.spark) as scratch:
@@ -90,10 +93,29 @@ def rebuild(
             partial(warehouse.store.stage, QUARANTINE, _refused(judged)),
         )
     overwrite_zone(zone, dict(zip(STAR, map(warehouse.store.read_staged, staged))))
-    mark_in_step(zone, warehouse.store.commit(replace=[*staged, refused]))
+    mark_in_step(zone, warehouse.store.commit(replace=[*staged, refused], empty=warehouse.no_records()))
     publish_views(warehouse)
 
 
+def _hash_of(table: Table) -> Column:
+    return row_hash(["delivered", *table.columns])
+
+
+def _not_yet_judged(warehouse: Warehouse, deliveries: Deliveries) -> Deliveries:
+    day = F.col("delivered")
+    ledger = warehouse.ledger().filter(day.isin(*deliveries.days) | day.isNull())
+    if ledger.isEmpty():
+        return deliveries
+
+    def unseen(table: Table) -> DataFrame:
+        hashed = deliveries.tables[table].withColumn("row_hash", _hash_of(table))
+        judged = ledger.filter(F.col("table_name") == table.name)
+        return materialize(hashed.join(judged, ["row_no", "row_hash"], "left_anti").drop("row_hash"))
+
+    tables = for_each(warehouse.spark, STAR, unseen)
+    return Deliveries(delivery_days(tables.values()), tables)
+
+
 def _outcome(table: Table, **reasons: Column) -> Column:
     """The first that applies of "null_key", the names of `reasons`, and "loaded"."""
     return first_name_where({"null_key": F.col(table.key).isNull(), **reasons, "loaded": F.lit(True)})
@@ -133,11 +155,12 @@ def _ledger(deliveries: Deliveries, judged: Mapping[Table, DataFrame]) -> DataFr
             for table, rows in tables.items()
         )
 
-    rows = of_all_tables({table: deliveries.rows(table) for table in STAR}, "delivered", "row_no")
+    hashed = {table: deliveries.rows(table).withColumn("row_hash", _hash_of(table)) for table in STAR}
+    rows = of_all_tables(hashed, "delivered", "row_no", "row_hash")
     verdicts = of_all_tables(judged, "is_new", "row_no AS winner", "outcome")
     outcome = F.when(F.col("is_new") & (F.col("row_no") != F.col("winner")), "superseded").otherwise(F.col("outcome"))
     with_verdict = lookup(rows, verdicts, ["id", "table_name", PART], "inner", match_nulls=True)
-    return with_verdict.select("table_name", "delivered", "row_no", "id", outcome.alias("outcome"), PART)
+    return with_verdict.select("table_name", "delivered", "row_no", "id", outcome.alias("outcome"), "row_hash", PART)
 
 
 def _refused_rows(deliveries: Deliveries, judged: Mapping[Table, DataFrame]) -> DataFrame:

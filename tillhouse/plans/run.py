@@ -8,29 +8,34 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.cleaning import clean, one_name_per_spelling, warn_of_gaps
+from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.operators.conform import conform
-from tillhouse.plans.checks import Checks
+from tillhouse.plans.checks import Checks, LoadRefused
 from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.full import load_full
 from tillhouse.plans.incremental import load_deliveries
+from tillhouse.plans.load_warnings import record_file_warnings
 from tillhouse.plans.merge import merge_deliveries
-from tillhouse.plans.preprocess import preprocess
+from tillhouse.plans.preprocess import level_zone, preprocess
 from tillhouse.schema import CITY_LOOKUP, PRODUCTS, STAR, Table
-from tillhouse.session import for_each
+from tillhouse.session import for_each, together
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.csv_files import read_raw_extract
 from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_REUSED_ZONE = "no raw file was read, as the cleaned zone is complete: mode force cleans mended raw files anew"
+
 
 class Mode(StrEnum):
     """How a run loads.
 
-    FULL replaces the warehouse from the cleaned zone, and cleans raw files only if that is incomplete.
-    FORCE always cleans anew first. INCREMENTAL adds the raw files' new ids to warehouse and cleaned zone.
+    FULL replaces the warehouse from the cleaned zone, and cleans raw files only if that is incomplete. A
+    complete zone first gets every committed row that it lacks. FORCE always starts afresh from the raw files.
+    INCREMENTAL adds the raw files' new ids to warehouse and cleaned zone.
     AUTO is INCREMENTAL once there are products, and FULL until then.
     """
 
@@ -62,6 +67,7 @@ def run_etl(
     *,
     checks: Checks | str = Checks.REFUSE,
     update_existing: bool = False,
+    cluster: bool = False,
     date_pattern: str | None = None,
     delivered: datetime.date | None = None,
     database: str | None = None,
@@ -74,6 +80,7 @@ def run_etl(
         warehouse: the folder of the warehouse.
         checks: what to do about rows that break the schema.
         update_existing: let an incremental run also overwrite the stored rows of ids that come again.
+        cluster: let a run that replaces the tables sort the sales into ranges of days, if they come shuffled.
         date_pattern: the calendar's date format, if it isn't yyyy-M-d.
         delivered: the day under which an incremental run's rows are recorded.
         database: the catalog database to keep the views in; by default they belong to the session.
@@ -83,7 +90,7 @@ def run_etl(
     logger.info("loading %s in %s mode", target.store.root, mode)
     if mode is Mode.INCREMENTAL:
         with Scratch(spark) as scratch:
-            delivery = read_delivery(spark, raw, delivered, date_pattern, scratch.keep)
+            delivery = read_delivery(spark, raw, delivered, date_pattern, scratch.keep, zone.notes)
             target.create()
             if update_existing:
                 merge_deliveries(target, zone, delivery, checks)
@@ -95,7 +102,14 @@ def run_etl(
     read_raw = preprocess(
         raw, zone, force=mode is Mode.FORCE, one_row_per_store=checks is not Checks.REFUSE, date_pattern=date_pattern
     )
-    load_full(zone, target, checks)
+    if not read_raw:
+        level_zone(zone, target)
+    try:
+        load_full(zone, target, checks, cluster=cluster, keep_records=not read_raw)
+    except LoadRefused as refusal:
+        if read_raw:
+            raise
+        raise LoadRefused(refusal.violations, _REUSED_ZONE) from None
     return RunResult(mode, reused_cleaned=not read_raw)
 
 
@@ -105,18 +119,22 @@ def read_delivery(
     day: datetime.date | None = None,
     date_pattern: str | None = None,
     keep: Callable[[DataFrame], DataFrame] = materialize,
+    notes: TableStore | None = None,
 ) -> Deliveries:
     """A folder of raw CSV datasets as a cleaned and typed delivery, in which later rows win.
 
     A load reads a delivery's key columns several times, so the text is parsed once and stored by `keep`.
+    What cleaning warns of is recorded in `notes`.
     """
     datasets = read_raw_extract(spark, raw)
     text = {table: datasets[table.dataset] for table in STAR}
     cleaned = clean(text, one_name_per_spelling(datasets[CITY_LOOKUP]), date_pattern)
 
-    def parse(table: Table) -> DataFrame:
-        rows = keep(conform(cleaned[table], table))
-        warn_of_gaps(table, rows)
-        return rows
+    def parse() -> dict[Table, DataFrame]:
+        return for_each(spark, STAR, lambda table: keep(conform(cleaned[table], table)))
+
+    def warn() -> None:
+        if notes is not None:
+            record_file_warnings(notes, datasets, day, date_pattern)
 
-    return Deliveries.one(day, for_each(spark, STAR, parse))
+    return Deliveries.one(day, together(spark, parse, warn)[0])

@@ -75,7 +75,7 @@ def incremental_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     """Load the sound new rows of every delivery and quarantine the faulty ones; each delivered row's outcome."""
     warehouse, deliveries = _opening_and_deliveries(Extract(spark, data_dir))
     load_sound_rows(warehouse, deliveries)
-    return warehouse.ledger().drop("delivered")
+    return warehouse.ledger().drop("delivered", "row_hash")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ class CleanedZone:
     def __init__(self, spark: SparkSession, root: object):
         self.spark = spark
         self.store = TableStore(spark, root, "csv", CSV_FORMAT)
+        # What cleaning warns of is kept whether or not a load is accepted, so it has commits of its own.
+        self.notes = TableStore(spark, self.store.root / "notes")
 
     def has(self, table: Table) -> bool:
         return self.store.has(table.dataset)
@@ -51,15 +53,23 @@ class CleanedZone:
         if not self.store.count(_corrections(table)):
             return rows
         corrections = latest(self.store.read(_corrections(table), multiLine=multiline), table.key, "bigint(version)")
-        corrected_ids = corrections.selectExpr(f"bigint({table.key}) AS id")
-        others = rows.join(corrected_ids, to_number(F.col(table.key), ID) == F.col("id"), "left_anti")
-        return others.unionByName(corrections.drop("version"))
+        return overlay(table, rows, corrections)
 
     def read(self, table: Table) -> DataFrame:
         """A dataset in its table's types, with null for a number that doesn't fit."""
         return conform(self.read_text(table), table).drop("bad_columns")
 
 
+def overlay(table: Table, below: DataFrame, above: DataFrame) -> DataFrame:
+    """As text, the rows of `above` and those of `below` whose id is not among them. Either may be typed or text."""
+    below, above, key = _as_text(table, below), _as_text(table, above), to_number(F.col(table.key), ID)
+    # Rows without a readable id match nothing. Going by their partition keeps them from meeting in one task.
+    keyed = below.withColumn("_id", key).withColumn("_route", F.coalesce("_id", F.spark_partition_id()))
+    covering = above.select(key.alias("_covering")).dropna()
+    others = keyed.join(covering, (F.col("_route") == F.col("_covering")) & F.col("_id").isNotNull(), "left_anti")
+    return others.select(table.columns).unionByName(above)
+
+
 def _corrections(table: Table) -> str:
     return f"{table.dataset}_corrections"
 

@@ -15,12 +15,17 @@ from tillhouse.sources.files import Location, NewFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. Only a single-process session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_process(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from tillhouse.operators.frames import PART, no_rows
 from tillhouse.operators.joins import lookup, narrow_to
@@ -51,8 +51,20 @@ class Warehouse:
         self.store.create({table.name: table.schema for table in STAR})
 
     def clear(self, tables: Iterable[Table] = STAR) -> None:
-        """Empty tables, keeping their schemas. With the default, this resets the warehouse."""
-        self.store.commit(empty={table.name: table.schema for table in tables})
+        """Empty tables, keeping their schemas, and forget their delivered rows. The default resets the warehouse."""
+        schemas = {table.name: table.schema for table in tables}
+        others = ~F.col("table_name").isin(*schemas)
+        remaining = [self.store.stage(name, rows.filter(others)) for name, rows in self.records().items()]
+        self.store.commit(empty=schemas, replace=remaining)
+
+    def records(self) -> dict[str, DataFrame]:
+        """Ledger and quarantine by name, as far as they exist."""
+        readers = {LEDGER: self.ledger, QUARANTINE: self.quarantine}
+        return {name: read() for name, read in readers.items() if self.store.has(name)}
+
+    def no_records(self) -> dict[str, StructType]:
+        """What a commit that starts the tables afresh must empty, so that any delivery can be loaded again."""
+        return {name: rows.schema for name, rows in self.records().items()}
 
     def adopt(self, tables: Mapping[Table, DataFrame]) -> None:
         """Replace tables by typed rows as they are, unchecked and unshuffled: for data accepted elsewhere."""
@@ -60,7 +72,7 @@ class Warehouse:
         def copy(table: Table) -> Staged:
             return self.store.stage(table.name, tables[table].select(table.columns))
 
-        self.store.commit(replace=for_each(self.spark, tables, copy).values())
+        self.store.commit(replace=for_each(self.spark, tables, copy).values(), empty=self.no_records())
 
     def read(self, table: Table, lineage: bool = False, paths: Sequence[str] | None = None) -> DataFrame:
         """A table as of the latest commit; empty if it was never created."""
@@ -95,17 +107,19 @@ class Warehouse:
             return []
         return self.store.paths(table.name, max(since, self.store.rewritten_at(table.name)))
 
-    def stage(self, table: Table, rows: DataFrame, cluster: bool = False) -> Staged:
+    def stage(self, table: Table, rows: DataFrame, cluster: bool = False, n_files: int | None = None) -> Staged:
         """Write rows in the table's sort order, which gives Parquet's statistics the role of indexes.
 
         With `cluster`, they are also shuffled so that files don't overlap. A fact file then holds a range of
         days, or on a busy day a range of stores, and is sorted by store: reads by day skip files, and reads by
         store skip files or pages. The key comes last among the ranges so that a hot day and store is split too.
+        There are `n_files` ranges, by default as many as shuffle partitions.
         """
         rows, order = _stored_columns(table, rows), table.sort_by
         if cluster:
             days = ("dateid",) if table is SALES else ()
-            rows, order = rows.repartitionByRange(*days, *order, table.key), (*order, *days)
+            count = (n_files,) if n_files else ()
+            rows, order = rows.repartitionByRange(*count, *days, *order, table.key), (*order, *days)
         return self.store.stage(table.name, rows.sortWithinPartitions(*order))
 
     def stage_parts(self, table: Table, rows: DataFrame, n_parts: int) -> list[Staged]:
@@ -120,8 +134,8 @@ class Warehouse:
         return self._read_or_empty(QUARANTINE, _DELIVERED_ROW_TYPES | {"reason": TEXT, "record": TEXT})
 
     def ledger(self) -> DataFrame:
-        """The `outcome` of every row of the deliveries that were loaded row by row."""
-        return self._read_or_empty(LEDGER, _DELIVERED_ROW_TYPES | {"outcome": TEXT})
+        """The `outcome` of every row of the deliveries that were loaded row by row, and a hash of its values."""
+        return self._read_or_empty(LEDGER, _DELIVERED_ROW_TYPES | {"outcome": TEXT, "row_hash": ID})
 
     def load_log(self) -> DataFrame:
         """Rows and seconds per table of every committed load."""

@@ -1,5 +1,6 @@
 """What all streaming jobs share: watching a landing folder and committing each batch exactly once."""
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import DataType
 
 from tillhouse.schema import struct_of
+from tillhouse.sources.files import Location
 from tillhouse.sources.store import TableStore
 
 # Triggers: work through the files that are there and stop, or keep running.
@@ -14,7 +16,11 @@ UNTIL_CAUGHT_UP = {"availableNow": True}
 AS_FILES_LAND = {"processingTime": "0 seconds"}
 
 Trigger = Mapping[str, object]
-Progress = Mapping[str, int]
+Progress = Mapping[str, object]
+
+
+class ForeignCheckpoint(RuntimeError):
+    """A job's tables were filled with another checkpoint, so it can't tell which files they already hold."""
 
 
 def watcher(spark: SparkSession) -> DataStreamReader:
@@ -42,21 +48,32 @@ def start_job(
 
     `commit_batch` must hand the progress mark to the commit that publishes the batch. When Spark repeats a
     batch after a crash, the mark shows that it is already in, and it is not written again.
+
+    Raises:
+        ForeignCheckpoint: if the checkpoint that the marks count by is missing, replaced or an older copy.
     """
+    checkpoint, id_mark = store.root / "streams" / name, f"{name} query"
+    if (committed := store.progress(name)) is not None:
+        planned = max((int(entry) for entry in (checkpoint / "offsets").names() if entry.isdigit()), default=-1)
+        if planned < committed or store.progress(id_mark) not in (None, _query_id(checkpoint)):
+            raise ForeignCheckpoint(f"{checkpoint} didn't commit batch {committed} of {name}; restore the one that did")
 
     def once(batch: DataFrame, batch_no: int) -> None:
         last_done = store.progress(name)
         if last_done is None or batch_no > last_done:
-            commit_batch(batch, {name: batch_no})
+            commit_batch(batch, {name: batch_no, id_mark: _query_id(checkpoint)})
         else:
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
 
-    checkpoint = store.root / "streams" / name
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
     return writer.foreachBatch(once).trigger(**trigger).start()
 
 
+def _query_id(checkpoint: Location) -> str:
+    return json.loads((checkpoint / "metadata").read_text())["id"]
+
+
 def catch_up(job: StreamingQuery) -> None:
     """Wait until a running job has committed all files that have landed so far."""
     # The first wait may end on a listing that was taken just before the last file landed.
