@@ -42,7 +42,7 @@ def merge_into(
     *,
     check_lengths: bool = False,
     only_newer: bool = False,
-    progress: Mapping[str, int] | None = None,
+    progress: Mapping[str, object] | None = None,
 ) -> None:
     """Insert a batch's new keys and overwrite the columns that it supplies for stored ones, in one commit.
 

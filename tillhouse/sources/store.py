@@ -11,7 +11,7 @@ import json
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import PART, PartTally, Tally, no_rows
 from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.sources.files import Location, NewFolder
+from tillhouse.sources.part_files import PART_PREFIX, folder_of, longest_runs, number_of, pattern_of
 
 _DATA = "tables"
 
@@ -80,7 +81,7 @@ class TableStore:
             entry["n_rows"] = self.read(table).count()
         return entry["n_rows"]
 
-    def progress(self, name: str) -> int | None:
+    def progress(self, name: str) -> Any:
         """How far a job had come at its last commit, such as a stream's batch number."""
         return self._latest()["progress"].get(name)
 
@@ -89,24 +90,32 @@ class TableStore:
         return self._latest()["tables"][table]["rewritten_at"]
 
     def paths(self, table: str, since: int = 0) -> list[str]:
-        """The table's live folders and files, without those that it already had at version `since`."""
-        earlier = set(self._commit_record(since)["tables"].get(table, {}).get("paths", ()))
+        """The table's live folders and patterns, without those that it already had at version `since`."""
+        earlier = set(self.paths_at(table, since))
         return [path for path in self._latest()["tables"][table]["paths"] if path not in earlier]
 
+    def paths_at(self, table: str, version: int) -> list[str]:
+        return self._commit_record(version)["tables"].get(table, {}).get("paths", [])
+
     def split_paths(self, table: str, keys: DataFrame, key: str) -> tuple[list[str], list[str]]:
-        """The table's files that hold any of the distinct `keys`, and the paths of everything else.
+        """The files to rewrite for a change of the distinct `keys`, and the paths of everything else.
 
-        Only the names of those files are collected, and a folder without any of them stays one path.
+        The latter stay one path per folder, however many files it has: what remains of it becomes a pattern.
         """
         paths = self.paths(table) if self.has(table) else []
         if not paths:
             return [], []
         located = narrow_to(self.read(table).select(key, "_metadata.file_path"), keys, key)
+        folder, number = (F.regexp_extract("file_path", rf"(.*){PART_PREFIX}(\d+)", part) for part in (1, 2))
         hits = lookup(located, keys.select(key), key, "inner").select("file_path").distinct()
-        touched = {_relative_path(row.file_path) for row in hits.collect()}
-        opened = {str(folder) for file in touched for folder in PurePosixPath(file).parents}.intersection(paths)
-        neighbours = map(_relative_path, self.read(table, paths=sorted(opened)).inputFiles())
-        return sorted(touched), sorted({*paths, *neighbours} - opened - touched)
+        touched = []
+        for uri, numbers in hits.groupBy(folder).agg(F.collect_set(number.cast("int"))).collect():
+            opened = _relative_path(uri)
+            live = self.read(table, paths=[path for path in paths if folder_of(path) == opened]).inputFiles()
+            runs = longest_runs(set(map(number_of, live)).difference(numbers))
+            touched += (_relative_path(file) for file in live if not any(number_of(file) in run for run in runs))
+            paths = [path for path in paths if folder_of(path) != opened] + [pattern_of(opened, runs)] * bool(runs)
+        return sorted(touched), sorted(paths)
 
     def glob(self, table: str) -> str | None:
         """One absolute path pattern for all of a table's live paths, for readers outside this library."""
@@ -166,7 +175,7 @@ class TableStore:
         append: Iterable[Staged] = (),
         keep: Mapping[str, Sequence[str]] | None = None,
         empty: Mapping[str, StructType] | None = None,
-        progress: Mapping[str, int | None] | None = None,
+        progress: Mapping[str, object] | None = None,
         log: Iterable[Mapping[str, object]] = (),
     ) -> int:
         """Publish changes to any number of tables at once and return the new version.
@@ -210,7 +219,7 @@ class TableStore:
         if absent := {table: schema for table, schema in schemas.items() if table not in present}:
             self.commit(empty=absent)
 
-    def overwrite(self, table: str, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
+    def overwrite(self, table: str, rows: DataFrame, progress: Mapping[str, object] | None = None) -> DataFrame:
         """Replace one table and return it as read back. `rows` may be computed from the table itself."""
         self.commit(replace=[self.stage(table, rows)], progress=progress)
         return self.read(table)
