@@ -10,6 +10,7 @@ from tillhouse.operators.frames import PART
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.versions import latest, with_key
 from tillhouse.plans.deliveries import Deliveries
+from tillhouse.plans.layers import fold_layers
 from tillhouse.schema import SALES
 from tillhouse.sources.store import TableStore
 
@@ -19,8 +20,8 @@ class LiveTotals:
 
     The `opening` sales are never copied or rewritten. Each batch appends to a journal the versions that it
     brings, each with the version that it replaces, and adds the differences to the totals as a layer of rows,
-    so its writes are no larger than the batch. The totals also count their non-null values, so that taking the
-    last one back gives null again rather than 0.
+    so its writes are no larger than the batch. Older journal entries are folded to one row per sale. The totals
+    also count their non-null values, so that taking the last one back gives null again rather than 0.
 
     Args:
         name: the totals' table in `store`, which is written now if it is absent. The journal is `<name>_journal`.
@@ -66,6 +67,7 @@ class LiveTotals:
         terms = _terms(with_key(signed, "counted").select(PART, "sign", "counted.*"), groups, F.col("sign"))
         for part in zip(entries, store.stage_parts(self._totals, _add_up(terms, groups), n_parts)):
             store.commit(append=part)
+        fold_layers(store, self._journal, [SALES.key], lambda journal: latest(journal, SALES.key, "version"))
         if len(store.paths(self._totals)) > self._max_layers:
             store.overwrite(self._totals, _add_up(self.sums(), self._by).filter("n_sales > 0"))
 

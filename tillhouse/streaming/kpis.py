@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.calendar import with_sale_day
-from tillhouse.analytics.subtotals import best_selling_first, product_revenue
+from tillhouse.analytics.subtotals import product_revenue
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.money import sales_totals
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top
 from tillhouse.operators.versions import latest
+from tillhouse.plans.layers import fold_layers
 from tillhouse.plans.totals import LiveTotals, present
 from tillhouse.schema import SALES
 from tillhouse.sources.extract import feed_types
@@ -21,6 +22,7 @@ from tillhouse.streaming.runner import UNTIL_CAUGHT_UP, Progress, Trigger, start
 REGION_TOTALS = "live_sales_by_region"
 WEEKLY_TOTALS = "live_weekly_sales"
 TOP_PRODUCTS = "live_top_products"
+PRODUCT_TOTALS = "live_product_totals"
 
 
 def total_by_region(
@@ -71,18 +73,34 @@ def rank_products(
 ) -> StreamingQuery:
     """Publish `TOP_PRODUCTS`, each category's best-selling products, after each batch.
 
-    The state holds every product's total, not just the leaders', since returns can reorder them at any time.
+    The state holds every product's total, and a batch emits and stores only the changed ones. These compete
+    with the present leaders. A category is ranked anew from all stored totals only if one of its leaders fell.
     """
+    categories, columns = products.select("productid", "category"), ("category", "productid", "total_revenue")
 
     def ranking(totals: DataFrame) -> DataFrame:
-        leaders = top(products.join(totals, "productid"), n, best_selling_first(), ["category"])
+        leaders = top(totals, n, [F.desc("total_revenue"), F.asc("productid")], ["category"])
         return leaders.select("category", "place", "productid", "total_revenue")
 
+    def current(totals: DataFrame) -> DataFrame:
+        return latest(totals, ["productid", "category"], "batch_no")
+
     def commit_batch(totals: DataFrame, progress: Progress) -> None:
-        # The copy consumes the whole batch, which a join with few products might not, and so saves the state.
         with Scratch(store.spark) as scratch:
-            store.overwrite(TOP_PRODUCTS, ranking(scratch.keep(totals)), progress)
+            # The copy consumes the whole batch, which a join with few products might not, and so saves the state.
+            listed = categories.join(scratch.keep(totals), "productid").select(*columns)
+            staged = store.stage(PRODUCT_TOTALS, listed.withColumn("batch_no", F.lit(progress[TOP_PRODUCTS])))
+        changed, leaders = store.read_staged(staged), store.read(TOP_PRODUCTS)
+        contenders = changed.unionByName(leaders.select(*columns, F.lit(-1).alias("batch_no")))
+        before = leaders.select("productid", F.col("total_revenue").alias("before"))
+        fallen = changed.join(before, "productid").filter("total_revenue < before").selectExpr("category AS opened")
+        if not fallen.isEmpty():
+            rivals = store.read(PRODUCT_TOTALS).join(fallen, F.equal_null("category", "opened"), "left_semi")
+            contenders = contenders.unionByName(rivals)
+        ranked = store.stage(TOP_PRODUCTS, ranking(current(contenders)))
+        store.commit(append=[staged], replace=[ranked], progress=progress)
+        fold_layers(store, PRODUCT_TOTALS, ["productid"], current)
 
     revenues = product_revenue(watch_parquet(store.spark, landing, SALES.types))
-    store.create({TOP_PRODUCTS: ranking(revenues).schema})
-    return start_job(revenues, store, TOP_PRODUCTS, commit_batch, trigger, "complete")
+    store.create({TOP_PRODUCTS: ranking(categories.join(revenues, "productid")).schema})
+    return start_job(revenues, store, TOP_PRODUCTS, commit_batch, trigger, "update")

@@ -10,6 +10,7 @@ from tillhouse.analytics.raw_files import conformed_sales
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import first_arrivals, with_key
+from tillhouse.plans.layers import fold_layers
 from tillhouse.plans.merge import merge_into
 from tillhouse.plans.publish import refresh_view
 from tillhouse.schema import DATE, PRODUCTS, SALES, TEXT, Table, struct_of
@@ -113,6 +114,7 @@ def release_sales_with_products(
     A sale's `outcome` is "at_once" if it names no product or one listed by its own delivery, and otherwise
     "held"; `released` is the later of the two days. Only delivery days decide this, so either stream may run
     ahead. A stream-stream join would have to keep every sale for ever, or drop those that wait too long.
+    New waiters are appended, and only the files that hold a sale of a newly listed product are rewritten.
 
     Args:
         products: the products known before the stream.
@@ -129,7 +131,10 @@ def release_sales_with_products(
         newly_listed = store.stage(_LISTED_PRODUCTS, listings.join(listed, "productid", "left_anti"))
         listed = listed.unionByName(store.read_staged(newly_listed)).withColumn("listed", F.lit(True))
 
-        pending = store.read(WAITING_SALES).unionByName(batch.filter(is_sale).select(*_WAITING_TYPES))
+        opened, keep = [], {}
+        if newly_listed.n_rows:
+            opened, keep[WAITING_SALES] = store.split_paths(WAITING_SALES, store.read_staged(newly_listed), "productid")
+        pending = store.read(WAITING_SALES, paths=opened).unionByName(batch.filter(is_sale).select(*_WAITING_TYPES))
         sales = lookup(pending, listed, "productid").withColumns(
             {
                 "outcome": F.when(F.col("first_listed") > F.col("delivered"), "held").otherwise("at_once"),
@@ -137,12 +142,16 @@ def release_sales_with_products(
             }
         )
         free = F.col("productid").isNull() | F.col("listed").isNotNull()
-        released, waiting = together(
-            store.spark,
-            partial(store.stage, RELEASED_SALES, sales.filter(free).select(*_RELEASED_TYPES)),
-            partial(store.stage, WAITING_SALES, sales.filter(~free).select(*_WAITING_TYPES)),
-        )
-        store.commit(append=[newly_listed, released], replace=[waiting], progress=progress)
+        with Scratch(store.spark) as scratch:
+            sales = scratch.keep(sales)
+            staged = together(
+                store.spark,
+                partial(store.stage, RELEASED_SALES, sales.filter(free).select(*_RELEASED_TYPES)),
+                partial(store.stage, WAITING_SALES, sales.filter(~free).select(*_WAITING_TYPES)),
+            )
+        store.commit(append=[newly_listed, *staged], keep=keep, progress=progress)
+        fold_layers(store, _LISTED_PRODUCTS, ["productid"])
+        fold_layers(store, WAITING_SALES, ["productid", "row_no"])
 
     sales = watch_parquet(store.spark, sales_landing, feed_types(SALES)).withColumn("is_sale", F.lit(True))
     listings = watch_parquet(store.spark, products_landing, feed_types(PRODUCTS)).select("delivered", "productid")
