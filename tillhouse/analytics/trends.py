@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.calendar import with_sale_day
-from tillhouse.analytics.subtotals import category_subtotals, subtotals
+from tillhouse.analytics.calendar import readable_days, with_sale_day
+from tillhouse.analytics.subtotals import category_subtotals, rolled_up, subtotals
 from tillhouse.functions.dates import is_weekend, month_number, month_start
-from tillhouse.functions.money import TOTAL, from_cents, or_zero, ratio, total, total_or_zero
+from tillhouse.functions.money import TOTAL, from_cents, or_zero, ratio, total_or_zero
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import with_key
+from tillhouse.sources.scratch import materialize
+
+# A store's silence is no accident once its usual trade would have brought this many sales.
+LEAST_MISSED_SALES = 15
 
 
 def with_category(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,16 +75,28 @@ def weekend_uplift_by_store(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return stores.withColumn("uplift", F.when(other > 0, ratio(F.col("weekend_average"), other)))
 
 
-def like_for_like_growth(sales: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each region's monthly growth on the year before, in the stores that sold in both months.
+def like_for_like_growth(
+    sales: DataFrame, calendar: DataFrame, stores: DataFrame, least_closed_days: int = 7
+) -> DataFrame:
+    """Each region's monthly growth on the year before, in the stores that traded through both whole months.
 
-    Openings and closures move total revenue without saying how trade is going; this leaves them out.
+    A store traded through a month if it had sold by the first day, still sold on or after the last, and had no
+    `trading_gaps` of `least_closed_days` or more that reach into it. Openings and closures move total revenue
+    without saying how trade is going; this leaves them out.
     """
-    months = subtotals(with_sale_day(sales, calendar), "storeid", month_start(F.col("sale_day")).alias("month_start"))
-    a_year_ago = Window.partitionBy("storeid").orderBy(month_number(F.col("month_start"))).rangeBetween(-12, -12)
+    days, month, day = _stored_store_days(sales, calendar), F.col("month_start"), F.col("sale_day")
+    lifetimes = days.groupBy("storeid").agg(F.min(day).alias("opened"), F.max(day).alias("closed"))
+    closures = _gaps(days, calendar, LEAST_MISSED_SALES).filter(F.col("n_days") >= least_closed_days)
+    touched = F.sequence(month_start(F.col("first_day")), F.col("last_day"), F.expr("INTERVAL 1 MONTH"))
+    paused = closures.select("storeid", F.explode(touched).alias("month_start"), F.lit(True).alias("paused")).distinct()
+    months = rolled_up(days, "storeid", month_start(day).alias("month_start")).join(lifetimes, "storeid")
+    is_whole = (F.col("opened") <= month) & (F.col("closed") >= F.last_day(month)) & F.col("paused").isNull()
+
+    a_year_ago = Window.partitionBy("storeid").orderBy(month_number(month)).rangeBetween(-12, -12)
     earlier, comparable, before = F.col("earlier"), F.col("comparable_revenue"), F.col("year_before_revenue")
     return (
-        months.withColumn("earlier", F.max(or_zero("revenue")).over(a_year_ago))
+        months.join(paused, ["storeid", "month_start"], "left")
+        .withColumn("earlier", F.when(is_whole, F.max(F.when(is_whole, or_zero("revenue"))).over(a_year_ago)))
         .join(stores, "storeid")
         .groupBy("region", "month_start")
         .agg(
@@ -93,56 +110,86 @@ def like_for_like_growth(sales: DataFrame, calendar: DataFrame, stores: DataFram
     )
 
 
-def trading_gaps(sales: DataFrame, calendar: DataFrame, least_missed_sales: int = 15) -> DataFrame:
+def trading_gaps(sales: DataFrame, calendar: DataFrame, least_missed_sales: int = LEAST_MISSED_SALES) -> DataFrame:
     """The runs of days without a sale that are too long for their store: closures, or till data that never came.
 
     A run counts if the store's daily mean, from its first sale to its last, would have put at least
     `least_missed_sales` into it. So one silent day shows for a large store, but only weeks for a small one.
+    Only the days that the calendar can place are counted. A run that lasts to the chain's last sale is `ongoing`.
     """
-    days = subtotals(with_sale_day(with_key(sales, "storeid"), calendar), "storeid", "sale_day")
-    store, day, n_days = Window.partitionBy("storeid"), F.col("sale_day"), F.col("n_days")
-    runs = days.select(
+    return _gaps(_stored_store_days(sales, calendar), calendar, least_missed_sales)
+
+
+def _stored_store_days(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    return materialize(subtotals(with_sale_day(with_key(sales, "storeid"), calendar), "storeid", "sale_day"))
+
+
+def _gaps(days: DataFrame, calendar: DataFrame, least_missed_sales: int) -> DataFrame:
+    day, day_no, n_days = F.col("sale_day"), F.col("day_no"), F.col("n_days")
+    in_time, store = Window.orderBy(day), Window.partitionBy("storeid")
+    (chain_end,) = days.agg(F.max(day)).first()
+    known = readable_days(calendar).filter(day <= F.lit(chain_end)).select(day).distinct()
+    numbered = known.select(
+        day,
+        F.row_number().over(in_time).alias("day_no"),
+        F.lag(day).over(in_time).alias("day_before"),
+        F.lead(day).over(in_time).alias("day_after"),
+        F.count("*").over(Window.partitionBy()).cast("int").alias("n_known"),
+    )
+    resumed = F.lead(day_no).over(store.orderBy(day))
+    runs = lookup(days, numbered, "sale_day", "inner").select(
         "storeid",
-        F.date_add(day, 1).alias("first_day"),
-        (F.datediff(F.lead(day).over(store.orderBy(day)), day) - 1).alias("n_days"),
+        F.col("day_after").alias("first_day"),
+        F.coalesce(F.lead("day_before").over(store.orderBy(day)), F.lit(chain_end)).alias("last_day"),
+        (F.coalesce(resumed - 1, "n_known") - day_no).alias("n_days"),
+        resumed.isNull().alias("ongoing"),
         F.sum("n_sales").over(store).alias("store_sales"),
-        (F.datediff(F.max(day).over(store), F.min(day).over(store)) + 1).alias("store_days"),
+        (F.max(day_no).over(store) - F.min(day_no).over(store) + 1).alias("store_days"),
     )
     missed = n_days * F.col("store_sales") / F.col("store_days")
     too_long = runs.filter(missed >= least_missed_sales)
-    return too_long.select("storeid", "first_day", n_days, missed.alias("missed_sales"))
+    return too_long.select("storeid", "first_day", "last_day", n_days, missed.alias("missed_sales"), "ongoing")
 
 
 def revenue_bridge(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
-    """Why each category's revenue changed from one calendar year to the next. Returns are left out.
+    """Why each category's revenue changed from one calendar year to the next.
 
     `revenue_before`, less `lost` with the products that stopped selling, plus `gained` with those that began,
-    plus the `volume_effect` and `price_effect` of the others, is `total_revenue`. Volume is valued at the
-    earlier year's mean price. A category has a row for each year in which it sold.
+    plus the `volume_effect` and `price_effect` of the others, plus the `other_change` in returns and in sales
+    without a quantity, is `total_revenue`. Volume is valued at the earlier year's mean price. Every category
+    that ever sold has a row for each year after the chain's first, up to its last.
     """
-    sold = sales.filter((F.col("qtysold") > 0) & F.col("revenue").isNotNull())
-    yearly = subtotals(with_sale_day(sold, calendar), "productid", F.year("sale_day").alias("year"))
+    dated = with_sale_day(sales.dropna(subset="revenue"), calendar)
+    is_sale = F.coalesce(F.col("qtysold") > 0, F.lit(False)).alias("is_sale")
+    yearly = materialize(subtotals(dated, "productid", F.year("sale_day").alias("year"), is_sale))
+    first, last = yearly.agg(F.coalesce(F.min("year"), F.lit(0)), F.coalesce(F.max("year"), F.lit(0))).first()
+
     in_both_years = yearly.withColumn("years_later", F.explode(F.array(F.lit(0), F.lit(1))))
-    side_by_side = in_both_years.groupBy("productid", (F.col("year") + F.col("years_later")).alias("year")).agg(
+    year = (F.col("year") + F.col("years_later")).alias("year")
+    side_by_side = in_both_years.groupBy("productid", "is_sale", year).agg(
         *(
             F.max(F.when(F.col("years_later") == years_later, F.col(name))).alias(f"{name}_{side}")
             for years_later, side in enumerate(("now", "before"))
             for name in ("revenue", "qtysold")
         )
     )
-    now, before = F.col("revenue_now"), F.col("revenue_before")
-    volume_effect = (F.col("qtysold_now") - F.col("qtysold_before")) * ratio(before, F.col("qtysold_before"))
+    categories = products.join(yearly, "productid", "left_semi").select("category").distinct()
+    every_year = categories.withColumn("year", F.explode(F.sequence(F.lit(first), F.lit(last))))
+
+    now, before, is_sale = F.col("revenue_now"), F.col("revenue_before"), F.col("is_sale")
+    volume = F.when(is_sale, (F.col("qtysold_now") - F.col("qtysold_before")) * ratio(before, F.col("qtysold_before")))
     return (
-        side_by_side.join(products, "productid")
+        union_all([side_by_side.join(products.select("productid", "category"), "productid"), every_year])
+        .filter(F.col("year").between(first + 1, last))
         .groupBy("category", "year")
         .agg(
             total_or_zero(before).alias("revenue_before"),
-            total_or_zero(F.when(now.isNull(), before)).alias("lost"),
-            total_or_zero(F.when(before.isNull(), now)).alias("gained"),
-            F.sum(volume_effect).alias("volume_effect"),
-            F.sum(now - before - volume_effect).alias("price_effect"),
-            total(now).alias("total_revenue"),
+            total_or_zero(F.when(is_sale & now.isNull(), before)).alias("lost"),
+            total_or_zero(F.when(is_sale & before.isNull(), now)).alias("gained"),
+            F.sum(volume).alias("volume_effect"),
+            F.sum(now - before - volume).alias("price_effect"),
+            total_or_zero(F.when(~is_sale, or_zero(now) - or_zero(before))).alias("other_change"),
+            total_or_zero(now).alias("total_revenue"),
         )
-        .dropna(subset="total_revenue")
         .fillna(0.0, ["volume_effect", "price_effect"])
     )

@@ -40,7 +40,7 @@ def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_bridge_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's yearly change in revenue, split into price, volume, and products gained and lost."""
+    """Each category's yearly change in revenue, split into price, volume, products gained and lost, and returns."""
     extract = Extract(spark, data_dir)
     return trends.revenue_bridge(extract.base(SALES), extract.base(DATES), extract.base(PRODUCTS))
 

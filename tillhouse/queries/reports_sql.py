@@ -2,6 +2,7 @@
 
 from tillhouse.queries.common_sql import (
     DATED_SALES,
+    DIMDATE,
     REVENUE,
     REVENUE_OR_ZERO,
     TOTALS,
@@ -46,39 +47,64 @@ SELECT *,
        (sum(day_revenue) OVER (days RANGE INTERVAL 27 DAY PRECEDING))::DECIMAL(20,2) AS revenue_28d
 FROM {_STORE_DAYS} WINDOW days AS (PARTITION BY storeid ORDER BY sale_day)"""
 
+STORE_TRADING_GAPS = f"""
+WITH known AS (
+    SELECT DISTINCT date FROM {DIMDATE} WHERE date <= (SELECT max(sale_day) FROM {_STORE_DAYS})),
+lives AS (
+    SELECT storeid, count(*) AS n_sales, min(sale_day) AS opened, max(sale_day) AS closed
+    FROM {DATED_SALES} WHERE storeid IS NOT NULL GROUP BY ALL),
+days AS (
+    SELECT l.*, date, sale_day IS NULL AS silent,
+           count(sale_day) OVER (PARTITION BY l.storeid ORDER BY date) AS run_no,
+           sum(if(date <= closed, 1, 0)) OVER (PARTITION BY l.storeid) AS span
+    FROM lives l JOIN known ON date >= opened LEFT JOIN {_STORE_DAYS} s ON s.storeid = l.storeid AND sale_day = date)
+SELECT storeid, min(date) AS first_day, max(date) AS last_day, count(*)::INT AS n_days,
+       count(*) * n_sales / span AS missed_sales, min(date) > closed AS ongoing
+FROM days WHERE silent GROUP BY storeid, run_no, n_sales, span, closed HAVING count(*) * n_sales >= 15 * span"""
+
 LIKE_FOR_LIKE_GROWTH = f"""
-WITH months AS (
-    SELECT storeid, region, date_trunc('month', sale_day)::DATE AS month_start, {REVENUE_OR_ZERO} AS amount
-    FROM {DATED_SALES} JOIN base_stores USING (storeid) GROUP BY ALL)
+WITH totals AS (
+    SELECT storeid, region, date_trunc('month', sale_day)::DATE AS month_start, {REVENUE_OR_ZERO} AS amount,
+           min(sale_day) AS first_sale, max(sale_day) AS last_sale
+    FROM {DATED_SALES} JOIN base_stores USING (storeid) GROUP BY ALL),
+closures AS (FROM ({STORE_TRADING_GAPS}) WHERE n_days >= 7),
+months AS (
+    SELECT *, min(first_sale) OVER store <= month_start AND max(last_sale) OVER store >= last_day(month_start)
+              AND NOT EXISTS (
+                  FROM closures c
+                  WHERE c.storeid = t.storeid AND first_day <= last_day(month_start) AND c.last_day >= month_start
+              ) AS whole
+    FROM totals t WINDOW store AS (PARTITION BY storeid))
 SELECT m.region, m.month_start, count(*) AS n_stores, count(e.storeid) AS n_comparable,
        sum(m.amount)::DECIMAL(20,2) AS total_revenue,
        sum(if(e.storeid IS NULL, 0, m.amount))::DECIMAL(20,2) AS comparable_revenue,
        coalesce(sum(e.amount), 0)::DECIMAL(20,2) AS year_before_revenue,
        if(year_before_revenue > 0, comparable_revenue / year_before_revenue - 1, NULL) AS growth
-FROM months m LEFT JOIN months e ON e.storeid = m.storeid AND e.month_start = m.month_start - INTERVAL 1 YEAR
+FROM months m LEFT JOIN months e
+    ON e.storeid = m.storeid AND e.month_start = m.month_start - INTERVAL 1 YEAR AND e.whole AND m.whole
 GROUP BY m.region, m.month_start"""
 
-STORE_TRADING_GAPS = f"""
-SELECT d.storeid, d.sale_day + 1 AS first_day, (later.sale_day - d.sale_day - 1)::INT AS n_days,
-       n_days * n_sales / span AS missed_sales
-FROM {_STORE_DAYS} d
-ASOF JOIN {_STORE_DAYS} later ON d.storeid = later.storeid AND d.sale_day < later.sale_day
-JOIN (SELECT storeid, count(*) AS n_sales, max(sale_day) - min(sale_day) + 1 AS span FROM {DATED_SALES} GROUP BY ALL) s
-    ON s.storeid = d.storeid
-WHERE n_days * n_sales >= 15 * span"""
-
 REVENUE_BRIDGE_BY_CATEGORY = f"""
 WITH years AS (
-    SELECT productid, year(sale_day)::INT AS year, sum(revenue) AS r, sum(qtysold) AS q
-    FROM {DATED_SALES} WHERE qtysold > 0 AND revenue IS NOT NULL GROUP BY ALL)
-SELECT category, year, coalesce(sum(old.r), 0)::DECIMAL(20,2) AS revenue_before,
-       sum(if(new.r IS NULL, old.r, 0))::DECIMAL(20,2) AS lost,
-       sum(if(old.r IS NULL, new.r, 0))::DECIMAL(20,2) AS gained,
+    SELECT productid, year(sale_day)::INT AS year, sum(revenue) AS everything,
+           sum(if(qtysold > 0, revenue, NULL)) AS r, sum(if(qtysold > 0, qtysold, NULL)) AS q,
+           sum(if(qtysold > 0, 0, revenue)) AS other
+    FROM {DATED_SALES} WHERE revenue IS NOT NULL GROUP BY ALL),
+grid AS (
+    SELECT productid, category, year::INT AS year
+    FROM base_products, (SELECT unnest(range(min(year) + 1, max(year) + 1)) AS year FROM years)
+    WHERE productid IN (SELECT productid FROM years))
+SELECT category, g.year, coalesce(sum(old.everything), 0)::DECIMAL(20,2) AS revenue_before,
+       coalesce(sum(if(new.r IS NULL, old.r, 0)), 0)::DECIMAL(20,2) AS lost,
+       coalesce(sum(if(old.r IS NULL, new.r, 0)), 0)::DECIMAL(20,2) AS gained,
        coalesce(sum((new.q - old.q) * (old.r / old.q)), 0) AS volume_effect,
        coalesce(sum(new.r - old.r - (new.q - old.q) * (old.r / old.q)), 0) AS price_effect,
-       sum(new.r)::DECIMAL(20,2) AS total_revenue
-FROM years new FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM years) old USING (productid, year)
-JOIN base_products USING (productid) GROUP BY category, year HAVING count(new.r) > 0"""
+       sum(coalesce(new.other, 0) - coalesce(old.other, 0))::DECIMAL(20,2) AS other_change,
+       coalesce(sum(new.everything), 0)::DECIMAL(20,2) AS total_revenue
+FROM grid g
+LEFT JOIN years new ON new.productid = g.productid AND new.year = g.year
+LEFT JOIN years old ON old.productid = g.productid AND old.year = g.year - 1
+GROUP BY category, g.year"""
 
 TOP_PRODUCTS_BY_REGION_MONTH = f"""
 SELECT region, year, month,
