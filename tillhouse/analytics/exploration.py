@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.subtotals import best_selling_first, product_revenue, subtotals
-from tillhouse.functions.money import TOTAL, total_or_zero
-from tillhouse.operators.distributions import QUARTILES, density_curves, histogram, quartiles, value_counts
+from tillhouse.functions.money import TOTAL, cents, from_cents, total_or_zero
+from tillhouse.operators.distributions import QUARTILES, Bins, density_curves, histogram, quartiles
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top
+from tillhouse.operators.versions import with_key
 from tillhouse.schema import SALES
+from tillhouse.sources.scratch import materialize
 
 HISTOGRAM_BINS = 30
 CURVE_POINTS = 200
@@ -77,13 +79,31 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
 
 
 def exploration_report(sales: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
-    """All five charts as `section`, `label` and `value`. Each scans only the one or two columns that it needs."""
-    box = quartiles(value_counts(sales, F.col("qtysold")))
+    """All five charts as `section`, `label` and `value`.
+
+    The sales are scanned twice: for the histogram's bounds, and for the totals by each chart's key at once.
+    """
+    bins = Bins(sales, "revenue", HISTOGRAM_BINS)
+    keys = {name: F.col(name) for name in ("storeid", "dateid", "productid", "qtysold")} | {"bin": bins.number}
+    keyed = sales.withColumn("cents", cents(F.col("revenue"))).select(
+        F.posexplode(F.array(*keys.values())).alias("key_no", "key"), "cents"
+    )
+    sums = F.count("*").alias("n_rows"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents")
+    totals = materialize(with_key(keyed, "key").groupBy("key_no", "key").agg(*sums))
+
+    def per(key: str, total: str) -> DataFrame:
+        return totals.filter(F.col("key_no") == list(keys).index(key)).select(F.col("key").alias(key), total)
+
+    def revenue_by(dimension: DataFrame, key: str, label: str) -> DataFrame:
+        return per(key, "cents").join(with_key(dimension, label), key).groupBy(label).agg(from_cents(F.sum("cents")))
+
+    leaders = per("productid", "cents").orderBy(*best_selling_first()).limit(TOP_PRODUCTS)
+    box = quartiles(per("qtysold", "n_rows").toDF("value", "n_rows"))
     sections = {
-        "city": _revenue_by(sales, stores, "storeid", "city"),
-        "month": _revenue_by(sales, calendar, "dateid", "month"),
-        "top_product": product_revenue(sales).orderBy(*best_selling_first()).limit(TOP_PRODUCTS).drop("cents"),
-        "histogram": revenue_histogram(sales).select("bin", "n_sales"),
+        "city": revenue_by(stores, "storeid", "city"),
+        "month": revenue_by(calendar, "dateid", "month"),
+        "top_product": leaders.select("productid", from_cents(F.col("cents"))),
+        "histogram": bins.table(per("bin", "n_rows")).select("bin", "n_rows"),
         "quantity": box.unpivot([], list(QUARTILES), "label", "value").dropna(),
     }
     return union_all(

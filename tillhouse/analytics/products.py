@@ -11,6 +11,7 @@ from tillhouse.operators.profiling import SKETCH_BITS
 from tillhouse.operators.ranking import in_ordered_blocks, running_sums, top
 from tillhouse.operators.versions import with_key
 from tillhouse.schema import DATES, STORES
+from tillhouse.sources.scratch import materialize
 
 # A product is in a class while the better-selling ones hold less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -58,8 +59,8 @@ def realized_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFr
 def dormant_products(products: DataFrame, sales: DataFrame, calendar: DataFrame, idle_days: int = 90) -> DataFrame:
     """The listed products that never sold, or not for `idle_days` before the latest sale. Returns are no sales."""
     sold = with_sale_day(sales.filter(F.col("qtysold") > 0), calendar)
-    last_sold = sold.groupBy("productid").agg(F.max("sale_day").alias("last_sold"))
-    reporting_day = sold.agg(F.max("sale_day")).scalar()
+    last_sold = materialize(sold.groupBy("productid").agg(F.max("sale_day").alias("last_sold")))
+    reporting_day = last_sold.agg(F.max("last_sold")).scalar()
     return (
         products.join(last_sold, "productid", "left")
         .select("productid", "productname", "category", "last_sold")

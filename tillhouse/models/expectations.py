@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize_each
+from tillhouse.sources.scratch import materialize, materialize_each
 
 _LEVELS = ("productid", "storeid", "dateid")
 _SIGNALS = ("log_quantity", "log_unit_price", "log_price_paid")
@@ -71,7 +71,7 @@ def anomaly_scores(sales: DataFrame, products: DataFrame, suspect_from: float =
         "quantity_score": F.abs(F.asinh(F.abs(F.col("qtysold").cast("double"))) - F.asinh("expected_quantity")),
         "revenue_score": F.abs(F.asinh("revenue") - F.asinh("expected_revenue")),
     }
-    measured = with_expectations(sales, products).withColumns(gaps)
+    measured = materialize(with_expectations(sales, products)).withColumns(gaps)
     # Capping each gap keeps the errors that are sought from inflating the scale by which they are judged.
     capped = [F.when(F.col(name) > 1, 1).otherwise(F.col(name)) for name in gaps]
     spreads = measured.agg(*(F.sqrt(F.avg(gap * gap)) for gap in capped)).first()

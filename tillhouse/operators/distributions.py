@@ -92,37 +92,51 @@ def outliers_within(rows: DataFrame, column: str, group: str) -> DataFrame:
     return fenced.filter(~F.col(column).between(F.col("lower_fence"), F.col("upper_fence")))
 
 
-def histogram(rows: DataFrame, amount: str, n_bins: int) -> DataFrame:
-    """`bin`, `lower_edge`, `upper_edge` and `n_rows` of equal bins from the least amount to the greatest.
+class Bins:
+    """Equal bins from the least `amount` of some rows to the greatest, which takes one scan to find.
 
     Bins are closed on the left and the last one on both sides; membership is decided in whole cents, so
     no rounding moves an amount across an edge. If all amounts are equal, the range widens by 0.5 each way.
+
+    Attributes:
+        number: a row's bin, from 1; null without an amount.
     """
-    value = F.col("value")
-    values = rows.select(cents(F.col(amount)).alias("value")).filter(value.isNotNull())
-    n_values, low, high = values.agg(F.count("*"), F.min(value), F.max(value)).first()
-    if low == high:
-        low, high = (low or 0) - 50, (high or 0) + 50
 
-    bin_no = F.least(F.call_function("div", (value - low) * n_bins, F.lit(high - low)) + 1, F.lit(n_bins))
-    filled = values.select(bin_no.alias("bin"), F.lit(1).alias("n_rows"))
-    every_bin = rows.sparkSession.range(n_bins if n_values else 0, numPartitions=1)
-    zeros = every_bin.select((F.col("id") + 1).alias("bin"), F.lit(0).alias("n_rows"))
+    def __init__(self, rows: DataFrame, amount: str, n_bins: int):
+        value = cents(F.col(amount))
+        low, high = rows.agg(F.min(value), F.max(value)).first()
+        self._n_bins, self._n_shown = n_bins, 0 if low is None else n_bins
+        if low == high:
+            low, high = (low or 0) - 50, (high or 0) + 50
+        self._low, self._span = low, high - low
+        bins_below = F.call_function("div", (value - low) * n_bins, F.lit(self._span))
+        self.number = F.when(value == high, n_bins).otherwise(bins_below + 1)
+
+    def table(self, counts: DataFrame) -> DataFrame:
+        """`bin`, `lower_edge`, `upper_edge` and `n_rows` of every bin, from any partial `n_rows` per `bin`."""
+        every_bin = counts.sparkSession.range(self._n_shown, numPartitions=1)
+        zeros = every_bin.select((F.col("id") + 1).alias("bin"), F.lit(0).alias("n_rows"))
+
+        def edge(bins_below: Column) -> Column:
+            return (bins_below * self._span + self._low * self._n_bins) / (100 * self._n_bins)
+
+        return (
+            counts.unionByName(zeros)
+            .groupBy("bin")
+            .agg(F.sum("n_rows").alias("n_rows"))
+            .select(
+                F.col("bin").cast("int"),
+                edge(F.col("bin") - 1).alias("lower_edge"),
+                edge(F.col("bin")).alias("upper_edge"),
+                "n_rows",
+            )
+        )
 
-    def edge(bins_below: Column) -> Column:
-        return (bins_below * (high - low) + low * n_bins) / (100 * n_bins)
 
-    return (
-        filled.unionByName(zeros)
-        .groupBy("bin")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .select(
-            F.col("bin").cast("int"),
-            edge(F.col("bin") - 1).alias("lower_edge"),
-            edge(F.col("bin")).alias("upper_edge"),
-            "n_rows",
-        )
-    )
+def histogram(rows: DataFrame, amount: str, n_bins: int) -> DataFrame:
+    """The number of rows in each of the `Bins` of an amount."""
+    bins = Bins(rows, amount, n_bins)
+    return bins.table(rows.dropna(subset=amount).select(bins.number.alias("bin"), F.lit(1).alias("n_rows")))
 
 
 def density_curves(

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.calendar import readable_days
 from tillhouse.models import categories, elasticity, expectations, forecast, seasonality, segments
-from tillhouse.schema import DATES, PRODUCTS, SALES
+from tillhouse.operators.joins import star_join
+from tillhouse.schema import DATES, PRODUCTS, SALES, STORES
 from tillhouse.sources.extract import Extract
 
 _FORECAST_WEEKS = 8
@@ -32,9 +34,11 @@ def revenue_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each sale's quantity and revenue are for its product, store and day."""
+    """How unusual each sale's quantity and revenue are for its product, store and day, which are named too."""
     extract = Extract(spark, data_dir)
-    return expectations.anomaly_scores(extract.base(SALES), extract.base(PRODUCTS))
+    scores = expectations.anomaly_scores(extract.base(SALES), extract.base(PRODUCTS))
+    stores = extract.base(STORES).select("storeid", "storename", "region")
+    return star_join(scores, {STORES: stores, DATES: readable_days(extract.base(DATES))}, "left")
 
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
