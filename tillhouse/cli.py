@@ -17,9 +17,10 @@ from tillhouse.plans.incremental import load_deliveries
 from tillhouse.plans.inspection import inspect_raw
 from tillhouse.plans.load_warnings import LOAD_WARNINGS, record_warnings, stored_warnings
 from tillhouse.plans.maintenance import compact
+from tillhouse.plans.mirror import mirror
 from tillhouse.plans.partners import load_partner_extracts
 from tillhouse.plans.preprocess import extend_zone
-from tillhouse.plans.publish import mirror, publish_views
+from tillhouse.plans.publish import publish_views
 from tillhouse.plans.quarantine import load_sound_rows, rebuild
 from tillhouse.plans.run import Mode, run_etl
 from tillhouse.queries.catalog import all_queries
@@ -147,7 +148,8 @@ def _mirror(options: Options) -> None:
     """Copy the tables and KPIs into a relational database."""
     warehouse = Warehouse(build_session(), options.warehouse)
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    mirror(warehouse, Database(warehouse.spark, options.url, properties, options.connections), not options.kpis_only)
+    database = Database(warehouse.spark, options.url, properties, options.connections)
+    mirror(warehouse, database, not options.kpis_only, options.keyed)
 
 
 def _sql(options: Options) -> None:
@@ -247,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--properties", type=Path, help="a JSON file with user, password and other JDBC options")
     copy.add_argument("--connections", type=int, default=Database.connections)
     copy.add_argument("--kpis-only", action="store_true", help="leave out the four tables")
+    copy.add_argument("--keyed", action="store_true", help="create keys and indexes, and later send only changed rows")
 
     notes = _option("--cleaned", "a cleaned zone, to query its load_warnings too", required=False)
     command("sql", _sql, stored, notes, result).add_argument("statement")
