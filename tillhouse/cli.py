@@ -11,8 +11,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cleaning import clean, one_name_per_spelling
+from tillhouse.plans.change_export import export_changes
 from tillhouse.plans.checks import Checks, LoadRefused
 from tillhouse.plans.deliveries import MOST_PER_PASS, Deliveries
+from tillhouse.plans.dump import IncompleteDump, dump, restore
 from tillhouse.plans.incremental import load_deliveries
 from tillhouse.plans.inspection import inspect_raw
 from tillhouse.plans.load_warnings import LOAD_WARNINGS, record_warnings, stored_warnings
@@ -34,7 +37,7 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.loads import add_new_sales, keep_current
-from tillhouse.streaming.runner import UNTIL_CAUGHT_UP
+from tillhouse.streaming.runner import UNTIL_CAUGHT_UP, ForeignCheckpoint
 
 logger = logging.getLogger("tillhouse")
 
@@ -53,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.addHandler(log_file)
     try:
         options.run(options)
-    except LoadRefused as refusal:
+    except (LoadRefused, IncompleteDump, ForeignCheckpoint) as refusal:
         logger.error("refused: %s", refusal)
         return 1
     except (UnreadableDataset, SparkRuntimeException) as failure:
@@ -152,6 +155,24 @@ def _mirror(options: Options) -> None:
     mirror(warehouse, database, not options.kpis_only, options.keyed)
 
 
+def _export_changes(options: Options) -> None:
+    """Write what each delivery of an extract inserts or changes."""
+    extract = Extract(build_session(), options.data)
+    opening = clean(extract.bases(), one_name_per_spelling(extract.city_lookup()))
+    deliveries = Deliveries.from_feeds(extract.feeds(), extract.city_lookup())
+    export_changes(TableStore(extract.spark, options.tables), opening, deliveries)
+
+
+def _dump(options: Options) -> None:
+    """Write the four tables as a portable text dump."""
+    dump(Warehouse(build_session(), options.warehouse), options.dump)
+
+
+def _restore(options: Options) -> None:
+    """Replace the four tables by those of a dump."""
+    restore(options.dump, _warehouse(options))
+
+
 def _sql(options: Options) -> None:
     """Query the tables, the KPI views, load_log, ledger and quarantine by name."""
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -251,6 +272,11 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--kpis-only", action="store_true", help="leave out the four tables")
     copy.add_argument("--keyed", action="store_true", help="create keys and indexes, and later send only changed rows")
 
+    command("export-changes", _export_changes, data, _option("--tables", "the folder of the exported tables"))
+    dumped = _option("--dump", "the dump's folder")
+    command("dump", _dump, stored, dumped)
+    command("restore", _restore, dumped, stored, views)
+
     notes = _option("--cleaned", "a cleaned zone, to query its load_warnings too", required=False)
     command("sql", _sql, stored, notes, result).add_argument("statement")
     command("job", _job, data, result).add_argument("name", choices=all_queries(), metavar="name")

@@ -14,10 +14,11 @@ from tillhouse.plans import preprocess as preprocessing
 from tillhouse.plans.checks import Checks, LoadRefused
 from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.incremental import commit_delivery, load_deliveries, stage_deliveries
+from tillhouse.plans.load_warnings import record_warnings, stored_warnings
 from tillhouse.plans.merge import merge_deliveries, merge_into
 from tillhouse.plans.quarantine import load_sound_rows, rebuild
 from tillhouse.plans.run import Mode, run_etl
-from tillhouse.queries.workspace import as_raw_files, fresh_warehouse, fresh_zone, opening_warehouse
+from tillhouse.queries.workspace import as_raw_files, fresh_store, fresh_warehouse, fresh_zone, opening_warehouse
 from tillhouse.schema import DATES, PRODUCTS, SALES, STAR, STORES
 from tillhouse.session import together
 from tillhouse.sources.cleaned_zone import CleanedZone
@@ -85,6 +86,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_log().filter(F.col("rows_read") > 0).drop("version", "n_in_pass")
 
 
+def load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record every opening or delivered store that cleaning leaves without a city, and every unreadable date."""
+    extract, store = Extract(spark, data_dir), fresh_store(spark)
+    stores, calendar = (union_all([extract.base(table), extract.feed(table)]) for table in (STORES, DATES))
+    record_warnings(store, stores, calendar, extract.city_lookup())
+    return stored_warnings(store)
+
+
 def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: abandon the last delivery's load before and after its commit, then let it finish.
 

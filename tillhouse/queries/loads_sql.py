@@ -185,3 +185,12 @@ FROM {feed_over_base(SALES)}"""
 UPSERT_PRODUCT_PRICES = f"""
 SELECT productid, old.productname, old.category, old.subcategory, new.costprice, new.saleprice
 FROM {feed_over_base(PRODUCTS)} new LEFT JOIN base_products old USING (productid)"""
+
+LOAD_WARNINGS = f"""
+SELECT 'unmapped_city' AS warning, delivered, row_no, storeid AS id, city AS raw_value, storename, region
+FROM {all_rows(STORES)}
+WHERE NOT EXISTS (FROM cities_lookup WHERE rawcity IS NOT DISTINCT FROM city)
+   OR EXISTS (FROM cities_lookup WHERE rawcity IS NOT DISTINCT FROM city AND standardcity IS NULL)
+UNION ALL
+SELECT 'unparsed_date', delivered, row_no, dateid, date_text, NULL, NULL
+FROM {with_dates(all_rows(DATES))} WHERE date IS NULL"""

@@ -1,7 +1,18 @@
 """The results of `queries.storage` in DuckDB's SQL."""
 
-from tillhouse.queries.common_sql import DIMDATE, PRODUCT, SALE, TOTALS, via_csv
-from tillhouse.schema import STAR
+from tillhouse.queries.common_sql import (
+    DIMDATE,
+    FIRST_DELIVERED_SALES,
+    PRODUCT,
+    SALE,
+    TOTALS,
+    all_rows,
+    last_rows,
+    via_csv,
+    with_dates,
+    with_standard_city,
+)
+from tillhouse.schema import DATES, PRODUCTS, SALES, STAR, STORES, Table
 
 CSV_SCAN = f"""
 SELECT * REPLACE (costprice::DOUBLE AS costprice, saleprice::DOUBLE AS saleprice)
@@ -54,3 +65,34 @@ WAREHOUSE_LAYOUT = " UNION ALL ".join(
 )
 
 DATABASE_ROUNDTRIP = f"SELECT {SALE}, productname, saleprice FROM base_sales LEFT JOIN base_products USING (productid)"
+
+# How many files hold a day's sales depends on the layout, so only the totals are stated.
+COMPACTED_TOTALS = f"""
+SELECT dateid, count(*) AS n_sales, {TOTALS}
+FROM (FROM base_sales UNION ALL SELECT {SALE} FROM {FIRST_DELIVERED_SALES} ANTI JOIN base_sales USING (salesid))
+GROUP BY dateid"""
+
+
+def _changes(table: Table, cleaned: str, shown: str) -> str:
+    states = last_rows(f"{cleaned} WHERE {table.key} IS NOT NULL", f"{table.key}, delivered")
+    differs = " OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER history" for name in table.values)
+    return f"""(
+    SELECT delivered, '{table.name}' AS table_name, {table.key} AS id, {shown},
+           CASE WHEN row_number() OVER history = 1 THEN 'insert' WHEN {differs} THEN 'update' END AS operation
+    FROM {states} WINDOW history AS (PARTITION BY {table.key} ORDER BY delivered NULLS FIRST))"""
+
+
+WAREHOUSE_CHANGE_EXPORT = f"""
+SELECT delivered, table_name, id, operation, name, saleprice, city, date, qtysold, revenue FROM (
+    {_changes(PRODUCTS, all_rows(PRODUCTS), "productname AS name, saleprice")}
+    UNION ALL BY NAME {_changes(STORES, with_standard_city(all_rows(STORES)), "storename AS name, city")}
+    UNION ALL BY NAME {_changes(DATES, with_dates(all_rows(DATES)), "weekday AS name, date")}
+    UNION ALL BY NAME {_changes(SALES, all_rows(SALES), "qtysold, revenue")})
+WHERE delivered IS NOT NULL AND operation IS NOT NULL"""
+
+WAREHOUSE_DUMP_RESTORE = f"""
+SELECT 'dimproduct' AS table_name, productid AS id, productname AS name, category, saleprice FROM base_products
+UNION ALL BY NAME SELECT 'dimstore' AS table_name, storeid AS id, storename AS name, city FROM base_stores
+UNION ALL BY NAME
+SELECT 'dimdate' AS table_name, dateid AS id, weekday AS name, date, weeknumber, isweekend FROM {DIMDATE}
+UNION ALL BY NAME SELECT 'factsales' AS table_name, salesid AS id, * EXCLUDE (salesid) FROM base_sales"""
