@@ -1,6 +1,7 @@
 """Deliveries that share a pass end exactly as if they had been loaded one by one."""
 
 import datetime
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -76,6 +77,40 @@ def test_a_refusal_takes_back_only_its_own_delivery(spark, week_dir, tmp_path):
         assert stores == sorted(stores)
 
 
+def test_a_delivery_gets_the_same_violations_alone_and_in_a_backlog(spark, tmp_path):
+    first, second = DAYS[:2]
+    folder = write_extract(
+        tmp_path,
+        base_calendar=[(1, "2024-1-1", 2024, 1, 1, 1, "Monday")],
+        feed_products=[(1, first, 10, "x" * 101, *[None] * 4), (2, second, 10, "Jam", *[None] * 4)],
+        feed_sales=[
+            (row_no, day, key, 1, product, None, 1, "1")
+            for row_no, (day, key, product) in enumerate([(first, None, 10), (first, 2, 99), (first, 3, 10), (second, 3, 10)])
+        ],
+    )
+    extract = Extract(spark, folder)
+    warehouse, backlog = opening_warehouse(extract), Deliveries.from_feeds(extract.feeds())
+    for some in (backlog.only([first]), backlog):
+        assert {day: str(refusal) for day, refusal in incremental.load_deliveries(warehouse, None, some).items()} == {
+            first: "dimproduct: bad value in 1 rows; factsales: null key in 1 rows; "
+            "factsales: unknown dimension id in 1 rows"
+        }
+    assert rows_of(warehouse.added(SALES).select("salesid", "delivered")) == [(3, second)]
+
+
+def test_a_slow_delivery_stands_out_in_the_audit(spark, week_dir, monkeypatch):
+    stored_ids, now = Deliveries.stored_ids, [0]
+
+    def slow_on_the_third_day(some, table, stored):
+        now[0] += 60 * (table is SALES and list(some.days) == [DAYS[2]])
+        return stored_ids(some, table, stored)
+
+    monkeypatch.setattr(Deliveries, "stored_ids", slow_on_the_third_day)
+    monkeypatch.setattr(incremental, "time", SimpleNamespace(monotonic=lambda: now[0]))
+    slow = loads.load_audit(spark, week_dir).filter("seconds > 0")
+    assert rows_of(slow.select("delivered", "table_name", "seconds")) == [(DAYS[2], SALES.name, 60)]
+
+
 @pytest.mark.parametrize(
     "query", [loads.incremental_load, loads.incremental_load_quarantine, kpi.kpi_refresh_after_upsert]
 )
@@ -90,7 +125,8 @@ def test_a_row_by_row_load_resumes_without_judging_a_delivery_twice(spark, week_
     warehouse, week = opening_warehouse(extract), Deliveries.from_feeds(extract.feeds())
     for reached in (DAYS[:2], DAYS, DAYS):
         load_sound_rows(warehouse, week.only(reached))
-    assert_matches_sql(warehouse.ledger().drop("delivered"), sql_of(loads.incremental_load_quarantine), week_dir)
+    outcomes = warehouse.ledger().drop("delivered", "row_hash")
+    assert_matches_sql(outcomes, sql_of(loads.incremental_load_quarantine), week_dir)
     assert rows_of(warehouse.quarantine().select("id", "reason")) == [(None, "null_key")]
     assert warehouse.store.version == 1 + len(DAYS)
 

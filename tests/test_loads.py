@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import money, write_raw
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, settings
 from tillhouse.cli import main
 from tillhouse.operators.cleaning import clean
+from tillhouse.plans import layers
 from tillhouse.plans.checks import Checks, LoadRefused
 from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.incremental import commit_delivery, load_deliveries, stage_deliveries
+from tillhouse.plans.load_warnings import stored_warnings
 from tillhouse.plans.maintenance import compact
 from tillhouse.plans.merge import merge_into
 from tillhouse.plans.partners import load_partner_extracts, open_bundle, replace_products
@@ -32,6 +34,7 @@ from tillhouse.sources.csv_lines import read_lines
 from tillhouse.sources.extract import feed_types
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.loads import add_new_sales
 
 DAY = datetime.date(2024, 3, 1)
 NEW_SALE = "6,20240102,4,1,1,20.00"
@@ -227,6 +230,96 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert {(row.row_no, row.reason) for row in warehouse.quarantine().collect()} == {(3, "null_key")}
 
 
+def test_a_merge_into_hundreds_of_files_lists_none_of_them(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, "many_files")
+    nulls = {name: F.lit(None).cast(SALES.types[name]) for name in SALES.values}
+    warehouse.adopt({SALES: spark.range(300, numPartitions=300).toDF("salesid").withColumns(nulls)})
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}):
+        for key in (123, 7):
+            merge_into(warehouse, SALES, feed(spark, SALES, [(1, key, 1, 1, 1, 1, "2")]))
+        assert spark.sql("SELECT count(*), sum(revenue) FROM many_files.factsales").first() == (300, 4)
+    assert len(warehouse.store.paths(SALES.name)) == 3
+    assert len(spark.sql("SHOW CREATE TABLE many_files.factsales").first()[0]) < 800
+
+
+def test_a_full_run_keeps_a_streamed_sale_that_a_compaction_hid_from_the_zone(spark, site):
+    feed(spark, SALES, [(1, 6, 20240102, 4, 1, 1, "20")]).write.parquet(str(site.folder / "landing"))
+    add_new_sales(site.warehouse, site.folder / "landing").awaitTermination()
+    compact(site.warehouse)
+    site.run(site.raw(sales=["7,20240102,4,1,1,1"]))
+    assert site.run(site.raw(), Mode.FULL).reused_cleaned
+    assert site.sale_ids() == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_full_run_keeps_what_was_merged(spark, site):
+    batch = feed(spark, SALES, [(1, 1, 20230101, 1, 1, 1, "7"), (2, 6, 20240102, 4, 1, 1, "20")])
+    merge_into(site.warehouse, SALES, batch)
+    site.run(site.raw(), Mode.FULL)
+    assert site.sale_ids() == [1, 2, 3, 4, 5, 6] and rows_of(site.warehouse.read(SALES))[0][5] == 7
+
+
+def test_newly_cleaned_values_win_a_full_run_but_drop_no_committed_sale(site):
+    site.run(site.raw(sales=[NEW_SALE]))
+    raw = site.raw()
+    (raw / "sales.csv").write_text((raw / "sales.csv").read_text().replace("8.00", "7.00"))
+    preprocess(raw, site.zone, force=True)
+    site.run(raw, Mode.FULL)
+    assert site.sale_ids() == [1, 2, 3, 4, 5, 6] and rows_of(site.warehouse.read(SALES))[0][5] == 7
+
+
+def test_a_retry_after_a_refused_first_load_says_that_force_is_needed(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    with pytest.raises(LoadRefused, match="in 1 rows$"):
+        site.run(site.raw(sales=["6,20230101,99,1,1,1"]))
+    with pytest.raises(LoadRefused, match="no raw file was read.* force"):
+        site.run(site.raw())
+    site.run(site.raw(), Mode.FORCE)
+    assert site.sale_ids() == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("lines", [{"stores": ['5,West,Alton,"S5', "6,West,Alton,S6"]}, {"cities_lookup": ['Zed,"Zed']}])
+def test_an_open_quote_in_a_last_column_refuses_the_load(site, lines):
+    version = site.warehouse.store.version
+    with pytest.raises(Exception, match="malformed record"):
+        site.run(site.raw(**lines), Mode.FORCE)
+    assert site.warehouse.store.version == version
+
+
+def test_a_delivery_is_known_by_its_rows_and_forgotten_with_them(spark, site):
+    def load(*keys):
+        sales = [(1 + key % 2, key, 20230101, 1, 1, 1, "8") for key in keys]
+        delivered = {table: feed(spark, table, sales * (table is SALES)) for table in STAR}
+        load_sound_rows(site.warehouse, Deliveries.one(DAY, clean(delivered)))
+        return rows_of(site.warehouse.ledger().select("id", "outcome")), site.warehouse.store.count(SALES.name)
+
+    assert load(6) == ([(6, "loaded")], 6)
+    assert load(6, 8) == ([(6, "loaded"), (8, "loaded")], 7)
+    site.warehouse.clear()
+    site.run(site.raw())
+    assert load(6) == ([(6, "loaded")], 6)
+    site.run(site.raw(), Mode.FORCE)
+    assert site.warehouse.ledger().isEmpty()
+
+
+def test_every_run_stores_its_warnings_once_even_if_it_is_refused(site):
+    for _ in range(2):
+        with pytest.raises(LoadRefused):
+            site.run(site.raw(stores=[",West,Dale,S5"]), delivered=DAY)
+    opening = [("unmapped_city", 3, " brook "), ("unmapped_city", 4, "Cray"), ("unparsed_date", 20240230, "2024-02-30")]
+    expected = [(None, *row) for row in opening] + [(DAY, *row) for row in [("unmapped_city", None, "Dale"), *opening]]
+    assert rows_of(stored_warnings(site.zone.notes).select("delivered", "warning", "id", "raw_value")) == expected
+
+
+def test_a_full_load_can_cluster_shuffled_sales_by_day(spark, site):
+    days = (20240102, 20230101, 20231230, 20230102)
+    raw = site.raw(sales=[f"{key},{days[key % 4]},1,1,1,1" for key in range(6, 200)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        site.run(raw, Mode.FORCE, cluster=True)
+    files = site.warehouse.read(SALES).groupBy("_metadata.file_name").agg(F.min("dateid"), F.max("dateid"))
+    bounds = [day for _, *extent in rows_of(files) for day in extent]
+    assert len(bounds) == 16 and bounds == sorted(bounds)
+
+
 def test_compaction_changes_no_row(site):
     site.run(site.raw(sales=[NEW_SALE]), delivered=DAY)
     before = rows_of(site.warehouse.read(SALES, lineage=True))
@@ -275,6 +368,26 @@ def test_live_totals_take_back_what_a_corrected_sale_had_added(spark, tmp_path,
         assert rows_of(present(reopen().sums(), ["storeid"])) == [(None, 2, 9, 3), (2, 1, None, None)]
 
 
+def test_forty_batches_leave_a_few_folders(spark, tmp_path):
+    store, n_folders = TableStore(spark, tmp_path), []
+    for staged in store.stage_parts("a", spark.range(40).selectExpr("id % 25 AS id", "id AS part_no"), 40):
+        store.commit(append=[staged])
+        layers.fold_layers(store, "a", ["id"], lambda rows: rows.distinct())
+        n_folders.append(len(store.paths("a")))
+    assert (max(n_folders), n_folders[-1]) == (11, 5)
+    assert rows_of(store.read("a").distinct()) == [(key,) for key in range(25)]
+
+
+def test_a_folded_journal_still_knows_each_sales_newest_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "LAYERS_PER_FOLD", 2)
+    store = TableStore(spark, tmp_path)
+    totals = LiveTotals(store, "totals", frame(spark, [], SALES.schema), ["storeid"], ["row_no"])
+    for row_no in (1, 3, 5, 7, 6):
+        totals.apply(feed(spark, SALES, [(row_no, 1, 0, 0, row_no, 1, "5")]))
+    assert (len(store.paths("totals_journal")), store.count("totals_journal")) == (1, 1)
+    assert rows_of(present(totals.sums(), ["storeid"])) == [(7, 1, 5, 1)]
+
+
 def test_a_partner_replaces_only_its_own_rows_and_only_with_a_sound_extract(spark, tmp_path):
     store = TableStore(spark, tmp_path / "store")
     for partner in ("a", "b é", "c"):

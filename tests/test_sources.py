@@ -1,6 +1,8 @@
 """CSV files, the table store, scratch space and the database. The damaged files are made up for the tests."""
 
+import csv
 import shutil
+from fnmatch import fnmatchcase
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,9 +16,10 @@ from tests.support import frame, plan_of, rows_of, settings
 from tillhouse.functions.csv_fields import NULL_TOKENS
 from tillhouse.schema import DATES, PRODUCTS, SALES, STORES
 from tillhouse.sources.cleaned_zone import CleanedZone
-from tillhouse.sources.csv_files import UnreadableDataset, infer_types, read_csv, read_raw_extract
+from tillhouse.sources.csv_files import UnreadableDataset, infer_types, read_csv, read_raw_dataset, read_raw_extract
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.part_files import longest_runs, pattern_of
 from tillhouse.sources.scratch import Scratch, materialize, shared_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
@@ -40,12 +43,29 @@ def test_every_null_token_is_null_quoted_or_not(spark, tmp_path):
 
 
 @pytest.mark.parametrize("multiline", [False, True])
-@pytest.mark.parametrize("line", ["1,2,3", "1,2,", '"1,2'])
+@pytest.mark.parametrize("line", ["1,2,3", "1,2,", '"1,2', '1,"2\n3,4', '1,"2\n3,"4', '1,2"x"'])
 def test_a_malformed_record_fails_even_a_count(spark, tmp_path, line, multiline):
     with pytest.raises(Exception, match="malformed record"):
         csv_of(spark, tmp_path, f"a,b\n0,0\n{line}\n", multiline=multiline).count()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_the_first_of_equal_header_names_counts(spark, tmp_path, multiline):
+    rows = csv_of(spark, tmp_path, 'City,"ID",CITY\n#Alton,\ufffe1,Brook\n', multiline=multiline)
+    assert (rows.columns, rows.collect()) == (["city", "id"], [("#Alton", "\ufffe1")])
+
+
+@pytest.mark.parametrize("names", [["Tea", 'a "b", c'], ["Tea", 'a\r\n\n"b",\nc', "\n", "x\ry"]])
+def test_one_large_file_is_read_by_many_tasks_and_keeps_its_line_breaks(spark, tmp_path, names):
+    products = [(str(key), names[key % len(names)], names[key // 3 % len(names)]) for key in range(1500)]
+    with open(tmp_path / "products.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("ProductID", "ProductName", "Category"), *products])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_raw_dataset(spark, tmp_path, "products")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert [row[:3] for row in rows.orderBy("row_no").collect()] == products
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
@@ -62,6 +82,8 @@ def test_file_order_survives_splitting(spark, tmp_path):
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     typed = infer_types(csv_of(spark, tmp_path, "a,b,c,d\n1,1,1,\nNA,2.5,two,\n"))
     assert typed.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string"), ("d", "string")]
+    typed = infer_types(csv_of(spark, tmp_path, "a,b,c,d\n1e3,.5,True,true\n-2E-1,5.,FALSE,1\n"))
+    assert typed.collect() == [(1000.0, 0.5, True, "true"), (-0.2, 5.0, False, "1")]
 
 
 @pytest.mark.parametrize("content, complaint", [("", "no header"), ("StoreID,Floor\n", "unknown columns")])
@@ -122,7 +144,23 @@ def test_only_folders_with_a_wanted_key_are_split_into_files(spark, tmp_path):
     store.commit(append=[old, recent])
     touched, others = store.split_paths("a", spark.range(45, 46), "id")
     assert rows_of(store.read("a", paths=touched)) == [(key,) for key in range(40, 50)]
-    assert old.path in others and (len(others), store.read("a", paths=others).count()) == (3, 50)
+    assert old.path in others and (len(others), store.read("a", paths=others).count()) == (2, 50)
+
+
+@pytest.mark.parametrize("run", [range(1), range(7, 345), range(100, 1000), range(99_950, 100_123), range(13, 230_000)])
+def test_a_pattern_names_just_the_files_of_a_run(run):
+    terms = pattern_of("folder", [run]).partition("{")[2].partition("}")[0].split(",")
+    for number in [*range(1100), *range(99_900, 100_200), *range(0, 250_000, 999), run.stop]:
+        assert sum(fnmatchcase(f"{number:05d}", term) for term in terms) == (number in run)
+    assert len(terms) < 12 and longest_runs([*run, run.stop + 1])[0] == run
+
+
+def test_scattered_changes_rewrite_the_shortest_runs_too(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.overwrite("a", spark.range(140, numPartitions=140))
+    touched, others = store.split_paths("a", spark.range(0, 140, 2), "id")
+    assert (len(touched), len(others)) == (76, 1)
+    assert rows_of(store.read("a", paths=touched + others)) == [(key,) for key in range(140)]
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
@@ -134,8 +172,9 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -169,3 +208,13 @@ def test_database_tables_are_replaced_not_extended(spark):
         database.replace(PRODUCTS.name, rows.limit(3))
         database.replace(PRODUCTS.name, rows)
         assert rows_of(database.read(PRODUCTS)) == rows_of(rows)
+
+
+def test_a_failed_database_replace_keeps_the_old_rows_and_no_staging_table(spark):
+    failing = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("disk full")).alias("id")
+    with embedded_database(spark) as database:
+        database.replace("numbers", spark.range(3))
+        with pytest.raises(Exception, match="disk full"):
+            database.replace("numbers", spark.range(100, numPartitions=4).select(failing))
+        assert rows_of(database.ask("SELECT * FROM numbers")) == [(0,), (1,), (2,)]
+        assert rows_of(database.ask("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("NUMBERS",)]

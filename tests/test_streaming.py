@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from tillhouse.sources.extract import LINE_TYPES, feed_types
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import kpis, loads, replay
-from tillhouse.streaming.runner import AS_FILES_LAND, catch_up
+from tillhouse.streaming.runner import AS_FILES_LAND, ForeignCheckpoint, catch_up
 
 JANUARY, FEBRUARY, MARCH = (datetime.date(2024, month, 1) for month in (1, 2, 3))
 
@@ -80,7 +81,7 @@ def test_a_running_job_lets_a_product_leave_the_top_list_and_return(spark, tmp_p
         for batch_no, (product, revenue, leader) in enumerate([(1, "5", (1, 5)), (2, "9", (2, 9)), (2, "-6", (1, 5))]):
             sales.land((0, 0, product, 0, 1, revenue))
             catch_up(job)
-            assert store.progress(kpis.TOP_PRODUCTS) == batch_no
+            assert (store.progress(kpis.TOP_PRODUCTS), store.count(kpis.PRODUCT_TOTALS)) == (batch_no, batch_no + 1)
             assert rows_of(store.read(kpis.TOP_PRODUCTS)) == [("Home", 1, *leader)]
     finally:
         job.stop()
@@ -103,6 +104,36 @@ def test_releases_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, sale
     assert rows_of(store.read(loads.WAITING_SALES).select("productid")) == [(4,)]
 
 
+def test_waiting_sales_are_rewritten_only_for_their_own_product(spark, tmp_path):
+    sales, products = Landing(tmp_path / "sales", feed_types(SALES)), Landing(tmp_path / "new", feed_types(PRODUCTS))
+    store, known = TableStore(spark, tmp_path / "store"), frame(spark, [], "productid long")
+
+    def waiting_folders():
+        loads.release_sales_with_products(store, known, sales.folder, products.folder).awaitTermination()
+        return store.paths(loads.WAITING_SALES)
+
+    sales.land((1, JANUARY, 1, 0, 7, 0, 1, "1"))
+    first = waiting_folders()
+    sales.land((2, FEBRUARY, 2, 0, 8, 0, 1, "1"))
+    assert waiting_folders()[:-1] == first
+    products.land((1, MARCH, 8, *[None] * 5))
+    assert waiting_folders() == first
+    assert rows_of(store.read(loads.RELEASED_SALES).select("salesid", "outcome")) == [(2, "held")]
+
+
+def test_a_job_refuses_any_checkpoint_but_its_own(spark, tmp_path):
+    sales = Landing(tmp_path / "sales", feed_types(SALES))
+    sales.land((1, JANUARY, 1, 0, 0, 0, 1, "1"))
+    for name in ("first", "other"):
+        loads.add_new_sales(Warehouse(spark, tmp_path / name), sales.folder).awaitTermination()
+    copy = shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    with pytest.raises(ForeignCheckpoint):
+        loads.add_new_sales(Warehouse(spark, copy), sales.folder)
+    shutil.copytree(tmp_path / "other" / "streams", copy / "streams")
+    with pytest.raises(ForeignCheckpoint):
+        loads.add_new_sales(Warehouse(spark, copy), sales.folder)
+
+
 def test_each_sales_file_is_read_once_by_its_own_header(spark, tmp_path):
     store, partner = TableStore(spark, tmp_path / "store"), tmp_path / "landing" / "a+b c"
     partner.mkdir(parents=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cleaning import clean, one_name_per_spelling
 from tillhouse.plans.change_export import export_changes
 from tillhouse.plans.checks import Checks, LoadRefused
-from tillhouse.plans.deliveries import MOST_PER_PASS, Deliveries
+from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.dump import IncompleteDump, dump, restore
 from tillhouse.plans.incremental import load_deliveries
 from tillhouse.plans.inspection import inspect_raw
@@ -246,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up = command("catch-up", _catch_up, data, cleaned, stored, views)
     catch_up.add_argument("--since", help="leave out the deliveries before this day", **day)
     catch_up.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of refusing all")
-    catch_up.add_argument("--per-pass", type=int, default=MOST_PER_PASS, help="with 1, each delivery is timed alone")
+    catch_up.add_argument("--per-pass", type=int, help="how many deliveries may share a pass; 1 times each alone")
 
     command("rebuild", _rebuild, data, cleaned, stored, views)
 

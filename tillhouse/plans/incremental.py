@@ -43,7 +43,7 @@ def load_deliveries(
     zone: CleanedZone | None,
     deliveries: Deliveries,
     checks: Checks = Checks.REFUSE,
-    most_per_pass: int = MOST_PER_PASS,
+    most_per_pass: int | None = None,
 ) -> Refusals:
     """Commit the deliveries in order, publishing the views after each, and extend the cleaned zone if there is one.
 
@@ -54,6 +54,7 @@ def load_deliveries(
     Up to `most_per_pass` deliveries share one pass over the stored ids, which changes neither rows nor refusals.
     The log's `seconds` is what a table took in the pass, and `n_in_pass` how many shared it; 1 times each alone.
     """
+    most_per_pass = most_per_pass or MOST_PER_PASS
     refusals, pending, pass_size = {}, list(deliveries.days), most_per_pass
     doomed = _failing_at_sight(deliveries.only(pending[:-1])) if checks is Checks.REFUSE else set()
     while pending:
