@@ -23,9 +23,12 @@ _CHUNKS_AT_ONCE = 32
 
 def chunks_of(data: bytes) -> np.ndarray:
     """Chunks that cover all of `data`, one per row. The last ends with it; only a short text is padded."""
+    last = max(len(data) - CHUNK_BYTES, 0)
+    return _chunks_at(data, np.array([*range(0, last, CHUNK_BYTES - OVERLAP_BYTES), last]))
+
+
+def _chunks_at(data: bytes, starts: np.ndarray) -> np.ndarray:
     padded = np.frombuffer(data.ljust(CHUNK_BYTES, bytes([PADDING])), np.uint8)
-    last = len(padded) - CHUNK_BYTES
-    starts = np.array([*range(0, last, CHUNK_BYTES - OVERLAP_BYTES), last])
     return padded[starts[:, None] + np.arange(CHUNK_BYTES)]
 
 
@@ -114,8 +117,14 @@ def untrained(prior: float, random: np.random.Generator) -> Network:
     )
 
 
+def _random_chunks(data: bytes, n_most: int, random: np.random.Generator) -> np.ndarray:
+    """Chunks from anywhere in a text, so that even a few examples never look the same twice."""
+    n_chunks = min(n_most, 1 + len(data) // CHUNK_BYTES)
+    return _chunks_at(data, random.integers(max(len(data) - CHUNK_BYTES, 0), size=n_chunks, endpoint=True))
+
+
 def train(
-    documents: Sequence[np.ndarray],
+    documents: Sequence[bytes],
     labels: np.ndarray,
     prior: float,
     steps: int,
@@ -125,7 +134,7 @@ def train(
     learning_rate: float = 0.01,
     decay: float = 1.0,
 ) -> Network:
-    """Fit by AdamW on documents given as chunks; with examples of only one label there is nothing to learn.
+    """Fit by AdamW on texts; with examples of only one label there is nothing to learn.
 
     Each step draws `per_label` documents of either label, and some chunks of each. The labels are weighted
     back to `prior`, the true share of label 1, so that the result is a probability for the whole corpus.
@@ -140,7 +149,7 @@ def train(
     means, squares = ([np.zeros_like(array) for array in network] for _ in range(2))
     for step in range(1, steps + 1):
         drawn = np.concatenate([random.choice(rows, per_label) for rows in by_label])
-        batch = [documents[row][random.permutation(len(documents[row]))[:chunks_per_step]] for row in drawn]
+        batch = [_random_chunks(documents[row], chunks_per_step, random) for row in drawn]
         rate = learning_rate * min(1, 2 * (1 - (step - 1) / steps))
         gradients = network.gradients(batch, labels[drawn], weights)
         for array, gradient, mean, square in zip(network, gradients, means, squares):

@@ -8,26 +8,28 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.byte_cnn import CHUNK_BYTES, Network, chunks_of, train
+from tillhouse.llm.byte_cnn import Network, train
 from tillhouse.llm.rows import per_value, utf8
 from tillhouse.operators.ranking import top
 from tillhouse.sources.scratch import Scratch
 
 DEFAULT_THRESHOLD = 0.7
 
+_STRETCHES = 4
+
 
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     max_per_label: int = 2048,
-    max_chunks: int = 16,
+    max_bytes: int = 4096,
     steps: int = 500,
     seed: int = 0,
 ) -> Network:
     """Fit a network on the texts of the `docs` that have a `quality` of 0 or 1 in `labels`, joined by `doc_id`.
 
     The sample is bounded: at most `max_per_label` documents of each label, chosen by hash, each with at most
-    `max_chunks` chunks spread over its whole text. That is 16 MB with the defaults.
+    `max_bytes` from stretches spread over its whole text. That is 16 MB with the defaults.
 
     Null ids, other labels and ids whose labels contradict each other are ignored, and of the rows that share
     an id one counts. Without examples of both labels every text gets the same score: 0 if all have label 0,
@@ -36,22 +38,22 @@ def fit_quality(
     marks = labels.filter(F.col("quality").cast("int").isin(0, 1)).groupBy("doc_id")
     agreed = marks.agg(F.avg(F.col("quality").cast("int")).alias("label")).filter(F.col("label").isin(0, 1))
 
-    def spread_chunks(data: bytes) -> bytes:
-        last = max(len(data) - CHUNK_BYTES, 0)
-        if last < (max_chunks - 1) * CHUNK_BYTES:
-            return chunks_of(data)[-max_chunks:].tobytes()
-        return b"".join(data[start : start + CHUNK_BYTES] for start in np.linspace(0, last, max_chunks, dtype=int))
+    def excerpt(data: bytes) -> bytes:
+        if len(data) <= max_bytes:
+            return data
+        length = max_bytes // _STRETCHES
+        starts = np.linspace(0, len(data) - length, _STRETCHES, dtype=int)
+        return b"".join(data[start : start + length] for start in starts)
 
     with Scratch(docs.sparkSession) as scratch:
         labelled = scratch.keep(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
         prior = labelled.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()[0]
         chosen = top(labelled, max_per_label, [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")], by=["label"])
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        cut = texts.withColumn("chunks", per_value(lambda: spread_chunks, "binary")(utf8()))
-        sample = sorted(cut.groupBy("label", "place").agg(F.min("chunks").alias("chunks")).collect())
+        cut = texts.withColumn("excerpt", per_value(lambda: excerpt, "binary")(utf8()))
+        sample = sorted(cut.groupBy("label", "place").agg(F.min("excerpt").alias("excerpt")).collect())
 
-    documents = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in sample]
-    return train(documents, np.array([row.label for row in sample]), prior, steps, seed)
+    return train([bytes(row.excerpt) for row in sample], np.array([row.label for row in sample]), prior, steps, seed)
 
 
 def quality_score(network: Network, text: Column | str = "text") -> Column:
