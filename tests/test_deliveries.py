@@ -79,14 +79,12 @@ def test_a_refusal_takes_back_only_its_own_delivery(spark, week_dir, tmp_path):
 
 def test_a_delivery_gets_the_same_violations_alone_and_in_a_backlog(spark, tmp_path):
     first, second = DAYS[:2]
+    sales = [(first, None, 10), (first, 2, 99), (first, 3, 10), (second, 3, 10)]
     folder = write_extract(
         tmp_path,
         base_calendar=[(1, "2024-1-1", 2024, 1, 1, 1, "Monday")],
         feed_products=[(1, first, 10, "x" * 101, *[None] * 4), (2, second, 10, "Jam", *[None] * 4)],
-        feed_sales=[
-            (row_no, day, key, 1, product, None, 1, "1")
-            for row_no, (day, key, product) in enumerate([(first, None, 10), (first, 2, 99), (first, 3, 10), (second, 3, 10)])
-        ],
+        feed_sales=[(row_no, day, key, 1, product, None, 1, "1") for row_no, (day, key, product) in enumerate(sales)],
     )
     extract = Extract(spark, folder)
     warehouse, backlog = opening_warehouse(extract), Deliveries.from_feeds(extract.feeds())

@@ -277,7 +277,7 @@ def test_a_retry_after_a_refused_first_load_says_that_force_is_needed(spark, tmp
     assert site.sale_ids() == [1, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize("lines", [{"stores": ['5,West,Alton,"S5', "6,West,Alton,S6"]}, {"cities_lookup": ['Zed,"Zed']}])
+@pytest.mark.parametrize("lines", [{"stores": ['5,West,Alton,"S5', "6,West"]}, {"cities_lookup": ['Zed,"Zed']}])
 def test_an_open_quote_in_a_last_column_refuses_the_load(site, lines):
     version = site.warehouse.store.version
     with pytest.raises(Exception, match="malformed record"):

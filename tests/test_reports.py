@@ -68,8 +68,8 @@ def test_the_bridge_shows_a_vanished_category_and_adds_up_with_returns(run):
         (third, 2, 1, None, "6"),
     ]
     products = [product(1, category="Home"), product(2, category="Home"), product(3, category="Toys")]
-    tables = {"base_sales": numbered(sales), "base_products": products, "base_calendar": calendar([first, second, third])}
-    assert run(reports.revenue_bridge_by_category, **tables) == [
+    tables = {"base_products": products, "base_calendar": calendar([first, second, third])}
+    assert run(reports.revenue_bridge_by_category, base_sales=numbered(sales), **tables) == [
         ("Home", 2022, 100, 0, 5, 20, 12, -11, 126),
         ("Home", 2023, 126, 137, 0, 0, 0, 17, 6),
         ("Toys", 2022, 40, 40, 0, 0, 0, 0, 0),
@@ -110,7 +110,8 @@ def test_changes_are_counted_against_the_state_before_each_delivery(run):
         (friday, *product(1, None, price="9")),
         (friday, *product(2, "Jelly", price="3")),
     ]
-    found = run(deliveries.dimension_changes, base_products=[product(1, "Tea", price="8")], feed_products=numbered(feed))
+    opening = [product(1, "Tea", price="8")]
+    found = run(deliveries.dimension_changes, base_products=opening, feed_products=numbered(feed))
     assert found == [("dimproduct", monday, "saleprice", 1, 0), ("dimproduct", friday, "productname", 2, 1)]
 
 

@@ -38,13 +38,14 @@ def record_warnings(
 
     A warning neither drops its row nor stops a load, and examining the same rows again adds none.
     """
+    unmapped, unparsed = unmapped_cities(stores, cities), unparsed_dates(calendar, date_pattern)
     cases = {
-        "unmapped_city": unmapped_cities(stores, cities).withColumnsRenamed({"storeid": "id", "city": "raw_value"}),
-        "unparsed_date": unparsed_dates(calendar, date_pattern).withColumnsRenamed({"dateid": "id", "date": "raw_value"}),
+        "unmapped_city": unmapped.withColumnsRenamed({"storeid": "id", "city": "raw_value"}),
+        "unparsed_date": unparsed.withColumnsRenamed({"dateid": "id", "date": "raw_value"}),
     }
-    found = union_all(rows.withColumn("warning", F.lit(warning)) for warning, rows in cases.items())
-    values = {name: name if name in found.columns else "NULL" for name in _TYPES}
-    found = found.selectExpr(*(f"try_cast({values[name]} AS {kind.simpleString()}) {name}" for name, kind in _TYPES.items()))
+    labelled = (rows.withColumn("warning", F.lit(warning)) for warning, rows in cases.items())
+    found = union_all([*labelled, no_rows(store.spark, struct_of({"delivered": DATE, "row_no": ID}))])
+    found = found.select(*(F.col(name).try_cast(data_type) for name, data_type in _TYPES.items()))
 
     counts = Tally(**{warning: F.count_if(F.col("warning") == warning) for warning in cases})
     staged = store.stage(LOAD_WARNINGS, counts.watch(found))
