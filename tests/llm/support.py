@@ -19,8 +19,11 @@ def prose(n_words, seed):
 
 def documents(spark, rows):
     """A table from (doc_id, text) or (doc_id, text, source)."""
-    full = [(doc_id, text, "en", (*source, "web")[0], None if text is None else len(text)) for doc_id, text, *source in rows]
-    return frame(spark, full, DOCUMENTS)
+
+    def filled(doc_id, text, source="web"):
+        return (doc_id, None, None, source, None) if text is None else (doc_id, text, "en", source, len(text))
+
+    return frame(spark, [filled(*row) for row in rows], DOCUMENTS)
 
 
 def odd_rows():

@@ -56,7 +56,8 @@ def test_odd_rows_are_mixed_and_capped_sources_pass_on_their_excess(spark):
 
 
 def test_budgets_are_nested_and_exact_where_buckets_hold_many_documents(spark, no_broadcast):
-    docs = spark.range(60_000).selectExpr("id AS doc_id", "'w' AS text", "elt(int(id % 3) + 1, 'a', 'b', NULL) AS source")
+    source = "elt(int(id % 3) + 1, 'a', 'b', NULL) AS source"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'w' AS text", source)
     mix = Mix(docs, fixed_weights({"a": 1, None: 3}), budgets=(0.1, 0.2, 0.7))
     copies = []
     for budget in (0.1, 0.2, 0.7):

@@ -37,7 +37,8 @@ def plain_groups(texts, width):
     sets = {doc_id: plain_set(text, width) for doc_id, text in enumerate(texts)}
     pairs = ((a, b) for a, b in combinations(sets, 2) if sets[a])
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    return {(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in plain_components(sets, links).items()}
+    firsts = plain_components(sets, links)
+    return {(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in firsts.items()}
 
 
 def hard_texts():
@@ -72,7 +73,8 @@ def test_estimates_are_corrected_for_chance_agreement(bits, n_shared):
     for trial in range(60):
         words = [f"{trial}-{no}".encode() for no in range(100)]
         parts = words[: 50 + n_shared // 2], words[50 - n_shared // 2 :]
-        estimates.append(minhash.estimate(*(np.frombuffer(minhash.sketch(b" ".join(own))[2], np.uint64) for own in parts)))
+        signatures = (np.frombuffer(minhash.sketch(b" ".join(own))[2], np.uint64) for own in parts)
+        estimates.append(minhash.estimate(*signatures))
     assert np.mean(estimates) == pytest.approx(n_shared / 100, abs=0.025)
 
 

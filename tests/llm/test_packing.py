@@ -93,8 +93,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, tokenizer):
     placed = place_pieces(token_pieces(docs, tokenizer_file(TOKENIZER), 1, 512), 512)
     packed = {row["sequence_id"]: row["ids"] for row in records(sequences(placed))}
     found = [
-        (row["doc_id"], row["piece"], row["start"], packed[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]])
-        for row in records(placed)
+        (row.doc_id, row.piece, row.start, packed[row.sequence_id][4 * row.offset :][: 4 * row.length])
+        for row in placed.collect()
     ]
     assert Counter(found) == Counter(plain_pieces(tokenizer, odd_rows(), 512))
 

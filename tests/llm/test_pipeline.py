@@ -17,9 +17,10 @@ def test_each_stages_decisions_reach_the_next(spark, tmp_path):
     # The corrupted texts and the address are made up.
     clean = [(no, prose(300, no), "abc"[no % 3]) for no in range(100, 160)]
     junk = [(no, prose(100, no).replace(" ", " | "), "a") for no in range(200, 220)]
-    planted = [(300, clean[0][1], "b"), (301, clean[1][1] + " more", "b"), (302, f"{prose(300, 0)} kim@example.org", "c")]
+    copies = [(300, clean[0][1], "b"), (301, clean[1][1] + " more", "b")]
+    personal = [(302, f"{prose(300, 0)} kim@example.org", "c")]
     marks = [(no, 1) for no in range(100, 140)] + [(no, 0) for no in range(200, 210)] + [(1, 1), (2, 1), (None, None)]
-    folder = write_corpus(spark, tmp_path, clean + junk + planted + odd_rows(), marks)
+    folder = write_corpus(spark, tmp_path, clean + junk + copies + personal + odd_rows(), marks)
 
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
     results = []
@@ -31,8 +32,8 @@ def test_each_stages_decisions_reach_the_next(spark, tmp_path):
 
     assert {1, 2, 4, 5, 6, None, 300, 301, 302, *range(100, 160)} <= set(good) and not set(good) & set(range(200, 220))
     assert good - unique == Counter([5, 300, 301]) and protected == unique
-    changed = [row for row in results[2] if row not in results[1]]
-    assert [(row["doc_id"], "kim@" in row["text"], row["n_chars"] - len(row["text"])) for row in changed] == [(302, False, 0)]
+    (changed,) = (row for row in results[2] if row not in results[1])
+    assert changed["doc_id"] == 302 and "kim@" not in changed["text"] and changed["n_chars"] == len(changed["text"])
     assert all(row in results[2] for row in results[3])
     assert max(Counter((row["doc_id"], row["text"]) for row in results[3]).values()) == 3
     assert Counter(row["doc_id"] for row in results[4] if row["piece"] == 0) == mixed

@@ -90,5 +90,6 @@ def test_the_job_predicts_labels_that_it_never_saw(spark, medium_dir, monkeypatc
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in scored.items())
     assert seen and not any(scored[doc_id]["held_out"] for doc_id in seen)
     held_out = [row for row in sample_table(medium_dir, "labels") if scored[row["doc_id"]]["held_out"]]
-    right = [[scored[row["doc_id"]]["predicted"] == label for row in held_out if row["quality"] == label] for label in (0, 1)]
-    assert np.mean(right[0]) >= 0.75 and np.mean(right[1]) >= 0.95
+    for label, least in ((0, 0.75), (1, 0.95)):
+        predictions = [scored[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label]
+        assert predictions.count(label) >= least * len(predictions) > 0

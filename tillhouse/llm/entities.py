@@ -207,7 +207,12 @@ FORMATTED = (
         _in_case_of,
     ),
     _number("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?<=\d)", _iban_value, _make_iban),
-    _number("card", r"\d{13,19}+|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card_value, _make_card),
+    _number(
+        "card",
+        r"\d{13,19}+|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+        _card_value,
+        _make_card,
+    ),
     _number("ssn", r"\d{3}-\d\d-\d{4}", _compact, _make_digits),
     _number(
         "phone",

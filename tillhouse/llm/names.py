@@ -19,7 +19,7 @@ GIVEN_NAMES = {
 }
 
 # Forms of address that a name follows, with or without a full stop.
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra")
+TITLES = tuple("Mr Mrs Ms Dr Prof Herr Herrn Frau Monsieur Madame Mme Señor Señora Sra".split())
 
 # Endings of surnames and patronymics that show their bearer's gender.
 GENDERED_ENDINGS = (

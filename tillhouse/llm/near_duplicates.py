@@ -25,6 +25,7 @@ from tillhouse.sources.scratch import Scratch, materialize
 # A block holds about this many nodes, and about this many bytes of text. A task works on two blocks at most.
 NODES_PER_BLOCK = 2048
 _TEXT_BYTES_PER_NODE = 2048
+_SKETCH = "struct<n_shingles: long, set: binary, bits: binary, bands: array<long>>"
 
 
 def _identity() -> dict[str, Column]:
@@ -72,7 +73,7 @@ def drop_near_duplicates(
 
 def _group(docs: DataFrame, minhash: MinHash, nodes_per_block: int, keep: Callable) -> DataFrame:
     """Per row: its identity, `n_shingles`, `component_size`, its `own` rank, and the `first` rank in its component."""
-    sketch = per_value(lambda: minhash.sketch, "struct<n_shingles: long, set: binary, bits: binary, bands: array<long>>")
+    sketch = per_value(lambda: minhash.sketch, _SKETCH)
     identity = [value.alias(name) for name, value in _identity().items()]
     sketched = docs.select(*identity, sketch(utf8()).alias("sketch")).select(*_identity(), "sketch.*")
     sketches = keep(sketched.withColumn("row_no", F.monotonically_increasing_id()))

@@ -17,7 +17,7 @@ from tillhouse.operators.joins import lookup
 # A task turns about this many bytes of an Arrow batch into Python objects at a time.
 SLICE_BYTES = 1 << 20
 # A table of a few numbers per row is broadcast up to this many rows, which take about 100 MB as a hash table.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 class Counted(NamedTuple):
