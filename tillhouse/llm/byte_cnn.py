@@ -1,8 +1,9 @@
 """A small convolutional network over the bytes of a text, in numpy.
 
 A text is cut into overlapping chunks. Bytes are embedded, learned filters slide over each chunk, and each
-filter keeps its strongest response there. A hidden layer describes the chunk by these, and the mean and
-the maximum of that description over all chunks give the document's probability.
+filter keeps its two strongest responses there (k-max pooling: Kalchbrenner and others, 2014), which are
+equal where a text repeats itself. A hidden layer describes the chunk by these, and the mean and the
+maximum of that description over all chunks give the document's probability.
 """
 
 from collections.abc import Sequence
@@ -48,7 +49,7 @@ class Network(NamedTuple):
         total, peak, n_chunks = np.zeros(_HIDDEN), np.zeros(_HIDDEN), 0
         for start in range(0, max(len(data) - OVERLAP_BYTES, 1), step):
             part = data[max(min(start, len(data) - CHUNK_BYTES), 0) : start + step + OVERLAP_BYTES]
-            described = self._describe(self._responses(chunks_of(part)).max(axis=2))
+            described = self._describe(self._max_pooled(chunks_of(part))[0])
             total, peak = total + described.sum(axis=0), np.maximum(peak, described.max(axis=0))
             n_chunks += len(described)
         return float(_sigmoid(np.concatenate([total / n_chunks, peak]) @ self.output + self.output_bias[0]))
@@ -57,9 +58,7 @@ class Network(NamedTuple):
         """The gradient of the weighted cross-entropy over documents given as chunks."""
         chunks, counts = np.concatenate(documents), np.array([len(document) for document in documents])
         firsts, owner = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
-        responses = self._responses(chunks)
-        best_place = responses.argmax(axis=2)
-        strongest = np.take_along_axis(responses, best_place[:, :, None], axis=2)[:, :, 0]
+        strongest, places = self._max_pooled(chunks)
         described = self._describe(strongest)
         peak = np.maximum.reduceat(described, firsts)
         pooled = np.hstack([np.add.reduceat(described, firsts) / counts[:, None], peak])
@@ -69,10 +68,11 @@ class Network(NamedTuple):
         is_peak = described == peak[owner]
         d_peak = d_peak / np.add.reduceat(is_peak, firsts, dtype=np.int64)
         d_described = ((d_mean / counts[:, None])[owner] + d_peak[owner] * is_peak) * (described > 0)
-        d_strongest = d_described @ self.hidden.T
+        d_first, d_lead = np.hsplit(d_described @ self.hidden.T, 2)
+        d_strongest = np.stack([d_first + d_lead, -d_lead])
 
-        # Only the bytes under each filter's strongest response get a gradient: sum it by filter, column and byte.
-        under = chunks[np.arange(len(chunks))[:, None, None], best_place[:, :, None] + np.arange(_FILTER_WIDTH)]
+        # Only the bytes under each filter's strongest responses get a gradient: sum it by filter, column and byte.
+        under = chunks[np.arange(len(chunks))[:, None, None], places[..., None] + np.arange(_FILTER_WIDTH)]
         cells = np.arange(_FILTERS * _FILTER_WIDTH).reshape(_FILTERS, _FILTER_WIDTH) * 256 + under
         by_byte = np.bincount(cells.ravel(), d_strongest.repeat(_FILTER_WIDTH), _FILTERS * _FILTER_WIDTH * 256)
         by_byte = by_byte.reshape(-1, 256)
@@ -85,11 +85,16 @@ class Network(NamedTuple):
             output_bias=d_logit.sum(keepdims=True),
         )
 
-    def _responses(self, chunks: np.ndarray) -> np.ndarray:
-        """By chunk, filter and place."""
+    def _max_pooled(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per chunk, each filter's strongest response and its lead over the second; and the places of both."""
         embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, _FILTER_WIDTH * _EMBEDDING, axis=1)[:, ::_EMBEDDING]
-        return self.filters @ np.ascontiguousarray(windows).transpose(0, 2, 1)
+        responses = self.filters @ np.ascontiguousarray(windows).transpose(0, 2, 1)
+        each = np.ogrid[: len(chunks), :_FILTERS]
+        first_place = responses.argmax(axis=2)
+        first, responses[*each, first_place] = responses[*each, first_place], -np.inf
+        second_place = responses.argmax(axis=2)
+        return np.hstack([first, first - responses[*each, second_place]]), np.stack([first_place, second_place])
 
     def _describe(self, strongest: np.ndarray) -> np.ndarray:
         return np.maximum(strongest @ self.hidden + self.hidden_bias, 0)
@@ -106,7 +111,7 @@ def untrained(prior: float, random: np.random.Generator) -> Network:
         return random.normal(0, n_inputs**-0.5, shape).astype(np.float32)
 
     odds = np.clip(prior, 1e-6, 1) / np.clip(1 - prior, 1e-6, 1)
-    hidden = weights(_FILTERS, _FILTERS, _HIDDEN)
+    hidden = weights(_FILTERS, 2 * _FILTERS, _HIDDEN)
     return Network(
         embedding=weights(_EMBEDDING, 256, _EMBEDDING),
         filters=weights(_EMBEDDING, _FILTERS, _FILTER_WIDTH * _EMBEDDING),
