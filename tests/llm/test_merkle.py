@@ -50,6 +50,10 @@ def test_differing_branches_lead_to_the_edited_sentences():
     assert likeness > 0.99 > 0.01 > difference(build_tree(old), build_tree(prose(6000, 3)))[0]
 
 
+def test_an_edit_is_narrowed_down_without_any_punctuation():
+    assert difference(build_tree("word " * 1000), build_tree("word " * 999 + "last "))[1] == [(4864, 5000)]
+
+
 def test_an_insertion_leaves_the_sections_behind_it_as_they_were():
     text = prose(10_000, 4)
     old, new = ({section.digest for section in build_tree(own).children} for own in (text, f"One more line.\n{text}"))

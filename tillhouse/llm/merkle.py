@@ -1,7 +1,7 @@
 """Document fingerprints as Merkle trees: a root over sections, sections over paragraphs, these over sentences.
 
 Equal roots mean equal texts. Two trees are compared from the top, opening only the branches that the
-other lacks, and what remains at the bottom are the edits. Every boundary depends on nearby content alone,
+other lacks, and what remains at the bottom are the edits. Boundaries depend on their own paragraph alone,
 so an insertion doesn't shift the branches behind it.
 
 All functions here work row by row on columns: a null text is the empty one, and nothing is shuffled.
@@ -21,7 +21,8 @@ from tillhouse.llm.rows import per_value, utf8
 
 # A paragraph is a line with the blank lines after it.
 _PARAGRAPH = re.compile(r"[^\n]*+\n(?:[ \t\r]*+\n)*+|[^\n]++")
-_SENTENCE = re.compile(r"[^.!?。！？]*+[.!?。！？]++\s*+|[^.!?。！？]++")
+# Text without punctuation is cut every 256 characters, so that an edit in it is still narrowed down.
+_SENTENCE = re.compile(r"[^.!?。！？]{0,256}+[.!?。！？]++\s*+|[^.!?。！？]{1,256}+")
 # A section ends before a heading, and after about one paragraph in this many, as the paragraph's digest decides.
 _PARAGRAPHS_PER_SECTION = 8
 

@@ -1,10 +1,14 @@
 """The settings that the ready-made corpus jobs and the corpus pipeline share."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.mixing import Mix, repeating_weights
 from tillhouse.llm.tokens import token_pieces, tokenizer_file
 
+logger = logging.getLogger(__name__)
+
 SEQUENCE_TOKENS = 4096
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -19,7 +23,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_SURROGATE_KEY)
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    logger.warning("%s is not set, so surrogates are made with a public key", SURROGATE_KEY_SETTING)
+    return _PUBLIC_SURROGATE_KEY
 
 
 def source_mix(docs: DataFrame) -> Mix:
