@@ -5,8 +5,10 @@ its separators. A stand-in is made for the value, and then dressed in each menti
 """
 
 import hashlib
+import operator
 import string
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,6 +24,7 @@ _MAILBOX = rf"[{_LETTER}0-9._%+-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _NAME = r"\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++)?+|\p{Lu}['’]\p{Lu}\p{Ll}++"
+_NOTHING = r"\A(?!)"
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
 
 
@@ -188,15 +191,15 @@ def _make_surname(name: Column, draw: Draw) -> Column:
     return F.concat(_scramble(_grown(stem, "ab", draw), draw), ending)
 
 
-# Where several patterns match at one place, the first counts.
-FORMATTED = (
-    Kind(
-        "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
-        F.lower,
-        _make_email,
-        _in_case_of,
-    ),
+EMAIL = Kind(
+    "email",
+    rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
+    F.lower,
+    _make_email,
+    _in_case_of,
+)
+# Each has a digit among its first four characters.
+NUMBERS = (
     Kind("ipv4", rf"{_BEFORE}{_OCTET}(?:\.{_OCTET}){{3}}{_AFTER}", F.lower, _make_ipv4, lambda _, new: new),
     Kind(
         "ipv6",
@@ -224,7 +227,8 @@ FORMATTED = (
 )
 GIVEN_NAME = Kind("given_name", "|".join(map(str.capitalize, _ALL_GIVEN)), F.lower, _make_given_name, _in_case_of)
 SURNAME = Kind("surname", _NAME, F.lower, _make_surname, _in_case_of)
-KINDS = (*FORMATTED, GIVEN_NAME, SURNAME)
+# Where several patterns match at one place, the first counts.
+KINDS = (EMAIL, *NUMBERS, GIVEN_NAME, SURNAME)
 
 
 def is_given_name(value: Column) -> Column:
@@ -236,24 +240,25 @@ def mention_pattern(text: Column) -> Column:
 
     A name is recognized after a title, or as listed given names with a surname. Each of its words is then a
     mention wherever it stands in that text, so that a later "Smith" follows "John Smith".
+
+    Kinds of which the text shows no sign are left out, which spares most texts the search.
     """
     titles, given = "|".join(TITLES), GIVEN_NAME.pattern
     middle = r"(?:\p{Lu}\. |\p{Lu}\p{Ll}+(?:вич|вна) )?"
-    person = (
-        r"(?=\p{Lu})(?<!\p{L})(?=\p{L}++\.? \p{Lu})"
-        rf"(?:(?:{titles})\.? |(?:{given}) ){{1,4}}{middle}(?:{_NAME})(?!\p{{L}})"
-    )
-    people = F.array_join(F.regexp_extract_all(text, F.lit(person), 0), " ")
+    person = rf"(?:(?:{titles})\.? |(?:{given}) ){{1,4}}{middle}(?:{_NAME})(?!\p{{L}})"
+    # Matching a capital first, and then looking from its place, is much faster than looking from every place.
+    from_capital = rf"[^\x00-@\[-\x7f](?<!\p{{L}}.)(?=\p{{Ll}}++\.? \p{{Lu}})(?<=(?=({person})).)"
+    people = F.array_join(F.regexp_extract_all(text, F.lit(from_capital), 1), " ")
     words = F.array_except(F.regexp_extract_all(people, F.lit(_NAME), 0), F.lit(list(TITLES)))
-    # Every formatted mention starts after something that is no ASCII letter or digit; testing that once is faster.
-    formatted = rf"(?<![0-9A-Za-z])(?:{'|'.join(kind.pattern for kind in FORMATTED)})"
 
-    def with_names(found: Column) -> Column:
+    def any_of(found: Column) -> Column:
         longest_first = F.array_join(F.sort_array(found, asc=False), "|")
-        names = F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?:"), longest_first, F.lit(r")(?!\p{L})"))
-        return F.concat(F.lit(formatted), F.when(F.size(found) > 0, names).otherwise(""))
+        return F.when(F.size(found) > 0, F.format_string(r"(?=\p{Lu})(?<!\p{L})(?:%s)(?!\p{L})", longest_first))
 
-    return bind(words, with_names)
+    numbers = rf"(?=[(+A-Za-f]{{0,3}}+\d)(?:{'|'.join(kind.pattern for kind in NUMBERS)})"
+    has_digit = reduce(operator.or_, map(text.contains, string.digits))
+    possible = F.when(text.contains("@"), EMAIL.pattern), F.when(has_digit, numbers), bind(words, any_of)
+    return F.concat_ws("|", F.lit(_NOTHING), *possible)
 
 
 def entity_of(mention: Column) -> Column:
