@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -75,7 +76,7 @@ def test_remembering_words_changes_no_id(name):
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(2000)]
     encoder = Encoder(plain.to_str())
     for some in (texts[:1000], [text.replace("~", "") for text in texts[1000:]], texts):
-        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in some])]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(some, pa.binary()))]
         assert found == [plain.encode(text, add_special_tokens=False).ids for text in some]
 
 

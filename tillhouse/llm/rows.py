@@ -78,9 +78,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def slices(values: pa.Array | pa.RecordBatch) -> Iterator:
-    """Consecutive parts of about `SLICE_BYTES` each, without copying."""
-    step = n_blocks(len(values), n_blocks(values.nbytes, SLICE_BYTES))
+def slices(values: pa.Array | pa.RecordBatch, n_bytes: int = SLICE_BYTES) -> Iterator:
+    """Consecutive parts of about `n_bytes` each, without copying."""
+    step = n_blocks(len(values), n_blocks(values.nbytes, n_bytes))
     return (values.slice(start, step) for start in range(0, len(values), step))
 
 

@@ -2,11 +2,11 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,8 +20,9 @@ PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 
-# A task forgets the words it has encoded once they take about 100 MB.
-_MAX_KNOWN_WORDS = 650_000
+# An encoder forgets the words it has seen once they take about 80 MB.
+_MAX_KNOWN_WORDS = 2_000_000
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 _PROBE = "One word,\tanother's\n\n  12 Wörter. ~ end"
@@ -40,26 +41,38 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
         self._separator = self._ids(_SEPARATOR)
         word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
         self._words_stand_alone = len(self._separator) == 1 and np.array_equal(self._ids(_PROBE), word_by_word)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         if not self._words_stand_alone:
-            return self._each(texts)
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._together(some)))
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
+            return self._each(texts.to_pylist())
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._recall(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        if len(self._known_words) > _MAX_KNOWN_WORDS:
+            self._forget()
+        places, found = np.full(len(words), -1), pc.index_in(self._known_words, words)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        calls = (new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = [ids for some in calls for ids in self._together(some)]
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.binary())])
+        return self._known_ids.take(places)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -86,14 +99,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # As a broadcast value, an encoder and the words that it knows outlast a task.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = None
-        for part in chain.from_iterable(map(slices, batches)):
-            encoder = encoder or Encoder(definition)
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for part in (part for batch in batches for part in slices(batch, _TEXT_BYTES_AT_ONCE)):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.value.encode(part["text"])):
                 ids += ending
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     own = ids[start * width : (start + capacity) * width]
