@@ -84,6 +84,7 @@ def capture_histories(captures: DataFrame, captures_per_range: int = 50_000) ->
     The rows need the `url`, `captured_at`, `record_id`, `file` and `offset` of `read_warc`; the last three
     order captures of the same second. Both numbers count from 0. Nulls count as empty and come first, and
     repeated rows get a position each. Other columns are carried along, except that the added ones are replaced.
+    No rows give an empty index.
     """
     timestamp = F.substring(F.regexp_replace(text_or_empty("captured_at"), r"\D", ""), 1, 14)
     place = F.concat_ws(" ", "record_id", "file", F.lpad(F.col("offset").cast("string"), 19, "0"))

@@ -135,7 +135,8 @@ def _tree_of(data: bytes) -> Node:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add each text's `fingerprint`, its root in hex, and its `tree`, which `compare_trees` reads without the text.
 
-    Every row stays, repeated or not, and columns with those two names are replaced.
+    Texts of any length count whole, and a null one like the empty one. Every row stays, repeated or not, with its
+    other columns, except that those two are replaced. No rows give no rows.
     """
 
     def describe(data: bytes) -> tuple[str, bytes]:

@@ -57,9 +57,10 @@ def repeating_weights(cycle: Sequence[float]) -> Weights:
 class Mix:
     """The thresholds that give each `source` of `docs` its weight's part of one or more budgets.
 
-    A null text has size 0 and a null source is a source of its own. Documents are taken whole, so a source
-    misses its target by at most half of the document at the threshold. Rows that are equal in `doc_id` and
-    text, null included, draw the same ticket and count as one such document. No rows give an empty mix.
+    A null or empty text has size 0, and a null source is a source of its own. Documents are taken whole, however
+    long, so a source misses its target by at most half of the document at the threshold; a tie takes it. Rows
+    that are equal in `doc_id` and text, null included, draw the same ticket and count as one such document.
+    Other columns, whatever their names, play no part. No rows give an empty mix.
 
     Args:
         budgets: the sizes to fill, as shares of the size of all documents.

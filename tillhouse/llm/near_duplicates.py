@@ -38,9 +38,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach), `kept`, `component_size`.
 
-    A row is kept if its id is its component's. A null or empty text is linked with nothing. Each repeated row
-    gets its own result, and rows that share an id but not a text are different documents. A null id names
-    a component only if it has no other. Other columns are ignored; no rows give no rows.
+    A row is kept if its id is its component's. Texts of any length count whole, and a null or empty one is
+    linked with nothing. Each repeated row gets its own result, and rows that share an id but not a text are
+    different documents. A null id names a component only if it has no other. Other columns are ignored; no rows
+    give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         grouped = _group(docs, minhash, nodes_per_block, scratch.keep)
@@ -54,7 +55,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, one with the smallest id, with all its columns.
 
-    Of rows that repeat both id and text one stays, also if that text is null or empty.
+    Of rows that repeat both id and text one stays, also if that text is null or empty. Between different texts
+    with the smallest id, their hashes decide.
     """
     with Scratch(docs.sparkSession) as scratch:
         grouped = _group(docs, minhash, nodes_per_block, scratch.keep)

@@ -122,7 +122,10 @@ def secret_spans(text: Column | str = "text", rules: Sequence[Rule] = RULES) ->
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Every row, repeated or not, with its `secret_spans` in `secrets`, which replaces a column of that name."""
+    """Every row, repeated or not, with the `secret_spans` of its whole text, however long, in `secrets`.
+
+    A column of that name is replaced, and all others stay as they are, nulls included. No rows give no rows.
+    """
     return docs.withColumn("secrets", secret_spans("text", rules))
 
 

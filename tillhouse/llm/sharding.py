@@ -35,8 +35,9 @@ def assign_shards(
     the shard in which its middle byte lies. A group that a cut would split stays whole if that moves the cut
     by no more than half the largest row, or `slack` times a shard's size. A larger group is split.
 
-    Repeated rows get a slot each, and with few rows some shards stay empty. Other columns are carried
-    along, except that the four added ones are replaced; to plan without moving texts, pass narrow rows.
+    Tied and repeated rows get a slot each, and a null text counts as empty. No row is cut, so with few or very long
+    rows some shards stay empty, and with none all do. Other columns are carried along, except that the four added
+    ones are replaced; to plan without moving texts, pass narrow rows.
 
     Args:
         size: by default `stored_size`. Null or less than 1 counts as 1.

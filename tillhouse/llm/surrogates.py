@@ -40,8 +40,8 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
 
     Different entities get different surrogates, and no surrogate is a value that was found in the corpus.
     The exception to the latter are given names, which are exchanged among each other. The same key and corpus
-    give the same result. Null texts stay null, texts without findings and all other columns stay as they are,
-    and repeated rows stay repeated.
+    give the same result. Texts of any length are searched whole. Null and empty texts, texts without findings and
+    all other columns, whatever their names, stay as they are. Repeated rows stay repeated; no rows give no rows.
 
     Args:
         key: a secret. Whoever has it, or can read the query plans, can test guesses at the originals.

@@ -94,8 +94,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """Each row's token ids followed by `end_id`, in pieces of `capacity` ids; only the last may be shorter.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids` (packed as
-    `ID_TYPE`). A null or empty text is one piece holding `end_id`. Every row counts, also with a null or
-    repeated `doc_id`; other columns are ignored. The tokenizer file is read where this is called.
+    `ID_TYPE`). A null or empty text is one piece holding `end_id`, and a text of any length is encoded whole.
+    Every row counts, also with a null or repeated `doc_id`. Other columns are ignored, and no rows give no
+    pieces. The tokenizer file is read where this is called.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

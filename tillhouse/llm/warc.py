@@ -64,8 +64,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: Column | None = None,
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the largest `page_id`
     becomes a response and the others revisit it. A null id is the smallest, and equal ids are told apart
-    by time and address; wholly repeated rows give equal records. Null html is an empty payload, and a null
-    address or time is written as `NO_URL` or `NO_DATE`. Other columns are ignored; no rows give no archive.
+    by time and address; wholly repeated rows give equal records. Null html is an empty payload, none is ever
+    truncated, and a null address or time is written as `NO_URL` or `NO_DATE`. Other columns are ignored; no rows
+    give no archive.
 
     A task renames its archive into place when it is complete, so one that runs again leaves no second copy.
     """
