@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the stage before it kept. Results are written as Parquet in between,
 so that no stage's work is repeated for the next one or after the loss of an executor.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. All but the last return the columns
+that they get, whatever further ones there are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +57,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return place_pieces(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
-# All stages but the last return the columns that they get, whatever these are. No rows give no rows.
 STAGES = [
     ("quality_classifier", filter_quality),
     ("minhash_near_dedup", deduplicate),
