@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_cnn import Network, train
 from tillhouse.llm.rows import per_value, utf8
-from tillhouse.operators.ranking import top
+from tillhouse.operators.frames import Tally, union_all
 from tillhouse.sources.scratch import Scratch
 
 DEFAULT_THRESHOLD = 0.7
@@ -45,14 +45,21 @@ def fit_quality(
         starts = np.linspace(0, len(data) - length, _STRETCHES, dtype=int)
         return b"".join(data[start : start + length] for start in starts)
 
+    def sample_of(label: int, n_rows: int) -> DataFrame:
+        """Only about twice as many ids as are wanted pass the filter, so few have to be ranked."""
+        draw = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
+        likely = labelled.filter((F.col("label") == label) & (draw * n_rows <= 2 * max_per_label + 20))
+        return likely.orderBy(draw, "doc_id").limit(max_per_label)
+
     with Scratch(docs.sparkSession) as scratch:
-        labelled = scratch.keep(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-        prior = labelled.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()[0]
-        chosen = top(labelled, max_per_label, [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")], by=["label"])
+        counts = Tally(n_rejected=F.count_if(F.col("label") == 0), n_accepted=F.count_if(F.col("label") == 1))
+        labelled = scratch.keep(counts.watch(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")))
+        chosen = union_all(sample_of(label, n_rows) for label, n_rows in enumerate(counts.values()))
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         cut = texts.withColumn("excerpt", per_value(lambda: excerpt, "binary")(utf8()))
-        sample = sorted(cut.groupBy("label", "place").agg(F.min("excerpt").alias("excerpt")).collect())
+        sample = sorted(cut.groupBy("label", "doc_id").agg(F.min("excerpt").alias("excerpt")).collect())
 
+    prior = 1 - counts["n_rejected"] / max(sum(counts.values()), 1)
     return train([bytes(row.excerpt) for row in sample], np.array([row.label for row in sample]), prior, steps, seed)
 
 
