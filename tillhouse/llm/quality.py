@@ -69,7 +69,11 @@ def quality_score(network: Network, text: Column | str = "text") -> Column:
 
 
 def score_documents(docs: DataFrame, network: Network, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every row with its `score`, and `predicted`: 1 from `threshold` on, else 0. Columns so named are replaced."""
+    """Every row with the `quality_score` of its text as `score`, and `predicted`: 1 from `threshold` on, else 0.
+
+    Texts of any length count whole. Columns with those two names are replaced, and all others stay as they are,
+    nulls included. Repeated rows get equal scores; no rows give no rows.
+    """
     scored = docs.withColumn("score", quality_score(network))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
