@@ -1,6 +1,7 @@
 """Chains and connected groups of names, in a number of passes that is logarithmic in their length.
 
 Each pass is written to the shared folder, so a lost executor costs one task and plans don't grow.
+Only the result stays there afterwards.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Tally
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Every pass lets an open chain jump to where its current end has got, doubling its reach. While any open
     chain has an end, a pass closes the one nearest to it, so a pass that closes none leaves only cycles.
     """
-    name, target, outcome, ahead = F.col("name"), F.col("target"), F.col("outcome"), F.col("ahead")
+    name, target, outcome = F.col("name"), F.col("target"), F.col("outcome")
     chains = links.select(
         name,
         F.when(target.isNull(), "dead_end").when(target == name, "resolved").alias("outcome"),
@@ -28,25 +29,31 @@ def follow_chains(links: DataFrame) -> DataFrame:
         (target != name).cast("long").alias("hops"),
     )
     n_open_before = None
-    while True:
-        onward = chains.select(name.alias("end"), F.struct("outcome", "end", "hops").alias("ahead"))
-        jumps = outcome.isNull() & ahead.isNotNull()
-        jumped = lookup(chains, onward, "end").select(
-            name,
-            F.when(jumps, ahead["outcome"]).otherwise(F.coalesce(outcome, F.lit("resolved"))).alias("outcome"),
-            F.when(jumps, ahead["end"]).otherwise(F.col("end")).alias("end"),
-            (F.col("hops") + F.when(jumps, ahead["hops"]).otherwise(0)).alias("hops"),
-        )
-        counts = Tally(n_open=F.count_if(outcome.isNull()))
-        chains = materialize(counts.watch(jumped))
-        if counts["n_open"] in (0, n_open_before):
-            break
-        n_open_before = counts["n_open"]
+    with Scratch(links.sparkSession) as scratch:
+        while True:
+            counts = Tally(n_open=F.count_if(outcome.isNull()))
+            chains = scratch.keep(counts.watch(_jump(chains)))
+            if counts["n_open"] in (0, n_open_before):
+                break
+            n_open_before = counts["n_open"]
+        chains = materialize(chains)
 
     if_resolved = (F.when(outcome == "resolved", F.col(column)).alias(column) for column in ("end", "hops"))
     return chains.select(name, F.coalesce(outcome, F.lit("cycle")).alias("outcome"), *if_resolved)
 
 
+def _jump(chains: DataFrame) -> DataFrame:
+    outcome, ahead = F.col("outcome"), F.col("ahead")
+    onward = chains.select(F.col("name").alias("end"), F.struct("outcome", "end", "hops").alias("ahead"))
+    jumps = outcome.isNull() & ahead.isNotNull()
+    return lookup(chains, onward, "end").select(
+        "name",
+        F.when(jumps, ahead["outcome"]).otherwise(F.coalesce(outcome, F.lit("resolved"))).alias("outcome"),
+        F.when(jumps, ahead["end"]).otherwise(F.col("end")).alias("end"),
+        (F.col("hops") + F.when(jumps, ahead["hops"]).otherwise(0)).alias("hops"),
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` on an edge between different `left` and `right`, a `component` label shared by its group.
 
@@ -56,12 +63,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.filter(F.col("left") != F.col("right"))
     merges = []
-    while True:
-        merges.append(materialize(_choose_neighbours(edges, seed=len(merges))))
-        counts = Tally(n_edges=F.count("*"))
-        edges = materialize(counts.watch(_contract(edges, merges[-1])))
-        if not counts["n_edges"]:
-            return _labels(merges)
+    with Scratch(edges.sparkSession) as scratch:
+        while True:
+            merges.append(scratch.keep(_choose_neighbours(edges, seed=len(merges))))
+            counts = Tally(n_edges=F.count("*"))
+            edges = scratch.keep(counts.watch(_contract(edges, merges[-1])))
+            if not counts["n_edges"]:
+                return materialize(_labels(merges, scratch))
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -84,13 +92,13 @@ def _contract(edges: DataFrame, choices: DataFrame) -> DataFrame:
     return between.toDF("left", "right").distinct()
 
 
-def _labels(merges: list[DataFrame]) -> DataFrame:
+def _labels(merges: list[DataFrame], scratch: Scratch) -> DataFrame:
     """Hand labels down from the last pass to the first. A group is named by the pass and node that ended it."""
     labels = None
     for pass_no, chosen in reversed(list(enumerate(merges))):
         label = F.concat_ws(":", F.lit(pass_no), "chosen")
         if labels is not None:
-            chosen = lookup(chosen, materialize(labels).withColumnRenamed("node", "chosen"), "chosen")
+            chosen = lookup(chosen, scratch.keep(labels).withColumnRenamed("node", "chosen"), "chosen")
             label = F.coalesce("component", label)
         labels = chosen.select("node", label.alias("component"))
     return labels
