@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import documents, odd_rows, records, sample_table, with_clashing_columns
 from tests.support import frame
-from tillhouse.llm import queries, rows
+from tillhouse.llm import queries, rows, tokens
 from tillhouse.llm.packing import match_large, pack, place_pieces, sequences
 from tillhouse.llm.recipe import TOKENIZER
 from tillhouse.llm.tokens import Encoder, token_pieces, tokenizer_file
@@ -70,7 +70,8 @@ def test_a_small_item_takes_the_tightest_gap():
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 3000)
     plain, rng = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
     parts = [*" \t\n\r\x0b\x0c\x1c\x85  ~~ΣİßA1.😀漢́\x00", "'s", "'ll", "word", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(2000)]

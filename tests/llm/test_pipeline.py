@@ -3,6 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.support import documents, odd_rows, prose, records, with_clashing_columns
 from tests.support import frame
+from tillhouse.llm.recipe import use_small_batches
 from tillhouse.sources.scratch import materialize
 
 
@@ -41,3 +42,12 @@ def test_each_stages_decisions_reach_the_next(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+
+
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    use_small_batches(session)
+    assert session.conf.get(setting) == "4000000"
+    session.conf.set(setting, "32m")
+    use_small_batches(session)
+    assert session.conf.get(setting) == "32m"

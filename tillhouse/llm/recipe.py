@@ -17,6 +17,18 @@ SURROGATE_KEY_SETTING = "spark.tillhouse.surrogates.secret"
 # Anyone can read this key, so it only suits corpora whose personal data is invented.
 _PUBLIC_SURROGATE_KEY = "tillhouse-example-key"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a few megabytes, unless the session names a size.
+
+    Every running task holds its batch several times over outside the heap, which adds up at Spark's 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -20,9 +20,9 @@ PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 
-# An encoder forgets the words it has seen once they take about 80 MB.
-_MAX_KNOWN_WORDS = 2_000_000
-_TEXT_BYTES_AT_ONCE = 4 << 20
+# About 40 MB. Beyond that an encoder keeps the half that it met first, which holds the common words.
+_MAX_KNOWN_WORDS = 1_000_000
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 _PROBE = "One word,\tanother's\n\n  12 Wörter. ~ end"
@@ -44,7 +44,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         self._separator = self._ids(_SEPARATOR)
         word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
         self._words_stand_alone = len(self._separator) == 1 and np.array_equal(self._ids(_PROBE), word_by_word)
@@ -57,13 +57,11 @@ class Encoder:
         ids = self._recall(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def _forget(self) -> None:
-        self._known_words = self._known_ids = pa.array([], pa.binary())
-
     def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of distinct words, of which only the new ones are encoded."""
         if len(self._known_words) > _MAX_KNOWN_WORDS:
-            self._forget()
+            kept = slice(_MAX_KNOWN_WORDS // 2)
+            self._known_words, self._known_ids = self._known_words[kept], self._known_ids[kept]
         places, found = np.full(len(words), -1), pc.index_in(self._known_words, words)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = words.filter(places < 0)
@@ -112,6 +110,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     own = ids[start * width : (start + capacity) * width]
                     yield doc_id, piece, start, len(own) // width, own
+            # Python workers are reused, and Arrow would otherwise hold on to its peak.
+            pa.default_memory_pool().release_unused()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return record_batches(pieces(batches), PIECES, size=lambda row: len(row[-1]))
