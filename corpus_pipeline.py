@@ -14,7 +14,14 @@ from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.packing import place_pieces
 from tillhouse.llm.quality import fit_quality, keep_quality
-from tillhouse.llm.recipe import SEQUENCE_TOKENS, read_table, source_mix, surrogate_key, training_pieces
+from tillhouse.llm.recipe import (
+    SEQUENCE_TOKENS,
+    read_table,
+    source_mix,
+    surrogate_key,
+    training_pieces,
+    use_small_batches,
+)
 from tillhouse.llm.surrogates import replace_personal_data
 from tillhouse.sources.scratch import materialize
 
@@ -24,6 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is judged like an empty one, and equal texts alike. Without any label, every row stays.
     """
+    use_small_batches(spark)
     return keep_quality(docs, fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
 
@@ -32,6 +40,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are linked with nothing, and a null id comes last. Of wholly repeated rows one stays.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
@@ -54,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each copy of a repeated row is packed. A null or empty text is a piece with only the closing id.
     """
+    use_small_batches(spark)
     return place_pieces(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
