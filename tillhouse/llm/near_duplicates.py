@@ -80,15 +80,14 @@ def _group(docs: DataFrame, minhash: MinHash, nodes_per_block: int, keep: Callab
     sketched = docs.select(*identity, sketch(utf8()).alias("sketch")).select(*_identity(), "sketch.*")
     sketches = keep(sketched.withColumn("row_no", F.monotonically_increasing_id()))
     sets = sketches.filter("n_shingles > 0").groupBy("set").agg(F.min("row_no").alias("node"), F.count("*").alias("n"))
-    repeated_sets = keep(sets.filter("n > 1").drop("n"))
-    rows = lookup(sketches, repeated_sets, "set").withColumn("node", F.coalesce("node", "row_no"))
-    rows = keep(rows.drop("set"))
+    rows = lookup(sketches.drop("bands"), keep(sets.filter("n > 1").drop("n")), "set").drop("set")
+    rows = keep(rows.withColumns({"has_copies": F.col("node").isNotNull(), "node": F.coalesce("node", "row_no")}))
     nodes = rows.filter("node = row_no")
 
     by_estimate = Linker(partial(_estimate_test, minhash), nodes_per_block)
-    neighbourhoods = connect(keep(_bucket_members(nodes, keep)), by_estimate, keep)
+    neighbourhoods = connect(keep(_bucket_members(sketches, nodes, keep)), by_estimate, keep)
     exactly = Linker(partial(_exact_test, minhash), nodes_per_block * _TEXT_BYTES_PER_NODE)
-    linked = connect(keep(_neighbourhood_members(docs, nodes, neighbourhoods, keep)), exactly, keep)
+    linked = connect(_neighbourhood_members(docs, nodes, neighbourhoods, keep), exactly, keep)
 
     own = F.struct(F.col("doc_id").isNull().alias("nameless"), *_identity()).alias("own")
     component = F.coalesce("component", "node").alias("component")
@@ -99,12 +98,12 @@ def _group(docs: DataFrame, minhash: MinHash, nodes_per_block: int, keep: Callab
     return grouped.withColumn("first", F.coalesce("first", "own")).fillna({"component_size": 1})
 
 
-def _bucket_members(nodes: DataFrame, keep: Callable) -> DataFrame:
-    """The nodes of each band bucket that has several, with their signatures.
+def _bucket_members(sketches: DataFrame, nodes: DataFrame, keep: Callable) -> DataFrame:
+    """The nodes of each band bucket that has several rows, with their signatures.
 
-    Near copies share most of their bands. Of the buckets that hold just the same nodes, one is enough.
+    Near copies share most of their bands. Of the buckets that hold just the same rows, one is enough.
     """
-    entries = nodes.select(F.explode("bands").alias("group"), "node")
+    entries = sketches.select(F.explode("bands").alias("group"), F.col("row_no").alias("node"))
     buckets = entries.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
     distinct = counted(buckets.filter("n > 1").groupBy("nodes").agg(F.min("group").alias("group")).drop("nodes"), keep)
     shared = attach(entries, {"group": F.col("group")}, distinct, "bucket", "inner")
@@ -113,15 +112,19 @@ def _bucket_members(nodes: DataFrame, keep: Callable) -> DataFrame:
 
 
 def _neighbourhood_members(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, keep: Callable) -> DataFrame:
-    """The nodes of each neighbourhood, with their signatures and texts."""
-    wanted = counted(nodes.join(neighbourhoods, "node").select(*_identity(), "component", "node", "bits"), keep)
-    found = attach(docs.select("doc_id", "text"), _identity(), wanted, "wanted", "inner")
-    return found.select(
-        F.col("wanted.component").alias("group"),
-        "wanted.node",
-        F.struct("wanted.bits", utf8().alias("text")).alias("payload"),
-        F.greatest(F.length(utf8()), F.lit(_TEXT_BYTES_PER_NODE)).alias("weight"),
-    ).dropDuplicates(["node"])
+    """The nodes of each neighbourhood, with their signatures and texts; once each, even if their row is repeated."""
+    wanted = nodes.join(neighbourhoods, "node").select(*_identity(), "component", "node", "bits", "has_copies")
+    found = attach(docs.select("doc_id", "text"), _identity(), counted(wanted, keep), "wanted", "inner")
+    members = keep(
+        found.select(
+            F.col("wanted.component").alias("group"),
+            "wanted.node",
+            "wanted.has_copies",
+            F.struct("wanted.bits", utf8().alias("text")).alias("payload"),
+            F.greatest(F.length(utf8()), F.lit(_TEXT_BYTES_PER_NODE)).alias("weight"),
+        )
+    )
+    return members.filter("NOT has_copies").unionByName(keep(members.filter("has_copies").dropDuplicates(["node"])))
 
 
 def _estimate_test(minhash: MinHash, packed: list[bytes]) -> Test:

@@ -9,7 +9,14 @@ from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.neighbours import build_index, search_index
 from tillhouse.llm.packing import place_pieces
 from tillhouse.llm.quality import fit_quality, score_documents
-from tillhouse.llm.recipe import SEQUENCE_TOKENS, read_table, source_mix, surrogate_key, training_pieces
+from tillhouse.llm.recipe import (
+    SEQUENCE_TOKENS,
+    read_table,
+    source_mix,
+    surrogate_key,
+    training_pieces,
+    use_small_batches,
+)
 from tillhouse.llm.rows import utf8
 from tillhouse.llm.secret_scan import BASE_RULES, scan_secrets
 from tillhouse.llm.sharding import assign_shards, stored_size, text_group
@@ -65,6 +72,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing at least 80% of their word pairs."""
+    use_small_batches(spark)
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2, percent=80))
 
 
