@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.entities import GIVEN_NAME, dressed, entity_of, is_given_name, mention_pattern, stand_in
-from tillhouse.llm.rows import Counted, attach, bind, counted, unused_name
+from tillhouse.llm.rows import Counted, attach, bind, unused_name
 from tillhouse.operators.frames import Tally, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Scratch, materialize
