@@ -108,6 +108,28 @@ def test_names_keep_their_gender_and_script(results, made):
     assert re.fullmatch(r"[а-я.]+@[а-я]+\.рф", made["scripts"][0])
 
 
+def test_no_part_of_a_name_or_an_address_is_left(spark):
+    word = "[A-Z][a-z]+"
+    expected = {
+        "Mrs Ingrid Larsen came. Larsen left.": rf"Mrs {word} ({word}) came\. \1 left\.",
+        "Maria García López and John F. van Berg": rf"{word} {word} {word} and {word} F\. van {word}",
+        "Hello, my name is Kwame Osei. Ask Osei.": rf"Hello, my name is {word} ({word})\. Ask \1\.",
+        "LAST NAME: Nagy": rf"LAST NAME: {word}",
+        "It's 'sean.o'brien@example.com'": r"It's '[a-z]{4}\.[a-z]'[a-z]{5}@[a-z]{7}\.com'",
+        "From 221 Old Baker Street to 9 Elm Rd.": rf"From [1-9]\d\d {word} {word} Street to [1-9] {word} Rd\.",
+        "+44 20 7946 0958, at home 020 7946 0958": r"\+44 (\d\d \d{4} \d{4}), at home 0\1",
+        "+33 1 99 00 12 34, at home 01 99 00 12 34": r"\+33 (\d(?: \d\d){4}), at home 0\1",
+    }
+    personal = "Ingrid|Larsen|Maria|García|López|John|Berg|Kwame|Osei|Nagy|sean|brien|221|Baker|Elm|7946|99 00"
+    for pattern, row in zip(expected.values(), replaced(spark, expected), strict=True):
+        assert re.fullmatch(pattern, row["text"]) and not re.search(personal, row["text"])
+
+
+def test_what_only_resembles_personal_data_stays(spark):
+    texts = ["The enemy name is Legion", "My name is not known", "01 02 03 04 05 06 07", "12 Angry Streets", "A Road"]
+    assert [row["text"] for row in replaced(spark, texts)] == texts
+
+
 def test_the_key_decides_the_surrogates(spark, results):
     assert replaced(spark, [TEXTS["cards"]], "two")[0]["text"] != results["cards"]["text"]
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from tillhouse.llm.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, INTRODUCTIONS, PARTICLES, STREET_TYPES, TITLES
 from tillhouse.llm.rows import bind
 
 # A number must not be part of a word or of a longer dotted number.
@@ -177,6 +177,12 @@ def _make_digits(digits: Column, draw: Draw) -> Column:
     return F.concat((2 + draw.below(7, -1)).cast("string"), rest)
 
 
+def _make_street(address: Column, draw: Draw) -> Column:
+    """Another house in another street of the same type."""
+    number, name, street_type = (F.regexp_extract(address, r"(\d+)(.* )(.*)", part) for part in (1, 2, 3))
+    return F.concat(_make_digits(number, draw), _scramble(name, draw), street_type)
+
+
 def _make_given_name(name: Column, draw: Draw) -> Column:
     """The next name of the same script and gender, in an order that the key decides."""
     following = {}
@@ -193,7 +199,8 @@ def _make_surname(name: Column, draw: Draw) -> Column:
 
 EMAIL = Kind(
     "email",
-    rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
+    rf"(?<!{_MAILBOX}){_MAILBOX}++(?:(?<=[A-Za-z])'{_MAILBOX}++)?+"
+    rf"@(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
     F.lower,
     _make_email,
     _in_case_of,
@@ -220,10 +227,18 @@ NUMBERS = (
     _number(
         "phone",
         r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,10}",
+        r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,10}"
+        r"|(?<!\d )0[1-9](?:\d[ -]\d{4}[ -]\d{4}|\d\d[ -]\d{3}[ -]\d{4}|(?:[ .]\d\d){4})(?! \d)",
         _phone_value,
         _make_digits,
     ),
+    Kind(
+        "street",
+        rf"{_BEFORE}\d{{1,5}}+ (?:\p{{Lu}}\p{{Ll}}++ ){{1,3}}(?:{'|'.join(STREET_TYPES)})(?!\p{{L}})",
+        F.lower,
+        _make_street,
+        lambda _, new: F.initcap(new),
+    ),
 )
 GIVEN_NAME = Kind("given_name", "|".join(map(str.capitalize, _ALL_GIVEN)), F.lower, _make_given_name, _in_case_of)
 SURNAME = Kind("surname", _NAME, F.lower, _make_surname, _in_case_of)
@@ -238,16 +253,19 @@ def is_given_name(value: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """The regular expression that matches the mentions in one text.
 
-    A name is recognized after a title, or as listed given names with a surname. Each of its words is then a
-    mention wherever it stands in that text, so that a later "Smith" follows "John Smith".
+    A name is up to three capitalized words after a title, a listed given name or a phrase such as "my name is".
+    Each of its words is then a mention wherever it stands in that text, so that a later "Smith" follows "John Smith".
 
     Kinds of which the text shows no sign are left out, which spares most texts the search.
     """
     titles, given = "|".join(TITLES), GIVEN_NAME.pattern
-    middle = r"(?:\p{Lu}\. |\p{Lu}\p{Ll}+(?:вич|вна) )?"
-    person = rf"(?:(?:{titles})\.? |(?:{given}) ){{1,4}}{middle}(?:{_NAME})(?!\p{{L}})"
+    between = rf"(?:\p{{Lu}}\. |(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+    opening = rf"(?=\p{{Lu}}\p{{Ll}}++\.? {between}\p{{Lu}})(?:(?:{titles})\.? |(?:{given}) ){{1,4}}"
+    introduced = rf"(?<=[\p{{L}}:] )(?<=(?<!\p{{L}})(?iu:{'|'.join(INTRODUCTIONS)}) )"
+    word = rf"{between}(?:{_NAME})(?!\p{{L}})"
+    person = rf"(?:{opening}|{introduced}){word}(?: {word}){{0,2}}"
     # Matching a capital first, and then looking from its place, is much faster than looking from every place.
-    from_capital = rf"[^\x00-@\[-\x7f](?<!\p{{L}}.)(?=\p{{Ll}}++\.? \p{{Lu}})(?<=(?=({person})).)"
+    from_capital = rf"[^\x00-@\[-\x7f](?<!\p{{L}}.)(?<=(?=({person})).)"
     people = F.array_join(F.regexp_extract_all(text, F.lit(from_capital), 1), " ")
     words = F.array_except(F.regexp_extract_all(people, F.lit(_NAME), 0), F.lit(list(TITLES)))
 

@@ -1,4 +1,4 @@
-"""The word lists and alphabets by which people's names are recognized and made up."""
+"""The word lists and alphabets by which the names of people and streets are recognized and made up."""
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
@@ -21,6 +21,18 @@ GIVEN_NAMES = {
 # Forms of address that a name follows, with or without a full stop.
 TITLES = tuple("Mr Mrs Ms Dr Prof Herr Herrn Frau Monsieur Madame Mme Señor Señora Sra".split())
 
+# Phrases that introduce a name, in any case.
+INTRODUCTIONS = (
+    *("my name is", "full name:", "first name:", "last name:", "surname:"),
+    *("mein name ist", "ich heiße", "je m'appelle", "me llamo", "mi nombre es", "меня зовут"),
+)
+
+# Small words within a name, which stay as they are.
+PARTICLES = tuple("al bin da de del den der di dos du la le van von".split())
+
+# What a street's name ends with in an English address.
+STREET_TYPES = tuple("Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split())
+
 # Endings of surnames and patronymics that show their bearer's gender.
 GENDERED_ENDINGS = (
     *("ski", "ska", "ová", "dóttir"),
