@@ -15,6 +15,10 @@ NO_NODE = -1
 _BATCH = 256
 _N_ENTRIES = 32
 
+# A place in a beam is one number, so that a plain sort orders a beam: the distance, the node, and whether it is open.
+_OPEN = 1
+_VACANT = np.int64(2**31 - 1) << 32
+
 
 class Graph(NamedTuple):
     """Unit `vectors`, each one's out-neighbours in a row of `edges`, and the `entries` where searches start."""
@@ -30,30 +34,42 @@ class Graph(NamedTuple):
 
     def _walk(self, queries: np.ndarray, beam_width: int) -> tuple[np.ndarray, np.ndarray]:
         """Expand each beam's nearest open node until none is open. Returns the beams and the expanded nodes."""
-        n_queries = len(queries)
-        beam = np.full((n_queries, beam_width), NO_NODE, np.int32)
-        distance = np.full(beam.shape, np.inf, np.float32)
-        is_open = np.zeros(beam.shape, bool)
-        seen = np.zeros((n_queries, len(self.vectors) + 1), bool)
-        seen[:, NO_NODE] = True
+        n_queries, n_slots = len(queries), len(self.vectors) + 1
+        beams = np.full((n_queries, beam_width), _VACANT)
+        # One flag per query and node, after one for `NO_NODE`.
+        unseen = np.ones(n_queries * n_slots, bool)
+        unseen[::n_slots] = False
 
         active, reached, expanded = np.arange(n_queries), np.tile(self.entries, (n_queries, 1)), []
         while len(active):
-            reached = np.where(seen[active[:, None], reached], NO_NODE, reached)
-            seen[active[:, None], reached] = True
-            distances = np.hstack([distance[active], _distances(self.vectors, queries[active], reached)])
-            nearest = np.arange(len(active))[:, None], np.argsort(distances, axis=1, kind="stable")[:, :beam_width]
-            distance[active] = distances[nearest]
-            beam[active] = np.hstack([beam[active], reached])[nearest]
-            is_open[active] = np.hstack([is_open[active], reached != NO_NODE])[nearest]
-
-            active = active[is_open[active].any(axis=1)]
-            place = is_open[active].argmax(axis=1)
-            is_open[active, place] = False
+            flags = reached + (active * n_slots + 1)[:, None]
+            new = np.flatnonzero(unseen.take(flags))
+            unseen[flags.take(new)] = False
+            nodes, asking = reached.take(new), active.take(new // reached.shape[1])
+            cosines = np.einsum("ij,ij->i", self.vectors.take(nodes, axis=0), queries.take(asking, axis=0))
+            arrivals = np.full(reached.shape, _VACANT)
+            arrivals.put(new, _open_places(1 - cosines, nodes))
+            nearest = np.sort(np.hstack([beams[active], arrivals]), kind="stable")[:, :beam_width]
+            beams[active] = nearest
+
+            is_open = (nearest & _OPEN).astype(bool)
+            goes_on = is_open.any(axis=1)
+            active, place = active[goes_on], is_open.argmax(axis=1)[goes_on]
+            beams[active, place] ^= _OPEN
             expanded.append(np.full(n_queries, NO_NODE, np.int32))
-            expanded[-1][active] = beam[active, place]
-            reached = self.edges[beam[active, place]]
-        return beam, np.stack(expanded, axis=1)
+            expanded[-1][active] = _nodes_at(beams[active, place])
+            reached = self.edges[expanded[-1][active]]
+        return _nodes_at(beams), np.stack(expanded, axis=1)
+
+
+def _open_places(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Places in a beam for nodes yet to be expanded. The bits of floats that aren't negative sort as these do."""
+    distance_bits = np.maximum(distances, 0, dtype=np.float32).view(np.int32)
+    return distance_bits.astype(np.int64) << 32 | (nodes - NO_NODE) << 1 | _OPEN
+
+
+def _nodes_at(places: np.ndarray) -> np.ndarray:
+    return (places.astype(np.int32) >> 1) + NO_NODE
 
 
 def _distances(vectors: np.ndarray, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
