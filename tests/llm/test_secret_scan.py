@@ -22,9 +22,9 @@ PARTS = [*" =:\"'\né😀İſK", *"token PassWord passwd secre api _key key AK
 scan = Scanner()
 
 
-def plain_spans(text):
+def plain_spans(text, whole_match=False):
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_match else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -92,9 +92,18 @@ def test_odd_rows_are_scanned_to_their_end_and_masked(spark):
 def test_the_job_equals_plain_patterns(spark, medium_dir):
     found = {row["doc_id"]: row for row in records(queries.secret_findings(spark, medium_dir))}
     for doc in sample_table(medium_dir, "documents"):
-        spans = plain_spans(doc["text"])
+        spans = plain_spans(doc["text"], whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES}
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc["doc_id"]] == {"doc_id": doc["doc_id"], **counts, "base_sha256": digest, "spans": listed}
     assert any(row["spans"] for row in found.values())
+
+
+def test_the_job_spans_an_assignment_from_its_keyword_but_measures_only_its_value(spark, tmp_path):
+    texts = [f"😀 Token = '{'ab' * 12}'", "password: short", f"{'0' * 23}apikey=AKIA{'Z' * 16}", None]
+    rows = [(doc_id, text, "a") for doc_id, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256").collect()
+    expected = ["assign:2:35,hex:11:35", "", "hex:0:24,assign:23:50,access:30:50", ""]
+    assert found == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected]

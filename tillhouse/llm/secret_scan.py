@@ -25,6 +25,7 @@ class Rule(NamedTuple):
         min_length: a shorter secret is dropped, but its match still uses up the text.
         checksum: drops a secret in the same way.
         alphabet: for a secret without a keyword, its characters; `min_length` of them in a row act as one.
+        whole_match: the span covers all of the match, such as the name before a value, and not only the secret.
     """
 
     kind: str
@@ -33,6 +34,7 @@ class Rule(NamedTuple):
     min_length: int = 1
     checksum: Callable[[str], bool] | None = None
     alphabet: str = ""
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -91,7 +93,8 @@ class Scanner:
             used_until[rule_no] = match.end()
             rule, group = self._rules[rule_no], min(match.re.groups, 1)
             if len(match[group]) >= rule.min_length and (rule.checksum is None or rule.checksum(match[group])):
-                found.append((match.start(group), rule_no, match.end(group)))
+                spanned = 0 if rule.whole_match else group
+                found.append((match.start(spanned), rule_no, match.end(spanned)))
         return [(self._rules[rule_no].kind, start, end) for start, rule_no, end in sorted(found)]
 
     def _hits(self, text: str) -> Iterator[tuple[int, int]]:
