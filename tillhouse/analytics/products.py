@@ -7,6 +7,7 @@ from tillhouse.analytics.calendar import with_sale_day
 from tillhouse.analytics.subtotals import best_selling_first, product_revenue, subtotals
 from tillhouse.functions.money import TOTAL, WIDE_TOTAL, ratio, total
 from tillhouse.operators.joins import star_join
+from tillhouse.operators.partitions import dealt_by
 from tillhouse.operators.profiling import SKETCH_BITS
 from tillhouse.operators.ranking import in_ordered_blocks, running_sums, top
 from tillhouse.operators.versions import with_key
@@ -20,8 +21,12 @@ _REGION_MONTH = ("region", "year", "month")
 
 
 def top_products_by_region_month(sales: DataFrame, stores: DataFrame, calendar: DataFrame, n: int = 10) -> DataFrame:
-    """The best-selling products of each region in each month."""
-    revenue = product_revenue(_with_region_month(sales, stores, calendar), *_REGION_MONTH)
+    """The best-selling products of each region in each month.
+
+    There are nearly as many totals as sales, so the sales are dealt into small partitions before they are added up.
+    """
+    placed = dealt_by(_with_region_month(sales, stores, calendar), [*_REGION_MONTH, "productid"], sales.count())
+    revenue = product_revenue(placed, *_REGION_MONTH)
     leaders = top(revenue, n, best_selling_first(), _REGION_MONTH)
     return leaders.select(*_REGION_MONTH, "place", "productid", "total_revenue")
 
