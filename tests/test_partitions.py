@@ -7,6 +7,8 @@ import pytest
 from tests.support import plan_of, rows_of
 from tillhouse.analytics.products import top_products_by_region_month
 from tillhouse.operators import partitions
+from tillhouse.plans.totals import LiveTotals, present
+from tillhouse.sources.store import TableStore
 
 ROWS_PER_TASK = 20
 
@@ -34,3 +36,20 @@ def test_product_totals_by_region_and_month_are_spread_by_their_size(spark, monk
     leaders = top_products_by_region_month(sales, stores, calendar)
     assert partitions_by("productid", plan_of(leaders)) == {n_tasks}
     assert rows_of(leaders) == expected != []
+
+
+def test_live_totals_spread_a_batch_and_what_it_replaces_by_their_size(spark, tmp_path, monkeypatch, n_tasks):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", ROWS_PER_TASK)
+    store, n_sales, spreads = TableStore(spark, tmp_path), n_tasks * ROWS_PER_TASK, []
+    opening, stage_parts = sales_for(spark, n_sales), store.stage_parts
+
+    def noting(table, rows, n_parts):
+        spreads.extend(partitions_by("salesid", plan_of(rows)))
+        return stage_parts(table, rows, n_parts)
+
+    monkeypatch.setattr(store, "stage_parts", noting)
+    totals = LiveTotals(store, "totals", opening, ["storeid"], ["row_no"])
+    for row_no in (7, 8):
+        totals.apply(opening.drop("storeid").selectExpr("*", f"{row_no}L AS storeid", f"{row_no} AS row_no"))
+    assert spreads == [2 * n_tasks, 3 * n_tasks]
+    assert rows_of(present(totals.sums(), ["storeid"])) == [(8, n_sales, n_sales // 4 * 6, n_sales)]

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, from_cents
-from tillhouse.operators.frames import PART
+from tillhouse.operators.frames import PART, union_all
 from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.partitions import dealt_by
 from tillhouse.operators.versions import latest, with_key
 from tillhouse.plans.deliveries import Deliveries
 from tillhouse.plans.layers import fold_layers
@@ -72,16 +73,22 @@ class LiveTotals:
             store.overwrite(self._totals, _add_up(self.sums(), self._by).filter("n_sales > 0"))
 
     def _newer_versions(self, batch: DataFrame) -> DataFrame:
-        """Each part's highest version of a sale, if it is above all before it, with the one that it `replaced`."""
+        """Each part's highest version of a sale, if it is above all before it, with the one that it `replaced`.
+
+        The joins, the window and the write all sort in the same task, so the rows of all sides decide its size.
+        """
         key, sale, entry = SALES.key, F.struct(*SALES.values), F.struct("version", "sale")
         versions = batch.select(key, PART, F.struct(*self._order).alias("version"), sale.alias("sale"))
-        opening = narrow_to(self._opening, batch, key).select(key, sale.alias("opening"))
-        arrived = latest(versions, [key, PART], "version").join(opening, key, "left")
+        known = [narrow_to(self._opening, batch, key).select(key, sale.alias("opening"))]
         current = F.max(entry).over(Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))
         if self._store.has(self._journal):
             journal = narrow_to(self._store.read(self._journal), batch, key)
-            arrived = arrived.join(journal.groupBy(key).agg(F.max(entry).alias("journaled")), key, "left")
+            known.append(journal.groupBy(key).agg(F.max(entry).alias("journaled")))
             current = F.greatest(current, "journaled")
+        n_rows = union_all(side.select(key) for side in (versions, *known)).count()
+        arrived = dealt_by(latest(versions, [key, PART], "version"), [key], n_rows)
+        for side in known:
+            arrived = arrived.join(dealt_by(side, [key], n_rows), key, "left")
         return (
             arrived.withColumn("current", current)
             .filter("current IS NULL OR version > current.version")
