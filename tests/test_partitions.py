@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of, rows_of
+from tillhouse.analytics.exploration import repeated_sales
 from tillhouse.analytics.products import top_products_by_region_month
 from tillhouse.operators import partitions
 from tillhouse.plans.totals import LiveTotals, present
@@ -53,3 +54,14 @@ def test_live_totals_spread_a_batch_and_what_it_replaces_by_their_size(spark, tm
         totals.apply(opening.drop("storeid").selectExpr("*", f"{row_no}L AS storeid", f"{row_no} AS row_no"))
     assert spreads == [2 * n_tasks, 3 * n_tasks]
     assert rows_of(present(totals.sums(), ["storeid"])) == [(8, n_sales, n_sales // 4 * 6, n_sales)]
+
+
+def test_repeated_sales_are_spread_by_their_size_before_any_grouping(spark, monkeypatch, n_tasks):
+    sales = sales_for(spark, n_tasks * ROWS_PER_TASK)
+    sales = sales.union(sales)
+    expected = rows_of(repeated_sales(sales))
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", ROWS_PER_TASK)
+    repeats = repeated_sales(sales)
+    plan = plan_of(repeats)
+    assert partitions_by("productid", plan) == {2 * n_tasks} and "Aggregate" not in plan.partition("Exchange")[2]
+    assert rows_of(repeats) == expected != []

@@ -10,6 +10,7 @@ from tillhouse.analytics.subtotals import best_selling_first, product_revenue, s
 from tillhouse.functions.money import TOTAL, cents, from_cents, total_or_zero
 from tillhouse.operators.distributions import QUARTILES, Bins, density_curves, histogram, quartiles
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.partitions import dealt_by
 from tillhouse.operators.ranking import top
 from tillhouse.operators.versions import with_key
 from tillhouse.schema import SALES
@@ -72,8 +73,12 @@ def revenue_quantiles_by_store(sales: DataFrame, percents: tuple[int, ...] = (25
 
 
 def repeated_sales(sales: DataFrame) -> DataFrame:
-    """Groups of sales that differ in nothing but their id, with the revenue that the extra copies add."""
-    groups = sales.groupBy(*SALES.values).agg(F.min(SALES.key).alias("first_salesid"), F.count("*").alias("n_copies"))
+    """Groups of sales that differ in nothing but their id, with the revenue that the extra copies add.
+
+    Nearly every sale is a group of its own, so the sales are dealt into small partitions before they are grouped.
+    """
+    dealt = dealt_by(sales, SALES.values, sales.count())
+    groups = dealt.groupBy(*SALES.values).agg(F.min(SALES.key).alias("first_salesid"), F.count("*").alias("n_copies"))
     surplus = (F.col("revenue") * (F.col("n_copies") - 1)).cast(TOTAL).alias("surplus_revenue")
     return groups.filter(F.col("n_copies") > 1).select("first_salesid", *SALES.values, "n_copies", surplus)
 
