@@ -1,6 +1,7 @@
 """CSV files, the table store, scratch space and the database. The damaged files are made up for the tests."""
 
 import csv
+import itertools
 import shutil
 from fnmatch import fnmatchcase
 from pathlib import Path
@@ -14,6 +15,7 @@ from tests.odd_extract import NAMES
 from tests.shop import write_raw
 from tests.support import frame, plan_of, rows_of, settings
 from tillhouse.functions.csv_fields import NULL_TOKENS
+from tillhouse.operators.conform import conform
 from tillhouse.schema import DATES, PRODUCTS, SALES, STORES
 from tillhouse.sources.cleaned_zone import CleanedZone
 from tillhouse.sources.csv_files import UnreadableDataset, infer_types, read_csv, read_raw_dataset, read_raw_extract
@@ -102,6 +104,32 @@ def test_text_survives_the_cleaned_zone(spark, tmp_path):
     assert rows_of(zone.read(STORES)) == rows_of(stores)
 
 
+def test_lines_cut_by_the_reader_equal_lines_split_by_the_quoting_rules(spark, tmp_path):
+    fields = ["", "1", " é ", "NA", "#", "\\", "\0x", "\ufffe", '""', '"NULL"', '"a,b"', '"c""d"', '",,"']
+    lines = [",".join(["0", *some]) for width in (0, 1, 2) for some in itertools.product(fields, repeat=width)]
+    content = "\n".join(["A,b.c,D", *lines, ",,", ",", '1,"' + "," * 30_000 + '"'])
+    cut, split = (csv_of(spark, tmp_path, content, multiline=multiline).collect() for multiline in (False, True))
+    assert cut == split and len(cut) == len(lines) + 3
+    assert "ReadSchema: struct<A:string,b.c:string,D:string" in plan_of(csv_of(spark, tmp_path, content))
+
+
+@pytest.mark.parametrize("repeats_header", [False, True])
+def test_cleaned_sales_are_typed_line_by_line_as_they_are_field_by_field(spark, tmp_path, repeats_header):
+    made_up = [None, "-0", "007", "-3", "+3", " 4 ", "\t4", "2.5", "2.675", "1.", ".5", "-", "1e2", "١", "1,2", '"1"']
+    made_up += ["9" * digits + fraction for digits in (8, 9, 10, 18, 19) for fraction in ("", ".99", ".995")]
+    rows = [(*"1" * place, text, *"2" * (5 - place)) for text in made_up for place in range(6)] + [(None,) * 6]
+    text = frame(spark, rows + [SALES.columns] * repeats_header, ", ".join(f"{name} string" for name in SALES.columns))
+    zone, store, plans = CleanedZone(spark, tmp_path / "zone"), TableStore(spark, tmp_path / "store"), []
+    zone.store.commit(replace=[zone.stage(SALES, text)])
+
+    def stage(typed):
+        plans.append(plan_of(typed))
+        return store.stage("sales", typed)
+
+    assert rows_of(store.read_staged(zone.load(SALES, stage))) == rows_of(conform(text, SALES))
+    assert ["FileScan text" in plan for plan in plans] == [True] + [False] * repeats_header
+
+
 def test_staged_rows_appear_together_and_only_at_their_commit(spark, tmp_path):
     writer, reader = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     before = writer.overwrite("a", spark.range(1))

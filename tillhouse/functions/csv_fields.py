@@ -54,7 +54,9 @@ def unquote(field: Column) -> Column:
 
 def null_if_token(text: Column) -> Column:
     """Null for a text that is exactly one of the null tokens, else the text."""
-    return F.when(~text.isin(*_token_literals()), text)
+    # Only the "1.#" tokens start with a digit, so numbers are spared the lookup.
+    starts_as_number = (text >= "0") & (text < ":") & ~text.startswith("1.#")
+    return F.when(starts_as_number | ~text.isin(*_token_literals()), text)
 
 
 @cache

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType
 
 _NUMERAL = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
+_SAFE_DIGITS = {IntegerType(): 9, LongType(): 18}
 
 
 def is_numeral(text: Column) -> Column:
@@ -12,6 +13,14 @@ def is_numeral(text: Column) -> Column:
     return text.rlike(_NUMERAL)
 
 
+def exact_numeral(data_type: DataType) -> str:
+    """A pattern for unpadded numerals that a mere cast turns into `data_type`, with no rounding and no overflow."""
+    if not isinstance(data_type, DecimalType):
+        return f"-?+[0-9]{{1,{_SAFE_DIGITS[data_type]}}}+"
+    fraction = rf"(?:\.[0-9]{{1,{data_type.scale}}}+)?+" if data_type.scale else ""
+    return f"-?+[0-9]{{1,{data_type.precision - data_type.scale}}}+{fraction}"
+
+
 def to_number(text: Column, data_type: DataType, truncate: bool = False) -> Column:
     """A numeral as `data_type`, halves rounded away from zero; null for other text or on overflow.
 

@@ -1,15 +1,16 @@
 """Fitting text columns to a table's types and limits."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillhouse.functions.numerals import to_number
+from tillhouse.functions.numerals import exact_numeral, to_number
 from tillhouse.functions.text import names_where, quoted
 from tillhouse.operators.constraints import over_limit
-from tillhouse.schema import Table
+from tillhouse.schema import TEXT, Table, struct_of
 
 
 def conform(text: DataFrame, table: Table) -> DataFrame:
@@ -23,6 +24,26 @@ def conform(text: DataFrame, table: Table) -> DataFrame:
     return converted.selectExpr(*others, *(f"_typed_{name} AS {name}" for name in table.columns), "bad_columns")
 
 
+def conform_lines(lines: DataFrame, table: Table, csv_format: Mapping[str, object]) -> DataFrame:
+    """Like `conform`, for a table of numbers that is given as CSV lines in `value`, in the order of its columns.
+
+    One match of the whole line shows that casting its fields is enough. Only the other lines are parsed as CSV and
+    checked field by field.
+    """
+    line, fields = F.col("value"), F.col("_fields")
+    numerals = ",".join(f"(?:{exact_numeral(data_type)})?+" for data_type in table.types.values())
+    split = lines.withColumn("_fields", F.when(line.rlike(rf"\A{numerals}\z"), F.split(line, ",")))
+    as_text = struct_of(dict.fromkeys(table.columns, TEXT)).simpleString()
+    parsed = F.when(fields.isNull(), F.from_csv(line, as_text, csv_format))
+    checked = conform(split.select(fields, parsed.alias("text")).select(fields, "text.*"), table)
+
+    def value(place: int, name: str) -> Column:
+        field = F.get(fields, place)
+        return F.when(F.octet_length(field) > 0, field.cast(table.types[name])).otherwise(F.col(name)).alias(name)
+
+    return checked.select(*(value(place, name) for place, name in enumerate(table.columns)), "bad_columns")
+
+
 @cache
 def _typed_columns(table: Table) -> tuple[Column, ...]:
     """Each column in its stored type as `_typed_<name>`. A stream reuses these for every batch."""

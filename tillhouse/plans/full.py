@@ -2,7 +2,6 @@
 
 import logging
 
-from tillhouse.operators.conform import conform
 from tillhouse.plans.checks import Checks, LoadRefused, find_violations
 from tillhouse.plans.preprocess import mark_in_step
 from tillhouse.plans.publish import publish_views
@@ -37,7 +36,7 @@ def load_full(
     """
 
     def stage(table: Table) -> Staged:
-        return warehouse.stage(table, conform(zone.read_text(table), table), cluster)
+        return zone.load(table, lambda rows: warehouse.stage(table, rows, cluster))
 
     warehouse.create()
     staged = for_each(warehouse.spark, STAR, stage)

@@ -4,14 +4,14 @@ CSV can't be corrected in place, and writing a whole dataset anew for a few rows
 therefore appended to a dataset of their own, and take the place of their ids' older rows when the zone is read.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.numerals import to_number
-from tillhouse.operators.conform import conform
+from tillhouse.operators.conform import conform, conform_lines
 from tillhouse.operators.versions import latest
 from tillhouse.schema import ID, STAR, TEXT, Table, struct_of
 from tillhouse.sources.csv_files import CSV_FORMAT, may_span_lines
@@ -24,6 +24,7 @@ class CleanedZone:
     def __init__(self, spark: SparkSession, root: object):
         self.spark = spark
         self.store = TableStore(spark, root, "csv", CSV_FORMAT)
+        self._lines = TableStore(spark, root, "text")
         # What cleaning warns of is kept whether or not a load is accepted, so it has commits of its own.
         self.notes = TableStore(spark, self.store.root / "notes")
 
@@ -59,6 +60,20 @@ class CleanedZone:
         """A dataset in its table's types, with null for a number that doesn't fit."""
         return conform(self.read_text(table), table).drop("bad_columns")
 
+    def load(self, table: Table, stage: Callable[[DataFrame], Staged]) -> Staged:
+        """Have `stage` write a dataset in its table's types, with the `bad_columns` of `conform`.
+
+        A dataset of numbers is read as lines, which costs far less. Its headers are then known only by their text,
+        so if the count shows that a data row read the same, it is staged again through the CSV reader.
+        """
+        if not may_span_lines(table.dataset) and not self.store.count(_corrections(table)):
+            lines = self._lines.read(table.dataset, struct_of({"value": TEXT}))
+            staged = stage(conform_lines(lines.filter(F.col("value") != ",".join(table.columns)), table, CSV_FORMAT))
+            if staged.n_rows == self.store.count(table.dataset):
+                return staged
+            staged.discard()
+        return stage(conform(self.read_text(table), table))
+
 
 def overlay(table: Table, below: DataFrame, above: DataFrame) -> DataFrame:
     """As text, the rows of `above` and those of `below` whose id is not among them. Either may be typed or text."""

@@ -1,13 +1,21 @@
 """Raw CSV datasets on storage. A dataset is one file, or a folder of files that share a header."""
 
 import logging
+import operator
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import has_odd_quotes, header_names, is_record, is_well_quoted, split_fields
+from tillhouse.functions.csv_fields import (
+    has_odd_quotes,
+    header_names,
+    is_record,
+    is_well_quoted,
+    null_if_token,
+    split_fields,
+)
 from tillhouse.functions.numerals import to_number
 from tillhouse.functions.text import first_name_where, named
 from tillhouse.operators.joins import lookup
@@ -33,6 +41,8 @@ _WHOLE_LINES = {
     "columnPruning": False,
     "columnNameOfCorruptRecord": "_line_with_sep",
 }
+# With these it cuts the lines at every comma, quoted or not, and also keeps whole those with another number of pieces.
+_CUT_AT_COMMAS = {**_WHOLE_LINES, "sep": ",", "quote": "\uffff", "maxColumns": 1 << 20}
 _REAL_NUMBER = r"(?i)\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity) *+\z"
 _FLAGS = ("true", "false")
 
@@ -76,6 +86,8 @@ def read_csv(spark: SparkSession, path: object, multiline: bool = False) -> Data
     )
     if header is None or header.names is None:
         raise UnreadableDataset(f"{path} has no header that can be read")
+    if not multiline and header.value.lower().split(",") == [name for name in dict.fromkeys(header.names) if name]:
+        return _read_mostly_unquoted(spark, str(path), header.value.split(","))
 
     records = (_joined_records if has_line_breaks else _line_records)(spark, str(path), header.value)
     record = F.col("record")
@@ -89,6 +101,26 @@ def _or_refuse(is_sound: Column, path: object, record: Column) -> Column:
     return F.when(is_sound, True).otherwise(refusal)
 
 
+def _read_mostly_unquoted(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """`read_csv` for one record a line, under a header of distinct, unquoted names.
+
+    A line without quotes and with one field per name is taken as Spark's reader cuts it. Only the others have a
+    `record`, which is checked and split by the rules for quoting.
+    """
+    whole, pieces, record = _CUT_AT_COMMAS["columnNameOfCorruptRecord"], list(map(named, names)), F.col("_record")
+    lines = spark.read.options(**_CUT_AT_COMMAS).schema(struct_of(dict.fromkeys([*names, whole], TEXT))).csv(path)
+    has_quote = reduce(operator.or_, (piece.contains('"') for piece in pieces))
+    doubtful = F.coalesce(named(whole), F.when(has_quote, F.array_join(F.array(*pieces), ",", "")))
+    numbered = (piece.alias(f"_{place}") for place, piece in enumerate(pieces))
+    records = lines.select(*numbered, doubtful.alias("_record"), file_order().alias("row_no"))
+    sound = records.filter(_or_refuse(record.isNull() | is_record(record, len(names)), path, record))
+    columns = (
+        F.when(record.isNull(), null_if_token(F.col(f"_{place}"))).otherwise(field_at(F.lit(place))).alias(name.lower())
+        for place, name in enumerate(names)
+    )
+    return sound.withColumn("fields", split_fields(record)).select(*columns, "row_no")
+
+
 def _line_records(spark: SparkSession, path: str, header: str) -> DataFrame:
     """The `record` and `row_no` of each data line."""
     columns = [header, _WHOLE_LINES["columnNameOfCorruptRecord"]]
